@@ -37,9 +37,16 @@ class Folder:
         """The bytes stored under a name."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
+    def _matching(self, pattern: str):
+        return self._files.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")) or []
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names that match a wildcard pattern, in ascending order."""
+        return [entry.getPath().getName() for entry in self._matching(pattern)]
+
     def last(self, pattern: str) -> str | None:
         """The greatest name that matches a wildcard pattern, if any does."""
-        found = self._files.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}"))
+        found = self._matching(pattern)
         return found[len(found) - 1].getPath().getName() if found else None
 
     def read_text(self, name: str) -> str:

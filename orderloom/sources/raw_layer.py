@@ -146,7 +146,7 @@ class RawLayer:
                 return TableLoad(table.name, error=f"{type(error).__name__}: {error}".splitlines()[0])
 
         chosen = select_tables(tables)
-        self.create_missing()
+        self.create_missing(table.name for table in chosen)
         report = concurrently(self.spark, attempt, chosen, self.threads)
         if any(load.error for load in report):
             raise LoadFailed(report)

@@ -4,7 +4,7 @@ Overwriting a Parquet folder in place destroys the old table before the new one
 every write goes to a new folder, and a small commit file, written last, names the folders that make
 up each table. A job that stops earlier has changed nothing and can simply run again.
 
-A store takes one writer at a time. Nothing is ever deleted from it.
+A store takes one writer at a time. It never deletes anything, but lists what is no longer in use.
 """
 
 from __future__ import annotations
@@ -164,9 +164,25 @@ class Store:
     def current(self) -> Snapshot:
         """The latest committed snapshot; version 0, without tables, if there is none."""
         latest = self._commits.last("*.json")
-        if latest is None:
-            return Snapshot(self.spark, self.root, 0, {}, {})
-        commit = json.loads(self._commits.read_text(latest))
+        return Snapshot(self.spark, self.root, 0, {}, {}) if latest is None else self._snapshot(latest)
+
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders of replaced versions and of failed jobs, for a retention policy to remove.
+
+        Those of the last ``keep_versions`` commits, and any being written for the next, are in use.
+        """
+        kept = [self._snapshot(name) for name in self._commits.names("*.json")[-max(keep_versions, 1) :]]
+        tables = [table for snapshot in kept for table in snapshot.tables.values()]
+        in_use = {folder.split("/")[0] for table in tables for folder in (*table.parts.values(), *table.patches)}
+        latest = kept[-1].version if kept else 0
+        return [
+            f"{self.root}/{folder}"
+            for folder in Folder(self.spark, self.root).names("*-*-*")
+            if folder not in in_use and int(folder.split("-")[-2]) <= latest
+        ]
+
+    def _snapshot(self, commit_file: str) -> Snapshot:
+        commit = json.loads(self._commits.read_text(commit_file))
         tables = {name: _Table(**table) for name, table in commit["tables"].items()}
         return Snapshot(self.spark, self.root, commit["version"], tables, commit["state"])
 

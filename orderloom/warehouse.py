@@ -85,6 +85,12 @@ class Warehouse:
         marts = {name: self.read(name) for name in MARTS if self.has(name)}
         return Models(cache(self.raw.read), marts)
 
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders, in all stores, that no recent version of a table needs."""
+        stores = [self.validations.store, *map(self.raw.store, RAW_TABLES)]
+        stores += map(self.store, Folder(self.spark, f"{self.root}/tables").names())
+        return [folder for store in stores for folder in store.unused_folders(keep_versions)]
+
     def attach(self) -> None:
         """Give this session a view of every raw table, staging model and published mart."""
         models = self.published_models()
