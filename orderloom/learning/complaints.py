@@ -66,7 +66,7 @@ def _with_topics(complaints: DataFrame, count: int, vocabulary: list[str], topic
     mixed = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
     strongest = F.array_position("mix", F.array_max("mix")).cast("int")
     labelled = mixed.withColumn("topic", F.when(F.array_max("mix") > 0, strongest))
-    return labelled.withColumn("topic_terms", F.element_at(F.lit(terms), F.col("topic")))
+    return labelled.withColumn("topic_terms", F.try_element_at(F.lit(terms), F.col("topic")))
 
 
 def review_complaint_topics(spark: SparkSession, source: Source, topics: int = 6) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +34,9 @@ def delivery_zones(spark: SparkSession, source: Source, zones: int = 8) -> DataF
     position = array_to_vector(F.array("lat", "lng")).alias("features")
     places, found = materialize_measured(located.select(*demand.columns, position), places=F.count("*"))
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=zones, weightCol="order_count", seed=seed, maxIter=200, tol=1e-3).fit(places)
-
     if found["places"]:
-        best = min(concurrently(spark, fit, _SEEDS, len(_SEEDS)), key=lambda model: model.summary.trainingCost)
+        fits = concurrently(spark, partial(_fit, places, zones), _SEEDS, len(_SEEDS))
+        best = min(fits, key=lambda model: model.summary.trainingCost)
         zoned, centres = best.transform(places), [centre.tolist() for centre in best.clusterCenters()]
     else:
         zoned, centres = places.withColumn("prediction", F.lit(0)), [[0.0, 0.0]]
@@ -47,3 +47,12 @@ def delivery_zones(spark: SparkSession, source: Source, zones: int = 8) -> DataF
         centre[0].alias("centre_lat"),
         centre[1].alias("centre_lng"),
     )
+
+
+def _fit(places: DataFrame, zones: int, seed: int) -> KMeansModel:
+    k_means = KMeans(k=zones, weightCol="order_count", seed=seed, maxIter=200, tol=1e-3)
+    model = k_means.fit(places)
+    if len(model.clusterCenters()) == zones:
+        return model
+    # A few remote places can take up all the draws of a short search for starting centres.
+    return k_means.setInitSteps(zones).fit(places)
