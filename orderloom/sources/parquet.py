@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.sources.folders import literal_path
+from orderloom.sources.folders import Folder, literal_path
 from orderloom.sources.registry import RAW_TABLES
 
 
@@ -24,6 +24,8 @@ class ParquetExport:
 
     def stream(self, table: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
         """The rows of a table as its files appear; a backlog comes in batches of bounded size."""
+        if not Folder(self.spark, self.folder).has(f"{table}.parquet"):
+            raise FileNotFoundError(f"{self.folder}/{table}.parquet")
         reader = self.spark.readStream.schema(RAW_TABLES[table].schema)
         # A stream takes a single file only if a wildcard pattern names it, hence the braces.
         pattern = f"{literal_path(self.folder)}/{{{table}.parquet}}"

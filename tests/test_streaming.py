@@ -97,6 +97,8 @@ def test_corrections_move_amounts_and_leave_no_empty_rows(warehouse, feed):
     assert_rows(SellerTotals(warehouse).catch_up(feed.stream), [("s2", 1, 1, 12.0)])
 
 
-def test_a_stream_without_any_file_yet_gives_an_empty_table(warehouse, feed):
+def test_a_missing_table_is_an_error_but_one_without_files_yet_is_empty(warehouse, feed):
+    with pytest.raises(FileNotFoundError):
+        SellerTotals(warehouse).catch_up(feed.stream)
     (feed.folder / "raw_order_items.parquet").mkdir(parents=True)
     assert_rows(SellerTotals(warehouse).catch_up(feed.stream), [])
