@@ -21,15 +21,15 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole)
 
 
-def to_the_cent(amount: Column) -> Column:
-    """An amount at two decimals, halves away from zero.
+def to_the_cent(amount: str) -> str:
+    """SQL for an amount at two decimals, halves away from zero.
 
     The last digits of a floating-point sum depend on the order of adding. They are dropped first,
     so that an exact half cent goes the same way on every run.
     """
-    return F.round(F.round(amount, 6), 2)
+    return f"round(round({amount}, 6), 2)"
 
 
-def in_cents(amount: Column) -> Column:
-    """An amount as a whole number of cents; null if that does not fit 64 bits."""
-    return F.rint(to_the_cent(amount) * 100).try_cast("bigint")
+def in_cents(amount: str) -> str:
+    """SQL for an amount as a whole number of cents; null if that does not fit 64 bits."""
+    return f"try_cast(rint({to_the_cent(amount)} * 100) AS bigint)"

@@ -11,39 +11,41 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderloom.functions.sql_text import literal
+
 Moment = datetime | date | str
 
 
 def moment(value: Moment) -> Column:
     """A literal timestamp without zone; a date stands for its midnight."""
-    return F.lit(str(value)).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ {literal(str(value))}")
 
 
 def date_of(column: str) -> Column:
     """The calendar date of a time."""
-    return F.col(column).cast("date")
+    return F.expr(f"date({column})")
 
 
 def start_of_day(column: str) -> Column:
     """The midnight that begins the day of a time."""
-    return date_of(column).cast("timestamp_ntz")
+    return F.expr(f"cast(date({column}) AS timestamp_ntz)")
 
 
 def start_of_month(column: str) -> Column:
     """The midnight that begins the month of a time."""
-    return F.trunc(date_of(column), "month").cast("timestamp_ntz")
+    return F.expr(f"cast(trunc(date({column}), 'month') AS timestamp_ntz)")
 
 
 def calendar_days(start: str, end: str) -> Column:
     """Midnights passed from ``start`` to ``end``: 23:00 to 01:00 is one day."""
-    return F.datediff(date_of(end), date_of(start))
+    return F.expr(f"datediff(date({end}), date({start}))")
 
 
 def month_number(column: str) -> Column:
     """A count of months that rises by one from each calendar month to the next."""
-    return F.year(date_of(column)) * 12 + F.month(date_of(column))
+    return F.expr(f"year(date({column})) * 12 + month(date({column}))")
 
 
 def elapsed_seconds(start: str, end: str) -> Column:
     """Whole seconds from ``start`` to ``end``, fractions dropped."""
-    return (F.col(end) - F.col(start)).cast("bigint")
+    return F.expr(f"cast({end} - {start} AS bigint)")

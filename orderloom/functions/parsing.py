@@ -1,40 +1,45 @@
 """Read raw text as numbers and times.
 
 Spark's casts alone accept too much: ``NaN``, ``1d``, ``2024``, times with a zone. Each reader
-therefore checks the spelling first. Text that fails is unreadable and becomes null.
+therefore checks the spelling first. Text that fails is unreadable and becomes null. Readers take
+and return SQL text.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from orderloom.functions.sql_text import literal
 
-_NUMBER_SPELLING = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
-_TIME_SPELLING = r"\A *+(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d++)?)? *+\z"
+_NUMBER_SPELLING = literal(r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z")
+_TIME_SPELLING = literal(r"\A *+(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d++)?)? *+\z")
 
 
-def as_number(text: Column) -> Column:
+def as_number(text: str) -> str:
     """Finite decimal text, with optional sign, point, exponent and outer spaces, as a double."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER_SPELLING) & (F.abs(value) < math.inf), value)
+    value = f"try_cast({text} AS double)"
+    return f"CASE WHEN {text} RLIKE {_NUMBER_SPELLING} AND abs({value}) < double('inf') THEN {value} END"
 
 
-def as_whole_number(text: Column) -> Column:
-    """A number taken to the nearest integer, halves away from zero; null beyond 32 bits."""
-    size = F.abs(text.try_cast("double"))
-    # Going through a decimal is exact for any number of digits. The size tests keep extreme
-    # exponents away from it, which it would expand digit by digit.
-    exact = text.try_cast("decimal(10, 0)").try_cast("int")
-    return F.when(text.rlike(_NUMBER_SPELLING), F.when(size < 0.1, 0).when(size < 1e10, exact))
+def as_whole_number(text: str) -> str:
+    """A number taken to the nearest integer, halves away from zero; null beyond 32 bits.
 
+    Most are a single digit, which the plain cast reads. For the others, going through a decimal is
+    exact; the size tests keep extreme exponents away from it, which it would expand digit by digit.
+    """
+    size = f"abs(try_cast({text} AS double))"
+    return f"""CASE
+        WHEN octet_length({text}) = 1 THEN try_cast({text} AS int)
+        WHEN {text} NOT RLIKE {_NUMBER_SPELLING} THEN NULL
+        WHEN {size} < 0.1 THEN 0
+        WHEN {size} < 1e10 THEN try_cast(try_cast({text} AS decimal(10, 0)) AS int)
+    END"""
 
-def as_time(text: Column) -> Column:
+
+def as_time(text: str) -> str:
     """A real ``yyyy-MM-dd`` date, with optional time of day, as a timestamp without zone."""
-    return F.when(text.rlike(_TIME_SPELLING), text.try_cast("timestamp_ntz"))
+    return f"CASE WHEN {text} RLIKE {_TIME_SPELLING} THEN try_cast({text} AS timestamp_ntz) END"
 
 
 @dataclass(frozen=True)
@@ -42,16 +47,16 @@ class TextType:
     """A type that raw text can be read as."""
 
     name: str
-    read: Callable[[Column], Column]
+    read: Callable[[str], str]
 
-    def unreadable(self, text: Column) -> Column:
+    def unreadable(self, text: str) -> str:
         """Whether there is text and it cannot be read as this type."""
-        return text.isNotNull() & self.read(text).isNull()
+        return f"{text} IS NOT NULL AND {self.read(text)} IS NULL"
 
-    def read_strictly(self, text: Column, origin: str) -> Column:
+    def read_strictly(self, text: str, origin: str) -> str:
         """Like ``read``, but unreadable text fails the job with a message naming ``origin``."""
-        message = F.concat(F.lit(f"{origin} is not readable as {self.name}: "), text)
-        return F.coalesce(self.read(text), F.when(text.isNotNull(), F.raise_error(message)))
+        message = literal(f"{origin} is not readable as {self.name}: ")
+        return f"coalesce({self.read(text)}, if({text} IS NULL, NULL, raise_error({message} || {text})))"
 
 
 NUMBER = TextType("double", as_number)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 LIST_SEPARATOR = ", "
 
 
-def sorted_list(names: Column) -> Column:
-    """An array of names in ascending order as one text; null for an empty array."""
-    return F.when(F.size(names) > 0, F.array_join(F.sort_array(names), LIST_SEPARATOR))
+def joined_list(names: str) -> str:
+    """SQL for an array of names as one text, nulls left out; null if no name is left."""
+    return f"if(array_max({names}) IS NULL, NULL, array_join({names}, '{LIST_SEPARATOR}'))"
+
+
+def sorted_list(names: str) -> str:
+    """Like ``joined_list``, with the names in ascending order."""
+    return joined_list(f"sort_array({names})")

@@ -81,9 +81,7 @@ def review_complaint_topics(spark: SparkSession, source: Source, topics: int = 6
     reviews = models.table("stg_order_reviews", "order_id", "review_score", *texts).where(score.between(1, 5))
     worded = reviews.select("order_id", score, (score <= 2).alias("is_complaint"), words(*texts).alias("words"))
     comments, sizes = materialize_measured(
-        worded.where(F.size("words") > 0),
-        complaints=F.count_if("is_complaint"),
-        others=F.count_if(~F.col("is_complaint")),
+        worded.where(F.size("words") > 0), complaints="count_if(is_complaint)", others="count_if(NOT is_complaint)"
     )
     vocabulary = complaint_vocabulary(comments, **sizes)
     per_order = (

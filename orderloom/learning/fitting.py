@@ -7,43 +7,41 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import or_zero
+from orderloom.functions.sql_text import aggregate
 from orderloom.operators.joins import lookup
 
 # Categories are hashed into this many weights, so the model's size does not depend on the data.
 HASHED_WEIGHTS = 512
 
 
-def log_size(value: Column | str, most: float) -> Column:
-    """``log(1 + value)`` with the value held between 0 and ``most``, so that no outlier dominates."""
-    return F.log1p(F.least(F.greatest(value, F.lit(0)), F.lit(most)))
+def log_size(value: str, most: float) -> str:
+    """SQL for ``log(1 + value)`` with the value held between 0 and ``most``, so that no outlier dominates."""
+    return f"log1p(least(greatest({value}, 0), {most}))"
 
 
-def flag(condition: Column) -> Column:
-    """1.0 where a condition holds, 0.0 where it does not or is unknown."""
-    return or_zero(condition.cast("double"))
+def flag(condition: str) -> str:
+    """SQL for 1.0 where a condition holds, and 0.0 where it does not or is unknown."""
+    return f"if({condition}, 1D, 0D)"
 
 
 def seller_track_record(shipments: DataFrame, outcomes: DataFrame, shrinkage: float = 5) -> DataFrame:
     """Per order, how far its sellers' other orders were from the mean ``target``.
 
     ``shipments`` holds distinct ``order_id`` and ``seller_id``; ``outcomes`` the ``target`` of the
-    training orders. An order's own target is left out, or the model would learn to read it there,
-    and a short record is pulled towards the mean as by ``shrinkage`` average orders.
+    training orders. Both are read twice. An order's own target is left out, or the model would learn
+    to read it there, and a short record is pulled towards the mean as by ``shrinkage`` average orders.
     """
     known = outcomes.dropna(subset="target")
     excess = F.col("target") - known.agg(F.avg("target")).scalar()
-    judged = lookup(shipments, known.select("order_id", excess.alias("excess")), "order_id")
-    records = judged.groupBy("seller_id").agg(F.sum("excess").alias("sum"), F.count("excess").alias("orders"))
-    others = or_zero("orders") - flag(F.col("excess").isNotNull())
-    record = or_zero((F.col("sum") - or_zero("excess")) / (others + shrinkage))
-    return (
-        lookup(judged, records, "seller_id")
-        .groupBy("order_id")
-        .agg(F.avg(record).alias("mean_record"), F.max(record).alias("worst_record"))
+    rated = lookup(shipments, known.select("order_id", excess.alias("excess")), "order_id")
+    records = aggregate(rated, ["seller_id"], total_excess="sum(excess)", orders="count(excess)")
+    others = f"orders - {flag('excess IS NOT NULL')}"
+    record = f"coalesce((total_excess - coalesce(excess, 0)) / ({others} + {shrinkage}), 0)"
+    return aggregate(
+        lookup(rated, records, "seller_id"), ["order_id"], mean_record=f"avg({record})", worst_record=f"max({record})"
     )
 
 

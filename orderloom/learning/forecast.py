@@ -55,6 +55,6 @@ def gmv_forecast(
     spark: SparkSession, source: Source, start: date = date(2024, 10, 1), days: int = 28
 ) -> DataFrame:
     """The GMV of some days as forecast from the days before them, beside what it really was."""
-    orders = open_models(spark, source).table("fct_orders")
+    orders = open_models(spark, source).table("fct_orders", "order_date", "items_revenue")
     daily = orders.groupBy(date_of("order_date").alias("day")).agg(F.sum("items_revenue").alias("value"))
     return forecast_series(daily, start, days).toDF("forecast_date", "actual_gmv", "forecast_gmv")

@@ -9,33 +9,59 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import or_zero
-from orderloom.functions.dates import Moment, calendar_days, date_of, elapsed_seconds, moment
-from orderloom.learning.fitting import (
-    flag,
-    log_size,
-    seller_track_record,
-    with_estimate,
-    with_probability,
-)
+from orderloom.functions.dates import Moment, moment
+from orderloom.functions.sql_text import aggregate, aliased
+from orderloom.learning.fitting import flag, log_size, seller_track_record, with_estimate, with_probability
 from orderloom.models.layers import Models
 from orderloom.models.marts import ABANDONED
 from orderloom.operators.joins import lookup
 from orderloom.reports.bridges import orders_with_customer
-from orderloom.session import materialize
+from orderloom.session import materialize, materialize_all
 from orderloom.warehouse import Source, open_models
 
 SPLIT_AT = date(2024, 7, 1)
 
-_SECONDS_PER_DAY = 86_400
 _LONGEST_DAYS = 180
-
-
-def _when_training(outcome: Column, split_at: Moment) -> Column:
-    return F.when(F.col("purchased_at") < moment(split_at), outcome.cast("double"))
+_HAS_PROMISE = f"promised_days BETWEEN 1 AND {_LONGEST_DAYS}"
+_TRACK_RECORD = {name: f"coalesce({name}, 0)" for name in ("mean_record", "worst_record")}
+
+# What is known about an order when it is placed.
+_AT_PURCHASE = {
+    "log_promise": log_size(f"if({_HAS_PROMISE}, promised_days, 0)", _LONGEST_DAYS),
+    "has_promise": flag(_HAS_PROMISE),
+    "log_sellers": log_size("sellers", 20),
+    "has_lines": flag("sellers > 0"),
+    "log_freight": log_size("dearest.freight", 200),
+    "has_freight": flag("dearest.freight > 0"),
+    "log_grams": log_size("grams", 50_000),
+    "stays_in_state": flag("first_state = customer_state AND last_state = customer_state"),
+    "before_weekend": flag("weekday(date(purchased_at)) IN (4, 5)"),
+    "peak_season": flag("month(date(purchased_at)) >= 11"),
+    **_TRACK_RECORD,
+}
+
+# What is known about an order when its review is asked for.
+_AT_REVIEW = {
+    "arrived": flag("delivered_at IS NOT NULL"),
+    "delivered": flag("is_delivered"),
+    **{status: flag(f"order_status = '{status}'") for status in ABANDONED},
+    "late": flag("delivered_at > estimated_delivery_at"),
+    "log_days_late": log_size("days_vs_estimate", 14),
+    "log_days": log_size("days_to_deliver", _LONGEST_DAYS),
+    "log_days_to_ship": log_size("datediff(date(shipped_at), date(purchased_at))", _LONGEST_DAYS),
+    "log_lines": log_size("lines", 50),
+    **_TRACK_RECORD,
+}
+
+_DELIVERY_FACTS = ("purchased_at", "delivered_at", "estimated_delivery_at", "days_to_deliver", "is_delivered")
+
+
+def _with_target(orders: DataFrame, outcome: str, split_at: Moment) -> DataFrame:
+    """Add the outcome to learn as ``target``, which only the training orders have."""
+    return orders.withColumn("target", F.when(F.col("purchased_at") < moment(split_at), F.expr(f"double({outcome})")))
 
 
 def _scored(orders: DataFrame, split_at: Moment) -> DataFrame:
@@ -46,59 +72,39 @@ def _shipments(models: Models) -> DataFrame:
     """Per order and seller: where the goods start, what they weigh and what their freight costs."""
     lines = models.table("stg_order_items", "order_id", "product_id", "seller_id", "freight_value")
     weighed = lookup(lines, models.table("dim_products", "product_id", "product_weight_g"), "product_id")
-    shipments = weighed.groupBy("order_id", "seller_id").agg(
-        F.max("freight_value").alias("freight"), F.max("product_weight_g").alias("grams")
+    shipments = aggregate(
+        weighed, ["order_id", "seller_id"], freight="max(freight_value)", grams="max(product_weight_g)"
     )
     return lookup(shipments, models.table("stg_sellers", "seller_id", "seller_state"), "seller_id")
 
 
 def _with_expected_log_days(models: Models, split_at: Moment) -> DataFrame:
     """Orders with their outcomes, and the delivery time to expect from what is known at purchase."""
-    days, delivered = F.col("days_to_deliver"), F.col("is_delivered")
-    orders = orders_with_customer(models, "customer_state").withColumns(
-        {
-            "actual_days": F.when(delivered & (days >= 0), days),
-            "is_late": F.when(delivered, F.col("delivered_at") > F.col("estimated_delivery_at")),
-            "target": _when_training(F.when(delivered & (days >= 0), log_size(days, _LONGEST_DAYS)), split_at),
-        }
+    outcomes = orders_with_customer(models, "order_id", *_DELIVERY_FACTS, "customer_state").selectExpr(
+        "order_id",
+        "purchased_at",
+        "customer_state",
+        "cast(estimated_delivery_at - purchased_at AS bigint) / (24 * 60 * 60) AS promised_days",
+        "if(is_delivered AND days_to_deliver >= 0, days_to_deliver, NULL) AS actual_days",
+        "if(is_delivered, delivered_at > estimated_delivery_at, NULL) AS is_late",
     )
-    shipments = _shipments(models)
-    parcels = shipments.groupBy("order_id").agg(
-        F.count("*").alias("sellers"),
-        F.max("grams").alias("grams"),
-        F.max(F.struct("freight", "seller_state")).alias("dearest"),
-        F.min("seller_state").alias("first_state"),
-        F.max("seller_state").alias("last_state"),
+    log_days = f"if(actual_days IS NULL, NULL, {log_size('actual_days', _LONGEST_DAYS)})"
+    orders, shipments = materialize_all(_with_target(outcomes, log_days, split_at), _shipments(models))
+    parcels = aggregate(
+        shipments,
+        ["order_id"],
+        sellers="count(*)",
+        grams="max(grams)",
+        dearest="max(struct(freight, seller_state))",
+        first_state="min(seller_state)",
+        last_state="max(seller_state)",
     )
-    records = seller_track_record(shipments.select("order_id", "seller_id"), orders)
-
-    promise = elapsed_seconds("purchased_at", "estimated_delivery_at") / _SECONDS_PER_DAY
-    has_promise, home = promise.between(1, _LONGEST_DAYS), F.col("customer_state")
-    features = {
-        "log_promise": log_size(F.when(has_promise, promise), _LONGEST_DAYS),
-        "has_promise": flag(has_promise),
-        "log_sellers": log_size("sellers", 20),
-        "has_lines": flag(F.col("sellers") > 0),
-        "log_freight": log_size("dearest.freight", 200),
-        "has_freight": flag(F.col("dearest.freight") > 0),
-        "log_grams": log_size("grams", 50_000),
-        "stays_in_state": flag((F.col("first_state") == home) & (F.col("last_state") == home)),
-        "before_weekend": flag(F.weekday(date_of("purchased_at")).isin(4, 5)),
-        "peak_season": flag(F.month(date_of("purchased_at")) >= 11),
-        "mean_record": or_zero("mean_record"),
-        "worst_record": or_zero("worst_record"),
-    }
     examples = materialize(
         orders.join(parcels, "order_id", "left")
-        .join(records, "order_id", "left")
-        .select(
-            *("order_id", "purchased_at", "actual_days", "is_late", "target", "customer_state"),
-            "dearest.seller_state",
-            promise.alias("promised_days"),
-            *[feature.alias(name) for name, feature in features.items()],
-        )
+        .join(seller_track_record(shipments, orders), "order_id", "left")
+        .selectExpr(*orders.columns, "dearest.seller_state", *aliased(_AT_PURCHASE))
     )
-    return with_estimate(examples, "target", list(features), ["customer_state", "seller_state"], "log_days")
+    return with_estimate(examples, "target", list(_AT_PURCHASE), ["customer_state", "seller_state"], "log_days")
 
 
 def delivery_days_model(spark: SparkSession, source: Source, split_at: Moment = SPLIT_AT) -> DataFrame:
@@ -107,8 +113,8 @@ def delivery_days_model(spark: SparkSession, source: Source, split_at: Moment =
     The model works on a log scale, so it predicts the typical time, not one inflated by stragglers.
     """
     orders = _with_expected_log_days(open_models(spark, source), split_at)
-    predicted = F.least(F.expm1(F.greatest("log_days", F.lit(0))), F.lit(_LONGEST_DAYS))
-    return _scored(orders, split_at).select("order_id", "actual_days", predicted.alias("predicted_days"))
+    predicted = f"least(expm1(greatest(log_days, 0)), {_LONGEST_DAYS})"
+    return _scored(orders, split_at).selectExpr("order_id", "actual_days", f"{predicted} AS predicted_days")
 
 
 def late_delivery_model(spark: SparkSession, source: Source, split_at: Moment = SPLIT_AT) -> DataFrame:
@@ -117,44 +123,30 @@ def late_delivery_model(spark: SparkSession, source: Source, split_at: Moment =
     Late orders are too few to learn routes and sellers from, but every delivery shows how long they
     take. So the risk is learnt from the slack between the promise and the expected delivery time.
     """
-    promise = F.col("promised_days")
-    slack = F.when(promise.isNotNull(), log_size(promise, _LONGEST_DAYS) - F.col("log_days"))
-    orders = _with_expected_log_days(open_models(spark, source), split_at).withColumns(
-        {
-            "slack": or_zero(slack),
-            "has_slack": flag(slack.isNotNull()),
-            "target": _when_training(F.col("is_late"), split_at),
-        }
-    )
-    risks = with_probability(orders, "target", ["slack", "has_slack"], "late_probability")
+    features = {
+        "slack": f"if(promised_days IS NULL, 0, {log_size('promised_days', _LONGEST_DAYS)} - log_days)",
+        "has_slack": flag("promised_days IS NOT NULL"),
+    }
+    orders = _with_expected_log_days(open_models(spark, source), split_at).selectExpr("*", *aliased(features))
+    risks = with_probability(_with_target(orders, "is_late", split_at), "target", list(features), "late_probability")
     return _scored(risks, split_at).select("order_id", "is_late", "late_probability")
 
 
 def low_review_model(spark: SparkSession, source: Source, split_at: Moment = SPLIT_AT) -> DataFrame:
     """The probability that an order's review will score 1 or 2, given how the order went."""
-    models, score = open_models(spark, source), F.col("review_score")
-    is_low = F.when(score.between(1, 5), score <= 2)
-    orders = models.table("fct_orders").withColumns(
-        {"is_low": is_low, "target": _when_training(is_low, split_at)}
+    models = open_models(spark, source)
+    facts = ("order_id", *_DELIVERY_FACTS, "order_status", "shipped_at", "days_vs_estimate", "review_score")
+    outcomes = models.table("fct_orders", *facts).selectExpr(
+        "*", "if(review_score BETWEEN 1 AND 5, review_score <= 2, NULL) AS is_low"
+    )
+    lines = models.table("stg_order_items", "order_id", "seller_id")
+    orders, shipments = materialize_all(
+        _with_target(outcomes, "is_low", split_at), aggregate(lines, lines.columns, lines="count(*)")
     )
-    shipments = models.table("stg_order_items", "order_id", "seller_id").distinct()
-    features = {
-        "arrived": flag(F.col("delivered_at").isNotNull()),
-        "delivered": flag(F.col("is_delivered")),
-        **{status: flag(F.col("order_status") == status) for status in ABANDONED},
-        "late": flag(F.col("delivered_at") > F.col("estimated_delivery_at")),
-        "log_days_late": log_size("days_vs_estimate", 14),
-        "log_days": log_size("days_to_deliver", _LONGEST_DAYS),
-        "log_days_to_ship": log_size(calendar_days("purchased_at", "shipped_at"), _LONGEST_DAYS),
-        "log_lines": log_size("items_count", 50),
-        "mean_record": or_zero("mean_record"),
-        "worst_record": or_zero("worst_record"),
-    }
     examples = materialize(
-        orders.join(seller_track_record(shipments, orders), "order_id", "left").select(
-            *("order_id", "purchased_at", "is_low", "target"),
-            *[feature.alias(name) for name, feature in features.items()],
-        )
+        orders.join(aggregate(shipments, ["order_id"], lines="sum(lines)"), "order_id", "left")
+        .join(seller_track_record(shipments, orders), "order_id", "left")
+        .selectExpr("order_id", "purchased_at", "is_low", "target", *aliased(_AT_REVIEW))
     )
-    risks = with_probability(examples, "target", list(features), "low_probability")
+    risks = with_probability(examples, "target", list(_AT_REVIEW), "low_probability")
     return _scored(risks, split_at).select("order_id", "is_low", "low_probability")

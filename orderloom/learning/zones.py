@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.models.geography import locate_prefixes
-from orderloom.reports.bridges import with_customer
+from orderloom.reports.bridges import orders_with_customer
 from orderloom.session import concurrently, materialize_measured
 from orderloom.warehouse import Source, open_models
 
@@ -24,15 +24,14 @@ def delivery_zones(spark: SparkSession, source: Source, zones: int = 8) -> DataF
     starts, the one with the most compact zones is kept.
     """
     models = open_models(spark, source)
-    orders = models.table("stg_orders", "order_id", "customer_id")
     demand = (
-        with_customer(models, orders, "customer_zip_code_prefix")
+        orders_with_customer(models, "customer_zip_code_prefix")
         .groupBy(F.col("customer_zip_code_prefix").alias("zip_code_prefix"))
         .agg(F.count("*").alias("order_count"))
     )
     located = demand.join(locate_prefixes(models.table("raw_geolocation")), "zip_code_prefix")
     position = array_to_vector(F.array("lat", "lng")).alias("features")
-    places, found = materialize_measured(located.select(*demand.columns, position), places=F.count("*"))
+    places, found = materialize_measured(located.select(*demand.columns, position), places="count(*)")
 
     if found["places"]:
         fits = concurrently(spark, partial(_fit, places, zones), _SEEDS, len(_SEEDS))

@@ -23,8 +23,8 @@ def locate_prefixes(geolocation: DataFrame) -> DataFrame:
     """
     points = geolocation.select(
         F.col("geolocation_zip_code_prefix").alias(_PREFIX),
-        as_number(F.col("geolocation_lat")).alias("lat"),
-        as_number(F.col("geolocation_lng")).alias("lng"),
+        F.expr(as_number("geolocation_lat")).alias("lat"),
+        F.expr(as_number("geolocation_lng")).alias("lng"),
         F.col("geolocation_city").alias("city"),
         F.col("geolocation_state").alias("state"),
     ).where(F.col(_PREFIX).isNotNull() & (F.abs("lat") <= 90) & (F.abs("lng") <= 180))

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import Moment, moment
-from orderloom.models.marts import order_facts, seller_dimension
+from orderloom.functions.sql_text import quoted
+from orderloom.models.marts import CUSTOMER_DETAILS, ORDER_FACTS, PRODUCT_DETAILS, order_facts, seller_dimension
 from orderloom.models.staging import (
     CATEGORY,
     ENGLISH_CATEGORY,
-    LINEAGE,
+    PRODUCTS,
     STAGING_MODELS,
     StagingModel,
     category_translations,
@@ -48,7 +49,7 @@ class Models:
             rows = self._staged(STAGING_MODELS[name], columns)
         else:
             rows = self._mart(name, columns)
-        return rows.select(*columns) if columns else rows
+        return rows.selectExpr(*map(quoted, columns)) if columns else rows
 
     def loaded_before(self, cutoff: Moment) -> Models:
         """The layers as they stood just before a moment."""
@@ -82,29 +83,18 @@ class Models:
     def _staged(self, model: StagingModel, columns: Sequence[str]) -> DataFrame:
         needed = [CATEGORY if column == ENGLISH_CATEGORY else column for column in columns]
         rows = model.stage(self.raw(model.source), needed, self.strict)
-        if CATEGORY not in rows.columns:
-            return rows
-        translations = category_translations(self.raw("raw_category_translation"))
-        return with_english_category(rows, translations)
+        if model is PRODUCTS and (not columns or ENGLISH_CATEGORY in columns):
+            return with_english_category(rows, category_translations(self.raw("raw_category_translation")))
+        return rows
 
     def _mart(self, name: str, columns: Sequence[str]) -> DataFrame:
         match name:
             case "fct_orders":
-                return order_facts(
-                    self.table("stg_orders"),
-                    self.table("stg_order_items", "order_id", "price", "freight_value"),
-                    self.table("stg_order_payments", "order_id", "payment_type", "payment_value"),
-                    self.table("stg_order_reviews"),
-                )
+                return order_facts(self.table, columns or ORDER_FACTS)
             case "dim_customers":
-                return self.table("stg_customers", *columns).drop(*LINEAGE.values())
+                return self.table("stg_customers", *(columns or CUSTOMER_DETAILS))
             case "dim_products":
-                return self.table("stg_products", *columns).drop(*LINEAGE.values())
+                return self.table("stg_products", *(columns or PRODUCT_DETAILS))
             case "dim_sellers" | "dim_sellers_exact":
-                return seller_dimension(
-                    self.table("stg_sellers"),
-                    self.table("stg_order_items", "order_id", "seller_id", "price"),
-                    self.table("stg_order_reviews", "order_id", "review_score"),
-                    exact=name == "dim_sellers_exact",
-                )
+                return seller_dimension(self.table, exact=name == "dim_sellers_exact")
         raise ValueError(f"Unknown table: {name}")

@@ -6,67 +6,99 @@ join multiplies rows and a huge order or seller is spread over all tasks that re
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import or_zero, ratio
-from orderloom.functions.dates import calendar_days, start_of_day, start_of_month
+from orderloom.functions.sql_text import aggregate, aliased
 from orderloom.functions.text import sorted_list
+from orderloom.models.staging import (
+    CATEGORY,
+    ENGLISH_CATEGORY,
+    ORDER_ITEMS,
+    ORDER_PAYMENTS,
+    ORDER_REVIEWS,
+    ORDERS,
+    PRODUCTS,
+    SELLERS,
+    StagingModel,
+    TableReader,
+)
 from orderloom.operators.joins import lookup
-from orderloom.operators.versions import latest_per_key
+from orderloom.sources.registry import RAW_TABLES
 
 # The order statuses that end an order's life.
 DELIVERED = "delivered"
 ABANDONED = ("canceled", "unavailable")
 
+_KEPT = (
+    "order_id",
+    "customer_id",
+    "order_status",
+    "purchased_at",
+    "approved_at",
+    "shipped_at",
+    "delivered_at",
+    "estimated_delivery_at",
+)
+_DELIVERY_DAYS = {
+    "days_to_deliver": "datediff(date(delivered_at), date(purchased_at))",
+    "days_vs_estimate": "datediff(date(delivered_at), date(estimated_delivery_at))",
+}
+_OVER_LINES = {
+    "items_count": "count(*)",
+    "items_revenue": "sum(price)",
+    "freight_total": "sum(freight_value)",
+}
+_OVER_PAYMENTS = {
+    "total_paid": "sum(payment_value)",
+    "payment_methods_count": "bigint(size(collect_set(payment_type)))",
+    "payment_types": sorted_list("collect_set(payment_type)"),
+}
+# The latest review speaks for its order, and one without a date counts as the latest.
+_OVER_REVIEWS = {
+    name: f"max_by({name}, struct(review_created_at IS NULL, review_created_at, review_id))"
+    for name in ("review_score", "review_comment_message")
+}
+_FLAGS_AND_PERIODS = {
+    "is_delivered": f"order_status <=> '{DELIVERED}'",
+    "is_on_time": "(delivered_at <= estimated_delivery_at) IS TRUE",
+    "order_date": "cast(date(purchased_at) AS timestamp_ntz)",
+    "order_month": "cast(trunc(date(purchased_at), 'month') AS timestamp_ntz)",
+}
+_ZERO_IF_NONE = {name: f"coalesce({name}, 0)" for name in (*_OVER_LINES, "total_paid")}
 
-def order_facts(
-    orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame
-) -> DataFrame:
-    """One row per order with its money totals, latest review, delivery days and flags."""
-    sold = items.groupBy("order_id").agg(
-        F.count("*").alias("items_count"),
-        F.sum("price").alias("items_revenue"),
-        F.sum("freight_value").alias("freight_total"),
-    )
-    paid = payments.groupBy("order_id").agg(
-        F.sum("payment_value").alias("total_paid"), F.collect_set("payment_type").alias("methods")
-    )
-    # A review without a date counts as the latest.
-    recency = [F.col("review_created_at").isNull(), "review_created_at", "review_id"]
-    last_review = latest_per_key(reviews, ["order_id"], recency).select(
-        "order_id", "review_score", "review_comment_message"
-    )
+ORDER_FACTS = (*_KEPT, *_DELIVERY_DAYS, *_OVER_LINES, *_OVER_PAYMENTS, *_OVER_REVIEWS, *_FLAGS_AND_PERIODS)
 
-    joined = orders
-    for per_order in (sold, paid, last_review):
-        joined = joined.join(per_order, "order_id", "left")
-    totals = ("items_count", "items_revenue", "freight_total", "total_paid")
-    punctual = F.col("delivered_at") <= F.col("estimated_delivery_at")
-    return joined.select(
-        "order_id",
-        "customer_id",
-        "order_status",
-        "purchased_at",
-        "approved_at",
-        "shipped_at",
-        "delivered_at",
-        "estimated_delivery_at",
-        calendar_days("purchased_at", "delivered_at").alias("days_to_deliver"),
-        calendar_days("estimated_delivery_at", "delivered_at").alias("days_vs_estimate"),
-        *[or_zero(name).alias(name) for name in totals],
-        F.array_size("methods").cast("bigint").alias("payment_methods_count"),
-        sorted_list(F.col("methods")).alias("payment_types"),
-        "review_score",
-        "review_comment_message",
-        F.col("order_status").eqNullSafe(DELIVERED).alias("is_delivered"),
-        F.coalesce(punctual, F.lit(False)).alias("is_on_time"),
-        start_of_day("purchased_at").alias("order_date"),
-        start_of_month("purchased_at").alias("order_month"),
-    )
+# The staged columns that each dimension keeps: all but the lineage.
+CUSTOMER_DETAILS = RAW_TABLES["raw_customers"].columns
+SELLER_DETAILS = RAW_TABLES["raw_sellers"].columns
+PRODUCT_DETAILS = ("product_id", CATEGORY, ENGLISH_CATEGORY, *map(PRODUCTS.staged_name, PRODUCTS.types))
+
+
+def order_facts(staged: TableReader, columns: Sequence[str] = ORDER_FACTS) -> DataFrame:
+    """One row per order with its money totals, latest review, delivery days and flags.
+
+    Only the staged tables and columns behind the ``columns`` asked for are read. Catalyst cannot
+    prune those by itself, because every column takes part in choosing between versions.
+    """
+
+    def inputs(model: StagingModel, expressions: Mapping[str, str]) -> DataFrame:
+        used = [column for column in model.columns if any(column in sql for sql in expressions.values())]
+        return staged(model.name, *dict.fromkeys(["order_id", *used]))
+
+    derived = _DELIVERY_DAYS | _ZERO_IF_NONE | _FLAGS_AND_PERIODS
+    facts = {name: derived.get(name, name) for name in columns}
+    orders = inputs(ORDERS, facts)
+    details = ((ORDER_ITEMS, _OVER_LINES), (ORDER_PAYMENTS, _OVER_PAYMENTS), (ORDER_REVIEWS, _OVER_REVIEWS))
+    for model, measures in details:
+        if wanted := {name: sql for name, sql in measures.items() if name in facts}:
+            orders = orders.join(aggregate(inputs(model, wanted), ["order_id"], **wanted), "order_id", "left")
+    return orders.selectExpr(*aliased(facts))
 
 
-def seller_orders(items: DataFrame, reviews: DataFrame, exact: bool = False) -> DataFrame:
+def seller_orders(staged: TableReader, exact: bool = False) -> DataFrame:
     """One row per seller and order, with what the order adds to the seller's figures.
 
     By default every line counts once per review of its order, which is what established reports
@@ -74,43 +106,41 @@ def seller_orders(items: DataFrame, reviews: DataFrame, exact: bool = False) ->
     With ``exact``, every line and every review counts once. Both are worked out from weights,
     without pairing lines with reviews.
     """
-    sold = items.groupBy("seller_id", "order_id").agg(
-        F.count("*").alias("lines"), F.sum("price").alias("line_revenue")
+    sold = aggregate(
+        staged(ORDER_ITEMS.name, "order_id", "seller_id", "price"),
+        ["order_id", "seller_id"],
+        lines="count(*)",
+        line_revenue="sum(price)",
     )
-    reviewed = reviews.groupBy("order_id").agg(
-        F.count("*").alias("reviews"),
-        F.count("review_score").cast("double").alias("scores"),
-        F.sum(F.col("review_score").cast("double")).alias("score_sum"),
+    reviewed = aggregate(
+        staged(ORDER_REVIEWS.name, "order_id", "review_score"),
+        ["order_id"],
+        reviews="count(*)",
+        scored_reviews="double(count(review_score))",
+        review_points="sum(double(review_score))",
     )
-    times_sold = F.lit(1) if exact else F.coalesce("reviews", F.lit(1))
-    times_scored = F.lit(1) if exact else F.col("lines")
-    return lookup(sold, reviewed, "order_id").withColumns(
-        {
-            "orders": F.lit(1),
-            "revenue": F.col("line_revenue") * times_sold,
-            "scores": F.col("scores") * times_scored,
-            "score_sum": F.col("score_sum") * times_scored,
-        }
+    times_sold, times_scored = ("1", "1") if exact else ("coalesce(reviews, 1)", "lines")
+    return lookup(sold, reviewed, "order_id").selectExpr(
+        "*",
+        "1 AS orders",
+        f"line_revenue * {times_sold} AS revenue",
+        f"scored_reviews * {times_scored} AS scores",
+        f"review_points * {times_scored} AS score_sum",
     )
 
 
-def describe_sellers(sellers: DataFrame, totals: DataFrame) -> DataFrame:
+def describe_sellers(staged: TableReader, totals: DataFrame) -> DataFrame:
     """The seller dimension, given each seller's sums over ``seller_orders``."""
-    return sellers.join(totals, "seller_id", "left").select(
-        "seller_id",
-        "seller_zip_code_prefix",
-        "seller_city",
-        "seller_state",
-        or_zero("orders").alias("total_orders"),
-        or_zero("revenue").alias("total_revenue"),
-        F.round(ratio("score_sum", "scores"), 2).alias("avg_review_score"),
+    sellers = staged(SELLERS.name, *SELLER_DETAILS)
+    return sellers.join(totals, "seller_id", "left").selectExpr(
+        *SELLER_DETAILS,
+        "coalesce(orders, 0) AS total_orders",
+        "coalesce(revenue, 0) AS total_revenue",
+        "round(try_divide(score_sum, scores), 2) AS avg_review_score",
     )
 
 
-def seller_dimension(
-    sellers: DataFrame, items: DataFrame, reviews: DataFrame, exact: bool = False
-) -> DataFrame:
+def seller_dimension(staged: TableReader, exact: bool = False) -> DataFrame:
     """One row per seller with address, orders, revenue and mean review score."""
     sums = [F.sum(name).alias(name) for name in ("orders", "revenue", "scores", "score_sum")]
-    totals = seller_orders(items, reviews, exact).groupBy("seller_id").agg(*sums)
-    return describe_sellers(sellers, totals)
+    return describe_sellers(staged, seller_orders(staged, exact).groupBy("seller_id").agg(*sums))

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.parsing import NUMBER, TIME, WHOLE_NUMBER, TextType
+from orderloom.functions.sql_text import aliased
 from orderloom.operators.joins import lookup
 from orderloom.operators.versions import latest_per_key
 from orderloom.sources.registry import LOADED_AT, RAW_TABLES, SOURCE_FILE
@@ -19,6 +18,9 @@ LINEAGE = {LOADED_AT: "ingested_at", SOURCE_FILE: "source_file"}
 CATEGORY = "product_category_name"
 ENGLISH_CATEGORY = "product_category_name_en"
 
+# Returns a table, given its name and the columns needed, like ``Models.table``.
+TableReader = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class StagingModel:
@@ -47,7 +49,7 @@ class StagingModel:
     @property
     def is_complete(self) -> Column:
         """Whether a row has all required columns."""
-        return reduce(and_, (F.col(column).isNotNull() for column in self.required))
+        return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in self.required))
 
     def typed(self, raw: DataFrame, needed: Collection[str] = (), strict: bool = False) -> DataFrame:
         """Every raw row, typed and renamed. With ``strict``, unreadable text fails the job.
@@ -59,7 +61,7 @@ class StagingModel:
         if needed and not strict:
             last = max(map(self.columns.index, [*needed, *self.key, *self.required]))
             raw_names = list(dict.fromkeys([*raw_names[: last + 1], LOADED_AT]))
-        return raw.select(*[self._read(name, strict) for name in raw_names])
+        return raw.selectExpr(*aliased({self.staged_name(name): self._read(name, strict) for name in raw_names}))
 
     def newest(self, versions: DataFrame) -> DataFrame:
         """The latest-loaded typed row of each key; of several in one load, the greatest."""
@@ -69,12 +71,11 @@ class StagingModel:
         """The staged table: one typed row per key."""
         return self.newest(self.typed(raw.where(self.is_complete), needed, strict))
 
-    def _read(self, column: str, strict: bool) -> Column:
-        value = F.col(column)
-        if kind := self.types.get(column):
-            origin = f"{self.source}.{column}"
-            value = kind.read_strictly(value, origin) if strict else kind.read(value)
-        return value.alias(self.staged_name(column))
+    def _read(self, column: str, strict: bool) -> str:
+        if column not in self.types:
+            return column
+        kind = self.types[column]
+        return kind.read_strictly(column, f"{self.source}.{column}") if strict else kind.read(column)
 
 
 ORDERS = StagingModel(
@@ -177,15 +178,13 @@ STAGED_FROM = {model.source: model for model in STAGING_MODELS.values()}
 
 def category_translations(raw: DataFrame) -> DataFrame:
     """The latest-loaded ``english_name`` of each category, which may be null."""
-    names = raw.select(
-        CATEGORY, LOADED_AT, F.col("product_category_name_english").alias("english_name")
-    )
+    names = raw.selectExpr(CATEGORY, LOADED_AT, "product_category_name_english AS english_name")
     return latest_per_key(names, [CATEGORY], [LOADED_AT]).drop(LOADED_AT)
 
 
 def with_english_category(products: DataFrame, translations: DataFrame) -> DataFrame:
     """Put the English category beside the local one; an untranslated category keeps its name."""
     after = products.columns.index(CATEGORY) + 1
-    english = F.coalesce("english_name", CATEGORY).alias(ENGLISH_CATEGORY)
+    english = f"coalesce(english_name, {CATEGORY}) AS {ENGLISH_CATEGORY}"
     translated = lookup(products, translations, CATEGORY)
-    return translated.select(*products.columns[:after], english, *products.columns[after:])
+    return translated.selectExpr(*products.columns[:after], english, *products.columns[after:])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.sql_text import aggregate
 from orderloom.operators.joins import lookup
 from orderloom.session import materialize, materialize_measured
 
@@ -20,28 +21,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+    edges = materialize(edges.where("high != low").distinct())
     while True:
-        edges, found = materialize_measured(_small_star(_large_star(edges)), moved=F.some("moved"))
+        edges, found = materialize_measured(_small_star(_large_star(edges)), moved="some(moved)")
         if not found["moved"]:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+            return edges.selectExpr("high AS node", "low AS component")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge on from its low end to the smallest neighbour of that end."""
-    onward = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return lookup(edges, onward, "low").select(
-        "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
+    onward = aggregate(edges, ["high"], lowest="min(low)").withColumnRenamed("high", "low")
+    return lookup(edges, onward, "low").selectExpr(
+        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node, and its other lower neighbours, to the lowest of them."""
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    stays = F.col("low") == F.col("lowest")
-    relinked = lookup(edges, lowest, "high").select(
-        F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
-        F.col("lowest").alias("low"),
-        (F.col("moved") | ~stays).alias("moved"),
+    relinked = lookup(edges, aggregate(edges, ["high"], lowest="min(low)"), "high").selectExpr(
+        "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
     )
-    return relinked.groupBy("high", "low").agg(F.some("moved").alias("moved"))
+    return aggregate(relinked, ["high", "low"], moved="some(moved)")

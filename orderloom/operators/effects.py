@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from orderloom.functions.amounts import or_zero, ratio, total
+from orderloom.functions.sql_text import aggregate, literal
 from orderloom.operators.joins import lookup
 from orderloom.session import materialize_measured
 
@@ -25,77 +24,60 @@ def crossed_effects(
     setting effects, which leaves a linear system in the settings alone. Conjugate gradients solve
     it with all vectors held as tables, so neither factor has to fit on one machine.
     """
+    observations = rows.select(subject, setting, value).toDF("subject", "setting", "value")
     cells, overall = materialize_measured(
-        rows.groupBy(F.col(subject).alias("subject"), F.col(setting).alias("setting")).agg(
-            F.count("*").alias("rows"), F.sum(F.col(value).cast("double")).alias("sum")
-        ),
-        mean=or_zero(ratio(F.sum("sum"), F.sum("rows"))),
+        aggregate(observations, ["subject", "setting"], size="count(*)", total="sum(double(value))"),
+        mean="coalesce(sum(total) / sum(size), 0)",
     )
-    cells = cells.withColumn("surplus", F.col("sum") - F.col("rows") * overall["mean"])
-    own_surplus = F.sum(F.col("surplus") - F.col("rows") * F.col("effect"))
-    return (
-        lookup(cells, _setting_effects(cells, shrinkage), "setting", match_nulls=True)
-        .groupBy(F.col("subject").alias(subject))
-        .agg(
-            F.sum("rows").alias("rows"),
-            ratio(F.sum("sum"), F.sum("rows")).alias("mean"),
-            (overall["mean"] + own_surplus / (F.sum("rows") + shrinkage)).alias("adjusted"),
-        )
+    mean = literal(overall["mean"])
+    cells = cells.selectExpr("*", f"total - size * {mean} AS surplus")
+    subjects = aggregate(
+        lookup(cells, _setting_effects(cells, shrinkage), "setting", match_nulls=True),
+        ["subject"],
+        rows="sum(size)",
+        mean="sum(total) / sum(size)",
+        adjusted=f"{mean} + sum(surplus - size * effect) / (sum(size) + {literal(shrinkage)})",
     )
+    return subjects.withColumnRenamed("subject", subject)
 
 
-def _left_to_settings(cells: DataFrame, amount: Column, shrinkage: float) -> DataFrame:
-    """Per setting, the sum of the cells' ``amount`` that is ``left`` once subjects take their part.
-
-    ``scale`` is the setting's own coefficient in the system, which serves as the preconditioner.
-    """
-    amounts = cells.select("subject", "setting", "rows", amount.alias("amount"))
-    subjects = amounts.groupBy("subject").agg(
-        F.sum("amount").alias("subject_amount"), (F.sum("rows") + shrinkage).alias("weight")
-    )
-    share = F.col("rows") / F.col("weight")
-    return (
-        lookup(amounts, subjects, "subject")
-        .groupBy("setting")
-        .agg(
-            F.sum(F.col("amount") - share * F.col("subject_amount")).alias("left"),
-            (F.sum(F.col("rows") * (1 - share)) + shrinkage).alias("scale"),
-        )
+def _net_of_subjects(cells: DataFrame, amount: str, shrinkage: float) -> DataFrame:
+    """Add each cell's ``share`` of its subject, and the ``net`` of its amount once the subject takes its part."""
+    subjects = aggregate(cells, ["subject"], taken=f"sum({amount})", weight=f"sum(size) + {literal(shrinkage)}")
+    return lookup(cells, subjects, "subject").selectExpr(
+        "*", "size / weight AS share", f"{amount} - size / weight * taken AS net"
     )
 
 
 def _setting_effects(cells: DataFrame, shrinkage: float) -> DataFrame:
-    residual, direction, image, scale = map(F.col, ("residual", "direction", "image", "scale"))
-    state = _left_to_settings(cells, F.col("surplus"), shrinkage).select(
-        "setting",
-        "scale",
-        F.lit(0.0).alias("effect"),
-        F.col("left").alias("residual"),
-        (F.col("left") / scale).alias("direction"),
-    )
+    """Preconditioned conjugate gradients; ``scale`` is a setting's own coefficient in the system."""
+    state = aggregate(
+        _net_of_subjects(cells, "surplus", shrinkage),
+        ["setting"],
+        residual="sum(net)",
+        scale=f"sum(size * (1 - share)) + {literal(shrinkage)}",
+    ).selectExpr("*", "0D AS effect", "residual / scale AS direction")
     for _ in range(MAX_STEPS):
-        pushed = lookup(cells, state, "setting", match_nulls=True)
-        response = _left_to_settings(pushed, F.col("rows") * direction, shrinkage).drop("scale")
-        imaged = lookup(state, response, "setting", match_nulls=True)
+        pushed = _net_of_subjects(lookup(cells, state, "setting", match_nulls=True), "size * direction", shrinkage)
         # One pass yields every inner product that this step and the next direction need.
         state, inner = materialize_measured(
-            imaged.withColumn("image", F.col("left") + shrinkage * direction).drop("left"),
-            error=or_zero(F.max(F.abs(residual / scale))),
-            size=total(residual * residual / scale),
-            curvature=total(direction * image),
-            cross=total(residual * image / scale),
-            image_size=total(image * image / scale),
+            aggregate(pushed, state.columns, image=f"sum(net) + {literal(shrinkage)} * direction"),
+            error="coalesce(max(abs(residual / scale)), 0)",
+            norm="sum(residual * residual / scale)",
+            curvature="sum(direction * image)",
+            overlap="sum(residual * image / scale)",
+            image_norm="sum(image * image / scale)",
         )
         if inner["error"] <= TOLERANCE:
             return state.select("setting", "effect")
-        step = inner["size"] / inner["curvature"]
-        carried = 1 - (2 * step * inner["cross"] - step**2 * inner["image_size"]) / inner["size"]
-        next_residual = residual - step * image
-        state = state.select(
+        step = inner["norm"] / inner["curvature"]
+        carried = max(0.0, 1 - (2 * step * inner["overlap"] - step**2 * inner["image_norm"]) / inner["norm"])
+        next_residual = f"residual - {literal(step)} * image"
+        state = state.selectExpr(
             "setting",
             "scale",
-            (F.col("effect") + step * direction).alias("effect"),
-            next_residual.alias("residual"),
-            (next_residual / scale + max(carried, 0.0) * direction).alias("direction"),
+            f"effect + {literal(step)} * direction AS effect",
+            f"{next_residual} AS residual",
+            f"({next_residual}) / scale + {literal(carried)} * direction AS direction",
         )
     raise ArithmeticError(f"The effects did not settle in {MAX_STEPS} steps.")

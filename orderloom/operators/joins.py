@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.sql_text import quoted
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, *key: str, how: str = "left", match_nulls: bool = False
@@ -21,11 +23,12 @@ def lookup(
     the join's partitioning, which would forbid the split too.
     """
     aliases = {name: f"_lookup_{name}" for name in key}
-    matches = F.xxhash64(*aliases) == F.xxhash64(*aliases.values())
-    for name, alias in aliases.items():
-        own, other = F.col(name), F.col(alias)
-        matches &= own.eqNullSafe(other) if match_nulls else own == other
-    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    own, other = [quoted(name) for name in aliases], [quoted(alias) for alias in aliases.values()]
+    equals = "<=>" if match_nulls else "="
+    matches = [f"xxhash64({', '.join(own)}) = xxhash64({', '.join(other)})"]
+    matches += [f"{left} {equals} {right}" for left, right in zip(own, other, strict=True)]
+    joined = rows.join(table.withColumnsRenamed(aliases), F.expr(" AND ".join(matches)), how)
+    return joined.drop(*aliases.values())
 
 
 def matching(rows: DataFrame, keys: DataFrame, match_nulls: bool = False) -> DataFrame:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.sql_text import aggregate, quoted
 from orderloom.operators.joins import lookup
 
 
@@ -34,59 +33,61 @@ def exact_percentiles(
     percents: Mapping[str, int],
     bucket_width: float | None = None,
 ) -> DataFrame:
-    """Per group, ``row_count`` and the smallest value with each percentage of rows at or below it.
+    """Per group: ``row_count``, ``mean`` and the smallest value with each percentage of rows at or below it.
 
     ``percents`` maps result columns to percentages, and ``value`` must not be null. Rows are first
     reduced to counts per distinct value. Where those are many, give a ``bucket_width``: a coarse
     histogram then finds the bucket that holds each percentile, and only that bucket is sorted.
     """
-    counts = rows.groupBy(*group, value).agg(F.count("*").alias("_rows"))
+    counts = aggregate(rows, [*group, value], _rows="count(*)", _sum=f"count(*) * double({quoted(value)})")
     if bucket_width is None:
-        running = _with_running_count(counts, Window.partitionBy(*group), value)
+        running = _with_running_count(counts, group, value)
     else:
         bucketed = counts.withColumn("_bucket", F.floor(F.col(value) / bucket_width))
         running = _running_count_near(bucketed, group, value, list(percents.values()))
-    picks = [
-        F.min(F.when(_reaches(F.col("_running"), percent), F.col(value))).alias(name)
+    picks = {
+        name: f"min({quoted(value)}) FILTER (WHERE {_reaches('_running', percent)})"
         for name, percent in percents.items()
-    ]
-    return running.groupBy(*group).agg(F.max("row_count").alias("row_count"), *picks)
+    }
+    return aggregate(running, group, row_count="max(row_count)", mean="max(mean)", **picks)
 
 
-def _reaches(running_count: Column, percent: int) -> Column:
-    return running_count * 100 >= F.col("row_count") * percent
+def _reaches(running_count: str, percent: int) -> str:
+    return f"{running_count} * 100 >= row_count * {percent}"
 
 
-def _with_running_count(counts: DataFrame, group: WindowSpec, order: str) -> DataFrame:
-    return counts.withColumns(
-        {
-            "_running": F.sum("_rows").over(group.orderBy(order)),
-            "row_count": F.sum("_rows").over(group),
-        }
+def _within(*group: str) -> str:
+    return f"PARTITION BY {', '.join(map(quoted, group))}" if group else ""
+
+
+def _with_running_count(counts: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    return counts.selectExpr(
+        "*",
+        f"sum(_rows) OVER ({_within(*group)} ORDER BY {quoted(order)}) AS _running",
+        f"sum(_rows) OVER ({_within(*group)}) AS row_count",
+        f"sum(_sum) OVER ({_within(*group)}) / sum(_rows) OVER ({_within(*group)}) AS mean",
     )
 
 
-def _running_count_near(
-    counts: DataFrame, group: Sequence[str], value: str, percents: Sequence[int]
-) -> DataFrame:
+def _running_count_near(counts: DataFrame, group: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
     """Running counts for just the values in buckets where a percentage is crossed."""
-    histogram = counts.groupBy(*group, "_bucket").agg(F.sum("_rows").alias("_rows"))
-    through, below = F.col("_running"), F.col("_running") - F.col("_rows")
-    crossings = [_reaches(through, percent) & ~_reaches(below, percent) for percent in percents]
+    histogram = aggregate(counts, [*group, "_bucket"], _rows="sum(_rows)", _sum="sum(_sum)")
+    crossings = [f"{_reaches('_running', percent)} AND NOT {_reaches('_below', percent)}" for percent in percents]
     crossed = (
-        _with_running_count(histogram, Window.partitionBy(*group), "_bucket")
-        .where(reduce(or_, crossings))
-        .select(*group, "_bucket", "row_count", below.alias("_below"))
+        _with_running_count(histogram, group, "_bucket")
+        .withColumn("_below", F.expr("_running - _rows"))
+        .where(" OR ".join(crossings))
+        .drop("_rows", "_sum", "_running")
     )
     near = lookup(counts, crossed, *group, "_bucket", how="inner", match_nulls=True)
-    in_bucket = Window.partitionBy(*group, "_bucket").orderBy(value)
-    return near.withColumn("_running", F.col("_below") + F.sum("_rows").over(in_bucket))
+    in_bucket = f"sum(_rows) OVER ({_within(*group, '_bucket')} ORDER BY {quoted(value)})"
+    return near.selectExpr("*", f"_below + {in_bucket} AS _running")
 
 
 def most_frequent(value: str, count: str) -> Column:
     """An aggregate over counted values: the commonest that is not null, ties to the smallest."""
-    standing = F.struct((-F.col(count)).alias("rarity"), F.col(value).alias("value"))
-    return F.min(F.when(F.col(value).isNotNull(), standing))["value"]
+    value, count = quoted(value), quoted(count)
+    return F.expr(f"min(if({value} IS NULL, NULL, struct(-{count} AS rarity, {value} AS value))).value")
 
 
 def heavy_hitters(rows: DataFrame, column: str, one_in: int) -> DataFrame:

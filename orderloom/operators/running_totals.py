@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from orderloom.functions.amounts import total
+from orderloom.functions.sql_text import aggregate, aliased
 from orderloom.operators.joins import matching, union_all
 
 _ENTRY_TYPE = "decimal(28, 10)"
@@ -42,23 +41,20 @@ class RunningTotals:
 
     def readable(self, stored: DataFrame) -> DataFrame:
         """Stored totals with their amounts as doubles."""
-        amounts = [
-            (F.col(name).cast("double") + F.col(_excess(name))).alias(name) for name in self.amounts
-        ]
-        return stored.select(self.key, *self.counts, *amounts)
+        amounts = {name: f"double({name}) + {_excess(name)}" for name in self.amounts}
+        return stored.selectExpr(self.key, *self.counts, *aliased(amounts))
 
     def _signed(self, entries: DataFrame, sign: int) -> DataFrame:
-        columns: list[Column] = [(F.col(name) * sign).alias(name) for name in self.counts]
+        signed = {name: f"{name} * {sign}" for name in self.counts}
         for name in self.amounts:
-            amount = F.col(name) * sign
-            exact = amount.try_cast(_ENTRY_TYPE)
-            columns += [exact.alias(name), F.when(exact.isNull(), amount).alias(_excess(name))]
-        return entries.select(self.key, *columns)
+            exact = f"try_cast({name} * {sign} AS {_ENTRY_TYPE})"
+            signed |= {name: exact, _excess(name): f"if({exact} IS NULL, {name} * {sign}, NULL)"}
+        return entries.selectExpr(self.key, *aliased(signed))
 
     def _sum(self, rows: DataFrame) -> DataFrame:
-        sums = [total(name).alias(name) for name in (*self.counts, *map(_excess, self.amounts))]
-        sums += [total(name).cast(_TOTAL_TYPE).alias(name) for name in self.amounts]
-        return rows.groupBy(self.key).agg(*sums)
+        sums = {name: f"coalesce(sum({name}), 0)" for name in (*self.counts, *map(_excess, self.amounts))}
+        sums |= {name: f"cast(coalesce(sum({name}), 0) AS {_TOTAL_TYPE})" for name in self.amounts}
+        return aggregate(rows, [self.key], **sums)
 
 
 def _excess(name: str) -> str:

@@ -4,28 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.sql_text import aggregate, quoted
 
-def latest_per_key(
-    rows: DataFrame, key: Sequence[str], order_by: Sequence[Column | str] = ()
-) -> DataFrame:
-    """Keep one whole row per key: the greatest by ``order_by``, nulls lowest.
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
+    """Keep one whole row per key: the greatest by the columns ``order_by``, nulls lowest.
 
     Ties go to the greatest of the other columns, left to right, so the choice depends neither on
     row order nor on repeats. This is an aggregate rather than a window: every task reduces its own
     rows before the shuffle, Catalyst knows the result is unique on the key and drops outer joins
     to it that nothing reads, and it also runs on streams.
     """
-    named = {term for term in order_by if isinstance(term, str)}
-    leading = [
-        term if isinstance(term, str) else term.alias(f"_order_{position}")
-        for position, term in enumerate(order_by)
-    ]
-    others = [name for name in rows.columns if name not in key and name not in named]
-    greatest = rows.groupBy(*key).agg(F.max(F.struct(*leading, *others)).alias("_row"))
-    return greatest.select(*[name if name in key else f"_row.{name}" for name in rows.columns])
+    compared = [name for name in dict.fromkeys([*order_by, *rows.columns]) if name not in key]
+    greatest = aggregate(rows, key, _row=f"max(struct({', '.join(map(quoted, compared))}))")
+    return greatest.selectExpr(*[quoted(name) if name in key else f"_row.{quoted(name)}" for name in rows.columns])
 
 
 def validity_periods(versions: DataFrame, key: str, time: str, value: str) -> DataFrame:

@@ -13,10 +13,9 @@ from dataclasses import dataclass
 from datetime import date
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.functions.dates import Moment, moment
+from orderloom.functions.dates import Moment
 from orderloom.models.layers import Models
 from orderloom.models.marts import describe_sellers, seller_orders
 from orderloom.operators.joins import matching, union_all
@@ -36,10 +35,10 @@ class Increment:
     models: Models
     reached: Mapping[str, str | None]
 
-    def is_new(self, table: str) -> Column:
-        """Whether a row of the table belongs to the increment."""
+    def is_new(self, table: str) -> str:
+        """SQL for whether a row of the table belongs to the increment."""
         reached = self.reached.get(table)
-        return F.lit(True) if reached is None else F.col(LOADED_AT) > moment(reached)
+        return "true" if reached is None else f"{LOADED_AT} > TIMESTAMP_NTZ '{reached}'"
 
     def new_rows(self, table: str) -> DataFrame:
         """The rows of a table that belong to the increment."""
@@ -47,7 +46,7 @@ class Increment:
 
     def before(self, models: Models) -> Models:
         """Some models as they were without the increment."""
-        return models.with_raw(**{name: models.raw(name).where(~self.is_new(name)) for name in self.reached})
+        return models.with_raw(**{name: models.raw(name).where(f"NOT {self.is_new(name)}") for name in self.reached})
 
     def affected_orders(self, *tables: str) -> DataFrame:
         """The orders that new rows of the tables name, or that gain, change or lose a review."""
@@ -77,8 +76,7 @@ class IncrementalMart(ABC):
         It is rebuilt the first time, and whenever the number of rows up to the time reached has
         changed, as it does when a table is truncated or an old file turns up late.
         """
-        models, store = models.with_raw(), warehouse.store(self.name)
-        change = store.begin()
+        models, change = models.with_raw(), warehouse.store(self.name).begin()
         increment = Increment(models, change.state.get("reached", {}))
         tables = union_all(self._progress(increment, table) for table in self.sources).collect()
         if {table.name: table.old_rows for table in tables} != change.state.get("rows"):
@@ -93,17 +91,16 @@ class IncrementalMart(ABC):
             "reached": {table.name: table.reached for table in tables},
             "rows": {table.name: table.rows for table in tables},
         }
-        store.commit(change)
-        warehouse.listener(outcome, self.name)
+        warehouse.commit(self.name, change, outcome)
         return outcome
 
     @staticmethod
     def _progress(increment: Increment, table: str) -> DataFrame:
-        return increment.models.raw(table).agg(
-            F.lit(table).alias("name"),
-            F.max(LOADED_AT).cast("string").alias("reached"),
-            F.count("*").alias("rows"),
-            F.count_if(~increment.is_new(table)).alias("old_rows"),
+        return increment.models.raw(table).selectExpr(
+            f"'{table}' AS name",
+            f"string(max({LOADED_AT})) AS reached",
+            "count(*) AS rows",
+            f"count_if(NOT {increment.is_new(table)}) AS old_rows",
         )
 
 
@@ -133,14 +130,13 @@ class SellerDimension(IncrementalMart):
     _totals = RunningTotals("seller_id", ("orders",), ("revenue", "scores", "score_sum"))
 
     def rebuild(self, change: Change, models: Models) -> None:
-        totals = change.replace("totals", self._totals.start(self._entries(models)))
+        totals = change.replace("totals", self._totals.start(seller_orders(models.table)))
         change.replace(self.name, self._describe(models, totals))
 
     def patch(self, change: Change, increment: Increment) -> None:
         now = increment.models.for_orders(increment.affected_orders("raw_order_items"))
-        difference = materialize(
-            self._totals.difference(self._entries(now), self._entries(increment.before(now)))
-        )
+        added, removed = seller_orders(now.table), seller_orders(increment.before(now).table)
+        difference = materialize(self._totals.difference(added, removed))
         change.upsert("totals", self._totals.apply(change.read("totals"), difference), ["seller_id"])
 
         named = [rows.select("seller_id") for rows in (difference, increment.new_rows("raw_sellers"))]
@@ -150,14 +146,7 @@ class SellerDimension(IncrementalMart):
         change.upsert(self.name, rows, ["seller_id"])
 
     def _describe(self, models: Models, totals: DataFrame) -> DataFrame:
-        return describe_sellers(models.table("stg_sellers"), self._totals.readable(totals))
-
-    @staticmethod
-    def _entries(models: Models) -> DataFrame:
-        return seller_orders(
-            models.table("stg_order_items", "order_id", "seller_id", "price"),
-            models.table("stg_order_reviews", "order_id", "review_score"),
-        )
+        return describe_sellers(models.table, self._totals.readable(totals))
 
 
 INCREMENTAL_MARTS = {mart.name: mart for mart in (OrderFacts(), SellerDimension())}

@@ -16,12 +16,11 @@ def merge_versions(warehouse: Warehouse, model: StagingModel, raw: DataFrame) ->
     Only rows that change are written, and in one step. Batches may come in any order and any number
     of times: the table always equals the staging model over all of them.
     """
-    incoming = model.stage(raw)
-    with warehouse.store(model.name).change() as change:
-        if model.name in change:
-            keys = model.typed(raw, model.key).select(*model.key)
-            stored = matching(change.read(model.name), keys.distinct(), match_nulls=True)
-            winners = model.newest(union_all([stored.withColumn("stored", F.lit(True)), incoming]))
-            incoming = winners.where(F.col("stored").isNull()).drop("stored")
-        change.upsert(model.name, incoming, model.key)
-    warehouse.listener("merged", model.name)
+    incoming, change = model.stage(raw), warehouse.store(model.name).begin()
+    if model.name in change:
+        keys = model.typed(raw, model.key).select(*model.key)
+        stored = matching(change.read(model.name), keys.distinct(), match_nulls=True)
+        winners = model.newest(union_all([stored.withColumn("stored", F.lit(True)), incoming]))
+        incoming = winners.where("stored IS NULL").drop("stored")
+    change.upsert(model.name, incoming, model.key)
+    warehouse.commit(model.name, change, "merged")

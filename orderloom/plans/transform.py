@@ -82,9 +82,8 @@ def publish_audited(
     held_back = {suite.table for suite in suites if suite.name in failures}
     passed = [name for name in marts if name not in held_back]
     for name in passed:
-        warehouse.store(name).commit(drafts[name])
+        warehouse.commit(name, drafts[name])
         warehouse.publish_view(name, written[name])
-        warehouse.listener("published", name)
     return results.withColumn("published", F.col("table_name").isin(passed))
 
 
@@ -102,10 +101,7 @@ def _sharing_lines(models: Models, marts: Collection[str]) -> Iterator[Models]:
 def _control_totals(warehouse: Warehouse) -> DataFrame:
     """The rows and control total of every published model that has rows."""
     amounts = union_all(
-        warehouse.view(name).select(
-            F.lit(name).alias("model"),
-            (F.col(_CONTROL_AMOUNTS[name]) if name in _CONTROL_AMOUNTS else F.lit(None)).alias("amount"),
-        )
+        warehouse.view(name).selectExpr(f"'{name}' AS model", f"{_CONTROL_AMOUNTS.get(name, 'NULL')} AS amount")
         for name in (*STAGING_MODELS, *STANDARD_MARTS)
     )
     return amounts.groupBy("model").agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))

@@ -12,12 +12,12 @@ from dataclasses import dataclass, replace
 from importlib import resources
 from typing import Any, ClassVar, TypeVar
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from orderloom.functions.amounts import to_the_cent
 from orderloom.functions.parsing import as_number
+from orderloom.functions.sql_text import literal, quoted
 from orderloom.models.staging import STAGED_FROM
 
 
@@ -28,13 +28,18 @@ class Check:
     name: ClassVar[str]
     column: str
 
+    @property
+    def labels(self) -> dict[str, str]:
+        """SQL for the ``check_name`` and ``column_name`` by which results name the check."""
+        return {"check_name": literal(self.name), "column_name": literal(self.column)}
+
 
 class RowCheck(Check, ABC):
     """A check that judges every row by itself."""
 
     @abstractmethod
-    def faults(self, rows: DataFrame) -> Column:
-        """True for the rows that break the rule and false for the others, never null."""
+    def faults(self, rows: DataFrame) -> str:
+        """SQL that is true for the rows that break the rule and false for the others, never null."""
 
 
 class NotNull(RowCheck):
@@ -42,8 +47,8 @@ class NotNull(RowCheck):
 
     name = "not_null"
 
-    def faults(self, rows: DataFrame) -> Column:
-        return F.col(self.column).isNull()
+    def faults(self, rows: DataFrame) -> str:
+        return f"{quoted(self.column)} IS NULL"
 
 
 @dataclass(frozen=True)
@@ -53,8 +58,8 @@ class InSet(RowCheck):
     name = "in_set"
     values: tuple[str, ...]
 
-    def faults(self, rows: DataFrame) -> Column:
-        return F.col(self.column).isNotNull() & ~F.col(self.column).isin(*self.values)
+    def faults(self, rows: DataFrame) -> str:
+        return f"({quoted(self.column)} IN ({', '.join(map(literal, self.values))})) IS FALSE"
 
 
 @dataclass(frozen=True)
@@ -64,8 +69,8 @@ class Length(RowCheck):
     name = "length"
     length: int
 
-    def faults(self, rows: DataFrame) -> Column:
-        return F.col(self.column).isNotNull() & (F.length(self.column) != self.length)
+    def faults(self, rows: DataFrame) -> str:
+        return f"(length({quoted(self.column)}) = {literal(self.length)}) IS FALSE"
 
 
 @dataclass(frozen=True)
@@ -80,12 +85,12 @@ class Between(RowCheck):
     maximum: float | None = None
     is_money: bool = False
 
-    def faults(self, rows: DataFrame) -> Column:
-        value = F.col(self.column)
+    def faults(self, rows: DataFrame) -> str:
+        value = quoted(self.column)
         is_text = isinstance(rows.schema[self.column].dataType, StringType)
         number = as_number(value) if is_text else value
         inside = within(to_the_cent(number) if self.is_money else number, self.minimum, self.maximum)
-        return F.coalesce(~inside, value.isNotNull())
+        return f"coalesce(NOT {inside}, {value} IS NOT NULL)"
 
 
 class Unique(Check):
@@ -113,10 +118,10 @@ class RowCount(Check):
     maximum: int | None = None
 
 
-def within(number: Column, minimum: float | None, maximum: float | None) -> Column:
-    """Whether a number lies between the bounds that are given; null if the number is."""
-    low = float("-inf") if minimum is None else minimum
-    return number >= low if maximum is None else number.between(low, maximum)
+def within(number: str, minimum: float | None, maximum: float | None) -> str:
+    """SQL for whether a number lies between the bounds that are given; null if the number is."""
+    low = literal(float("-inf") if minimum is None else minimum)
+    return f"({number} >= {low})" if maximum is None else f"({number} BETWEEN {low} AND {literal(maximum)})"
 
 
 Kind = TypeVar("Kind", bound=Check)

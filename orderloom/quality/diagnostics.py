@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import or_zero, total
 from orderloom.functions.dates import date_of
+from orderloom.functions.sql_text import aliased, as_rows, literal
 from orderloom.models.staging import STAGING_MODELS, StagingModel
 from orderloom.operators.calendars import fill_quiet_days
 from orderloom.operators.joins import union_all
 from orderloom.operators.ranking import heavy_hitters, most_frequent
 from orderloom.quality.checks import NotNull, RowCheck, Suite, Unique, bundled_suites
-from orderloom.quality.validation import check_labels
 from orderloom.session import small_table
 from orderloom.sources.registry import LOADED_AT, RAW_TABLES, RawTable
 from orderloom.warehouse import Source, open_models
@@ -69,19 +69,13 @@ def unexpected_values(spark: SparkSession, source: Source) -> DataFrame:
 
     def faulted(suite: Suite) -> DataFrame:
         rows = models.table(suite.table)
-        findings = [
-            F.when(
-                check.faults(rows),
-                F.struct(*check_labels(check), F.col(check.column).alias("raw_value")),
-            )
-            for check in suite.of_kind(RowCheck)
-            if not isinstance(check, NotNull)
-        ]
-        return rows.select(F.lit(suite.name).alias("suite"), F.inline(F.array(*findings)), LOADED_AT)
+        checks = [check for check in suite.of_kind(RowCheck) if not isinstance(check, NotNull)]
+        verdicts = [check.labels | {"raw_value": check.column, "is_faulted": check.faults(rows)} for check in checks]
+        return rows.selectExpr(f"'{suite.name}' AS suite", as_rows(verdicts), LOADED_AT)
 
     return (
         union_all(map(faulted, bundled_suites("raw")))
-        .dropna(subset="raw_value")
+        .where("is_faulted")
         .groupBy("suite", "check_name", "column_name", "raw_value")
         .agg(
             F.count("*").alias("row_count"),
@@ -97,22 +91,21 @@ def cast_failures(spark: SparkSession, source: Source) -> DataFrame:
 
     def tally(model: StagingModel) -> DataFrame:
         unreadable = {
-            f"unreadable_{column}": F.when(kind.unreadable(F.col(column)), F.col(column))
+            f"unreadable_{column}": f"if({kind.unreadable(column)}, {column}, NULL)"
             for column, kind in model.types.items()
         }
         findings = [
-            F.struct(
-                F.lit(model.source).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.lit(kind.name).alias("target_type"),
-                F.count(column).alias("value_count"),
-                F.count(f"unreadable_{column}").alias("unreadable_count"),
-                F.min(f"unreadable_{column}").alias("first_unreadable"),
-            )
+            {
+                "table_name": literal(model.source),
+                "column_name": literal(column),
+                "target_type": literal(kind.name),
+                "value_count": f"count({column})",
+                "unreadable_count": f"count(unreadable_{column})",
+                "first_unreadable": f"min(unreadable_{column})",
+            }
             for column, kind in model.types.items()
         ]
-        rows = models.table(model.source).withColumns(unreadable)
-        return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+        return models.table(model.source).selectExpr("*", *aliased(unreadable)).selectExpr(as_rows(findings))
 
     return union_all(tally(model) for model in STAGING_MODELS.values() if model.types)
 

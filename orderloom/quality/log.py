@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import moment
+from orderloom.functions.sql_text import aliased, literal
 from orderloom.sources.store import Store
 
 _RESULTS = "results"
@@ -27,9 +27,11 @@ class ValidationLog:
         """
         run_at = run_at or datetime.now(UTC).replace(tzinfo=None)
         run_name = f"{run_at:%Y%m%d-%H%M%S}-{subject}-validation"
-        run = {"run_name": F.lit(run_name), "run_at": moment(run_at), "subject": F.lit(subject)}
+        run = {"run_name": literal(run_name), "run_at": f"TIMESTAMP_NTZ '{run_at}'", "subject": literal(subject)}
+        # There is one row per check, so one file per run will do.
+        labelled = results.selectExpr("*", *aliased(run)).coalesce(1)
         with self.store.change() as change:
-            return change.append(_RESULTS, results.withColumns(run), label=run_name)
+            return change.append(_RESULTS, labelled, label=run_name)
 
     def read(self) -> DataFrame:
         """All results, with ``unexpected_change`` from the same check in the run before."""

@@ -52,25 +52,24 @@ def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 def payment_reconciliation(spark: SparkSession, source: Source, tolerance_cents: int = 1) -> DataFrame:
     """The orders whose payments differ from price plus freight, with the likely reason."""
-    orders = open_models(spark, source).table("fct_orders")
-    due, paid = F.col("items_revenue") + F.col("freight_total"), F.col("total_paid")
-    reason = (
-        F.when(F.col("items_count") == 0, "no_items")
-        .when(F.col("payment_methods_count").isNull(), "no_payments")
-        .when(paid > due, "overpaid")
-        .otherwise("underpaid")
-    )
+    amounts = ("items_count", "items_revenue", "freight_total", "total_paid", "payment_methods_count")
+    orders = open_models(spark, source).table("fct_orders", "order_id", "order_status", *amounts)
+    due = "items_revenue + freight_total"
     # Most orders are paid exactly, and are let go before the costlier conversion to cents.
-    gaps = orders.where(paid != due).select(
-        "order_id",
-        "order_status",
-        in_cents(due).alias("due_cents"),
-        in_cents(paid).alias("paid_cents"),
-        F.try_subtract(in_cents(paid), in_cents(due)).alias("gap_cents"),
-        reason.alias("reason"),
+    gaps = orders.where(f"total_paid != {due}").selectExpr(
+        "*",
+        f"{in_cents(due)} AS due_cents",
+        f"{in_cents('total_paid')} AS paid_cents",
+        "try_subtract(paid_cents, due_cents) AS gap_cents",
+        f"""CASE
+            WHEN items_count = 0 THEN 'no_items'
+            WHEN payment_methods_count IS NULL THEN 'no_payments'
+            WHEN total_paid > {due} THEN 'overpaid'
+            ELSE 'underpaid'
+        END AS reason""",
     )
-    gap = F.col("gap_cents")
-    return gaps.where(gap.isNull() | ~gap.between(-tolerance_cents, tolerance_cents))
+    unsettled = gaps.where(f"(gap_cents BETWEEN {-tolerance_cents} AND {tolerance_cents}) IS NOT TRUE")
+    return unsettled.drop(*amounts)
 
 
 def order_timeline_checks(spark: SparkSession, source: Source) -> DataFrame:
@@ -122,10 +121,7 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     and counts a line once per review of its order.
     """
     models = open_models(spark, source)
-    sold = seller_orders(
-        models.table("stg_order_items", "order_id", "seller_id", "price"),
-        models.table("stg_order_reviews", "order_id", "review_score"),
-    )
+    sold = seller_orders(models.table)
     orders = models.table("stg_orders", "order_id").withColumn("known_order", F.lit(True))
     sellers = models.table("stg_sellers", "seller_id").withColumn("known_seller", F.lit(True))
     per_seller = (

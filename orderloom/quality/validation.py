@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from orderloom.functions.amounts import total
-from orderloom.functions.text import LIST_SEPARATOR, sorted_list
+from orderloom.functions.sql_text import aggregate, aliased, as_rows, literal, quoted
+from orderloom.functions.text import LIST_SEPARATOR, joined_list, sorted_list
+from orderloom.models.staging import TableReader
 from orderloom.operators.joins import union_all
 from orderloom.quality.checks import Check, Relationships, RowCheck, RowCount, Suite, Unique, within
 
-# Returns a table, given its name and the columns needed, like ``Models.table``.
-TableReader = Callable[..., DataFrame]
-
 
 class ChecksFailed(RuntimeError):
     """The data broke the rules of some suites. Running again will not change that."""
@@ -36,91 +34,71 @@ def validate(suites: Iterable[Suite], table: TableReader) -> DataFrame:
 
 def _suite_results(suite: Suite, table: TableReader) -> Iterator[DataFrame]:
     """All row checks and the row count share one scan; each check on keys adds a grouping."""
-    columns = dict.fromkeys(c.column for c in suite.checks if not isinstance(c, RowCount))
+    columns = dict.fromkeys(check.column for check in suite.checks if not isinstance(check, RowCount))
     rows = table(suite.table, *columns)
     if suite.of_kind(RowCheck) or suite.of_kind(RowCount):
-        yield _row_results(suite, rows)
+        yield rows.selectExpr(as_rows(_row_results(suite, rows)))
     for check in suite.of_kind(Unique):
-        yield _key_result(suite, check, _value_counts(rows, check), F.col("rows") > 1)
+        yield _key_result(suite, check, _value_counts(rows, check), "occurrences > 1")
     for check in suite.of_kind(Relationships):
-        parents = table(check.parent, check.parent_column or check.column).toDF("value").distinct()
+        parents = table(check.parent, check.parent_column or check.column).toDF("parent_value").distinct()
         counts = _value_counts(rows, check)
-        linked = counts.join(parents.withColumn("found", F.lit(True)), "value", "left")
-        result = _key_result(suite, check, linked, F.col("found").isNull())
-        yield result.withColumn("parent_table", F.lit(check.parent))
+        linked = counts.join(parents, counts["value"] == parents["parent_value"], "left")
+        yield _key_result(suite, check, linked, "parent_value IS NULL")
 
 
-def _row_results(suite: Suite, rows: DataFrame) -> DataFrame:
-    table_rows, results = F.count("*"), []
+def _row_results(suite: Suite, rows: DataFrame) -> Iterator[dict[str, str]]:
     for check in suite.of_kind(RowCheck):
-        faulted = F.count_if(check.faults(rows))
-        results.append(_result(suite, check, table_rows, F.count(check.column), faulted, faulted == 0))
+        yield _result(suite, check, "count(*)", f"count({quoted(check.column)})", f"count_if({check.faults(rows)})")
     for check in suite.of_kind(RowCount):
-        success = within(table_rows, check.minimum, check.maximum)
-        no_count = F.lit(None).cast("bigint")
-        results.append(_result(suite, check, table_rows, table_rows, no_count, success))
-    tallies = rows.agg(F.array(*[F.struct(*result) for result in results]).alias("results"))
-    return tallies.select(F.inline("results"), *_key_columns(F.lit(None).cast("bigint")))
+        result = _result(suite, check, "count(*)", "count(*)", "bigint(NULL)")
+        yield result | {"success": within("count(*)", check.minimum, check.maximum)}
 
 
 def _value_counts(rows: DataFrame, check: Check) -> DataFrame:
-    return rows.groupBy(F.col(check.column).alias("value")).agg(F.count("*").alias("rows"))
-
-
-def _key_result(suite: Suite, check: Check, counts: DataFrame, is_wrong: Column) -> DataFrame:
-    has_value = F.col("value").isNotNull()
-    checked = total(F.when(has_value, F.col("rows")))
-    faulted = total(F.when(has_value & is_wrong, F.col("rows")))
-    return counts.agg(
-        *_result(suite, check, total("rows"), checked, faulted, faulted == 0),
-        *_key_columns(F.count_if(has_value & is_wrong)),
-    )
-
+    return rows.groupBy(quoted(check.column)).count().toDF("value", "occurrences")
 
-def _result(
-    suite: Suite, check: Check, rows: Column, checked: Column, faulted: Column, success: Column
-) -> list[Column]:
-    return [
-        F.lit(suite.name).alias("suite"),
-        F.lit(suite.table).alias("table_name"),
-        *check_labels(check),
-        rows.alias("table_rows"),
-        checked.alias("checked_rows"),
-        faulted.alias("unexpected_count"),
-        success.alias("success"),
-    ]
 
+def _key_result(suite: Suite, check: Check, counts: DataFrame, is_wrong: str) -> DataFrame:
+    def rows_where(condition: str) -> str:
+        return f"coalesce(sum(occurrences) FILTER (WHERE {condition}), 0)"
 
-def _key_columns(unexpected_keys: Column) -> list[Column]:
-    return [unexpected_keys.alias("unexpected_keys"), F.lit(None).cast("string").alias("parent_table")]
+    is_faulted = f"value IS NOT NULL AND {is_wrong}"
+    result = _result(suite, check, rows_where("true"), rows_where("value IS NOT NULL"), rows_where(is_faulted))
+    return counts.selectExpr(*aliased(result | {"unexpected_keys": f"count_if({is_faulted})"}))
 
 
-def check_labels(check: Check) -> list[Column]:
-    """The ``check_name`` and ``column_name`` by which results name a check."""
-    return [F.lit(check.name).alias("check_name"), F.lit(check.column).alias("column_name")]
+def _result(suite: Suite, check: Check, rows: str, checked: str, faulted: str) -> dict[str, str]:
+    return {
+        "suite": literal(suite.name),
+        "table_name": literal(suite.table),
+        **check.labels,
+        "table_rows": rows,
+        "checked_rows": checked,
+        "unexpected_count": faulted,
+        "success": f"{faulted} = 0",
+        "unexpected_keys": "bigint(NULL)",
+        "parent_table": literal(check.parent) if isinstance(check, Relationships) else "string(NULL)",
+    }
 
 
 def summarize(results: DataFrame) -> DataFrame:
     """One row per suite with its failed checks, and on every row whether the gate is open."""
-    failure = F.when(~F.col("success"), F.concat_ws(":", "check_name", "column_name"))
-    suites = results.groupBy("suite").agg(
-        F.count("*").alias("check_count"),
-        F.count(failure).alias("failed_count"),
-        sorted_list(F.collect_list(failure)).alias("failed_checks"),
-        F.every("success").alias("success"),
-    )
-    all_suites = Window.partitionBy()
-    return suites.withColumns(
-        {
-            "suites_passed": F.count_if("success").over(all_suites),
-            "gate_open": F.every("success").over(all_suites),
-        }
+    suites = aggregate(
+        results,
+        ["suite"],
+        check_count="count(*)",
+        failed_count="count_if(NOT success)",
+        failed_checks=sorted_list("collect_list(check_name || ':' || column_name) FILTER (WHERE NOT success)"),
+        success="every(success)",
     )
+    return suites.selectExpr("*", "count_if(success) OVER () AS suites_passed", "every(success) OVER () AS gate_open")
 
 
 def failures_by_suite(results: DataFrame) -> dict[str, int]:
     """The number of failed checks of each suite that has any, by ascending suite name."""
-    return dict(sorted(results.where(~F.col("success")).groupBy("suite").count().collect()))
+    failed_checks = results.where("NOT success").select("suite").collect()
+    return dict(Counter(sorted(check.suite for check in failed_checks)))
 
 
 def gate(results: DataFrame) -> None:
@@ -132,6 +110,6 @@ def gate(results: DataFrame) -> None:
 def with_failed_columns(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """Add ``failed_columns``: those a row is faulted on, in table order; null for a sound row."""
     in_table_order = sorted(checks, key=lambda check: rows.columns.index(check.column))
-    names = F.array(*[F.when(check.faults(rows), check.column) for check in in_table_order])
-    listed = F.array_join(F.array_distinct(names), LIST_SEPARATOR)
-    return rows.withColumn("failed_columns", F.nullif(listed, F.lit("")))
+    names = ", ".join(f"if({check.faults(rows)}, {literal(check.column)}, NULL)" for check in in_table_order)
+    named = rows.selectExpr("*", f"array_distinct(cast(array({names}) AS array<string>)) AS _failed")
+    return named.selectExpr("* EXCEPT (_failed)", f"{joined_list('_failed')} AS failed_columns")

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from orderloom.models.layers import Models
+from orderloom.models.marts import ORDER_FACTS
 from orderloom.models.staging import ENGLISH_CATEGORY
 from orderloom.operators.joins import lookup
 
 
-def with_customer(models: Models, orders: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of the customer dimension to orders; null for an unknown customer."""
-    return lookup(orders, models.table("dim_customers", "customer_id", *columns), "customer_id")
-
-
 def orders_with_customer(models: Models, *columns: str) -> DataFrame:
-    """The order facts with columns of their customers."""
-    return with_customer(models, models.table("fct_orders"), *columns)
+    """Some columns of the order facts and the customer dimension; the latter are null for an unknown customer."""
+    of_customer = [name for name in columns if name not in ORDER_FACTS]
+    of_order = dict.fromkeys(["customer_id", *(name for name in columns if name in ORDER_FACTS)])
+    customers = models.table("dim_customers", "customer_id", *of_customer)
+    return lookup(models.table("fct_orders", *of_order), customers, "customer_id").selectExpr(*columns)
 
 
 def lines_with_category(models: Models) -> DataFrame:

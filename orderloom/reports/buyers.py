@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import ratio
 from orderloom.functions.dates import date_of, month_number
+from orderloom.functions.sql_text import aggregate
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup
 from orderloom.reports.bridges import orders_with_customer
@@ -22,15 +23,15 @@ BUYER = "customer_unique_id"
 _SKETCH_PRECISION = 14
 
 
-def _buyers_orders(spark: SparkSession, source: Source, *customer_columns: str) -> DataFrame:
-    orders = orders_with_customer(open_models(spark, source), BUYER, *customer_columns)
+def _buyers_orders(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
+    orders = orders_with_customer(open_models(spark, source), BUYER, "purchased_at", *columns)
     return orders.dropna(subset=[BUYER, "purchased_at"])
 
 
 def buyer_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """Buyers by the month of their first order: how many return in each month, and their GMV."""
     buyer_months = (
-        _buyers_orders(spark, source)
+        _buyers_orders(spark, source, "order_month", "items_revenue")
         .groupBy(BUYER, "order_month")
         .agg(F.count("*").alias("orders"), F.sum("items_revenue").alias("gmv"))
         .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy(BUYER)))
@@ -49,21 +50,20 @@ def buyer_value(spark: SparkSession, source: Source) -> DataFrame:
 
     Recency is counted up to the latest purchase of any buyer, not to today, so it is repeatable.
     """
-    orders = _buyers_orders(spark, source, "customer_state")
-    buyers = orders.groupBy(BUYER).agg(
-        F.count("*").alias("order_count"),
-        F.sum("total_paid").alias("total_paid"),
-        F.min("purchased_at").alias("first_purchased_at"),
-        F.max(F.struct("purchased_at", "order_id", "customer_state")).alias("latest"),
+    buyers = materialize(
+        aggregate(
+            _buyers_orders(spark, source, "order_id", "total_paid", "customer_state"),
+            [BUYER],
+            order_count="count(*)",
+            total_paid="sum(total_paid)",
+            first_purchased_at="min(purchased_at)",
+            last_purchased_at="max(purchased_at)",
+            latest_state="max_by(customer_state, struct(purchased_at, order_id))",
+        )
     )
-    last_day = orders.agg(F.max(date_of("purchased_at"))).scalar()
-    return buyers.withColumns(
-        {
-            "last_purchased_at": F.col("latest.purchased_at"),
-            "recency_days": F.datediff(last_day, date_of("latest.purchased_at")),
-            "latest_state": F.col("latest.customer_state"),
-        }
-    ).drop("latest")
+    last_day = date_of("last_purchased_at")
+    recency = F.datediff(buyers.agg(F.max(last_day)).scalar(), last_day)
+    return buyers.select(*buyers.columns[:-1], recency.alias("recency_days"), "latest_state")
 
 
 def distinct_buyers_approx(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ def distinct_buyers_approx(spark: SparkSession, source: Source, target: str | No
     any of them without reading an order again.
     """
     months = (
-        _buyers_orders(spark, source)
+        _buyers_orders(spark, source, "order_month")
         .groupBy("order_month")
         .agg(F.count("*").alias("order_count"), F.hll_sketch_agg(BUYER, _SKETCH_PRECISION).alias("buyers"))
     )

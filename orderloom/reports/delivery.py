@@ -25,7 +25,7 @@ _SECONDS_PER_HOUR = 3600
 
 def delivery_rate(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each purchase month's orders whose status is now delivered."""
-    orders = open_models(spark, source).table("fct_orders")
+    orders = open_models(spark, source).table("fct_orders", "order_month", "is_delivered")
     months = orders.groupBy("order_month").agg(
         F.count("*").alias("order_count"), F.count_if("is_delivered").alias("delivered_count")
     )
@@ -37,7 +37,8 @@ def on_time_rate(spark: SparkSession, source: Source) -> DataFrame:
 
     Deliveries that lack either time are not on time, and are counted in ``undated_count``.
     """
-    orders = open_models(spark, source).table("fct_orders")
+    facts = ("order_month", "is_delivered", "is_on_time", "days_vs_estimate")
+    orders = open_models(spark, source).table("fct_orders", *facts)
     delivered = F.col("is_delivered")
     months = orders.groupBy("order_month").agg(
         F.count_if(delivered).alias("delivered_count"),
@@ -53,13 +54,10 @@ def _timed_deliveries(orders: DataFrame) -> DataFrame:
 
 def cycle_time(spark: SparkSession, source: Source) -> DataFrame:
     """Calendar days from purchase to delivery by purchase month: mean, median and slow tail."""
-    deliveries = _timed_deliveries(open_models(spark, source).table("fct_orders"))
+    orders = open_models(spark, source).table("fct_orders", "order_month", "is_delivered", "days_to_deliver")
     percents = {"median_days": 50, "p90_days": 90, "max_days": 100}
-    months = exact_percentiles(deliveries, ["order_month"], "days_to_deliver", percents)
-    means = deliveries.groupBy("order_month").agg(F.avg("days_to_deliver").alias("avg_days"))
-    return months.join(means, "order_month").select(
-        "order_month", F.col("row_count").alias("order_count"), "avg_days", *percents
-    )
+    months = exact_percentiles(_timed_deliveries(orders), ["order_month"], "days_to_deliver", percents)
+    return months.withColumnsRenamed({"row_count": "order_count", "mean": "avg_days"})
 
 
 def cycle_time_approx(spark: SparkSession, source: Source, rank_error: float = 0.001) -> DataFrame:
@@ -67,7 +65,7 @@ def cycle_time_approx(spark: SparkSession, source: Source, rank_error: float = 0
 
     Each is an observed value whose rank is off by at most ``rank_error`` of the state's orders.
     """
-    orders = orders_with_customer(open_models(spark, source), "customer_state")
+    orders = orders_with_customer(open_models(spark, source), "customer_state", "is_delivered", "days_to_deliver")
     shares = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
     estimates = F.percentile_approx("days_to_deliver", list(shares.values()), int(1 / rank_error))
     return (
@@ -89,18 +87,19 @@ def fulfilment_stage_times(spark: SparkSession, source: Source) -> DataFrame:
         )
         for stage, (start, end) in STAGES.items()
     ]
-    orders = open_models(spark, source).table("fct_orders")
+    times = dict.fromkeys(time for span in STAGES.values() for time in span)
+    orders = open_models(spark, source).table("fct_orders", "order_month", *times)
     durations = orders.select("order_month", F.inline(F.array(*spans))).dropna(subset="seconds")
     percents = {"median_seconds": 50, "p90_seconds": 90}
     stages = exact_percentiles(
         durations, ["order_month", "stage"], "seconds", percents, bucket_width=_SECONDS_PER_HOUR
     )
-    return stages.withColumnRenamed("row_count", "order_count")
+    return stages.withColumnRenamed("row_count", "order_count").drop("mean")
 
 
 def review_score_by_delay(spark: SparkSession, source: Source) -> DataFrame:
     """How the scores of delivered orders fall with each day past the promised date."""
-    orders = open_models(spark, source).table("fct_orders")
+    orders = open_models(spark, source).table("fct_orders", "is_delivered", "days_vs_estimate", "review_score")
     score = F.col("review_score")
     return (
         orders.where(F.col("is_delivered") & score.between(1, 5))
@@ -130,7 +129,8 @@ def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
     An order adds to the backlog on one day and leaves it on another, and the days' changes are
     summed up, so an order costs the same however long it stays open.
     """
-    orders = open_models(spark, source).table("fct_orders").dropna(subset="purchased_at")
+    facts = ("order_status", "is_delivered", "purchased_at", "delivered_at", "estimated_delivery_at")
+    orders = open_models(spark, source).table("fct_orders", *facts).dropna(subset="purchased_at")
     purchased, delivered = date_of("purchased_at"), date_of("delivered_at")
     promised = date_of("estimated_delivery_at")
     never_open = F.coalesce(F.col("order_status").isin(*ABANDONED), F.lit(False)) | (
@@ -164,8 +164,9 @@ def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
 
 def daily_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Sales by purchase day and punctuality by delivery day, with seven-day trends."""
+    facts = ("purchased_at", "delivered_at", "items_revenue", "is_delivered", "is_on_time")
     events = _as_events(
-        open_models(spark, source).table("fct_orders"),
+        open_models(spark, source).table("fct_orders", *facts),
         sale=date_of("purchased_at"),
         delivery=F.when(F.col("is_delivered"), date_of("delivered_at")),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import to_the_cent, total
+from orderloom.functions.amounts import to_the_cent
 from orderloom.models.staging import ENGLISH_CATEGORY
 from orderloom.operators.cooccurrence import repeated_pairs
 from orderloom.session import materialize
@@ -21,7 +21,7 @@ def top_products_by_category(spark: SparkSession, source: Source, top: int = 10)
         .agg(
             F.count("*").alias("item_count"),
             F.count_distinct("order_id").alias("order_count"),
-            to_the_cent(total("price")).alias("revenue"),
+            F.expr(to_the_cent("coalesce(sum(price), 0)")).alias("revenue"),
         )
     )
     # Filtering on the row number lets each task keep only its own leaders before the shuffle.

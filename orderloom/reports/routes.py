@@ -22,7 +22,8 @@ def delivery_lanes(spark: SparkSession, source: Source) -> DataFrame:
     lines = models.table("stg_order_items", "order_id", "seller_id")
     sellers = models.table("stg_sellers", "seller_id", "seller_state")
     origins = lookup(lines, sellers, "seller_id").select("order_id", "seller_state").distinct()
-    delivered = orders_with_customer(models, "customer_state").where("is_delivered")
+    facts = ("order_id", "is_delivered", "is_on_time", "days_to_deliver")
+    delivered = orders_with_customer(models, *facts, "customer_state").where("is_delivered")
     on_time = F.count_if("is_on_time")
     return (
         lookup(origins, delivered, "order_id", how="inner")
@@ -59,7 +60,8 @@ def freight_by_distance(spark: SparkSession, source: Source, band_km: int = 250)
             F.count("freight_value").alias("charged_lines"),
         )
     )
-    orders = lookup(models.table("fct_orders"), placed("dim_customers", "customer"), "customer_id")
+    facts = models.table("fct_orders", "order_id", "customer_id", "is_delivered", "days_to_deliver")
+    orders = lookup(facts, placed("dim_customers", "customer"), "customer_id")
     sent = lookup(shipments, placed("stg_sellers", "seller"), "seller_id")
     band = (F.floor(distance_km("seller_at", "customer_at") / band_km) * band_km).cast("int")
     days, lines = F.when(F.col("is_delivered"), F.col("days_to_deliver")), F.col("lines")

@@ -15,7 +15,7 @@ from orderloom.functions.amounts import ratio, to_the_cent, total
 from orderloom.functions.dates import Moment, moment, month_number, start_of_day
 from orderloom.models.staging import ENGLISH_CATEGORY, ORDERS
 from orderloom.operators.joins import lookup
-from orderloom.reports.bridges import lines_with_category, orders_with_customer, with_customer
+from orderloom.reports.bridges import lines_with_category, orders_with_customer
 from orderloom.session import materialize
 from orderloom.warehouse import Source, open_models
 
@@ -24,7 +24,8 @@ _HALF_CENT = 0.005
 
 def gmv_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, lines, GMV, freight and payments by purchase day."""
-    orders = open_models(spark, source).table("fct_orders")
+    totals = ("items_count", "items_revenue", "freight_total", "total_paid")
+    orders = open_models(spark, source).table("fct_orders", "order_date", *totals)
     return orders.groupBy("order_date").agg(
         F.count("*").alias("order_count"),
         F.sum("items_count").alias("item_count"),
@@ -36,7 +37,7 @@ def gmv_daily(spark: SparkSession, source: Source) -> DataFrame:
 
 def gmv_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """GMV and average ticket by purchase month, beside the GMV of the calendar month before."""
-    orders = open_models(spark, source).table("fct_orders")
+    orders = open_models(spark, source).table("fct_orders", "order_month", "items_revenue")
     months = orders.groupBy("order_month").agg(
         F.count("*").alias("order_count"), F.sum("items_revenue").alias("gmv")
     )
@@ -60,8 +61,8 @@ def revenue_on_day(
         versions = ORDERS.typed(models.table(ORDERS.source), ["purchased_at"])
         on_the_day = versions.where(start_of_day("purchased_at") == moment(day))
         models = models.for_orders(materialize(on_the_day.select("order_id").distinct()))
-    orders = models.table("fct_orders").where(F.col("order_date") == moment(day))
-    return orders.agg(
+    orders = models.table("fct_orders", "order_date", "items_revenue", "total_paid")
+    return orders.where(F.col("order_date") == moment(day)).agg(
         moment(day).alias("order_date"),
         F.count("*").alias("order_count"),
         total("total_paid").alias("total_paid"),
@@ -74,9 +75,11 @@ def gmv_restatement(
 ) -> DataFrame:
     """Each month's orders and GMV as once reported and as known now, after late and fixed rows."""
     models = open_models(spark, source)
-    figures = F.struct("order_month", "items_revenue")
-    then = models.loaded_before(reported_at).table("fct_orders").select("order_id", figures.alias("then"))
-    now = models.table("fct_orders").select("order_id", figures.alias("now"))
+    figures = ("order_month", "items_revenue")
+    then, now = (
+        known.table("fct_orders", "order_id", *figures).select("order_id", F.struct(*figures).alias(side))
+        for side, known in (("then", models.loaded_before(reported_at)), ("now", models))
+    )
 
     # An order whose purchase time was corrected counts in its old month then and its new one now.
     months = F.array_distinct(F.array_compact(F.array("then", "now"))["order_month"])
@@ -100,7 +103,7 @@ def ticket_by_state_category(spark: SparkSession, source: Source) -> DataFrame:
     spend = lines_with_category(models).groupBy("order_id", ENGLISH_CATEGORY).agg(
         F.sum("price").alias("spend")
     )
-    orders = with_customer(models, models.table("stg_orders", "order_id", "customer_id"), "customer_state")
+    orders = orders_with_customer(models, "order_id", "customer_state")
     return (
         lookup(spend, orders, "order_id", how="inner")
         .groupBy("customer_state", ENGLISH_CATEGORY)
@@ -130,7 +133,7 @@ def gmv_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     )
     month, state, category = ["order_month"], ["customer_state"], [ENGLISH_CATEGORY, "by_category"]
     finest = (
-        lookup(per_order, orders_with_customer(models, *state), "order_id", how="inner")
+        lookup(per_order, orders_with_customer(models, "order_id", *month, *state), "order_id", how="inner")
         .groupBy(*month, *state, *category)
         .agg(*measures)
     )
@@ -171,7 +174,7 @@ def payment_mix(spark: SparkSession, source: Source) -> DataFrame:
         )
         .withColumn("month_amount", F.sum("amount").over(Window.partitionBy("order_month")))
     )
-    share = F.when(to_the_cent(F.col("month_amount")) != 0, ratio("amount", "month_amount"))
+    share = F.when(F.expr(to_the_cent("month_amount")) != 0, ratio("amount", "month_amount"))
     return mix.select(
         "order_month",
         "payment_type",

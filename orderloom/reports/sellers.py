@@ -10,6 +10,7 @@ from orderloom.operators.effects import crossed_effects
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranking import with_ranks
 from orderloom.reports.bridges import orders_with_customer
+from orderloom.session import materialize
 from orderloom.warehouse import Source, open_models
 
 
@@ -18,7 +19,7 @@ def seller_scores(spark: SparkSession, source: Source) -> DataFrame:
     columns = ("seller_id", "seller_state", "total_orders", "avg_review_score")
     sellers = open_models(spark, source).table("dim_sellers", *columns)
     scopes = {"overall_rank": [], "state_rank": ["seller_state"]}
-    return with_ranks(sellers.dropna(subset="avg_review_score"), "avg_review_score", scopes)
+    return with_ranks(materialize(sellers.dropna(subset="avg_review_score")), "avg_review_score", scopes)
 
 
 def seller_shipping_deadlines(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,9 +62,8 @@ def seller_adjusted_delivery_days(
     """
     models = open_models(spark, source)
     shipments = models.table("stg_order_items", "order_id", "seller_id").dropna().distinct()
-    delivered = orders_with_customer(models, "customer_state").where(
-        F.col("is_delivered") & (F.col("days_to_deliver") >= 0)
-    )
+    orders = orders_with_customer(models, "order_id", "is_delivered", "days_to_deliver", "customer_state")
+    delivered = orders.where("is_delivered AND days_to_deliver >= 0")
     observations = lookup(shipments, delivered, "order_id", how="inner")
     sellers = crossed_effects(observations, "seller_id", "customer_state", "days_to_deliver", shrinkage)
     return sellers.toDF("seller_id", "order_count", "avg_days", "adjusted_days")

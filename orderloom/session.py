@@ -11,10 +11,13 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderloom.functions.sql_text import aliased
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -25,6 +28,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load splits its rows between a table and its quarantine, which needs no sort with both files open.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # The streams drop nothing as late, so their state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,11 +69,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize rows and take aggregate ``measures`` of them in the same pass."""
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize tables that do not depend on each other, side by side."""
+    return concurrently(tables[0].sparkSession, materialize, tables, len(tables))
+
+
+def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize rows and take the aggregate expressions ``measures`` of them in the same pass."""
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return materialize(rows.observe(observation, *map(F.expr, aliased(measures)))), observation.get
 
 
 @contextmanager
@@ -88,6 +97,12 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that the planner knows to be empty, so that joins with it cost nothing."""
+    nulls = {column.name: f"cast(NULL AS {column.dataType.simpleString()})" for column in schema}
+    return spark.sql(f"SELECT {', '.join(aliased(nulls))} LIMIT 0")
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], threads: int
 ) -> list[Result]:

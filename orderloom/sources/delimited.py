@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from orderloom.functions.sql_text import aliased, literal, quoted
 from orderloom.operators.joins import union_all
 from orderloom.sources.folders import literal_path
-from orderloom.sources.landing import ORIGIN, origin_columns
+from orderloom.sources.landing import ORIGIN, LandingZone
+from orderloom.sources.parquet import ANY_FILE_AGE
 from orderloom.sources.registry import RawTable
 
 RAGGED_TEXT = "_ragged_text"
 SPLIT_ABOVE_BYTES = 256 * 2**20
+MIN_BYTES_PER_TASK = 2 * 2**20
 
 # The field values that the export writes for a missing value.
 NULL_TOKENS = ("", "NULL", "null", "None")
@@ -31,7 +34,6 @@ _DIALECT = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "lineSep": "\n",
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": RAGGED_TEXT,
@@ -50,59 +52,60 @@ class CsvFile:
 
 
 def read_csv(
-    spark: SparkSession,
+    landing: LandingZone,
     table: RawTable,
     files: Sequence[CsvFile],
     split_above_bytes: int = SPLIT_ABOVE_BYTES,
 ) -> DataFrame:
-    """One row per record of the files: the table's columns, ``_ragged_text`` and the origin.
+    """One row per record of some landed files: the table's columns, ``_ragged_text`` and the origin.
 
     Spark gives a file whose records may span lines to a single task. That suits small files; large
-    ones are inspected first, so that many tasks can share them.
+    ones are inspected first, so that many tasks can share them. Tiny files share a task, so that
+    they do not end up as so many tiny Parquet files.
     """
-    large = [file for file in files if file.size_bytes > split_above_bytes]
-    layouts = _layouts(spark, large) if large else {}
+    spark, line_ending = landing.spark, landing.line_ending(table.name)
+    large = [literal_path(file.path) for file in files if file.size_bytes > split_above_bytes]
+    layouts = _layouts(_lines(spark, large, line_ending)) if large else {}
     paths = defaultdict(list)
     for file in files:
         paths[layouts.get(file.uri, "unknown")].append(literal_path(file.path))
 
     def parse(layout: str) -> DataFrame:
         if layout == "multi_line":
-            return _parse_rejoined(_rejoin(_lines(spark, paths[layout])), table)
-        reader = spark.read.option("multiLine", layout != "single_line")
+            return _parse_rejoined(_rejoin(_lines(spark, paths[layout], line_ending), line_ending), table)
+        reader = spark.read.options(multiLine=layout != "single_line", lineSep=line_ending)
         return _parse_files(reader, table, paths[layout])
 
-    return normalize_nulls(union_all(map(parse, paths)), table.columns)
+    most_tasks = 1 + sum(file.size_bytes for file in files) // MIN_BYTES_PER_TASK
+    return normalize_nulls(union_all(map(parse, paths)), table.columns).coalesce(most_tasks)
 
 
-def stream_csv(spark: SparkSession, table: RawTable, folder: str, files_per_batch: int) -> DataFrame:
-    """The rows of ``read_csv`` as a stream over the files that appear under a folder."""
-    reader = spark.readStream.options(
+def stream_csv(landing: LandingZone, table: RawTable, files_per_batch: int) -> DataFrame:
+    """The rows of ``read_csv`` as a stream over the files that land for a table."""
+    reader = landing.spark.readStream.options(
         multiLine=True,
-        recursiveFileLookup=True,
+        lineSep=landing.line_ending(table.name),
         maxFilesPerTrigger=files_per_batch,
-        # By default Spark would ignore a file that is copied in with an old modification time.
-        maxFileAge="36500d",
+        maxFileAge=ANY_FILE_AGE,
+        **landing.listing_options(table.name),
     )
-    return normalize_nulls(_parse_files(reader, table, literal_path(folder)), table.columns)
+    return normalize_nulls(_parse_files(reader, table, literal_path(landing.folder(table.name))), table.columns)
 
 
-def normalize_nulls(
-    rows: DataFrame, columns: Sequence[str], tokens: Sequence[str] = NULL_TOKENS
-) -> DataFrame:
+def normalize_nulls(rows: DataFrame, columns: Sequence[str], tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Turn the text that stands for a missing value into null."""
-    return rows.withColumns({name: F.when(~F.col(name).isin(*tokens), F.col(name)) for name in columns})
+    values, missing = {name: quoted(name) for name in rows.columns}, ", ".join(map(literal, tokens))
+    normalized = {name: f"if({values[name]} IN ({missing}), NULL, {values[name]})" for name in columns}
+    return rows.selectExpr(*aliased(values | normalized))
 
 
 def _record_schema(table: RawTable) -> StructType:
     return table.text_schema.add(RAGGED_TEXT, "string")
 
 
-def _parse_files(
-    reader: DataFrameReader | DataStreamReader, table: RawTable, paths: str | list[str]
-) -> DataFrame:
+def _parse_files(reader: DataFrameReader | DataStreamReader, table: RawTable, paths: str | list[str]) -> DataFrame:
     records = reader.schema(_record_schema(table)).options(header=True, **_DIALECT).csv(paths)
-    return records.select("*", *origin_columns())
+    return records.selectExpr("*", *aliased(ORIGIN))
 
 
 def _parse_rejoined(records: DataFrame, table: RawTable) -> DataFrame:
@@ -110,24 +113,22 @@ def _parse_rejoined(records: DataFrame, table: RawTable) -> DataFrame:
     return records.select(fields.alias("fields"), *ORIGIN).select("fields.*", *ORIGIN)
 
 
-def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _lines(spark: SparkSession, paths: list[str], line_ending: str) -> DataFrame:
     """The lines of files. One with an ``odd`` number of quotes opens or closes a quoted field."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(paths, lineSep="\n").select(
-        *origin_columns(),
-        F.struct("_metadata.file_block_start", "_metadata.file_block_length").alias("block"),
-        F.col("value").alias("text"),
-        (quotes % 2).alias("odd"),
+    return spark.read.text(paths, lineSep=line_ending).selectExpr(
+        *aliased(ORIGIN),
+        "struct(_metadata.file_block_start, _metadata.file_block_length) AS block",
+        "value AS text",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
     )
 
 
-def _layouts(spark: SparkSession, files: Sequence[CsvFile]) -> dict[str, str]:
+def _layouts(lines: DataFrame) -> dict[str, str]:
     """By URI, whether a file's records are ``single_line`` or ``multi_line``.
 
     The layout is ``unknown`` if the quotes do not pair up; only reading from the start can tell
     where the records of such a file end.
     """
-    lines = _lines(spark, [literal_path(file.path) for file in files])
     odd, unescaped = F.col("odd") == 1, F.replace("text", F.lit('""'))
     opens, closes = unescaped.rlike(r'(?:\A|,)"[^"]*+\z'), unescaped.rlike(r'\A[^"]*+"(?:,|\z)')
     # Spark's line-by-line reader would drop a record made of white space.
@@ -138,7 +139,7 @@ def _layouts(spark: SparkSession, files: Sequence[CsvFile]) -> dict[str, str]:
     return dict(lines.groupBy("_uri").agg(layout.otherwise("unknown")).collect())
 
 
-def _rejoin(lines: DataFrame) -> DataFrame:
+def _rejoin(lines: DataFrame, line_ending: str) -> DataFrame:
     """Put the lines of each record together, although the file was cut into blocks anywhere.
 
     Counting a file's odd lines from the top, its n-th multi-line record runs from odd line 2n - 1
@@ -165,7 +166,7 @@ def _rejoin(lines: DataFrame) -> DataFrame:
     rejoined = (
         counted.where(~whole)
         .groupBy(*ORIGIN, F.ceil(F.col("odd_so_far") / 2).alias("record"))
-        .agg(F.array_join(in_order["text"], "\n").alias("text"), F.some("header").alias("header"))
+        .agg(F.array_join(in_order["text"], line_ending).alias("text"), F.some("header").alias("header"))
     )
     records = union_all([counted.where(whole), rejoined])
     return records.where(~F.col("header") & (F.col("text") != "")).select(*ORIGIN, "text")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -13,26 +14,35 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+@lru_cache(maxsize=1)
+def _path_class(jvm):
+    return jvm.org.apache.hadoop.fs.Path
+
+
 class Folder:
     """A folder reached through Hadoop's file system client, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = _path_class(spark._jvm)
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(settings)
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self.has("")
+
+    def create(self) -> None:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._child(""))
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._child(name))
 
-    def make_folder(self, name: str) -> None:
-        """Create a folder unless it exists."""
-        self._files.mkdirs(self._child(name))
-
     def size(self, name: str) -> int:
         """The bytes stored under a name."""
         return self._files.getContentSummary(self._child(name)).getLength()

@@ -1,4 +1,4 @@
-"""The landing zone: one folder per raw table, into which the source drops CSV files.
+"""The landing zone, into which the source drops CSV files: one folder per raw table, or one for all.
 
 A file is identified by its name and the time it landed, so a name that lands again is a new file.
 For a plain file these are its own name and modification time. A source that keeps every delivery,
@@ -11,16 +11,18 @@ or cuts a large file into parts that each start with a header, states them in th
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import or_zero
-from orderloom.functions.dates import date_of, moment
+from orderloom.functions.dates import date_of
+from orderloom.functions.sql_text import aliased, literal
 from orderloom.operators.joins import union_all
 from orderloom.sources.folders import Folder, literal_path
+from orderloom.sources.parquet import ParquetExport
 from orderloom.sources.registry import RAW_TABLES, select_tables
 
 BYTES_PER_MB = 2**20
@@ -30,75 +32,72 @@ FILE_KEY = ("file_name", "landed_at")
 PART_KEY = (*FILE_KEY, "part_name")
 
 # Where a row physically came from; the keys above are derived from these columns.
-ORIGIN = ("_uri", "_modified_ms")
-
-
-def origin_columns() -> list[Column]:
-    """The ``ORIGIN`` columns of a file scan."""
-    return [
-        F.col("_metadata.file_path").alias("_uri"),
-        F.unix_millis("_metadata.file_modification_time").alias("_modified_ms"),
-    ]
+ORIGIN = {"_uri": "_metadata.file_path", "_modified_ms": "unix_millis(_metadata.file_modification_time)"}
 
 
 def with_part_key(rows: DataFrame) -> DataFrame:
     """Add the ``PART_KEY`` columns to rows that have the ``ORIGIN`` columns."""
-    own_name = _unescape(F.substring_index("_uri", "/", -1))
-    since_epoch = F.col("_modified_ms") * F.expr("INTERVAL '0.001' SECOND")
-    stated_time = _path_label("landed_at").cast("timestamp_ntz")
-    return rows.withColumns(
-        {
-            "file_name": F.coalesce(_path_label("file_name"), own_name),
-            "landed_at": F.coalesce(stated_time, moment("1970-01-01") + since_epoch),
-            "part_name": F.regexp_extract("_uri", "/file_name=[^/]+/(.*)", 1),
-        }
+    own_name = _unescaped("substring_index(_uri, '/', -1)")
+    modified_at = "TIMESTAMP_NTZ '1970-01-01' + _modified_ms * INTERVAL '0.001' SECOND"
+    return rows.selectExpr(
+        "*",
+        f"coalesce({_path_label('file_name')}, {own_name}) AS file_name",
+        f"coalesce(cast({_path_label('landed_at')} AS timestamp_ntz), {modified_at}) AS landed_at",
+        "regexp_extract(_uri, '/file_name=[^/]+/(.*)') AS part_name",
     )
 
 
-def _path_label(name: str) -> Column:
+def _path_label(name: str) -> str:
     """The value of a ``name=value`` folder, which is escaped as a folder name and again as a URI."""
-    value = F.nullif(F.regexp_extract("_uri", f"/{name}=([^/]+)/", 1), F.lit(""))
-    return _unescape(_unescape(value))
+    return _unescaped(_unescaped(f"get(regexp_extract_all(_uri, '/{name}=([^/]+)/'), 0)"))
 
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _unescaped(text: str) -> str:
+    return f"url_decode(replace({text}, '+', '%2B'))"
 
 
 @dataclass(frozen=True)
 class LandingZone:
-    """A landing zone under ``root``; a table's folder is ``folder_prefix`` plus its name."""
+    """A landing zone under ``root``.
+
+    A table's folder is ``folder_prefix`` plus its name. In a ``flat`` zone all files land in the
+    root instead, and a word in a file's name tells its table. The files of the tables in ``crlf``
+    end their records with a carriage return and a line feed, all others with a line feed.
+    """
 
     spark: SparkSession
     root: str
     folder_prefix: str = ""
+    flat: bool = False
+    crlf: Collection[str] = ()
 
     def folder(self, table: str) -> str:
         """Where the files of a table land."""
-        return f"{self.root.rstrip('/')}/{self.folder_prefix}{table}"
+        return self.root if self.flat else f"{self.root.rstrip('/')}/{self.folder_prefix}{table}"
+
+    def line_ending(self, table: str) -> str:
+        """What ends a record in the files of a table."""
+        return "\r\n" if table in self.crlf else "\n"
+
+    def listing_options(self, table: str) -> dict[str, str]:
+        """The options by which a file source finds just the files of a table in its folder."""
+        by_name = {"pathGlobFilter": f"*{RAW_TABLES[table].file_word}*"} if self.flat else {}
+        return {"recursiveFileLookup": "true", **by_name}
 
     def create_folders(self, tables: Iterable[str] | None = None) -> None:
         """Create the tables' folders. A load takes a missing one for a fault, an empty one not."""
-        root = Folder(self.spark, self.root)
         for table in select_tables(tables):
-            root.make_folder(self.folder_prefix + table.name)
+            Folder(self.spark, self.folder(table.name)).create()
 
     def parts(self, table: str) -> DataFrame:
         """One row per physical file of a table, without opening any. Fails if there is no folder."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return with_part_key(
-            listing.load(literal_path(self.folder(table))).select(
-                F.lit(table).alias("table_name"),
-                "path",
-                F.col("length").alias("size_bytes"),
-                *origin_columns(),
-            )
-        )
+        listing = self.spark.read.load(literal_path(self.folder(table)), "binaryFile", **self.listing_options(table))
+        columns = {"table_name": literal(table), "path": "path", "size_bytes": "length", **ORIGIN}
+        return with_part_key(listing.selectExpr(*aliased(columns)))
 
     def inventory(self) -> DataFrame:
         """The daily inventory of the zone; a table without a folder shows as absent."""
-        root = Folder(self.spark, self.root)
-        tables = [name for name in RAW_TABLES if root.has(self.folder_prefix + name)]
+        tables = [name for name in RAW_TABLES if Folder(self.spark, self.folder(name)).exists()]
         if not tables:
             raise FileNotFoundError(f"No table folders in {self.root}")
         return daily_inventory(union_all(map(self.parts, tables)))
@@ -131,5 +130,5 @@ def daily_inventory(pieces: DataFrame) -> DataFrame:
 
 def landing_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The daily inventory of files that were archived record by record in ``landing_records``."""
-    records = spark.read.parquet(f"{literal_path(folder)}/landing_records.parquet")
+    records = ParquetExport(spark, str(folder)).landing_records()
     return daily_inventory(records.withColumn("size_bytes", F.octet_length("record_text") + 1))

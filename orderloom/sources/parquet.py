@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.sources.folders import Folder, literal_path
 from orderloom.sources.registry import RAW_TABLES
 
+_ARCHIVE_SCHEMA = "file_name string, table_name string, landed_at timestamp_ntz, record_no bigint, record_text string"
+
+# By default a stream would ignore a file that is copied in with an old modification time.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class ParquetExport:
@@ -22,6 +27,10 @@ class ParquetExport:
         reader = self.spark.read.schema(RAW_TABLES[table].schema)
         return reader.parquet(f"{literal_path(self.folder)}/{table}.parquet")
 
+    def landing_records(self) -> DataFrame:
+        """The archive of landed files, with one row for each record of each file."""
+        return self.spark.read.schema(_ARCHIVE_SCHEMA).parquet(f"{literal_path(self.folder)}/landing_records.parquet")
+
     def stream(self, table: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
         """The rows of a table as its files appear; a backlog comes in batches of bounded size."""
         if not Folder(self.spark, self.folder).has(f"{table}.parquet"):
@@ -29,4 +38,4 @@ class ParquetExport:
         reader = self.spark.readStream.schema(RAW_TABLES[table].schema)
         # A stream takes a single file only if a wildcard pattern names it, hence the braces.
         pattern = f"{literal_path(self.folder)}/{{{table}.parquet}}"
-        return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+        return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE).parquet(pattern)

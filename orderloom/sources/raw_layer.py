@@ -13,9 +13,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from orderloom.functions.amounts import or_zero, total
+from orderloom.functions.sql_text import aggregate
 from orderloom.operators.joins import union_all
 from orderloom.progress import Listener, log_progress
 from orderloom.session import concurrently, small_table
@@ -30,12 +30,18 @@ logger = logging.getLogger(__name__)
 # because a newer file had their name; they stay out of later loads too.
 ROWS, QUARANTINE, HISTORY, RETIRED = "rows", "quarantine", "history", "retired"
 
-_COUNTS = ("record_count", "rows_loaded", "rows_ragged", "rows_quarantined")
-_FILE_DDL = "file_name string, landed_at timestamp_ntz"
+# What the history counts, as conditions on a written record.
+_COUNTS = {
+    "record_count": "is_bad IS NOT NULL",
+    "rows_loaded": "NOT is_bad",
+    "rows_ragged": f"NOT is_bad AND {RAGGED_TEXT} IS NOT NULL",
+    "rows_quarantined": "is_bad",
+}
+_TEXT, _TIME = StringType(), TimestampNTZType()
 _BOOKKEEPING = {
-    QUARANTINE: f"{SOURCE_FILE} string, {LOADED_AT} timestamp_ntz, {RAGGED_TEXT} string",
-    HISTORY: f"{_FILE_DDL}, part_name string, {', '.join(f'{name} bigint' for name in _COUNTS)}",
-    RETIRED: _FILE_DDL,
+    QUARANTINE: {SOURCE_FILE: _TEXT, LOADED_AT: _TIME, RAGGED_TEXT: _TEXT},
+    HISTORY: {"file_name": _TEXT, "landed_at": _TIME, "part_name": _TEXT, **dict.fromkeys(_COUNTS, LongType())},
+    RETIRED: {"file_name": _TEXT, "landed_at": _TIME},
 }
 
 
@@ -112,11 +118,8 @@ class RawLayer:
 
     def history(self, tables: Iterable[str] | None = None) -> DataFrame:
         """One row per loaded file, with its records seen, loaded, ragged and quarantined."""
-        return (
-            self._across(tables, HISTORY)
-            .groupBy("table_name", *FILE_KEY)
-            .agg(*[F.sum(name).alias(name) for name in _COUNTS])
-        )
+        sums = {name: f"sum({name})" for name in _COUNTS}
+        return aggregate(self._across(tables, HISTORY), ["table_name", *FILE_KEY], **sums)
 
     def quarantine(self, tables: Iterable[str] | None = None) -> DataFrame:
         """The records that loads set aside, unchanged and with their origin, for repair."""
@@ -172,7 +175,7 @@ class RawLayer:
                 change.append(RETIRED, older.select(*FILE_KEY))
             if listed:
                 files = [CsvFile(part["path"], part["_uri"], part["size_bytes"]) for part in listed]
-                records = read_csv(self.spark, table, files, self.split_above_bytes)
+                records = read_csv(landing, table, files, self.split_above_bytes)
                 written = write_records(change, table, _with_listed_part(records, parts))
                 self.listener("rows written", table.name)
                 rows_loaded = write_history(change, written, parts)
@@ -182,7 +185,7 @@ class RawLayer:
 
     def _across(self, tables: Iterable[str] | None, name: str) -> DataFrame:
         return union_all(
-            self.store(table.name).current().read(name).select(F.lit(table.name).alias("table_name"), "*")
+            self.store(table.name).current().read(name).selectExpr(f"'{table.name}' AS table_name", "*")
             for table in select_tables(tables)
         )
 
@@ -199,20 +202,16 @@ def write_records(change: Change, table: RawTable, records: DataFrame) -> DataFr
     A record is quarantined if it has the wrong number of fields and lacks its first field too:
     nothing then says what it is about.
     """
-    is_bad = F.col(RAGGED_TEXT).isNotNull() & F.col(table.columns[0]).isNull()
-    rows = records.select(
+    rows = records.selectExpr(
         *table.columns,
-        F.col("landed_at").alias(LOADED_AT),
-        F.col("file_name").alias(SOURCE_FILE),
+        f"landed_at AS {LOADED_AT}",
+        f"file_name AS {SOURCE_FILE}",
         "part_name",
         RAGGED_TEXT,
-        is_bad.alias("is_bad"),
-    )
-    return change.distribute(
-        rows,
-        F.when(F.col("is_bad"), QUARANTINE).otherwise(ROWS),
-        {ROWS: table.schema.names, QUARANTINE: [SOURCE_FILE, LOADED_AT, RAGGED_TEXT]},
+        f"{RAGGED_TEXT} IS NOT NULL AND {table.columns[0]} IS NULL AS is_bad",
     )
+    columns = {ROWS: table.schema.names, QUARANTINE: list(_BOOKKEEPING[QUARANTINE])}
+    return change.distribute(rows, f"if(is_bad, '{QUARANTINE}', '{ROWS}')", columns)
 
 
 def write_history(change: Change, written: DataFrame, parts: DataFrame | None = None) -> int:
@@ -220,22 +219,12 @@ def write_history(change: Change, written: DataFrame, parts: DataFrame | None =
 
     Listing the ``parts`` that were read gives those without records an entry as well.
     """
-    is_bad = F.col("is_bad")
-    entries = written.groupBy(
-        F.col(SOURCE_FILE).alias("file_name"), F.col(LOADED_AT).alias("landed_at"), "part_name"
-    ).agg(
-        F.count("*").alias("record_count"),
-        F.count_if(~is_bad).alias("rows_loaded"),
-        F.count_if(~is_bad & F.col(RAGGED_TEXT).isNotNull()).alias("rows_ragged"),
-        F.count_if(is_bad).alias("rows_quarantined"),
-    )
-    if parts is not None:
-        entries = parts.join(entries, list(PART_KEY), "left").select(
-            *PART_KEY, *[or_zero(name).alias(name) for name in _COUNTS]
-        )
+    records = written.withColumnsRenamed({SOURCE_FILE: "file_name", LOADED_AT: "landed_at"})
+    seen = records if parts is None else union_all([records, parts])
+    entries = aggregate(seen, PART_KEY, **{name: f"count_if({condition})" for name, condition in _COUNTS.items()})
     loaded = Observation()
-    change.append(HISTORY, entries.observe(loaded, total("rows_loaded").alias("rows")))
-    rows_loaded = loaded.get["rows"]
+    change.append(HISTORY, entries.observe(loaded, F.expr("coalesce(sum(rows_loaded), 0) AS rows_loaded")))
+    rows_loaded = loaded.get["rows_loaded"]
     change.state["rows_loaded"] = change.state.get("rows_loaded", 0) + rows_loaded
     return rows_loaded
 
@@ -243,11 +232,10 @@ def write_history(change: Change, written: DataFrame, parts: DataFrame | None =
 def _make_empty(change: Change, table: RawTable) -> None:
     change.create(ROWS, table.schema)
     for name, columns in _BOOKKEEPING.items():
-        change.create(name, StructType.fromDDL(columns))
+        change.create(name, StructType([StructField(*column) for column in columns.items()]))
 
 
 def _with_listed_part(records: DataFrame, parts: DataFrame) -> DataFrame:
     """Take each record's ``PART_KEY`` from the listing, which is cheaper than parsing its path."""
-    rewritten = F.raise_error(F.concat("_uri", F.lit(" was rewritten while it was being loaded.")))
-    listed = records.join(parts.select(*ORIGIN, *PART_KEY), list(ORIGIN), "left")
-    return listed.withColumn("file_name", F.coalesce("file_name", rewritten))
+    name = F.expr("coalesce(file_name, raise_error(_uri || ' was rewritten while it was being loaded.'))")
+    return records.join(parts, list(ORIGIN), "left").withColumn("file_name", name)

@@ -18,6 +18,11 @@ class RawTable:
     name: str
     columns: tuple[str, ...]
 
+    @property
+    def file_word(self) -> str:
+        """The word in a file's name, such as ``payments``, that tells its table where all share a folder."""
+        return self.name.rpartition("_")[2]
+
     @property
     def text_schema(self) -> StructType:
         """The fields of a landed file."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.functions.sql_text import quoted
 from orderloom.operators.joins import not_matching
 from orderloom.operators.versions import latest_per_key
-from orderloom.session import small_table
+from orderloom.session import empty_table
 from orderloom.sources.folders import Folder, literal_path
 
 MAX_PATCHES = 12
@@ -65,6 +66,24 @@ class Snapshot:
         untouched = not_matching(rows, patch.select(*table.key), match_nulls=True)
         return untouched.unionByName(_surviving(patch))
 
+    def as_sql(self, name: str) -> str:
+        """A query for the rows of a table that any Spark session can run, without this library."""
+        table = self.tables[name]
+        columns = ", ".join(map(quoted, StructType.fromJson(table.schema).names))
+        rows = f"SELECT {columns} FROM {self._files_in_sql(table.parts.values())} AS stored"
+        if not table.patches:
+            return rows
+        key, patches = [quoted(column) for column in table.key], self._files_in_sql(table.patches)
+        same_key = " AND ".join(f"stored.{column} <=> patch.{column}" for column in key)
+        latest = f"SELECT inline(array(max_by(struct(*), {_PATCH_NO}))) FROM {patches} GROUP BY {', '.join(key)}"
+        return (
+            f"{rows} ANTI JOIN {patches} AS patch ON {same_key}"
+            f" UNION ALL SELECT {columns} FROM ({latest}) WHERE NOT {_DELETED}"
+        )
+
+    def _files_in_sql(self, folders: Iterable[str]) -> str:
+        return "parquet." + quoted(f"{literal_path(self.root)}/{{{','.join(folders)}}}")
+
     def _combined_patch(self, table: _Table) -> DataFrame:
         schema = StructType.fromJson(table.schema).add(_DELETED, "boolean").add(_PATCH_NO, "integer")
         patches = self._scan(table.patches, schema)
@@ -74,7 +93,7 @@ class Snapshot:
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
-            return small_table(self.spark, [], schema)
+            return empty_table(self.spark, schema)
         paths = [literal_path(f"{self.root}/{folder}") for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
@@ -99,13 +118,13 @@ class Change(Snapshot):
         return self._scan([folder], rows.schema)
 
     def distribute(
-        self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]
+        self, rows: DataFrame, destination: str, columns: Mapping[str, Sequence[str]]
     ) -> DataFrame:
-        """Add each row to the table that ``destination`` names, in one pass over the rows.
+        """Add each row to the table that the expression ``destination`` names, in one pass over the rows.
 
         ``columns`` lists the columns of each table. Returns all rows as written.
         """
-        folder = self._write("split", rows.withColumn("table", destination), "table")
+        folder = self._write("split", rows.withColumn("table", F.expr(destination)), "table")
         root, filled = Folder(self.spark, self.root), []
         for name, kept in columns.items():
             table = self.tables.setdefault(name, _Table(rows.select(*kept).schema.jsonValue()))
@@ -150,7 +169,7 @@ class Change(Snapshot):
 
 
 def _surviving(patch: DataFrame) -> DataFrame:
-    return patch.where(~F.col(_DELETED)).drop(_DELETED, _PATCH_NO)
+    return patch.where(f"NOT {_DELETED}").drop(_DELETED, _PATCH_NO)
 
 
 class Store:

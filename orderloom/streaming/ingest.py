@@ -27,7 +27,7 @@ def start_ingest(
     that lands again needs its own ``landed_at=`` folder, and a large file should land in parts.
     """
     raw.create_missing([table])
-    records = stream_csv(raw.spark, RAW_TABLES[table], landing.folder(table), files_per_batch)
+    records = stream_csv(landing, RAW_TABLES[table], files_per_batch)
 
     def load(change: Change, batch: DataFrame) -> None:
         written = write_records(change, RAW_TABLES[table], not_yet_loaded(batch, change))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import date_of
+from orderloom.functions.sql_text import as_rows
 from orderloom.quality.checks import RowCheck, Suite, bundled_suites, suite_for
-from orderloom.quality.validation import check_labels
 from orderloom.sources.registry import LOADED_AT
 from orderloom.sources.store import Change
 from orderloom.streaming.live_table import LiveTable, StreamReader
@@ -16,15 +16,11 @@ from orderloom.streaming.live_table import LiveTable, StreamReader
 def results_by_load_date(rows: DataFrame, suite: Suite) -> DataFrame:
     """A suite's row checks for each day of loading, on a raw table or a stream of one."""
     results = [
-        F.struct(
-            *check_labels(check),
-            F.count("*").alias("row_count"),
-            F.count_if(check.faults(rows)).alias("unexpected_count"),
-        )
+        check.labels | {"row_count": "count(*)", "unexpected_count": f"count_if({check.faults(rows)})"}
         for check in suite.of_kind(RowCheck)
     ]
-    days = rows.groupBy(date_of(LOADED_AT).alias("load_date")).agg(F.array(*results).alias("results"))
-    return days.select("load_date", F.inline("results")).withColumn("success", F.col("unexpected_count") == 0)
+    days = rows.groupBy(date_of(LOADED_AT).alias("load_date")).agg(F.expr(as_rows(results)))
+    return days.withColumn("success", F.col("unexpected_count") == 0)
 
 
 class PaymentMonitor(LiveTable):

@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.functions.sql_text import quoted
 from orderloom.models.layers import MARTS, Models
 from orderloom.models.staging import STAGING_MODELS
 from orderloom.progress import Listener, log_progress
@@ -18,7 +19,7 @@ from orderloom.sources.folders import Folder
 from orderloom.sources.parquet import ParquetExport
 from orderloom.sources.raw_layer import RawLayer
 from orderloom.sources.registry import RAW_TABLES
-from orderloom.sources.store import Store
+from orderloom.sources.store import Change, Store
 
 # What a query reads: the folder of a warehouse or of exported raw tables, or models already open.
 Source = str | Models
@@ -29,7 +30,8 @@ class Warehouse:
     """Raw tables under ``raw``, derived tables under ``tables``, results under ``validations``.
 
     Up to ``threads`` tables are worked on at once. Views are named ``view_prefix`` plus the table's
-    name, so that one session can have several warehouses open.
+    name, so that one session can have several warehouses open. With a ``database``, every derived
+    table is also entered there in Spark's catalog, for other applications to read by name.
     """
 
     spark: SparkSession
@@ -37,6 +39,7 @@ class Warehouse:
     threads: int = len(RAW_TABLES)
     view_prefix: str = ""
     listener: Listener = log_progress
+    database: str | None = None
 
     @property
     def raw(self) -> RawLayer:
@@ -62,12 +65,22 @@ class Warehouse:
 
     def publish(self, name: str, rows: DataFrame, **state: Any) -> DataFrame:
         """Replace a derived table and its saved ``state`` in one step, and return it as stored."""
-        with self.store(name).change() as change:
-            change.state = state
-            stored = change.replace(name, rows)
-        self.listener("published", name)
+        change = self.store(name).begin()
+        change.state = state
+        stored = change.replace(name, rows)
+        self.commit(name, change)
         return stored
 
+    def commit(self, name: str, change: Change, event: str = "published") -> None:
+        """Let readers see a change to a derived table.
+
+        The catalog gets a view of the table's files, since replacing a view takes one step.
+        """
+        self.store(name).commit(change)
+        if self.database is not None:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(self.database)}.{quoted(name)} AS {change.as_sql(name)}")
+        self.listener(event, name)
+
     def publish_view(self, name: str, rows: DataFrame) -> None:
         """Let this session's SQL read rows by name, without storing them."""
         rows.createOrReplaceTempView(self.view_prefix + name)

@@ -4,11 +4,11 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import in_cents, to_the_cent
 from orderloom.functions.dates import calendar_days, elapsed_seconds, start_of_day, start_of_month
 from orderloom.functions.parsing import NUMBER, TIME, WHOLE_NUMBER
+from orderloom.functions.sql_text import aliased, literal
 from orderloom.session import small_table
 
 # The garbled spellings are made up for the test.
@@ -20,9 +20,11 @@ READINGS = {
         "5.": 5.0,
         "007": 7.0,
         "1E-400": 0.0,
-        **dict.fromkeys([None, "", " ", ".", "12,90", "NaN", "Infinity", "1e999", "1d", "0x1p3", "\t1", "1\n", "１", "1 2"]),
+        **dict.fromkeys([None, "", " ", ".", "12,90", "NaN", "Infinity", "1e999", "1d", "0x1p3"]),
+        **dict.fromkeys(["\t1", "1\n", "１", "1 2"]),
     },
     WHOLE_NUMBER: {
+        "4": 4,
         "01": 1,
         " 3.0 ": 3,
         "2.5": 3,
@@ -38,6 +40,7 @@ READINGS = {
         "2147483647.4": 2**31 - 1,
         "-2147483648": -(2**31),
         **dict.fromkeys([None, "", "2147483647.5", "-2147483649", "99999999999", "1e999999999", "five", "\t1"]),
+        **dict.fromkeys([" ", ".", "+", "-", "e", "\t"]),
     },
     TIME: {
         "2024-03-11 13:34:41": datetime(2024, 3, 11, 13, 34, 41),
@@ -54,13 +57,13 @@ READINGS = {
 def test_text_is_read_only_if_spelt_properly(spark, settings, kind, ansi):
     settings({"spark.sql.ansi.enabled": ansi})
     texts = small_table(spark, [(text,) for text in READINGS[kind]], "text string").repartition(2)
-    assert dict(texts.select("text", kind.read(F.col("text"))).collect()) == READINGS[kind]
+    assert dict(texts.selectExpr("text", kind.read("text")).collect()) == READINGS[kind]
 
 
 def test_strict_reading_passes_nulls_and_names_what_it_cannot_read(spark):
     def read(*texts):
         rows = small_table(spark, [(text,) for text in texts], "text string")
-        return [row[0] for row in rows.select(NUMBER.read_strictly(F.col("text"), "lines.price")).collect()]
+        return [row[0] for row in rows.selectExpr(NUMBER.read_strictly("text", "lines.price")).collect()]
 
     assert read("1.5", None) == [1.5, None]
     with pytest.raises(PySparkException, match="lines.price is not readable as double: 12,90"):
@@ -78,6 +81,12 @@ def test_calendar_arithmetic_ignores_the_session_time_zone(spark):
 def test_half_cents_go_away_from_zero_despite_floating_point_noise(spark):
     cents = {1.005: 101, -1.005: -101, 0.7 + 0.1 + 0.005: 81, 0.004: 0, 19.99: 1999, 123456789012.345: 12345678901235}
     amounts = small_table(spark, [(amount,) for amount in [*cents, 1e30]], "amount double")
-    assert dict(amounts.select("amount", in_cents(F.col("amount"))).collect()) == cents | {1e30: None}
+    assert dict(amounts.selectExpr("amount", in_cents("amount")).collect()) == cents | {1e30: None}
     in_units = {amount: whole / 100 for amount, whole in cents.items()} | {1e30: 1e30}
-    assert dict(amounts.select("amount", to_the_cent(F.col("amount"))).collect()) == in_units
+    assert dict(amounts.selectExpr("amount", to_the_cent("amount")).collect()) == in_units
+
+
+def test_names_and_values_pass_through_sql_text_unchanged(spark):
+    values = {"it's": "it's", "a`b": "\\n\\", "x.y z": "\n😀", "price": 0.1 + 0.2, "low": float("-inf"), "big": 2**40}
+    expressions = aliased({name: literal(value) for name, value in values.items()})
+    assert spark.range(1).selectExpr(*expressions).first().asDict() == values

@@ -59,7 +59,9 @@ def test_every_later_order_is_scored_without_regard_to_its_outcome(spark, odd, m
         hidden = ("order_status", "approved_at", "shipped_at", "delivered_at")
         erased = {name: F.when(~F.col("order_id").isin(later), F.col(name)) for name in hidden}
         blinded = {"stg_orders": models.table("stg_orders").withColumns(erased)}
-    seeing, blind = ({row[0]: row[2] for row in model(spark, given).collect()} for given in (models, Models(models.raw, blinded)))
+    seeing, blind = (
+        {row[0]: row[2] for row in model(spark, given).collect()} for given in (models, Models(models.raw, blinded))
+    )
     assert sorted(seeing) == sorted(later)
     assert all(0 <= value <= (180 if model is delivery_days_model else 1) for value in seeing.values())
     assert blind == pytest.approx(seeing, abs=1e-7)
@@ -68,10 +70,8 @@ def test_every_later_order_is_scored_without_regard_to_its_outcome(spark, odd, m
 @pytest.mark.parametrize("model", [late_delivery_model, delivery_days_model, low_review_model])
 def test_training_orders_that_look_alike_still_give_predictions(spark, tmp_path, model):
     promised = {"order_purchase_timestamp": "2024-01-01", "order_estimated_delivery_date": "2024-01-05"}
-    orders = [
-        promised | {"order_id": f"o{day}", "order_status": "delivered", "order_delivered_customer_date": f"2024-01-0{day}"}
-        for day in (2, 5, 9)
-    ]
+    delivered = promised | {"order_status": "delivered"}
+    orders = [delivered | {"order_id": f"o{n}", "order_delivered_customer_date": f"2024-01-0{n}"} for n in (2, 5, 9)]
     folder = write_raw_tables(
         tmp_path,
         raw_orders=[*orders, {"order_id": "new", "order_purchase_timestamp": "2024-07-01"}],
@@ -144,14 +144,14 @@ def test_complaint_themes_tell_sellers_apart(spark, tmp_path):
     reviews, lines = [], []
     for number, seller in enumerate(["slow", "careless", "good", "good"] * 40):
         comment = " ".join(chance.sample(themes[seller], 4) + chance.sample(filler, 3)).capitalize() + "!"
-        score = "5" if seller == "good" else "1"
-        reviews.append({"review_id": f"r{number}", "order_id": f"o{number}", "review_score": score, "review_comment_message": comment})
+        answers = {"review_score": "5" if seller == "good" else "1", "review_comment_message": comment}
+        reviews.append({"review_id": f"r{number}", "order_id": f"o{number}", **answers})
         lines += [{"order_id": f"o{number}", "order_item_id": n, "product_id": "p", "seller_id": seller} for n in "12"]
     reviews.append({"review_id": "vague", "order_id": "o2", "review_score": "2", "review_comment_title": "It was"})
     folder = write_raw_tables(tmp_path, raw_order_reviews=reviews, raw_order_items=lines)
     found = [
-        (row.seller_id, row.topic_terms and sorted(row.topic_terms.split(", ")), row.complaint_count, row.complaint_share)
-        for row in review_complaint_topics(spark, folder, topics=2).collect()
+        (seller, terms and sorted(terms.split(", ")), complaints, share)
+        for seller, _, terms, complaints, _, share in review_complaint_topics(spark, folder, topics=2).collect()
     ]
     expected = [(seller, sorted(themes[seller]), 40, 1.0) for seller in ("slow", "careless")]
     assert_rows(found, [*expected, ("good", None, 1, 1.0)])

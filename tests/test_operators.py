@@ -59,17 +59,18 @@ def test_percentiles_are_exact(spark, bucket_width):
     groups = {"one": [4], "pair": [9, -1], "flat": [3] * 10, None: [chance.randint(-40, 40) for _ in range(300)]}
     rows = small_table(spark, [(name, value) for name in groups for value in groups[name]], "group string, value int")
     percents = {"p1": 1, "p50": 50, "p90": 90, "p100": 100}
-    expected = [
-        (name, len(values), *[sorted(values)[-(-len(values) * percent // 100) - 1] for percent in percents.values()])
-        for name, values in groups.items()
-    ]
+    expected = []
+    for name, values in groups.items():
+        picks = [sorted(values)[-(-len(values) * percent // 100) - 1] for percent in percents.values()]
+        expected.append((name, len(values), sum(values) / len(values), *picks))
     assert_rows(exact_percentiles(rows, ["group"], "value", percents, bucket_width), expected)
 
 
 def test_equal_values_share_a_rank_and_leave_a_gap(spark):
     chance = random.Random(2)
     rows = [(number, chance.choice(["x", "y", None]), chance.randint(0, 6) / 2) for number in range(60)]
-    ranked = with_ranks(small_table(spark, rows, "id int, part string, score double"), "score", {"all": [], "own": ["part"]})
+    scores = small_table(spark, rows, "id int, part string, score double")
+    ranked = with_ranks(scores, "score", {"all": [], "own": ["part"]})
     expected = [
         (*row, 1 + sum(other[2] > row[2] for other in rows), 1 + sum(o[2] > row[2] and o[1] == row[1] for o in rows))
         for row in rows
