@@ -1,9 +1,9 @@
 """The reports and live tables that the command line offers, by name."""
 
 from orderloom.learning import complaints, forecast, outcomes, zones
-from orderloom.models import tables
-from orderloom.quality import checkpoints, diagnostics, reconciliation
-from orderloom.reports import buyers, delivery, products, routes, sales, sellers
+from orderloom.models import histories, tables
+from orderloom.quality import checkpoints, consistency, diagnostics, drift, reconciliation
+from orderloom.reports import buyers, delivery, products, promises, routes, sales, sellers
 from orderloom.streaming.monitor import PaymentMonitor
 from orderloom.streaming.orders import CurrentOrders, OverdueOrders, UnpaidOrders
 from orderloom.streaming.totals import DailySales, SellerTotals
@@ -26,9 +26,12 @@ REPORTS = {
         delivery.fulfilment_stage_times,
         delivery.review_score_by_delay,
         delivery.open_order_backlog,
+        promises.delivery_survival,
+        promises.promise_calibration,
         routes.delivery_lanes,
         routes.freight_by_distance,
         sellers.seller_scores,
+        sellers.gmv_seller_bridge,
         sellers.seller_shipping_deadlines,
         sellers.seller_adjusted_delivery_days,
         buyers.buyer_cohorts,
@@ -37,18 +40,24 @@ REPORTS = {
         buyers.buyer_identity_groups,
         products.top_products_by_category,
         products.products_bought_together,
-        tables.order_status_history,
+        histories.order_status_history,
+        histories.seller_address_history,
+        histories.product_category_history,
         tables.zip_locations,
         checkpoints.order_item_quarantine,
         diagnostics.duplicate_keys,
         diagnostics.unexpected_values,
         diagnostics.cast_failures,
         diagnostics.raw_column_profile,
-        diagnostics.load_volume_anomalies,
         diagnostics.dominant_keys_approx,
+        drift.load_volume_anomalies,
+        drift.load_lag,
+        drift.value_drift,
+        consistency.order_timeline_checks,
+        consistency.status_regressions,
+        consistency.address_conflicts,
         reconciliation.layer_reconciliation,
         reconciliation.payment_reconciliation,
-        reconciliation.order_timeline_checks,
         reconciliation.untranslated_categories,
         reconciliation.revenue_reconciliation,
         outcomes.late_delivery_model,

@@ -3,38 +3,51 @@
 from __future__ import annotations
 
 import logging
+import tomllib
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.catalog import LIVE_TABLES, REPORTS
+from orderloom.functions.dates import moment
 from orderloom.models.layers import MARTS, STANDARD_MARTS
+from orderloom.models.staging import STAGING_MODELS
 from orderloom.plans.daily import DailyJob, RunFailed
 from orderloom.plans.incremental import INCREMENTAL_MARTS
+from orderloom.plans.merge import merge_versions
 from orderloom.plans.transform import LAYERS, publish_audited, transform
 from orderloom.quality.checkpoints import run_checkpoint, run_tests
 from orderloom.quality.checks import Suite, bundled_suites, parse_suites
 from orderloom.quality.validation import ChecksFailed, gate, summarize
-from orderloom.session import build_session
+from orderloom.session import build_session, materialize
+from orderloom.sources.headers import compare_headers, landed_headers
 from orderloom.sources.landing import LandingZone
 from orderloom.sources.parquet import ParquetExport
 from orderloom.sources.raw_layer import LoadFailed, TableLoad
-from orderloom.sources.registry import RAW_TABLES
+from orderloom.sources.registry import LOADED_AT, RAW_TABLES
 from orderloom.streaming.ingest import start_ingest
 from orderloom.warehouse import Warehouse
 
 logger = logging.getLogger("orderloom")
 
+Handler = Callable[[SparkSession, Namespace], None]
+
 _SHOWN_ROWS = 50
 
+_RAW_TABLE_LIST = {"nargs": "+", "choices": RAW_TABLES, "metavar": "TABLE"}
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "the warehouse's folder"},
+    "--database": {"help": "also enter published tables in this database of Spark's catalog"},
     "--landing": {"required": True, "help": "the landing zone's folder"},
+    "--flat": {"action": "store_true", "help": "all files land in one folder and are told apart by name"},
+    "--crlf": {**_RAW_TABLE_LIST, "default": (), "help": "the tables whose files have Windows line endings"},
     "--source": {"required": True, "help": "a warehouse, or a folder of exported raw tables"},
     "--export": {"required": True, "help": "a folder of exported raw tables"},
-    "--table": {"nargs": "+", "choices": RAW_TABLES, "metavar": "NAME", "help": "these raw tables only"},
+    "--table": {**_RAW_TABLE_LIST, "help": "these raw tables only"},
     "--truncate": {"action": "store_true", "help": "replace the tables by their current files"},
     "--layer": {"choices": ("raw", "staging"), "default": "raw", "help": "the layer that the suites check"},
     "--suites": {"type": Path, "help": "a TOML file of suites to use instead of the bundled ones"},
@@ -42,75 +55,140 @@ _OPTIONS = {
     "--select": {"nargs": "+", "choices": LAYERS, "default": LAYERS, "help": "these layers only"},
     "--mart": {"nargs": "+", "choices": MARTS, "default": STANDARD_MARTS, "help": "the marts to build"},
     "--strict": {"action": "store_true", "help": "fail on text that is no number or time"},
+    "--incremental": {"action": "store_true", "help": "patch the marts that allow it instead of rebuilding them"},
+    "--since": {"type": datetime.fromisoformat, "help": "only the rows loaded from this time on"},
     "--tests": {"choices": ("sources", "relationships"), "default": "sources", "help": "which tests"},
     "--retry-delay": {"type": float, "default": 300, "help": "seconds before a failed task is retried"},
-    "--interval": {"help": "keep running, a batch every so often, such as '1 minute'"},
+    "--interval": {"help": "keep running, a batch every so often, such as '15 minutes'"},
     "--output": {"help": "write all rows as Parquet to this new folder instead of showing the first"},
     "--keep": {"type": int, "default": 2, "help": "how many versions of each table count as in use"},
-    "report": {"choices": REPORTS, "metavar": "REPORT", "help": ", ".join(REPORTS)},
+    "--set": {
+        "nargs": "+",
+        "type": tomllib.loads,
+        "default": (),
+        "metavar": "NAME=VALUE",
+        "help": "parameters of the report in TOML, such as day=2025-01-31 or top=5",
+    },
+    "report": {"choices": REPORTS, "metavar": "REPORT", "help": "one of those that 'reports' lists"},
+    "model": {"choices": [name for name in STAGING_MODELS if name != "stg_products"]},
     "live_table": {"choices": LIVE_TABLES},
-    "statement": {"help": "Spark SQL over the raw tables, staging views and marts"},
+    "statement": {"help": "a query in Spark SQL"},
 }
+_LANDING = ("--landing", "--flat", "--crlf")
+_PUBLISHING = ("--warehouse", "--database", "--strict")
+_GATE = ("--layer", "--suites", "--min-rows")
+
+_COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
+
+
+def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
+    def register(handler: Handler) -> Handler:
+        _COMMANDS[name] = (handler, options)
+        return handler
+
+    return register
+
+
+@_command("init", "--warehouse", *_LANDING)
+def _init(spark: SparkSession, args: Namespace) -> None:
+    """Create the landing folders and raw tables, and check that executors reach the scratch folder."""
+    _landing(spark, args).create_folders()
+    _warehouse(spark, args).raw.create_missing()
+    tasks = spark.sparkContext.defaultParallelism
+    if materialize(spark.range(tasks)).count() != tasks:
+        raise RuntimeError("Not all executors share the folder named by spark.checkpoint.dir.")
+    print(f"Ready: {len(RAW_TABLES)} raw tables in {args.warehouse}")
 
 
+@_command("daily", *_PUBLISHING, *_LANDING, *_GATE, "--incremental", "--retry-delay")
+def _daily(spark: SparkSession, args: Namespace) -> None:
+    """Load, validate, transform and test, continuing a run that was cut short."""
+    run = DailyJob(
+        _warehouse(spark, args),
+        _landing(spark, args),
+        _suites(args),
+        gate_layer=args.layer,
+        strict=args.strict,
+        incremental=args.incremental,
+        retry_delay_seconds=args.retry_delay,
+    ).run()
+    print(f"Run {run.run_no}: {run.rows_loaded} rows loaded, marts published, all tests passed")
+
+
+@_command("inventory", *_LANDING, "--output")
 def _inventory(spark: SparkSession, args: Namespace) -> None:
     """Show which files have landed, without loading any."""
-    _deliver(LandingZone(spark, args.landing).inventory().orderBy("landing_date", ascending=False), args.output)
+    _output(_landing(spark, args).inventory().orderBy(F.desc("landing_date"), "table_name"), args.output)
+
 
+@_command("headers", *_LANDING, "--output")
+def _headers(spark: SparkSession, args: Namespace) -> None:
+    """Show the landed files whose header is not the expected one."""
+    _output(compare_headers(landed_headers(_landing(spark, args))).where("status != 'ok'"), args.output)
 
+
+@_command("load", "--warehouse", *_LANDING, "--table", "--truncate")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load new files into the raw layer."""
-    raw, landing = Warehouse(spark, args.warehouse).raw, LandingZone(spark, args.landing)
+    raw = _warehouse(spark, args).raw
+    raw.create_missing()
     try:
-        _print_loads(raw.load(landing, args.table, args.truncate))
+        _print_loads(raw.load(_landing(spark, args), args.table, args.truncate))
     except LoadFailed as failure:
         _print_loads(failure.report)
         raise
 
 
+@_command("validate", "--warehouse", *_GATE)
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Run the quality suites."""
-    warehouse = Warehouse(spark, args.warehouse)
-    _judge(run_checkpoint(warehouse, warehouse.fresh_models(), args.layer, _suites(args)))
+    warehouse = _warehouse(spark, args)
+    _enforce(run_checkpoint(warehouse, warehouse.fresh_models(), args.layer, _suites(args)))
 
 
+@_command("transform", *_PUBLISHING, "--select", "--mart")
 def _transform(spark: SparkSession, args: Namespace) -> None:
     """Build the staging models and replace the marts."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     transform(warehouse, warehouse.fresh_models(args.strict), args.select, args.mart)
 
 
+@_command("audit", *_PUBLISHING, "--mart")
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Build and test the marts, and publish those that pass."""
-    warehouse = Warehouse(spark, args.warehouse)
-    _judge(publish_audited(warehouse, warehouse.fresh_models(args.strict), marts=args.mart))
+    warehouse = _warehouse(spark, args)
+    _enforce(publish_audited(warehouse, warehouse.fresh_models(args.strict), marts=args.mart))
 
 
+@_command("refresh", *_PUBLISHING)
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Patch the order facts and the seller dimension from new loads."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     models = warehouse.fresh_models(args.strict)
     for name, mart in INCREMENTAL_MARTS.items():
         print(f"{name}: {mart.refresh(warehouse, models)}")
 
 
-def _test(spark: SparkSession, args: Namespace) -> None:
-    """Run the source tests or the relationship tests."""
-    warehouse = Warehouse(spark, args.warehouse)
-    _judge(run_tests(warehouse, warehouse.fresh_models(), args.tests))
+@_command("merge", "model", "--warehouse", "--database", "--since")
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge raw rows into a stored copy of a staging model."""
+    warehouse, model = _warehouse(spark, args), STAGING_MODELS[args.model]
+    rows = warehouse.raw.read(model.source)
+    merge_versions(warehouse, model, rows.where(F.col(LOADED_AT) >= moment(args.since)) if args.since else rows)
 
 
-def _daily(spark: SparkSession, args: Namespace) -> None:
-    """Load, validate, transform and test, continuing a run that was cut short."""
-    warehouse, landing = Warehouse(spark, args.warehouse), LandingZone(spark, args.landing)
-    job = DailyJob(warehouse, landing, _suites(args), args.layer, args.strict, retry_delay_seconds=args.retry_delay)
-    run = job.run()
-    print(f"Run {run.run_no}: {run.rows_loaded} rows loaded, marts published, all tests passed")
+@_command("test", "--warehouse", "--tests")
+def _test(spark: SparkSession, args: Namespace) -> None:
+    """Run the source tests or the relationship tests."""
+    warehouse = _warehouse(spark, args)
+    _enforce(run_tests(warehouse, warehouse.fresh_models(), args.tests))
 
 
+@_command("ingest", "--warehouse", *_LANDING, "--table", "--interval")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream landed files into the raw layer."""
-    raw, landing = Warehouse(spark, args.warehouse).raw, LandingZone(spark, args.landing)
+    raw, landing = _warehouse(spark, args).raw, _landing(spark, args)
+    raw.create_missing()
     streams = [start_ingest(raw, landing, table, args.interval) for table in args.table or RAW_TABLES]
     if args.interval:
         # Endless streams end only by failing, and the first failure should end the command.
@@ -119,49 +197,50 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
         stream.awaitTermination()
 
 
+@_command("follow", "live_table", "--warehouse", "--export", "--interval")
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Stream exported raw rows into a live table."""
-    table = LIVE_TABLES[args.live_table](Warehouse(spark, args.warehouse))
-    stream = ParquetExport(spark, args.export).stream
+    table, stream = LIVE_TABLES[args.live_table](_warehouse(spark, args)), ParquetExport(spark, args.export).stream
     if args.interval:
         table.start(stream, args.interval).awaitTermination()
     else:
-        _deliver(table.catch_up(stream))
+        _output(table.catch_up(stream))
+
+
+@_command("reports")
+def _reports(spark: SparkSession, args: Namespace) -> None:
+    """List the reports."""
+    for name, report in REPORTS.items():
+        print(f"{name}: {report.__doc__.splitlines()[0]}")
 
 
+@_command("report", "report", "--source", "--set", "--output")
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a report."""
-    _deliver(REPORTS[args.report](spark, args.source), args.output)
+    parameters = {name: value for setting in args.set for name, value in setting.items()}
+    _output(REPORTS[args.report](spark, args.source, **parameters), args.output)
 
 
+@_command("sql", "statement", "--warehouse", "--output")
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run an SQL statement over a warehouse."""
-    Warehouse(spark, args.warehouse).attach()
-    _deliver(spark.sql(args.statement), args.output)
+    """Query the raw tables, staging views, marts, load history, quarantine and validation results."""
+    _warehouse(spark, args).attach()
+    _output(spark.sql(args.statement), args.output)
 
 
+@_command("unused", "--warehouse", "--keep")
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders that no recent version of a table needs. Nothing is removed."""
-    for folder in Warehouse(spark, args.warehouse).unused_folders(args.keep):
+    for folder in _warehouse(spark, args).unused_folders(args.keep):
         print(folder)
 
 
-_GATE_OPTIONS = ("--layer", "--suites", "--min-rows")
-_COMMANDS = {
-    "daily": (_daily, "--warehouse", "--landing", *_GATE_OPTIONS, "--strict", "--retry-delay"),
-    "inventory": (_inventory, "--landing", "--output"),
-    "load": (_load, "--warehouse", "--landing", "--table", "--truncate"),
-    "validate": (_validate, "--warehouse", *_GATE_OPTIONS),
-    "transform": (_transform, "--warehouse", "--select", "--mart", "--strict"),
-    "audit": (_audit, "--warehouse", "--mart", "--strict"),
-    "refresh": (_refresh, "--warehouse", "--strict"),
-    "test": (_test, "--warehouse", "--tests"),
-    "ingest": (_ingest, "--warehouse", "--landing", "--table", "--interval"),
-    "follow": (_follow, "live_table", "--warehouse", "--export", "--interval"),
-    "report": (_report, "report", "--source", "--output"),
-    "sql": (_sql, "statement", "--warehouse", "--output"),
-    "unused": (_unused, "--warehouse", "--keep"),
-}
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, database=getattr(args, "database", None))
+
+
+def _landing(spark: SparkSession, args: Namespace) -> LandingZone:
+    return LandingZone(spark, args.landing, flat=args.flat, crlf=args.crlf)
 
 
 def _suites(args: Namespace) -> list[Suite]:
@@ -169,15 +248,15 @@ def _suites(args: Namespace) -> list[Suite]:
     return suites if args.min_rows is None else [suite.with_row_count(args.min_rows) for suite in suites]
 
 
-def _deliver(rows: DataFrame, output: str | None = None) -> None:
-    if output:
-        rows.write.parquet(output)
+def _output(rows: DataFrame, folder: str | None = None) -> None:
+    if folder:
+        rows.write.parquet(folder)
     else:
         rows.show(_SHOWN_ROWS, truncate=False)
 
 
-def _judge(results: DataFrame) -> None:
-    _deliver(summarize(results).orderBy("suite"))
+def _enforce(results: DataFrame) -> None:
+    _output(summarize(results).orderBy("suite"))
     gate(results)
 
 
@@ -191,7 +270,7 @@ def _print_loads(report: Sequence[TableLoad]) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="orderloom", description="Order analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (handler, *options) in _COMMANDS.items():
+    for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
         for option in options:

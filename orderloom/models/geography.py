@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.parsing import as_number
+from orderloom.functions.sql_text import aggregate
 from orderloom.operators.ranking import exact_percentiles, most_frequent
 
 EARTH_RADIUS_KM = 6371
@@ -21,35 +24,35 @@ def locate_prefixes(geolocation: DataFrame) -> DataFrame:
     Medians shrug off points that are zero or have lost their sign, and counting distinct points
     keeps repeated rows from voting twice.
     """
-    points = geolocation.select(
-        F.col("geolocation_zip_code_prefix").alias(_PREFIX),
-        F.expr(as_number("geolocation_lat")).alias("lat"),
-        F.expr(as_number("geolocation_lng")).alias("lng"),
-        F.col("geolocation_city").alias("city"),
-        F.col("geolocation_state").alias("state"),
-    ).where(F.col(_PREFIX).isNotNull() & (F.abs("lat") <= 90) & (F.abs("lng") <= 180))
-    return _median_positions(points).join(_commonest_names(points), _PREFIX, "left")
+    points = address_points(geolocation)
+    return _median_positions(points).join(commonest_names(points, ["city", "state"]), _PREFIX, "left")
 
 
-def _median_positions(points: DataFrame) -> DataFrame:
-    distinct_points = points.select(_PREFIX, "lat", "lng").distinct()
-    coordinates = distinct_points.unpivot(_PREFIX, ["lat", "lng"], "axis", "degrees")
-    medians = exact_percentiles(
-        coordinates, [_PREFIX, "axis"], "degrees", {"median": 50}, _MEDIAN_BUCKET_DEGREES
-    )
-    return medians.groupBy(_PREFIX).agg(
-        F.max("row_count").alias("point_count"),
-        *[F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis) for axis in ("lat", "lng")],
-    )
-
-
-def _commonest_names(points: DataFrame) -> DataFrame:
+def address_points(geolocation: DataFrame) -> DataFrame:
+    """The raw address points that have a prefix and lie on the globe, typed."""
+    return geolocation.selectExpr(
+        f"geolocation_zip_code_prefix AS {_PREFIX}",
+        f"{as_number('geolocation_lat')} AS lat",
+        f"{as_number('geolocation_lng')} AS lng",
+        "geolocation_city AS city",
+        "geolocation_state AS state",
+    ).where(f"{_PREFIX} IS NOT NULL AND abs(lat) <= 90 AND abs(lng) <= 180")
+
+
+def commonest_names(points: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per prefix, the value in each of the columns ``names`` that the most distinct points have."""
     point = [_PREFIX, "lat", "lng"]
-    sightings = points.groupingSets([[*point, "city"], [*point, "state"]], *point, "city", "state")
-    votes = sightings.count().groupBy(_PREFIX, "city", "state").agg(F.count("*").alias("points"))
-    return votes.groupBy(_PREFIX).agg(
-        *[most_frequent(name, "points").alias(name) for name in ("city", "state")]
-    )
+    sightings = points.groupingSets([[*point, name] for name in names], *point, *names).count()
+    votes = aggregate(sightings, [_PREFIX, *names], points="count(*)")
+    return votes.groupBy(_PREFIX).agg(*[most_frequent(name, "points").alias(name) for name in names])
+
+
+def _median_positions(points: DataFrame) -> DataFrame:
+    axes = ["lat", "lng"]
+    coordinates = points.select(_PREFIX, *axes).distinct().unpivot(_PREFIX, axes, "axis", "degrees")
+    medians = exact_percentiles(coordinates, [_PREFIX, "axis"], "degrees", {"median": 50}, _MEDIAN_BUCKET_DEGREES)
+    position = {axis: f"max(median) FILTER (WHERE axis = '{axis}')" for axis in axes}
+    return aggregate(medians, [_PREFIX], point_count="max(row_count)", **position)
 
 
 def distance_km(start: str, end: str) -> Column:

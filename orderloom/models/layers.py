@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from orderloom.models.staging import (
     category_translations,
     with_english_category,
 )
-from orderloom.operators.joins import matching
+from orderloom.operators.key_sets import KeySet
 from orderloom.sources.registry import LOADED_AT, RAW_TABLES
 
 STANDARD_MARTS = ("fct_orders", "dim_customers", "dim_products", "dim_sellers")
@@ -69,13 +70,16 @@ class Models:
         A review can move to another order, so all versions are kept of any review that ever
         named one of them.
         """
-        reviews = self.raw("raw_order_reviews")
-        review_ids = matching(reviews, order_ids).select("review_id").distinct()
-        by_order = ("raw_orders", "raw_order_items", "raw_order_payments")
-        return self.with_raw(
-            raw_order_reviews=matching(reviews, review_ids),
-            **{name: matching(self.raw(name), order_ids) for name in by_order},
-        )
+        orders = KeySet.of(order_ids.dropna())
+
+        @cache
+        def raw(name: str) -> DataFrame:
+            rows = self.raw(name)
+            if name == "raw_order_reviews":
+                return KeySet.of(orders.pick(rows).select("review_id").dropna()).pick(rows)
+            return orders.pick(rows) if "order_id" in RAW_TABLES[name].columns else rows
+
+        return Models(raw, {}, self.strict)
 
     def _where(self, keep: Column) -> Models:
         return Models(lambda name: self.raw(name).where(keep), {}, self.strict)

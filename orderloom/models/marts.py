@@ -28,7 +28,8 @@ from orderloom.models.staging import (
 from orderloom.operators.joins import lookup
 from orderloom.sources.registry import RAW_TABLES
 
-# The order statuses that end an order's life.
+# The order statuses: those that an order passes through, in sequence, and those that end its life.
+UNDER_WAY = ("created", "approved", "invoiced", "processing", "shipped")
 DELIVERED = "delivered"
 ABANDONED = ("canceled", "unavailable")
 

@@ -67,6 +67,11 @@ class StagingModel:
         """The latest-loaded typed row of each key; of several in one load, the greatest."""
         return latest_per_key(versions, self.key, ["ingested_at"])
 
+    def merged(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The newest of the stored and the arrived typed rows; ``is_new`` if it is not stored yet."""
+        rivals = stored.selectExpr("*", "true AS is_stored").unionByName(arrived.selectExpr("*", "false AS is_stored"))
+        return self.newest(rivals).selectExpr("* EXCEPT (is_stored)", "NOT is_stored AS is_new")
+
     def stage(self, raw: DataFrame, needed: Collection[str] = (), strict: bool = False) -> DataFrame:
         """The staged table: one typed row per key."""
         return self.newest(self.typed(raw.where(self.is_complete), needed, strict))

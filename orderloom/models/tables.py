@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.models.geography import locate_prefixes
 from orderloom.models.layers import Models
-from orderloom.models.staging import ORDERS
-from orderloom.operators.versions import latest_per_key, validity_periods
 from orderloom.warehouse import Source, open_models, open_warehouse
 
 
@@ -84,14 +82,6 @@ def dim_sellers_exact(spark: SparkSession, source: Source, target: str | None =
     return _publish(spark, source, "dim_sellers_exact", target)
 
 
-def order_status_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """The periods in which each order had each status, as successive loads saw them."""
-    raw = open_models(spark, source).table(ORDERS.source).where(ORDERS.is_complete)
-    per_load = latest_per_key(ORDERS.typed(raw, ["order_status"]), ["order_id", "ingested_at"])
-    periods = validity_periods(per_load, "order_id", "ingested_at", "order_status")
-    return open_warehouse(spark, target).publish("order_status_history", periods)
-
-
 def zip_locations(spark: SparkSession, source: Source) -> DataFrame:
     """One position, city and state per zip prefix. Like a staging model, it is not stored."""
     return locate_prefixes(open_models(spark, source).table("raw_geolocation"))

@@ -1,0 +1,58 @@
+"""Pick the rows of some keys out of large tables, without shuffling all the other rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.functions.sql_text import aggregate, quoted
+from orderloom.operators.joins import matching
+from orderloom.session import materialize, materialize_measured
+
+# The bitmap never has more 64-bit words than this, however many or long the keys are.
+BITMAP_WORDS = 2**22
+
+# Spark can broadcast fewer keys than these as they are, and more would set most bits of the bitmap.
+BITMAP_KEY_COUNTS = range(100_000, 32 * BITMAP_WORDS)
+
+
+@dataclass(frozen=True)
+class KeySet:
+    """Distinct ``keys``, stored so that their size is known, and perhaps a ``bitmap`` of their hashes.
+
+    Keys that are too many to broadcast have to meet a table in a shuffle. The bitmap is a Bloom
+    filter with one hash function that lets most rows of other keys go before that.
+    """
+
+    keys: DataFrame
+    bitmap: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> KeySet:
+        """The set of some rows, all of whose columns make up the key. Null is a value like any other."""
+        keys, found = materialize_measured(rows.distinct(), size="count(*)")
+        if found["size"] not in BITMAP_KEY_COUNTS:
+            return cls(keys)
+        word, bit = _position(keys.columns)
+        bits = keys.selectExpr(f"{word} AS _word", f"{bit} AS _bit")
+        return cls(keys, materialize(aggregate(bits, ["_word"], _bits="bit_or(_bit)")))
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key may be in the set, found without shuffling any."""
+        if self.bitmap is None:
+            return rows
+        word, bit = _position(self.keys.columns)
+        return rows.join(F.broadcast(self.bitmap), F.expr(f"{word} = _word AND (_bits & {bit}) != 0"), "left_semi")
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows whose key is in the set."""
+        return matching(self.candidates(rows), self.keys, match_nulls=True)
+
+
+def _position(key: Sequence[str]) -> tuple[str, str]:
+    """SQL for the word of the bitmap that a key falls in, and for its bit there."""
+    hashed = f"xxhash64({', '.join(map(quoted, key))})"
+    return f"pmod(shiftright({hashed}, 6), {BITMAP_WORDS})", f"shiftleft(1L, int({hashed} & 63))"

@@ -32,14 +32,16 @@ def exact_percentiles(
     value: str,
     percents: Mapping[str, int],
     bucket_width: float | None = None,
+    weight: str = "1",
 ) -> DataFrame:
     """Per group: ``row_count``, ``mean`` and the smallest value with each percentage of rows at or below it.
 
     ``percents`` maps result columns to percentages, and ``value`` must not be null. Rows are first
     reduced to counts per distinct value. Where those are many, give a ``bucket_width``: a coarse
-    histogram then finds the bucket that holds each percentile, and only that bucket is sorted.
+    histogram then finds the bucket that holds each percentile, and only that bucket is sorted. Each
+    row counts ``weight`` times.
     """
-    counts = aggregate(rows, [*group, value], _rows="count(*)", _sum=f"count(*) * double({quoted(value)})")
+    counts = aggregate(rows, [*group, value], _rows=f"sum({weight})", _sum=f"sum({weight}) * double({quoted(value)})")
     if bucket_width is None:
         running = _with_running_count(counts, group, value)
     else:

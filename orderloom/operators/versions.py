@@ -23,20 +23,19 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]
     return greatest.selectExpr(*[quoted(name) if name in key else f"_row.{quoted(name)}" for name in rows.columns])
 
 
-def validity_periods(versions: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """Merge consecutive versions with an equal ``value`` into numbered periods without gaps.
+def validity_periods(versions: DataFrame, key: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+    """Merge consecutive versions with equal ``values`` into numbered periods without gaps.
 
     ``versions`` must hold one row per key and time, so that a key's window is as long as the list
     of times it was seen at, however many rows it had.
     """
-    in_time_order = Window.partitionBy(key).orderBy(time)
-    is_first = F.lag(time).over(in_time_order).isNull()
-    has_changed = ~F.col(value).eqNullSafe(F.lag(value).over(in_time_order))
-    starts = versions.withColumn("_starts", is_first | has_changed).where("_starts")
-    return starts.select(
-        key,
+    in_time_order, state = Window.partitionBy(*key).orderBy(time), F.struct(*values)
+    starts = versions.withColumn("_continues", state.eqNullSafe(F.lag(state).over(in_time_order)))
+    periods = starts.where("NOT _continues").select(
+        *key,
         F.row_number().over(in_time_order).alias("period_no"),
-        value,
+        *values,
         F.col(time).alias("valid_from"),
         F.lead(time).over(in_time_order).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+    )
+    return periods.selectExpr("*", "valid_to IS NULL AS is_current")

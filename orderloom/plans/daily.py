@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from typing import TypeVar
 
 from orderloom.models.layers import STANDARD_MARTS, Models
+from orderloom.plans.incremental import INCREMENTAL_MARTS
 from orderloom.plans.transform import transform
 from orderloom.quality.checkpoints import run_checkpoint, run_tests
 from orderloom.quality.checks import Suite
@@ -57,6 +58,7 @@ class DailyJob:
 
     The gate applies ``suites``, by default the bundled ones, to ``gate_layer``. A source that sends
     changed orders again fails the raw layer's uniqueness checks by design; gate it on ``staging``.
+    With ``incremental``, the marts that can be patched from new loads are not rebuilt.
     """
 
     warehouse: Warehouse
@@ -64,6 +66,7 @@ class DailyJob:
     suites: Sequence[Suite] | None = None
     gate_layer: str = "raw"
     strict: bool = False
+    incremental: bool = False
     retries: int = 1
     retry_delay_seconds: float = 300
 
@@ -111,8 +114,12 @@ class DailyJob:
     def _transform(self, run: DailyRun, models: Models) -> None:
         """Every mart records what it was built for, so a restart builds only the missing ones."""
         build = {"run_no": run.run_no, "raw_versions": run.validated_versions}
-        due = [name for name in STANDARD_MARTS if self.warehouse.store(name).current().state != build]
+        patched = INCREMENTAL_MARTS if self.incremental else {}
+        rebuilt = [name for name in STANDARD_MARTS if name not in patched]
+        due = [name for name in rebuilt if self.warehouse.store(name).current().state != build]
         transform(self.warehouse, models, marts=due, **build)
+        for mart in patched.values():
+            mart.refresh(self.warehouse, models)
 
     def _test(self, run: DailyRun, models: Models) -> int:
         results = run_tests(self.warehouse, models, "sources", datetime.fromisoformat(run.started_at))

@@ -19,6 +19,7 @@ from orderloom.functions.dates import Moment
 from orderloom.models.layers import Models
 from orderloom.models.marts import describe_sellers, seller_orders
 from orderloom.operators.joins import matching, union_all
+from orderloom.operators.key_sets import KeySet
 from orderloom.operators.running_totals import RunningTotals
 from orderloom.session import materialize
 from orderloom.sources.registry import LOADED_AT
@@ -50,10 +51,9 @@ class Increment:
 
     def affected_orders(self, *tables: str) -> DataFrame:
         """The orders that new rows of the tables name, or that gain, change or lose a review."""
-        new_reviews = self.new_rows("raw_order_reviews").select("review_id").distinct()
-        review_versions = matching(self.models.raw("raw_order_reviews"), new_reviews)
-        named = [rows.select("order_id") for rows in (review_versions, *map(self.new_rows, tables))]
-        return materialize(union_all(named).dropna().distinct())
+        new_reviews = KeySet.of(self.new_rows("raw_order_reviews").select("review_id").dropna())
+        review_versions = new_reviews.pick(self.models.raw("raw_order_reviews"))
+        return union_all(rows.select("order_id") for rows in (review_versions, *map(self.new_rows, tables)))
 
 
 class IncrementalMart(ABC):

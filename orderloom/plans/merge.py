@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderloom.models.staging import StagingModel
-from orderloom.operators.joins import matching, union_all
+from orderloom.operators.key_sets import KeySet
 from orderloom.warehouse import Warehouse
 
 
@@ -18,9 +17,7 @@ def merge_versions(warehouse: Warehouse, model: StagingModel, raw: DataFrame) ->
     """
     incoming, change = model.stage(raw), warehouse.store(model.name).begin()
     if model.name in change:
-        keys = model.typed(raw, model.key).select(*model.key)
-        stored = matching(change.read(model.name), keys.distinct(), match_nulls=True)
-        winners = model.newest(union_all([stored.withColumn("stored", F.lit(True)), incoming]))
-        incoming = winners.where("stored IS NULL").drop("stored")
+        stored = KeySet.of(incoming.select(*model.key)).pick(change.read(model.name))
+        incoming = model.merged(stored, incoming).where("is_new").drop("is_new")
     change.upsert(model.name, incoming, model.key)
     warehouse.commit(model.name, change, "merged")

@@ -142,7 +142,7 @@ def quarantine_rows(warehouse: Warehouse, rows: DataFrame, suite: Suite) -> Data
     the failed rows, with the ``failed_columns`` that say why.
     """
     judged = with_failed_columns(rows, suite.of_kind(RowCheck))
-    destination = "if(failed_columns IS NULL, 'passed', 'failed')"
+    destination = F.expr("if(failed_columns IS NULL, 'passed', 'failed')")
     with warehouse.store(f"{suite.table}_screened").change() as change:
         change.create("passed", rows.schema)
         change.create("failed", judged.schema)

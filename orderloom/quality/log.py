@@ -33,6 +33,10 @@ class ValidationLog:
         with self.store.change() as change:
             return change.append(_RESULTS, labelled, label=run_name)
 
+    def has_runs(self) -> bool:
+        """Whether any results have been stored."""
+        return _RESULTS in self.store.current()
+
     def read(self) -> DataFrame:
         """All results, with ``unexpected_change`` from the same check in the run before."""
         runs = Window.partitionBy("subject", "suite", "check_name", "column_name").orderBy("run_at")

@@ -1,25 +1,17 @@
-"""Where the layers, or the facts about one order, fail to agree."""
+"""Where rows and amounts get lost between the layers, or between an order and its payments."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import in_cents, total
-from orderloom.functions.dates import elapsed_seconds
-from orderloom.models.marts import DELIVERED, seller_orders
+from orderloom.models.marts import seller_orders
 from orderloom.models.staging import CATEGORY, STAGING_MODELS, StagingModel, category_translations
 from orderloom.operators.joins import lookup, not_matching, union_all
 from orderloom.session import small_table
 from orderloom.warehouse import Source, open_models
 
-# The steps of an order that must not be out of sequence, as (earlier, later).
-_SEQUENCE_RULES = {
-    "approved_before_purchase": ("purchased_at", "approved_at"),
-    "shipped_before_approval": ("approved_at", "shipped_at"),
-    "delivered_before_shipping": ("shipped_at", "delivered_at"),
-}
-
 
 def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """The fate of every raw row in staging: dropped for a missing id, superseded, tied or kept."""
@@ -72,27 +64,6 @@ def payment_reconciliation(spark: SparkSession, source: Source, tolerance_cents:
     return unsettled.drop(*amounts)
 
 
-def order_timeline_checks(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per order and way in which its times contradict each other or its status."""
-
-    def finding(rule: str, is_broken: Column, gap: Column) -> Column:
-        return F.when(is_broken, F.struct(F.lit(rule).alias("rule_name"), gap.alias("gap_seconds")))
-
-    findings = [
-        finding(rule, F.col(later) < F.col(earlier), elapsed_seconds(later, earlier))
-        for rule, (earlier, later) in _SEQUENCE_RULES.items()
-    ]
-    delivered, dated = F.col("order_status").eqNullSafe(DELIVERED), F.col("delivered_at").isNotNull()
-    no_gap = F.lit(None).cast("bigint")
-    findings.append(finding("delivered_without_date", delivered & ~dated, no_gap))
-    findings.append(finding("date_without_delivered", dated & ~delivered, no_gap))
-
-    times = ("purchased_at", "approved_at", "shipped_at", "delivered_at")
-    orders = open_models(spark, source).table("stg_orders", "order_id", "order_status", *times)
-    broken = orders.select("*", F.inline(F.array(*findings))).dropna(subset="rule_name")
-    return broken.select("order_id", "rule_name", "order_status", "gap_seconds")
-
-
 def untranslated_categories(spark: SparkSession, source: Source) -> DataFrame:
     """The categories that reach the marts without an English name, and the sales they affect."""
     models = open_models(spark, source)

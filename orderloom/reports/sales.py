@@ -16,7 +16,6 @@ from orderloom.functions.dates import Moment, moment, month_number, start_of_day
 from orderloom.models.staging import ENGLISH_CATEGORY, ORDERS
 from orderloom.operators.joins import lookup
 from orderloom.reports.bridges import lines_with_category, orders_with_customer
-from orderloom.session import materialize
 from orderloom.warehouse import Source, open_models
 
 _HALF_CENT = 0.005
@@ -60,7 +59,7 @@ def revenue_on_day(
         # Only an order with some version on that day can end up there, so only those are staged.
         versions = ORDERS.typed(models.table(ORDERS.source), ["purchased_at"])
         on_the_day = versions.where(start_of_day("purchased_at") == moment(day))
-        models = models.for_orders(materialize(on_the_day.select("order_id").distinct()))
+        models = models.for_orders(on_the_day.select("order_id"))
     orders = models.table("fct_orders", "order_date", "items_revenue", "total_paid")
     return orders.where(F.col("order_date") == moment(day)).agg(
         moment(day).alias("order_date"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import ratio
+from orderloom.functions.sql_text import aggregate, as_rows
 from orderloom.operators.effects import crossed_effects
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranking import with_ranks
@@ -22,6 +23,38 @@ def seller_scores(spark: SparkSession, source: Source) -> DataFrame:
     return with_ranks(materialize(sellers.dropna(subset="avg_review_score")), "avg_review_score", scopes)
 
 
+def gmv_seller_bridge(spark: SparkSession, source: Source) -> DataFrame:
+    """Why each month's GMV differs from that of the calendar month before.
+
+    The change is split between sellers that sold only in this month, more, less, or only in the
+    month before. Lines without a seller count as one seller.
+    """
+    models = open_models(spark, source)
+    lines = models.table("stg_order_items", "order_id", "seller_id", "price")
+    shipments = aggregate(lines, ["order_id", "seller_id"], amount="sum(price)")
+    dated = lookup(shipments, models.table("fct_orders", "order_id", "order_month").dropna(), "order_id", how="inner")
+    sales = aggregate(dated, ["seller_id", "order_month"], amount="coalesce(sum(amount), 0)")
+    in_both_months = [
+        {"order_month": "order_month", "sold": "amount", "sold_before": "NULL"},
+        {"order_month": "order_month + INTERVAL 1 MONTH", "sold": "NULL", "sold_before": "amount"},
+    ]
+    sellers = aggregate(
+        sales.selectExpr("seller_id", as_rows(in_both_months)),
+        ["seller_id", "order_month"],
+        sold="max(sold)",
+        sold_before="max(sold_before)",
+    )
+    parts = {
+        "previous_gmv": "sold_before",
+        "from_starting_sellers": "if(sold_before IS NULL, sold, 0)",
+        "from_growing_sellers": "greatest(sold - sold_before, 0)",
+        "from_shrinking_sellers": "least(sold - sold_before, 0)",
+        "from_stopping_sellers": "if(sold IS NULL, -sold_before, 0)",
+    }
+    sums = {name: f"coalesce(sum({part}), 0)" for name, part in parts.items()}
+    return aggregate(sellers, ["order_month"], **sums, gmv="sum(sold)").dropna(subset="gmv")
+
+
 def seller_shipping_deadlines(spark: SparkSession, source: Source) -> DataFrame:
     """How often each seller hands over after its deadline, and the order then arrives late.
 

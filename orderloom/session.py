@@ -21,8 +21,14 @@ from orderloom.functions.sql_text import aliased
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
+# Settings that can only be made before a session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python line behind every expression slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A hot join key is split over many tasks, even where that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
@@ -35,15 +41,17 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python line behind every expression slows the building of wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings; ``settings`` adds to or overrides them."""
-    chosen = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("orderloom").config(map=chosen).getOrCreate()
+    """Start a session with ``settings``, and those recommended that neither they nor the cluster make."""
+    spark = SparkSession.builder.appName("orderloom").config(map=_STARTUP_SETTINGS | dict(settings or {})).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if not configured.contains(key) and key not in (settings or {}):
+            spark.conf.set(key, value)
+    return spark
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

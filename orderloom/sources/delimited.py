@@ -7,11 +7,10 @@ is cut, and either keeps its original text in ``_ragged_text``.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -20,6 +19,7 @@ from orderloom.functions.sql_text import aliased, literal, quoted
 from orderloom.operators.joins import union_all
 from orderloom.sources.folders import literal_path
 from orderloom.sources.landing import ORIGIN, LandingZone
+from orderloom.sources.large_files import files_to_rejoin, read_lines, rejoin_records
 from orderloom.sources.parquet import ANY_FILE_AGE
 from orderloom.sources.registry import RawTable
 
@@ -64,24 +64,26 @@ def read_csv(
     they do not end up as so many tiny Parquet files.
     """
     spark, line_ending = landing.spark, landing.line_ending(table.name)
-    large = [literal_path(file.path) for file in files if file.size_bytes > split_above_bytes]
-    layouts = _layouts(_lines(spark, large, line_ending)) if large else {}
-    paths = defaultdict(list)
-    for file in files:
-        paths[layouts.get(file.uri, "unknown")].append(literal_path(file.path))
-
-    def parse(layout: str) -> DataFrame:
-        if layout == "multi_line":
-            return _parse_rejoined(_rejoin(_lines(spark, paths[layout], line_ending), line_ending), table)
-        reader = spark.read.options(multiLine=layout != "single_line", lineSep=line_ending)
-        return _parse_files(reader, table, paths[layout])
-
-    most_tasks = 1 + sum(file.size_bytes for file in files) // MIN_BYTES_PER_TASK
-    return normalize_nulls(union_all(map(parse, paths)), table.columns).coalesce(most_tasks)
-
-
-def stream_csv(landing: LandingZone, table: RawTable, files_per_batch: int) -> DataFrame:
-    """The rows of ``read_csv`` as a stream over the files that land for a table."""
+    small = [literal_path(file.path) for file in files if file.size_bytes <= split_above_bytes]
+    large = {file.uri: literal_path(file.path) for file in files if file.size_bytes > split_above_bytes}
+    intricate = files_to_rejoin(read_lines(spark, list(large.values()), line_ending)) if large else set()
+    plain = [path for uri, path in large.items() if uri not in intricate]
+
+    scans = [
+        _parse_files(spark.read.options(multiLine=whole_files, lineSep=line_ending), table, paths)
+        for paths, whole_files in ((small, True), (plain, False))
+        if paths
+    ]
+    records = [scan.selectExpr("*", *aliased(ORIGIN)) for scan in scans]
+    if intricate:
+        lines = read_lines(spark, [large[uri] for uri in intricate], line_ending)
+        records.append(_parse_rejoined(rejoin_records(lines, line_ending), table))
+    rows = normalize_nulls(union_all(records), table.columns)
+    return rows if large else rows.coalesce(1 + sum(file.size_bytes for file in files) // MIN_BYTES_PER_TASK)
+
+
+def stream_csv(landing: LandingZone, table: RawTable, files_per_batch: int, most_bytes: int) -> DataFrame:
+    """The rows of ``read_csv`` as a stream over the files of at most ``most_bytes`` that land for a table."""
     reader = landing.spark.readStream.options(
         multiLine=True,
         lineSep=landing.line_ending(table.name),
@@ -89,7 +91,9 @@ def stream_csv(landing: LandingZone, table: RawTable, files_per_batch: int) -> D
         maxFileAge=ANY_FILE_AGE,
         **landing.listing_options(table.name),
     )
-    return normalize_nulls(_parse_files(reader, table, literal_path(landing.folder(table.name))), table.columns)
+    records = _parse_files(reader, table, literal_path(landing.folder(table.name)))
+    of_small_files = records.where(f"_metadata.file_size <= {most_bytes}").selectExpr("*", *aliased(ORIGIN))
+    return normalize_nulls(of_small_files, table.columns)
 
 
 def normalize_nulls(rows: DataFrame, columns: Sequence[str], tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
@@ -104,69 +108,9 @@ def _record_schema(table: RawTable) -> StructType:
 
 
 def _parse_files(reader: DataFrameReader | DataStreamReader, table: RawTable, paths: str | list[str]) -> DataFrame:
-    records = reader.schema(_record_schema(table)).options(header=True, **_DIALECT).csv(paths)
-    return records.selectExpr("*", *aliased(ORIGIN))
+    return reader.schema(_record_schema(table)).options(header=True, **_DIALECT).csv(paths)
 
 
 def _parse_rejoined(records: DataFrame, table: RawTable) -> DataFrame:
     fields = F.from_csv("text", _record_schema(table).simpleString(), _DIALECT)
     return records.select(fields.alias("fields"), *ORIGIN).select("fields.*", *ORIGIN)
-
-
-def _lines(spark: SparkSession, paths: list[str], line_ending: str) -> DataFrame:
-    """The lines of files. One with an ``odd`` number of quotes opens or closes a quoted field."""
-    return spark.read.text(paths, lineSep=line_ending).selectExpr(
-        *aliased(ORIGIN),
-        "struct(_metadata.file_block_start, _metadata.file_block_length) AS block",
-        "value AS text",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
-    )
-
-
-def _layouts(lines: DataFrame) -> dict[str, str]:
-    """By URI, whether a file's records are ``single_line`` or ``multi_line``.
-
-    The layout is ``unknown`` if the quotes do not pair up; only reading from the start can tell
-    where the records of such a file end.
-    """
-    odd, unescaped = F.col("odd") == 1, F.replace("text", F.lit('""'))
-    opens, closes = unescaped.rlike(r'(?:\A|,)"[^"]*+\z'), unescaped.rlike(r'\A[^"]*+"(?:,|\z)')
-    # Spark's line-by-line reader would drop a record made of white space.
-    blank = F.col("text").rlike(r"\A[\x00-\x20]++\z")
-    pairs = F.least(F.count_if(odd & opens), F.count_if(odd & closes))
-    paired = (F.sum("odd") % 2 == 0) & (F.sum("odd") <= 2 * pairs) & F.every(~odd | opens | closes)
-    layout = F.when(~F.some(odd | blank), "single_line").when(paired, "multi_line")
-    return dict(lines.groupBy("_uri").agg(layout.otherwise("unknown")).collect())
-
-
-def _rejoin(lines: DataFrame, line_ending: str) -> DataFrame:
-    """Put the lines of each record together, although the file was cut into blocks anywhere.
-
-    Counting a file's odd lines from the top, its n-th multi-line record runs from odd line 2n - 1
-    to odd line 2n. Each block counts for itself and adds the totals of the blocks before it.
-    """
-    running_total = F.sum("odd").over(Window.partitionBy("_uri").orderBy("block"))
-    blocks = (
-        lines.groupBy("_uri", "block")
-        .agg(F.sum("odd").alias("odd"))
-        .select("_uri", "block", (running_total - F.col("odd")).alias("odd_before"))
-    )
-    in_block = Window.partitionBy("_uri", "block").orderBy("line")
-    odd_before = F.coalesce("odd_before", F.raise_error("Two scans cut a file into unequal blocks."))
-    counted = (
-        lines.withColumn("line", F.monotonically_increasing_id())
-        .join(blocks, ["_uri", "block"], "left")
-        .withColumn("odd_so_far", odd_before + F.sum("odd").over(in_block))
-        .withColumn(
-            "header", (F.col("block.file_block_start") == 0) & (F.row_number().over(in_block) == 1)
-        )
-    )
-    whole = (F.col("odd") == 0) & (F.col("odd_so_far") % 2 == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    rejoined = (
-        counted.where(~whole)
-        .groupBy(*ORIGIN, F.ceil(F.col("odd_so_far") / 2).alias("record"))
-        .agg(F.array_join(in_order["text"], line_ending).alias("text"), F.some("header").alias("header"))
-    )
-    records = union_all([counted.where(whole), rejoined])
-    return records.where(~F.col("header") & (F.col("text") != "")).select(*ORIGIN, "text")

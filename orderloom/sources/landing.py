@@ -95,12 +95,16 @@ class LandingZone:
         columns = {"table_name": literal(table), "path": "path", "size_bytes": "length", **ORIGIN}
         return with_part_key(listing.selectExpr(*aliased(columns)))
 
-    def inventory(self) -> DataFrame:
-        """The daily inventory of the zone; a table without a folder shows as absent."""
+    def tables(self) -> list[str]:
+        """The tables that have a folder. Fails if none has."""
         tables = [name for name in RAW_TABLES if Folder(self.spark, self.folder(name)).exists()]
         if not tables:
             raise FileNotFoundError(f"No table folders in {self.root}")
-        return daily_inventory(union_all(map(self.parts, tables)))
+        return tables
+
+    def inventory(self) -> DataFrame:
+        """The daily inventory of the zone; a table without a folder shows as absent."""
+        return daily_inventory(union_all(map(self.parts, self.tables())))
 
 
 def daily_inventory(pieces: DataFrame) -> DataFrame:

@@ -1,0 +1,125 @@
+"""Find the records of large CSV files with many tasks, although a record may span lines.
+
+A task that starts in the middle of a file cannot know whether it is inside a quoted field. So each
+block of the file is worked through for both cases, the blocks' outcomes are chained from the top of
+the file, and every block then keeps the case that holds for it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from orderloom.functions.sql_text import aggregate, aliased, literal
+from orderloom.operators.joins import lookup, union_all
+from orderloom.session import materialize
+from orderloom.sources.landing import ORIGIN
+
+# Spark cannot hold a record much longer than this, so one that seems to be has a stray quote.
+MAX_RECORD_BYTES = 2**30
+
+_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
+_WHOLE_FIELD = rf'(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,'
+_ENDS_IN_QUOTES = literal(rf"\A(?:{_WHOLE_FIELD})*+{_QUOTED_TEXT}\z")
+
+# Whether a line ends inside a quoted field, by whether it starts inside one.
+_OUTCOMES = {"opens": False, "stays_open": True}
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str], line_ending: str) -> DataFrame:
+    """The lines of files, each with the block that it was read in and what it does to the quoting."""
+    return spark.read.text(list(paths), lineSep=line_ending).selectExpr(
+        *aliased(ORIGIN),
+        "_metadata.file_block_start AS block",
+        "value AS text",
+        f"""contains(value, '"') AND value RLIKE {_ENDS_IN_QUOTES} AS opens""",
+        f"""NOT contains(value, '"') OR concat('"', value) RLIKE {_ENDS_IN_QUOTES} AS stays_open""",
+    )
+
+
+def files_to_rejoin(lines: DataFrame) -> set[str]:
+    """The URIs of the files that Spark's line-by-line CSV reader would get wrong.
+
+    It cuts records that span lines, and drops those made of white space.
+    """
+    is_blank = F.col("text").rlike(r"\A[\x00-\x20]++\z")
+    return {file["_uri"] for file in lines.where(F.col("opens") | is_blank).select("_uri").distinct().collect()}
+
+
+def rejoin_records(lines: DataFrame, line_ending: str) -> DataFrame:
+    """The ``text`` and origin of every record but the headers and the empty ones.
+
+    The lines after a quote that is never closed stay records of their own, so none is lost to it.
+    """
+    placed = _place_in_file(materialize(_place_in_block(lines)))
+    spanning = placed.where("starts_open OR ends_open")
+    is_sound = f"some(NOT ends_open) AND sum(octet_length(text)) <= {MAX_RECORD_BYTES}"
+    spanning = lookup(spanning, aggregate(spanning, ["_uri", "record"], is_sound=is_sound), "_uri", "record")
+    rejoined = aggregate(
+        spanning.where("is_sound"),
+        [*ORIGIN, "record"],
+        text=f"array_join(sort_array(collect_list(struct(block, line, text))).text, {literal(line_ending)})",
+        is_header="some(is_header)",
+    )
+    records = union_all([placed.where("NOT (starts_open OR ends_open)"), spanning.where("NOT is_sound"), rejoined])
+    return records.where("NOT is_header AND text != ''").select(*ORIGIN, "text")
+
+
+def _chain(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Replace the outcomes of each step by those of all steps up to and including it.
+
+    A step either keeps the state, flips it, or ends the same way whatever it started in. So only
+    the last step of the third kind counts, and the number of flips since.
+    """
+    opens, stays_open, flipped = F.col("opens"), F.col("stays_open"), F.col("flipped")
+    counted = steps.withColumn("flipped", F.count_if(opens & ~stays_open).over(in_order) % 2 == 1)
+    settled = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(in_order)
+    chained = {name: F.coalesce(settled, F.lit(start)) != flipped for name, start in _OUTCOMES.items()}
+    return counted.withColumns(chained).drop("flipped")
+
+
+def _place_in_block(lines: DataFrame) -> DataFrame:
+    """For both ways that its block may start: a line's quoting, and the records opened so far."""
+    in_block = Window.partitionBy("_uri", "block").orderBy("line")
+    placed = _chain(lines.withColumn("line", F.monotonically_increasing_id()), in_block)
+    placed = placed.withColumns(
+        {f"before_{name}": F.lag(name, 1, start).over(in_block) for name, start in _OUTCOMES.items()}
+    )
+
+    def position(name: str) -> Column:
+        before, after = F.col(f"before_{name}"), F.col(name)
+        opened = F.count_if(after & ~before).over(in_block)
+        return F.struct(before.alias("starts_open"), after.alias("ends_open"), opened.alias("opened"))
+
+    return placed.select(
+        *ORIGIN,
+        "block",
+        "line",
+        "text",
+        ((F.col("block") == 0) & (F.row_number().over(in_block) == 1)).alias("is_header"),
+        position("opens").alias("from_outside"),
+        position("stays_open").alias("from_inside"),
+    )
+
+
+def _place_in_file(lines: DataFrame) -> DataFrame:
+    """Add each line's true ``starts_open`` and ``ends_open``, and the number of its multi-line ``record``."""
+    in_file = Window.partitionBy("_uri").orderBy("block")
+    last_lines = aggregate(
+        lines, ["_uri", "block"], from_outside="max_by(from_outside, line)", from_inside="max_by(from_inside, line)"
+    ).selectExpr("*", "from_outside.ends_open AS opens", "from_inside.ends_open AS stays_open")
+    actual = F.expr("if(inside, from_inside, from_outside)")
+    blocks = (
+        _chain(last_lines, in_file)
+        .withColumn("inside", F.lag("opens", 1, False).over(in_file))
+        .withColumn("opened_before", F.sum(actual["opened"]).over(in_file) - actual["opened"])
+    )
+    return lookup(lines, blocks.select("_uri", "block", "inside", "opened_before"), "_uri", "block").withColumns(
+        {
+            "starts_open": actual["starts_open"],
+            "ends_open": actual["ends_open"],
+            "record": F.col("opened_before") + actual["opened"],
+        }
+    )

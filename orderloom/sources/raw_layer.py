@@ -155,33 +155,32 @@ class RawLayer:
             raise LoadFailed(report)
         return report
 
-    def _load_table(self, table: RawTable, landing: LandingZone, truncate: bool) -> TableLoad:
-        store, landed = self.store(table.name), landing.parts(table.name)
-        if truncate:
-            newest = landed.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-            due = landed.join(newest, list(FILE_KEY), "left_semi")
-        else:
-            due = not_yet_loaded(landed, store.current())
+    def write_files(self, change: Change, table: RawTable, landing: LandingZone, due: DataFrame) -> TableLoad:
+        """Add to a change the records and history entries of the files ``due``, rows of ``LandingZone.parts``."""
         # One row per file: no more than the listing that Spark itself holds to plan the scan.
         listed = due.collect()
-        if not listed and not truncate:
+        if not listed:
             return TableLoad(table.name)
-
-        parts, rows_loaded = small_table(self.spark, listed, due.schema), 0
-        with store.change() as change:
-            if truncate:
-                _make_empty(change, table)
-                older = landed.join(newest, list(FILE_KEY), "left_anti")
-                change.append(RETIRED, older.select(*FILE_KEY))
-            if listed:
-                files = [CsvFile(part["path"], part["_uri"], part["size_bytes"]) for part in listed]
-                records = read_csv(landing, table, files, self.split_above_bytes)
-                written = write_records(change, table, _with_listed_part(records, parts))
-                self.listener("rows written", table.name)
-                rows_loaded = write_history(change, written, parts)
-        self.listener("loaded", table.name)
+        parts = small_table(self.spark, listed, due.schema)
+        files = [CsvFile(part["path"], part["_uri"], part["size_bytes"]) for part in listed]
+        records = read_csv(landing, table, files, self.split_above_bytes)
+        written = write_records(change, table, _with_listed_part(records, parts))
+        self.listener("rows written", table.name)
         files_loaded = len({(part["file_name"], part["landed_at"]) for part in listed})
-        return TableLoad(table.name, files_loaded, rows_loaded)
+        return TableLoad(table.name, files_loaded, write_history(change, written, parts))
+
+    def _load_table(self, table: RawTable, landing: LandingZone, truncate: bool) -> TableLoad:
+        store, landed = self.store(table.name), landing.parts(table.name)
+        change = store.begin()
+        if truncate:
+            _make_empty(change, table)
+            newest = aggregate(landed, ["file_name"], landed_at="max(landed_at)")
+            change.append(RETIRED, landed.join(newest, list(FILE_KEY), "left_anti").select(*FILE_KEY))
+        load = self.write_files(change, table, landing, not_yet_loaded(landed, change))
+        if load.files_loaded or truncate:
+            store.commit(change)
+            self.listener("loaded", table.name)
+        return load
 
     def _across(self, tables: Iterable[str] | None, name: str) -> DataFrame:
         return union_all(
@@ -211,7 +210,7 @@ def write_records(change: Change, table: RawTable, records: DataFrame) -> DataFr
         f"{RAGGED_TEXT} IS NOT NULL AND {table.columns[0]} IS NULL AS is_bad",
     )
     columns = {ROWS: table.schema.names, QUARANTINE: list(_BOOKKEEPING[QUARANTINE])}
-    return change.distribute(rows, f"if(is_bad, '{QUARANTINE}', '{ROWS}')", columns)
+    return change.distribute(rows, F.expr(f"if(is_bad, '{QUARANTINE}', '{ROWS}')"), columns)
 
 
 def write_history(change: Change, written: DataFrame, parts: DataFrame | None = None) -> int:

@@ -58,6 +58,8 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table. Later commits do not affect them."""
+        if name not in self:
+            raise FileNotFoundError(f"No table {name!r} has been published in {self.root}")
         table = self.tables[name]
         rows = self._scan(list(table.parts.values()), StructType.fromJson(table.schema))
         if not table.patches:
@@ -118,13 +120,13 @@ class Change(Snapshot):
         return self._scan([folder], rows.schema)
 
     def distribute(
-        self, rows: DataFrame, destination: str, columns: Mapping[str, Sequence[str]]
+        self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]
     ) -> DataFrame:
-        """Add each row to the table that the expression ``destination`` names, in one pass over the rows.
+        """Add each row to the table that ``destination`` names, in one pass over the rows.
 
         ``columns`` lists the columns of each table. Returns all rows as written.
         """
-        folder = self._write("split", rows.withColumn("table", F.expr(destination)), "table")
+        folder = self._write("split", rows.withColumn("table", destination), "table")
         root, filled = Folder(self.spark, self.root), []
         for name, kept in columns.items():
             table = self.tables.setdefault(name, _Table(rows.select(*kept).schema.jsonValue()))

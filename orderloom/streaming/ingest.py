@@ -23,14 +23,16 @@ def start_ingest(
     """Stream a table's landed files into the raw layer, each once.
 
     The stream shares the raw table, quarantine and history with the batch load, so either can take
-    over from the other. Spark knows a streamed file by its path and reads it in one task: a name
-    that lands again needs its own ``landed_at=`` folder, and a large file should land in parts.
+    over from the other. Spark knows a streamed file by its path, so a name that lands again needs
+    its own ``landed_at=`` folder. It would also read each file in one task, so the stream passes over
+    large files and each batch hands those to the reader that splits them.
     """
     raw.create_missing([table])
-    records = stream_csv(landing, RAW_TABLES[table], files_per_batch)
+    records = stream_csv(landing, RAW_TABLES[table], files_per_batch, raw.split_above_bytes)
 
     def load(change: Change, batch: DataFrame) -> None:
-        written = write_records(change, RAW_TABLES[table], not_yet_loaded(batch, change))
-        write_history(change, written)
+        large = landing.parts(table).where(f"size_bytes > {raw.split_above_bytes}")
+        raw.write_files(change, RAW_TABLES[table], landing, not_yet_loaded(large, change))
+        write_history(change, write_records(change, RAW_TABLES[table], not_yet_loaded(batch, change)))
 
     return start_stream(with_part_key(records), raw.store(table), load, interval=interval)

@@ -27,19 +27,20 @@ def start_stream(
 ) -> StreamingQuery:
     """Apply each batch of a stream to a store in one commit.
 
-    The commit records the batch's number, so a batch that Spark replays after a stop is passed
-    over. With an ``interval`` such as ``"1 minute"`` the stream keeps running; without one it ends
-    when it has read all that is there.
+    The commit records the stream's id and the batch's number, so a batch that Spark replays after a
+    stop is passed over, while a stream that has lost its checkpoint starts again from the beginning.
+    With an ``interval`` such as ``"15 minutes"`` the stream keeps running; without one it ends when
+    it has read all that is there.
     """
 
     def commit_once(batch: DataFrame, batch_no: int) -> None:
-        change = store.begin()
-        if batch_no <= change.state.get("batch_no", -1):
+        change, stream_id = store.begin(), batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if change.state.get("stream_id") == stream_id and batch_no <= change.state.get("batch_no", -1):
             # A stateful stream still has to see the rows in order to restore its own state.
             batch.write.format("noop").mode("append").save()
             return
         apply(change, batch)
-        change.state["batch_no"] = batch_no
+        change.state |= {"stream_id": stream_id, "batch_no": batch_no}
         store.commit(change)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

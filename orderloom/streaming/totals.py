@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import start_of_day
 from orderloom.models.staging import STAGING_MODELS
-from orderloom.operators.joins import matching, union_all
+from orderloom.operators.joins import union_all
+from orderloom.operators.key_sets import KeySet
 from orderloom.operators.running_totals import RunningTotals
 from orderloom.session import cached
 from orderloom.sources.store import Change, Snapshot
@@ -50,7 +51,7 @@ class LiveTotals(LiveTable):
     def apply(self, change: Change, batch: DataFrame) -> None:
         arrived = {name: batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in self.inputs}
         if self.name in change:
-            self._revise(change, arrived, batch.select("order_id").distinct())
+            self._revise(change, arrived, KeySet.of(batch.select("order_id")))
             return
         staged = {name: change.replace(name, STAGING_MODELS[name].newest(arrived[name])) for name in arrived}
         change.replace(self.name, self.totals.start(self.entries(staged)))
@@ -58,21 +59,18 @@ class LiveTotals(LiveTable):
     def present(self, snapshot: Snapshot) -> DataFrame:
         return self.totals.readable(snapshot.read(self.name))
 
-    def _revise(self, change: Change, arrived: Mapping[str, DataFrame], orders: DataFrame) -> None:
+    def _revise(self, change: Change, arrived: Mapping[str, DataFrame], orders: KeySet) -> None:
         before, after = {}, {}
         with ExitStack() as caches:
 
             def keep(rows: DataFrame) -> DataFrame:
                 return caches.enter_context(cached(rows))
 
-            # Once counted their size is known, and a few orders are looked up without a shuffle.
-            keep(orders).count()
             for name, versions in arrived.items():
                 model = STAGING_MODELS[name]
-                before[name] = keep(matching(change.read(name), orders))
-                rivals = union_all([before[name].withColumn("stored", F.lit(True)), versions])
-                after[name] = keep(model.newest(rivals))
-                change.upsert(name, after[name].where(F.col("stored").isNull()).drop("stored"), model.key)
+                before[name] = keep(orders.pick(change.read(name)))
+                after[name] = keep(model.merged(before[name], versions))
+                change.upsert(name, after[name].where("is_new").drop("is_new"), model.key)
             difference = keep(self.totals.difference(self.entries(after), self.entries(before)))
             revised = self.totals.apply(change.read(self.name), difference)
             change.upsert(self.name, revised, [self.totals.key], delete=F.col(self.totals.counts[0]) == 0)

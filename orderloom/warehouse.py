@@ -105,10 +105,14 @@ class Warehouse:
         return [folder for store in stores for folder in store.unused_folders(keep_versions)]
 
     def attach(self) -> None:
-        """Give this session a view of every raw table, staging model and published mart."""
+        """Give this session a view of every raw table, staging model and published mart, and of the logs."""
         models = self.published_models()
         for name in (*RAW_TABLES, *STAGING_MODELS, *models.stored):
             self.publish_view(name, models.table(name))
+        self.publish_view("load_history", self.raw.history())
+        self.publish_view("load_quarantine", self.raw.quarantine())
+        if self.validations.has_runs():
+            self.publish_view("validation_results", self.validations.read())
 
 
 def open_warehouse(spark: SparkSession, root: str | None) -> Warehouse:

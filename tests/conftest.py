@@ -22,6 +22,7 @@ def spark() -> SparkSession:
             # A zone with daylight saving shows up any time that wrongly passes through it.
             "spark.sql.session.timeZone": "America/New_York",
             # Tiny tables need neither large memory pages nor their code compiled twice.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "2000",
         }

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
+from datetime import datetime
+
 from orderloom.cli import main
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, defined_rows
 
 
 def test_from_landed_files_to_a_report_step_by_step(spark, warehouse, landing, tmp_path, capsys):
     def run(command, *options):
         return main([command, *options, "--warehouse", warehouse.root])
 
+    assert run("init", "--landing", landing.root) == 0
     landing.drop_sound_order(1)
     assert run("load", "--landing", landing.root) == 0
     assert "raw_orders: loaded, 1 rows from 1 files" in capsys.readouterr().out
@@ -18,6 +21,8 @@ def test_from_landed_files_to_a_report_step_by_step(spark, warehouse, landing, t
     assert run("test") == 0
     assert run("sql", "SELECT customer_city FROM fct_orders JOIN stg_customers USING (customer_id)") == 0
     assert "Lakeside" in capsys.readouterr().out
+    assert run("sql", "SELECT file_name, run_name FROM load_history JOIN validation_results USING (table_name)") == 0
+    assert "export_1.csv" in capsys.readouterr().out
 
     # A report reads the published marts, and so not an order that has only been loaded.
     landing.drop_sound_order(2)
@@ -26,6 +31,24 @@ def test_from_landed_files_to_a_report_step_by_step(spark, warehouse, landing, t
     assert_rows(spark.read.parquet(str(tmp_path / "report")).select("order_count", "gmv"), [(1, 10.0)])
 
 
+def test_a_report_takes_parameters(spark, sample, tmp_path):
+    output = str(tmp_path / "report")
+    assert main(["report", "revenue_on_day", "--source", sample, "--set", "day=2024-11-28", "--output", output]) == 0
+    [day] = [row for row in defined_rows("gmv_daily", sample) if row["order_date"] == datetime(2024, 11, 28)]
+    assert_rows(spark.read.parquet(output), [(day["order_date"], day["order_count"], day["total_paid"], day["gmv"])])
+
+
+def test_recent_loads_are_merged_into_a_stored_model(spark, warehouse, landing):
+    for day, city in [("2025-01-02", "Hillside"), ("2025-01-03", "Lakeside")]:
+        landing.drop("raw_sellers", f"moving,1,{city},AA", f"of {day},1,{city},AA", day=day)
+        warehouse.raw.load(landing, ["raw_sellers"])
+        assert main(["merge", "stg_sellers", "--warehouse", warehouse.root, "--since", day]) == 0
+    assert_rows(
+        warehouse.read("stg_sellers").select("seller_id", "seller_city"),
+        [("moving", "Lakeside"), ("of 2025-01-02", "Hillside"), ("of 2025-01-03", "Lakeside")],
+    )
+
+
 def test_a_failed_load_is_reported_in_full_and_exits_with_one(spark, warehouse, tmp_path, capsys):
     assert main(["load", "--warehouse", warehouse.root, "--landing", str(tmp_path / "nowhere")]) == 1
     assert capsys.readouterr().out.count(": ERROR, ") == 9

@@ -82,3 +82,19 @@ def test_files_that_land_before_a_restart_reach_all_marts(job, warehouse, landin
     landing.drop_sound_order(2)
     job.run()
     assert [warehouse.read(name).count() for name in STANDARD_MARTS] == [2, 2, 2, 2]
+
+
+def test_an_incremental_run_patches_marts_that_other_sessions_read_from_the_catalog(spark, job, landing, tmp_path):
+    events = []
+    spark.sql(f"CREATE DATABASE shop LOCATION '{tmp_path}/database'")
+    warehouse = replace(job.warehouse, database="shop", listener=lambda *event: events.append(event))
+    job, reader = replace(job, warehouse=warehouse, incremental=True), spark.newSession()
+    job.run()
+    assert_rows(reader.sql("SELECT order_id FROM shop.fct_orders"), [("o1",)])
+
+    landing.drop_sound_order(2, day="2025-01-03", price="7.00")
+    job.run()
+    assert {("patched", "fct_orders"), ("patched", "dim_sellers")} <= set(events)
+    assert_rows(revenue(warehouse), [("o1", 10.0), ("o2", 7.0)])
+    for name in STANDARD_MARTS:
+        assert_rows(reader.table(f"shop.{name}"), warehouse.read(name))

@@ -10,6 +10,7 @@ from orderloom.catalog import REPORTS
 from orderloom.models import tables
 from orderloom.plans import incremental, transform
 from orderloom.quality import checkpoints
+from orderloom.sources.headers import header_drift
 from orderloom.sources.landing import landing_inventory
 from orderloom.sql_definitions import read_definitions
 from orderloom.streaming import monitor, orders, totals
@@ -109,5 +110,6 @@ def test_job_copes_with_empty_tables(outcomes, job):
     assert outcomes[job, None].result() == ROWS_WITHOUT_DATA.get(job, 0)
 
 
-def test_inventory_of_archived_files(spark, sample):
-    assert_as_defined(landing_inventory(spark, sample), "landing_inventory", sample)
+@pytest.mark.parametrize("report", [landing_inventory, header_drift])
+def test_reports_on_archived_files(spark, sample, report):
+    assert_as_defined(report(spark, sample), report.__name__, sample)

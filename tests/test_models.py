@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from orderloom.models import tables
+from orderloom.models.marts import ORDER_FACTS
 from orderloom.models.staging import STAGING_MODELS
 from orderloom.operators.joins import union_all
 from orderloom.warehouse import open_models
@@ -83,6 +84,13 @@ def test_leaving_columns_unread_changes_no_value(spark, odd, model):
     )
 
 
+def test_each_order_fact_is_the_same_when_asked_for_alone(spark, odd):
+    models = open_models(spark, odd)
+    whole = models.table("fct_orders").collect()
+    for name in ORDER_FACTS[1:]:
+        assert_rows(models.table("fct_orders", "order_id", name), [(row.order_id, row[name]) for row in whole])
+
+
 def test_publishing_again_replaces_the_mart(spark, shop, odd, warehouse):
     tables.dim_sellers(spark, odd, warehouse.root)
     tables.dim_sellers(spark, shop, warehouse.root)

@@ -15,6 +15,7 @@ from orderloom.operators.components import connected_components
 from orderloom.operators.cooccurrence import repeated_pairs
 from orderloom.operators.effects import crossed_effects
 from orderloom.operators.joins import lookup, matching, not_matching
+from orderloom.operators.key_sets import KeySet
 from orderloom.operators.ranking import exact_percentiles, heavy_hitters, with_ranks
 from orderloom.operators.running_totals import RunningTotals
 from orderloom.operators.versions import latest_per_key, validity_periods
@@ -39,7 +40,8 @@ def test_latest_row_is_whole_and_ties_go_to_the_greatest_with_null_lowest(spark)
 
 def test_a_returning_value_starts_a_new_period(spark):
     rows = [("k", time, value) for time, value in enumerate([None, None, "a", "a", "b", "a"])]
-    periods = validity_periods(small_table(spark, rows, "key string, time int, value string"), "key", "time", "value")
+    versions = small_table(spark, rows, "key string, time int, value string")
+    periods = validity_periods(versions, ["key"], "time", ["value"])
     expected = [(1, None, 0, 2, False), (2, "a", 2, 4, False), (3, "b", 4, 5, False), (4, "a", 5, None, True)]
     assert_rows(periods.drop("key"), expected)
 
@@ -53,6 +55,13 @@ def test_null_keys_match_only_on_request(spark):
     assert_rows(not_matching(rows, table.select("key"), match_nulls=True), [("b",)])
 
 
+def test_a_large_key_set_lets_other_rows_go_before_the_join_and_still_picks_exactly(spark):
+    rows = spark.range(1_000_000).selectExpr("string(id DIV 2) AS key", "nullif(id % 2, 0) AS part", "id")
+    keys = KeySet.of(rows.where("id % 5 = 0").drop("id"))
+    assert 200_000 < keys.candidates(rows).count() < 202_000
+    assert_rows(keys.pick(rows).selectExpr("count(*)", "max(id % 5)"), [(200_000, 0)])
+
+
 @pytest.mark.parametrize("bucket_width", [None, 0.3, 7, 1000])
 def test_percentiles_are_exact(spark, bucket_width):
     chance = random.Random(1)
@@ -128,7 +137,7 @@ def test_crossed_effects_solve_the_penalised_least_squares_problem(spark):
     rows = [(0, chance.choice(settings), chance.randint(0, 9)) for _ in range(300)]
     rows += [(chance.randint(1, 12), chance.choice(settings), chance.randint(0, 30)) for _ in range(90)]
     rows += [(13, "island", chance.randint(40, 50)) for _ in range(500)]
-    design = np.array([[s == k for k in range(14)] + [t == k for k in [*settings, "island"]] for s, t, _ in rows], float)
+    design = np.array([[level in row[:2] for level in [*range(14), *settings, "island"]] for row in rows], float)
     values = np.array([value for _, _, value in rows], float)
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(18), design.T @ (values - values.mean()))
     by_subject = defaultdict(list)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
 from orderloom.operators.versions import latest_per_key
-from orderloom.reports import delivery, products, sales, sellers
+from orderloom.reports import delivery, products, sales
 from orderloom.session import scratch_path
 from orderloom.warehouse import open_models
 
@@ -36,8 +36,15 @@ def test_a_report_on_the_order_facts_scans_only_the_tables_it_needs(spark, sampl
     assert set(re.findall(r"(raw_\w+)\.parquet", plan_of(report(spark, sample)))) == tables
 
 
-def test_seller_scores_never_read_comments(spark, sample, plan_of):
-    assert "review_comment" not in plan_of(sellers.seller_scores(spark, sample))
+def test_the_seller_dimension_never_reads_comments(spark, sample, plan_of):
+    plan = plan_of(open_models(spark, sample).table("dim_sellers"))
+    assert "review_score" in plan and "review_comment" not in plan
+
+
+def test_the_delivery_rate_reads_no_time_but_that_of_the_purchase(spark, sample, plan_of):
+    [columns] = re.findall(r"ReadSchema: struct<(.*)>", plan_of(delivery.delivery_rate(spark, sample)))
+    expected = ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "_loaded_at"]
+    assert re.findall(r"(\w+):", columns) == expected
 
 
 def test_a_cutoff_in_load_time_reaches_the_scan(spark, sample, plan_of):

@@ -10,8 +10,10 @@ from datetime import date, datetime
 
 import pytest
 
+from orderloom.sources.headers import compare_headers, landed_headers
 from orderloom.sources.landing import LandingZone
 from orderloom.sources.raw_layer import LoadFailed, TableLoad
+from orderloom.sources.registry import RAW_TABLES
 from orderloom.streaming.ingest import start_ingest
 from tests.builders import Landing
 from tests.comparison import assert_rows
@@ -167,3 +169,63 @@ def test_stream_and_batch_load_take_over_from_each_other(warehouse, landing):
     start_ingest(raw, landing, SELLERS).awaitTermination()
     assert_rows(fields(raw), [*expected.values()] * 3)
     assert_rows(raw.quarantine([SELLERS]).select("record_text"), [(text,) for text in QUARANTINED] * 3)
+
+
+def test_the_stream_leaves_large_files_to_the_reader_that_splits_them(warehouse, landing):
+    raw, expected = replace(warehouse.raw, split_above_bytes=100), LOADED | SPANNING_LINES
+    landing.drop(SELLERS, *expected, name="large.csv")
+    start_ingest(raw, landing, SELLERS).awaitTermination()
+    landing.drop(SELLERS, "s9,1,a,AA", name="small.csv")
+    start_ingest(raw, landing, SELLERS).awaitTermination()
+    assert_rows(fields(raw), [*expected.values(), ("s9", "1", "a", "AA")])
+    loaded = raw.history([SELLERS]).select("file_name", "rows_loaded")
+    assert_rows(loaded, [("large.csv", len(expected)), ("small.csv", 1)])
+
+
+def test_a_large_file_loses_no_record_to_a_quote_that_is_never_closed(warehouse, landing, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 100, "spark.sql.files.openCostInBytes": 1})
+    raw = replace(warehouse.raw, split_above_bytes=0)
+    landing.drop(SELLERS, 's0,5","two\nlines",AA', 's1,"never closed', *(f"s{n},1,a,AA" for n in range(2, 50)))
+    raw.load(landing, [SELLERS])
+    assert_rows(fields(raw).select("seller_id"), [(f"s{n}",) for n in range(50)])
+    assert_rows(fields(raw).where("seller_id = 's0'"), [("s0", '5"', "two\nlines", "AA")])
+
+
+@pytest.mark.parametrize("city", ["one\nline feed", "two\r\nlines"])
+def test_windows_line_endings_end_records_and_are_text_inside_quotes(raw, landing, city):
+    path = landing.drop(SELLERS)
+    path.write_bytes(f'header\r\ns1,1,"{city}",AA\r\n\r\ns2,2,b,"BB"\r\ns3,3,c,\r\n'.encode())
+    raw.load(replace(landing, crlf=[SELLERS]), [SELLERS])
+    assert_rows(fields(raw), [("s1", "1", city, "AA"), ("s2", "2", "b", "BB"), ("s3", "3", "c", None)])
+
+
+def test_files_that_share_a_folder_find_their_tables_by_name(spark, warehouse, tmp_path):
+    names = {name: f"shop_{name.removeprefix('raw_')}_export.csv" for name in RAW_TABLES}
+    names["raw_category_translation"] = "product_category_name_translation.csv"
+    (folder := tmp_path / "all files").mkdir()
+    for name in [*names.values(), "notes.txt"]:
+        (folder / name).write_text("header\nvalue\n")
+    warehouse.raw.load(LandingZone(spark, str(folder), flat=True))
+    assert_rows(warehouse.raw.history().select("table_name", "file_name"), names.items())
+
+
+def test_changed_headers_are_told_apart(landing):
+    headers = {
+        "ok": '\ufeff"Seller_ID", seller_zip_code_prefix,seller_city,seller_state\r',
+        "reordered": "seller_id,seller_zip_code_prefix,seller_state,seller_city",
+        "renamed": "seller_id,zip,seller_city,region",
+        "shortened": "seller_id,seller_zip_code_prefix,seller_city",
+        "extended": "seller_id,seller_zip_code_prefix,seller_city,seller_state,rating",
+    }
+    for status, header in headers.items():
+        landing.drop(SELLERS, name=status).write_bytes(f"{header}\n1,2,3,4\n".encode())
+    assert_rows(
+        compare_headers(landed_headers(landing)).drop("table_name", "landed_at"),
+        [
+            ("ok", "ok", None, None),
+            ("reordered", "reordered", None, None),
+            ("renamed", "renamed", "seller_zip_code_prefix, seller_state", "zip, region"),
+            ("shortened", "shortened", "seller_state", None),
+            ("extended", "extended", None, "rating"),
+        ],
+    )

@@ -77,6 +77,7 @@ def test_upserts_and_deletes_survive_compaction(spark, store, monkeypatch, patch
         expected = {key: value for key, value in (expected | batch).items() if value != -1}
         assert_rows(store.current().read("table"), expected.items())
         assert len(store.current().tables["table"].patches) <= 3
+    assert_rows(spark.sql(store.current().as_sql("table")), expected.items())
 
 
 def test_only_folders_that_no_kept_version_needs_are_unused(spark, store):

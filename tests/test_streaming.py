@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -97,6 +99,14 @@ def test_corrections_move_amounts_and_leave_no_empty_rows(warehouse, feed):
     assert_rows(SellerTotals(warehouse).catch_up(feed.stream), [("s2", 1, 1, 12.0)])
 
 
+def test_a_stream_that_has_lost_its_checkpoint_neither_skips_nor_repeats_rows(warehouse, feed, tmp_path):
+    line = {"order_id": "o1", "order_item_id": "1", "product_id": "p", "seller_id": "s1", "price": "10"}
+    SellerTotals(warehouse).catch_up(feed.deliver(raw_order_items=[line]))
+    restored = shutil.copytree(warehouse.root, tmp_path / "restored", ignore=shutil.ignore_patterns("_stream"))
+    feed.deliver(raw_order_items=[line | {"order_id": "o2"}])
+    assert_rows(SellerTotals(replace(warehouse, root=str(restored))).catch_up(feed.stream), [("s1", 2, 2, 20.0)])
+
+
 def test_a_missing_table_is_an_error_but_one_without_files_yet_is_empty(warehouse, feed):
     with pytest.raises(FileNotFoundError):
         SellerTotals(warehouse).catch_up(feed.stream)
