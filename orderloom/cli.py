@@ -7,6 +7,7 @@ import tomllib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from orderloom.sources.landing import LandingZone
 from orderloom.sources.parquet import ParquetExport
 from orderloom.sources.raw_layer import LoadFailed, TableLoad
 from orderloom.sources.registry import LOADED_AT, RAW_TABLES
-from orderloom.streaming.ingest import start_ingest
+from orderloom.streaming.ingest import start_ingest, stream_landed_rows
 from orderloom.warehouse import Warehouse
 
 logger = logging.getLogger("orderloom")
@@ -42,11 +43,12 @@ _RAW_TABLE_LIST = {"nargs": "+", "choices": RAW_TABLES, "metavar": "TABLE"}
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "the warehouse's folder"},
     "--database": {"help": "also enter published tables in this database of Spark's catalog"},
+    "--by-month": {"action": "store_true", "help": "partition the order facts by purchase month"},
     "--landing": {"required": True, "help": "the landing zone's folder"},
     "--flat": {"action": "store_true", "help": "all files land in one folder and are told apart by name"},
     "--crlf": {**_RAW_TABLE_LIST, "default": (), "help": "the tables whose files have Windows line endings"},
     "--source": {"required": True, "help": "a warehouse, or a folder of exported raw tables"},
-    "--export": {"required": True, "help": "a folder of exported raw tables"},
+    "--exported": {"action": "store_true", "help": "what lands is exported raw tables, not CSV files"},
     "--table": {**_RAW_TABLE_LIST, "help": "these raw tables only"},
     "--truncate": {"action": "store_true", "help": "replace the tables by their current files"},
     "--layer": {"choices": ("raw", "staging"), "default": "raw", "help": "the layer that the suites check"},
@@ -75,7 +77,7 @@ _OPTIONS = {
     "statement": {"help": "a query in Spark SQL"},
 }
 _LANDING = ("--landing", "--flat", "--crlf")
-_PUBLISHING = ("--warehouse", "--database", "--strict")
+_PUBLISHING = ("--warehouse", "--database", "--by-month", "--strict")
 _GATE = ("--layer", "--suites", "--min-rows")
 
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
@@ -197,10 +199,11 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
         stream.awaitTermination()
 
 
-@_command("follow", "live_table", "--warehouse", "--export", "--interval")
+@_command("follow", "live_table", "--warehouse", *_LANDING, "--exported", "--interval")
 def _follow(spark: SparkSession, args: Namespace) -> None:
-    """Stream exported raw rows into a live table."""
-    table, stream = LIVE_TABLES[args.live_table](_warehouse(spark, args)), ParquetExport(spark, args.export).stream
+    """Stream landed rows into a live table."""
+    table, landing = LIVE_TABLES[args.live_table](_warehouse(spark, args)), _landing(spark, args)
+    stream = ParquetExport(spark, landing.root).stream if args.exported else partial(stream_landed_rows, landing)
     if args.interval:
         table.start(stream, args.interval).awaitTermination()
     else:
@@ -223,8 +226,11 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 @_command("sql", "statement", "--warehouse", "--output")
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Query the raw tables, staging views, marts, load history, quarantine and validation results."""
-    _warehouse(spark, args).attach()
+    """Query the raw tables, staging views, marts, live tables and logs of a warehouse."""
+    warehouse = _warehouse(spark, args)
+    warehouse.attach()
+    for name in filter(warehouse.has, LIVE_TABLES):
+        warehouse.publish_view(name, LIVE_TABLES[name](warehouse).read())
     _output(spark.sql(args.statement), args.output)
 
 
@@ -236,7 +242,7 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, database=getattr(args, "database", None))
+    return Warehouse(spark, args.warehouse, database=args.database, by_month=args.by_month)
 
 
 def _landing(spark: SparkSession, args: Namespace) -> LandingZone:
@@ -272,7 +278,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        command.set_defaults(handler=handler)
+        command.set_defaults(handler=handler, database=None, by_month=False)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     return parser

@@ -60,8 +60,9 @@ def revenue_on_day(
         versions = ORDERS.typed(models.table(ORDERS.source), ["purchased_at"])
         on_the_day = versions.where(start_of_day("purchased_at") == moment(day))
         models = models.for_orders(on_the_day.select("order_id"))
-    orders = models.table("fct_orders", "order_date", "items_revenue", "total_paid")
-    return orders.where(F.col("order_date") == moment(day)).agg(
+    orders = models.table("fct_orders", "order_month", "order_date", "items_revenue", "total_paid")
+    in_its_month = F.col("order_month") == F.trunc(moment(day).cast("date"), "month").cast("timestamp_ntz")
+    return orders.where(in_its_month & (F.col("order_date") == moment(day))).agg(
         moment(day).alias("order_date"),
         F.count("*").alias("order_count"),
         total("total_paid").alias("total_paid"),

@@ -82,8 +82,8 @@ def read_csv(
     return rows if large else rows.coalesce(1 + sum(file.size_bytes for file in files) // MIN_BYTES_PER_TASK)
 
 
-def stream_csv(landing: LandingZone, table: RawTable, files_per_batch: int, most_bytes: int) -> DataFrame:
-    """The rows of ``read_csv`` as a stream over the files of at most ``most_bytes`` that land for a table."""
+def stream_csv(landing: LandingZone, table: RawTable, files_per_batch: int, most_bytes: int | None = None) -> DataFrame:
+    """The rows of ``read_csv`` as a stream over the files that land for a table, or those up to a size."""
     reader = landing.spark.readStream.options(
         multiLine=True,
         lineSep=landing.line_ending(table.name),
@@ -92,8 +92,9 @@ def stream_csv(landing: LandingZone, table: RawTable, files_per_batch: int, most
         **landing.listing_options(table.name),
     )
     records = _parse_files(reader, table, literal_path(landing.folder(table.name)))
-    of_small_files = records.where(f"_metadata.file_size <= {most_bytes}").selectExpr("*", *aliased(ORIGIN))
-    return normalize_nulls(of_small_files, table.columns)
+    if most_bytes is not None:
+        records = records.where(f"_metadata.file_size <= {most_bytes}")
+    return normalize_nulls(records.selectExpr("*", *aliased(ORIGIN)), table.columns)
 
 
 def normalize_nulls(rows: DataFrame, columns: Sequence[str], tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:

@@ -195,13 +195,13 @@ def not_yet_loaded(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
     return unseen.join(snapshot.read(RETIRED), list(FILE_KEY), "left_anti")
 
 
-def write_records(change: Change, table: RawTable, records: DataFrame) -> DataFrame:
-    """Add parsed records to the raw rows or the quarantine, and return them as written.
+def with_lineage(table: RawTable, records: DataFrame) -> DataFrame:
+    """Parsed records with the columns of their raw table, and ``is_bad`` for those to quarantine.
 
-    A record is quarantined if it has the wrong number of fields and lacks its first field too:
+    A record is bad if it has the wrong number of fields and lacks its first field too:
     nothing then says what it is about.
     """
-    rows = records.selectExpr(
+    return records.selectExpr(
         *table.columns,
         f"landed_at AS {LOADED_AT}",
         f"file_name AS {SOURCE_FILE}",
@@ -209,6 +209,11 @@ def write_records(change: Change, table: RawTable, records: DataFrame) -> DataFr
         RAGGED_TEXT,
         f"{RAGGED_TEXT} IS NOT NULL AND {table.columns[0]} IS NULL AS is_bad",
     )
+
+
+def write_records(change: Change, table: RawTable, records: DataFrame) -> DataFrame:
+    """Add parsed records to the raw rows or the quarantine, and return them as written."""
+    rows = with_lineage(table, records)
     columns = {ROWS: table.schema.names, QUARANTINE: list(_BOOKKEEPING[QUARANTINE])}
     return change.distribute(rows, F.expr(f"if(is_bad, '{QUARANTINE}', '{ROWS}')"), columns)
 

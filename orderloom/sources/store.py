@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.functions.sql_text import quoted
+from orderloom.functions.sql_text import aliased, quoted
 from orderloom.operators.joins import not_matching
 from orderloom.operators.versions import latest_per_key
 from orderloom.session import empty_table
@@ -71,7 +71,8 @@ class Snapshot:
     def as_sql(self, name: str) -> str:
         """A query for the rows of a table that any Spark session can run, without this library."""
         table = self.tables[name]
-        columns = ", ".join(map(quoted, StructType.fromJson(table.schema).names))
+        types = {column.name: column.dataType.simpleString() for column in StructType.fromJson(table.schema)}
+        columns = ", ".join(aliased({column: f"cast({quoted(column)} AS {kind})" for column, kind in types.items()}))
         rows = f"SELECT {columns} FROM {self._files_in_sql(table.parts.values())} AS stored"
         if not table.patches:
             return rows
@@ -97,12 +98,15 @@ class Snapshot:
         if not folders:
             return empty_table(self.spark, schema)
         paths = [literal_path(f"{self.root}/{folder}") for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths).selectExpr(*map(quoted, schema.names))
 
 
+@dataclass
 class Change(Snapshot):
     """The next snapshot while it is being written. Only its writer can read it."""
 
+    partitioning: Mapping[str, str]
+
     def create(self, name: str, schema: StructType) -> None:
         """Make a table empty, whether or not it existed."""
         self.tables[name] = _Table(schema.jsonValue())
@@ -110,7 +114,14 @@ class Change(Snapshot):
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         self.create(name, rows.schema)
-        return self.append(name, rows)
+        if name not in self.partitioning:
+            return self.append(name, rows)
+        # Rebalancing gives each partition full files, and a large one many tasks.
+        folder = self._write(name, rows.hint("rebalance", self.partitioning[name]), self.partitioning[name])
+        if not Folder(self.spark, f"{self.root}/{folder}").last("*=*"):
+            return self.append(name, empty_table(self.spark, rows.schema))
+        self.tables[name].parts[folder] = folder
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows, in place of any added earlier with the same label; return them as written."""
@@ -175,11 +186,15 @@ def _surviving(patch: DataFrame) -> DataFrame:
 
 
 class Store:
-    """A folder of tables that change together, all or nothing."""
+    """A folder of tables that change together, all or nothing.
+
+    ``partitioning`` names, by table, a column to partition by whenever the table is replaced.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, partitioning: Mapping[str, str] | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._partitioning = partitioning or {}
         self._commits = Folder(spark, f"{self.root}/_commits")
 
     def current(self) -> Snapshot:
@@ -210,7 +225,7 @@ class Store:
     def begin(self) -> Change:
         """Start writing the next snapshot. It has no effect unless it is committed."""
         last = self.current()
-        return Change(self.spark, self.root, last.version + 1, last.tables, last.state)
+        return Change(self.spark, self.root, last.version + 1, last.tables, last.state, self._partitioning)
 
     def commit(self, change: Change) -> None:
         """Publish a change. Fails if another was committed since it began."""

@@ -1,4 +1,4 @@
-"""Load landed files as they arrive."""
+"""Read and load landed files as they arrive."""
 
 from __future__ import annotations
 
@@ -7,18 +7,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.sources.delimited import stream_csv
 from orderloom.sources.landing import LandingZone, with_part_key
-from orderloom.sources.raw_layer import RawLayer, not_yet_loaded, write_history, write_records
+from orderloom.sources.raw_layer import RawLayer, not_yet_loaded, with_lineage, write_history, write_records
 from orderloom.sources.registry import RAW_TABLES
 from orderloom.sources.store import Change
 from orderloom.streaming.live_table import start_stream
 
+FILES_PER_BATCH = 10_000
+
+
+def stream_landed_rows(landing: LandingZone, table: str) -> DataFrame:
+    """The rows that a load would store, as a stream for live tables. Each file is read by one task."""
+    records = with_part_key(stream_csv(landing, RAW_TABLES[table], FILES_PER_BATCH))
+    return with_lineage(RAW_TABLES[table], records).where("NOT is_bad").select(*RAW_TABLES[table].schema.names)
+
 
 def start_ingest(
     raw: RawLayer,
     landing: LandingZone,
     table: str,
     interval: str | None = None,
-    files_per_batch: int = 10_000,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Stream a table's landed files into the raw layer, each once.
 

@@ -32,6 +32,10 @@ class Warehouse:
     Up to ``threads`` tables are worked on at once. Views are named ``view_prefix`` plus the table's
     name, so that one session can have several warehouses open. With a ``database``, every derived
     table is also entered there in Spark's catalog, for other applications to read by name.
+
+    With ``by_month`` the order facts are partitioned by purchase month. That costs a shuffle when
+    they are built, and pays once a month fills several files: Spark cannot skip Parquet data by a
+    timestamp without zone in any other way.
     """
 
     spark: SparkSession
@@ -40,6 +44,7 @@ class Warehouse:
     view_prefix: str = ""
     listener: Listener = log_progress
     database: str | None = None
+    by_month: bool = False
 
     @property
     def raw(self) -> RawLayer:
@@ -53,7 +58,7 @@ class Warehouse:
 
     def store(self, name: str) -> Store:
         """The store of a derived table, which also holds whatever its job must remember."""
-        return Store(self.spark, f"{self.root}/tables/{name}")
+        return Store(self.spark, f"{self.root}/tables/{name}", {"fct_orders": "order_month"} if self.by_month else {})
 
     def has(self, name: str) -> bool:
         """Whether a derived table has been published."""

@@ -19,6 +19,8 @@ def spark() -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Any join that would pair all rows with all rows fails its test.
+            "spark.sql.crossJoin.enabled": "false",
             # A zone with daylight saving shows up any time that wrongly passes through it.
             "spark.sql.session.timeZone": "America/New_York",
             # Tiny tables need neither large memory pages nor their code compiled twice.

@@ -49,6 +49,16 @@ def test_recent_loads_are_merged_into_a_stored_model(spark, warehouse, landing):
     )
 
 
+def test_a_live_table_follows_landed_files_and_leaves_out_bad_records(spark, warehouse, landing, tmp_path):
+    # The records, the cut one included, are made up for the test.
+    landing.drop("raw_order_payments", "o1,1,voucher,1,5.00", ",1,barter,1,5.00", ",cut off")
+    assert main(["follow", "payment_checks_by_day", "--warehouse", warehouse.root, "--landing", landing.root]) == 0
+    warehouse.raw.create_missing()
+    failed = "SELECT column_name, row_count, unexpected_count FROM payment_checks_by_day WHERE NOT success"
+    assert main(["sql", failed, "--warehouse", warehouse.root, "--output", str(tmp_path / "failed")]) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "failed")), [("order_id", 2, 1), ("payment_type", 2, 1)])
+
+
 def test_a_failed_load_is_reported_in_full_and_exits_with_one(spark, warehouse, tmp_path, capsys):
     assert main(["load", "--warehouse", warehouse.root, "--landing", str(tmp_path / "nowhere")]) == 1
     assert capsys.readouterr().out.count(": ERROR, ") == 9

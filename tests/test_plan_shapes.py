@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
 from orderloom.operators.versions import latest_per_key
+from orderloom.plans.incremental import INCREMENTAL_MARTS
 from orderloom.reports import delivery, products, sales
 from orderloom.session import scratch_path
 from orderloom.warehouse import open_models
+from tests.comparison import assert_as_defined
 
 
 @pytest.fixture
@@ -52,6 +55,18 @@ def test_a_cutoff_in_load_time_reaches_the_scan(spark, sample, plan_of):
     assert re.search(r"PushedFilters: .*LessThan\(_loaded_at", plan)
 
 
+def test_a_day_is_read_from_its_own_month_of_partitioned_facts_and_from_their_patches(spark, odd, warehouse, plan_of):
+    warehouse, models = replace(warehouse, by_month=True), open_models(spark, odd)
+    for known in (models.loaded_before("2024-12-01"), models):
+        INCREMENTAL_MARTS["fct_orders"].refresh(warehouse, known)
+    assert_as_defined(warehouse.read("fct_orders"), "fct_orders", odd)
+    assert_as_defined(spark.sql(warehouse.store("fct_orders").current().as_sql("fct_orders")), "fct_orders", odd)
+
+    day = sales.revenue_on_day(spark, warehouse.published_models())
+    assert re.search(r"PartitionFilters: .*order_month#\d+ = 2024-11-01", plan_of(day))
+    assert_as_defined(day, "revenue_on_day", odd)
+
+
 def test_leaders_are_picked_before_the_shuffle(spark, sample, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(products.top_products_by_category(spark, sample)))
 

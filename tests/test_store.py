@@ -80,6 +80,15 @@ def test_upserts_and_deletes_survive_compaction(spark, store, monkeypatch, patch
     assert_rows(spark.sql(store.current().as_sql("table")), expected.items())
 
 
+@pytest.mark.parametrize("rows", [[], [(1, 10), (None, 20), (1, 30)]], ids=["empty", "filled"])
+def test_a_partitioned_table_reads_like_any_other(spark, tmp_path, rows):
+    store = Store(spark, str(tmp_path), partitioning={"table": "key"})
+    with store.change() as change:
+        change.replace("table", pairs(spark, *rows))
+    assert_rows(store.current().read("table"), rows)
+    assert_rows(spark.sql(store.current().as_sql("table")), rows)
+
+
 def test_only_folders_that_no_kept_version_needs_are_unused(spark, store):
     def publish(change):
         return str(Path(change.replace("table", pairs(spark, (1, 1))).inputFiles()[0]).parent.name)
