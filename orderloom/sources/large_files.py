@@ -24,12 +24,14 @@ _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _WHOLE_FIELD = rf'(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,'
 _ENDS_IN_QUOTES = literal(rf"\A(?:{_WHOLE_FIELD})*+{_QUOTED_TEXT}\z")
 
-# Whether a line ends inside a quoted field, by whether it starts inside one.
-_OUTCOMES = {"opens": False, "stays_open": True}
+_BLOCK = ("_uri", "block")
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], line_ending: str) -> DataFrame:
-    """The lines of files, each with the block that it was read in and what it does to the quoting."""
+    """The lines of files, each with the ``block`` that it was read in.
+
+    A line ends inside a quoted field if it starts outside one and ``opens``, or inside and ``stays_open``.
+    """
     return spark.read.text(list(paths), lineSep=line_ending).selectExpr(
         *aliased(ORIGIN),
         "_metadata.file_block_start AS block",
@@ -53,8 +55,9 @@ def rejoin_records(lines: DataFrame, line_ending: str) -> DataFrame:
 
     The lines after a quote that is never closed stay records of their own, so none is lost to it.
     """
-    placed = _place_in_file(materialize(_place_in_block(lines)))
-    spanning = placed.where("starts_open OR ends_open")
+    numbered = materialize(lines.withColumn("line", F.monotonically_increasing_id()))
+    placed = numbered.join(materialize(_special_lines(numbered.drop("text"))), "line", "left")
+    spanning = materialize(placed.where("record IS NOT NULL"))
     is_sound = f"some(NOT ends_open) AND sum(octet_length(text)) <= {MAX_RECORD_BYTES}"
     spanning = lookup(spanning, aggregate(spanning, ["_uri", "record"], is_sound=is_sound), "_uri", "record")
     rejoined = aggregate(
@@ -63,60 +66,70 @@ def rejoin_records(lines: DataFrame, line_ending: str) -> DataFrame:
         text=f"array_join(sort_array(collect_list(struct(block, line, text))).text, {literal(line_ending)})",
         is_header="some(is_header)",
     )
-    records = union_all([placed.where("NOT (starts_open OR ends_open)"), spanning.where("NOT is_sound"), rejoined])
-    return records.where("NOT is_header AND text != ''").select(*ORIGIN, "text")
+    records = union_all([placed.where("record IS NULL"), spanning.where("NOT is_sound"), rejoined])
+    return records.where("is_header IS NOT TRUE AND text != ''").select(*ORIGIN, "text")
+
+
+def _special_lines(lines: DataFrame) -> DataFrame:
+    """The lines of headers and of multi-line records, with the number of their ``record`` in its file.
+
+    Only the first line of each block and those that affect the quoting are put in order. Each
+    speaks for the lines that follow it, up to the next.
+    """
+    extents = materialize(aggregate(lines, _BLOCK, first_line="min(line)", last_line="max(line)"))
+    marks = lookup(lines, extents, *_BLOCK).where("line = first_line OR opens OR NOT stays_open")
+    placed = _place_in_file(materialize(_place_in_block(marks)))
+    spread = placed.where("is_header OR starts_open OR ends_open").selectExpr(
+        "*", "explode(sequence(line, if(ends_open, until, line))) AS covered"
+    )
+    return spread.selectExpr("covered AS line", "record", "ends_open", "is_header AND covered = line AS is_header")
 
 
-def _chain(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Replace the outcomes of each step by those of all steps up to and including it.
+def _with_start_states(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add whether each step starts inside quotes if the first does not, ``if_outside``, or does, ``if_inside``.
 
     A step either keeps the state, flips it, or ends the same way whatever it started in. So only
     the last step of the third kind counts, and the number of flips since.
     """
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     opens, stays_open, flipped = F.col("opens"), F.col("stays_open"), F.col("flipped")
-    counted = steps.withColumn("flipped", F.count_if(opens & ~stays_open).over(in_order) % 2 == 1)
-    settled = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(in_order)
-    chained = {name: F.coalesce(settled, F.lit(start)) != flipped for name, start in _OUTCOMES.items()}
-    return counted.withColumns(chained).drop("flipped")
+    counted = steps.withColumn("flipped", F.count_if(opens & ~stays_open).over(earlier) % 2 == 1)
+    settled = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(earlier)
+    return counted.withColumn("settled", settled).selectExpr(
+        "*", "coalesce(settled, false) != flipped AS if_outside", "coalesce(settled, true) != flipped AS if_inside"
+    )
 
 
 def _place_in_block(lines: DataFrame) -> DataFrame:
     """For both ways that its block may start: a line's quoting, and the records opened so far."""
-    in_block = Window.partitionBy("_uri", "block").orderBy("line")
-    placed = _chain(lines.withColumn("line", F.monotonically_increasing_id()), in_block)
-    placed = placed.withColumns(
-        {f"before_{name}": F.lag(name, 1, start).over(in_block) for name, start in _OUTCOMES.items()}
-    )
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
 
-    def position(name: str) -> Column:
-        before, after = F.col(f"before_{name}"), F.col(name)
-        opened = F.count_if(after & ~before).over(in_block)
-        return F.struct(before.alias("starts_open"), after.alias("ends_open"), opened.alias("opened"))
+    def position(starts_open: Column) -> Column:
+        ends_open = F.when(starts_open, F.col("stays_open")).otherwise(F.col("opens"))
+        opened = F.count_if(ends_open & ~starts_open).over(in_block)
+        return F.struct(starts_open.alias("starts_open"), ends_open.alias("ends_open"), opened.alias("opened"))
 
-    return placed.select(
-        *ORIGIN,
-        "block",
+    return _with_start_states(lines, in_block).select(
+        *_BLOCK,
         "line",
-        "text",
-        ((F.col("block") == 0) & (F.row_number().over(in_block) == 1)).alias("is_header"),
-        position("opens").alias("from_outside"),
-        position("stays_open").alias("from_inside"),
+        F.coalesce(F.lead("line").over(in_block) - 1, "last_line").alias("until"),
+        F.expr("block = 0 AND line = first_line").alias("is_header"),
+        position(F.col("if_outside")).alias("from_outside"),
+        position(F.col("if_inside")).alias("from_inside"),
     )
 
 
 def _place_in_file(lines: DataFrame) -> DataFrame:
-    """Add each line's true ``starts_open`` and ``ends_open``, and the number of its multi-line ``record``."""
+    """Add each line's true ``starts_open`` and ``ends_open``, and the number of the last ``record`` opened."""
     in_file = Window.partitionBy("_uri").orderBy("block")
     last_lines = aggregate(
-        lines, ["_uri", "block"], from_outside="max_by(from_outside, line)", from_inside="max_by(from_inside, line)"
+        lines, _BLOCK, from_outside="max_by(from_outside, line)", from_inside="max_by(from_inside, line)"
     ).selectExpr("*", "from_outside.ends_open AS opens", "from_inside.ends_open AS stays_open")
-    actual = F.expr("if(inside, from_inside, from_outside)")
-    blocks = (
-        _chain(last_lines, in_file)
-        .withColumn("inside", F.lag("opens", 1, False).over(in_file))
-        .withColumn("opened_before", F.sum(actual["opened"]).over(in_file) - actual["opened"])
-    )
-    return lookup(lines, blocks.select("_uri", "block", "inside", "opened_before"), "_uri", "block").withColumns(
+    # A file starts outside quotes.
+    actual = F.expr("if(if_outside, from_inside, from_outside)")
+    opened_before = (F.sum(actual["opened"]).over(in_file) - actual["opened"]).alias("opened_before")
+    blocks = materialize(_with_start_states(last_lines, in_file).select(*_BLOCK, "if_outside", opened_before))
+    return lookup(lines, blocks, *_BLOCK).withColumns(
         {
             "starts_open": actual["starts_open"],
             "ends_open": actual["ends_open"],
