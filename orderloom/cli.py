@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import tomllib
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
@@ -71,7 +71,7 @@ _OPTIONS = {
         "metavar": "NAME=VALUE",
         "help": "parameters of the report in TOML, such as day=2025-01-31 or top=5",
     },
-    "report": {"choices": REPORTS, "metavar": "REPORT", "help": "one of those that 'reports' lists"},
+    "report": {"choices": REPORTS, "metavar": "REPORT", "help": "one of those listed below"},
     "model": {"choices": [name for name in STAGING_MODELS if name != "stg_products"]},
     "live_table": {"choices": LIVE_TABLES},
     "statement": {"help": "a query in Spark SQL"},
@@ -210,13 +210,6 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
         _output(table.catch_up(stream))
 
 
-@_command("reports")
-def _reports(spark: SparkSession, args: Namespace) -> None:
-    """List the reports."""
-    for name, report in REPORTS.items():
-        print(f"{name}: {report.__doc__.splitlines()[0]}")
-
-
 @_command("report", "report", "--source", "--set", "--output")
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a report."""
@@ -281,6 +274,9 @@ def _parser() -> ArgumentParser:
         command.set_defaults(handler=handler, database=None, by_month=False)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
+        if "report" in options:
+            command.formatter_class = RawDescriptionHelpFormatter
+            command.epilog = "\n".join(f"{key}\n    {job.__doc__.splitlines()[0]}" for key, job in REPORTS.items())
     return parser
 
 

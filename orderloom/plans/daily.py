@@ -120,6 +120,9 @@ class DailyJob:
         transform(self.warehouse, models, marts=due, **build)
         for mart in patched.values():
             mart.refresh(self.warehouse, models)
+        # An earlier attempt may have stopped between committing a mart and entering it in the catalog.
+        for name in set(STANDARD_MARTS).difference(due):
+            self.warehouse.register(name)
 
     def _test(self, run: DailyRun, models: Models) -> int:
         results = run_tests(self.warehouse, models, "sources", datetime.fromisoformat(run.started_at))

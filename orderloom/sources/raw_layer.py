@@ -146,7 +146,8 @@ class RawLayer:
                 return self._load_table(table, landing, truncate)
             except Exception as error:
                 logger.error("Loading %s failed: %s", table.name, error)
-                return TableLoad(table.name, error=f"{type(error).__name__}: {error}".splitlines()[0])
+                without_stack = " ".join(str(error).partition("\n\tat ")[0].split())
+                return TableLoad(table.name, error=f"{type(error).__name__}: {without_stack}")
 
         chosen = select_tables(tables)
         self.create_missing(table.name for table in chosen)

@@ -77,15 +77,17 @@ class Warehouse:
         return stored
 
     def commit(self, name: str, change: Change, event: str = "published") -> None:
-        """Let readers see a change to a derived table.
-
-        The catalog gets a view of the table's files, since replacing a view takes one step.
-        """
+        """Let readers see a change to a derived table."""
         self.store(name).commit(change)
-        if self.database is not None:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(self.database)}.{quoted(name)} AS {change.as_sql(name)}")
+        self.register(name)
         self.listener(event, name)
 
+    def register(self, name: str) -> None:
+        """Point the ``database``, if any, at a table's current files; as a view, which is replaced in one step."""
+        if self.database is not None:
+            query = self.store(name).current().as_sql(name)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(self.database)}.{quoted(name)} AS {query}")
+
     def publish_view(self, name: str, rows: DataFrame) -> None:
         """Let this session's SQL read rows by name, without storing them."""
         rows.createOrReplaceTempView(self.view_prefix + name)

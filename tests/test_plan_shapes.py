@@ -39,6 +39,13 @@ def test_a_report_on_the_order_facts_scans_only_the_tables_it_needs(spark, sampl
     assert set(re.findall(r"(raw_\w+)\.parquet", plan_of(report(spark, sample)))) == tables
 
 
+def test_the_joins_of_the_order_facts_add_no_shuffle(spark, sample, settings, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(open_models(spark, sample).table("fct_orders")), re.MULTILINE)
+    # Four tables are staged, and three of them are then summed up by order.
+    assert (steps.count("SortMergeJoin"), steps.count("Exchange")) == (3, 4 + 3)
+
+
 def test_the_seller_dimension_never_reads_comments(spark, sample, plan_of):
     plan = plan_of(open_models(spark, sample).table("dim_sellers"))
     assert "review_score" in plan and "review_comment" not in plan
