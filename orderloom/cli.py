@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.catalog import LIVE_TABLES, REPORTS
-from orderloom.functions.dates import moment
 from orderloom.models.layers import MARTS, STANDARD_MARTS
 from orderloom.models.staging import STAGING_MODELS
 from orderloom.plans.daily import DailyJob, RunFailed
@@ -29,7 +28,7 @@ from orderloom.sources.headers import compare_headers, landed_headers
 from orderloom.sources.landing import LandingZone
 from orderloom.sources.parquet import ParquetExport
 from orderloom.sources.raw_layer import LoadFailed, TableLoad
-from orderloom.sources.registry import LOADED_AT, RAW_TABLES
+from orderloom.sources.registry import RAW_TABLES
 from orderloom.streaming.ingest import start_ingest, stream_landed_rows
 from orderloom.warehouse import Warehouse
 
@@ -141,11 +140,11 @@ def _load(spark: SparkSession, args: Namespace) -> None:
         raise
 
 
-@_command("validate", "--warehouse", *_GATE)
+@_command("validate", "--warehouse", *_GATE, "--since")
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Run the quality suites."""
     warehouse = _warehouse(spark, args)
-    _enforce(run_checkpoint(warehouse, warehouse.fresh_models(), args.layer, _suites(args)))
+    _enforce(run_checkpoint(warehouse, warehouse.fresh_models(since=args.since), args.layer, _suites(args)))
 
 
 @_command("transform", *_PUBLISHING, "--select", "--mart")
@@ -175,8 +174,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge raw rows into a stored copy of a staging model."""
     warehouse, model = _warehouse(spark, args), STAGING_MODELS[args.model]
-    rows = warehouse.raw.read(model.source)
-    merge_versions(warehouse, model, rows.where(F.col(LOADED_AT) >= moment(args.since)) if args.since else rows)
+    merge_versions(warehouse, model, warehouse.raw.read(model.source, args.since))
 
 
 @_command("test", "--warehouse", "--tests")

@@ -1,6 +1,6 @@
 """Spark SQL expressions as text.
 
-Every ``Column`` operator is a round trip from Python to the JVM. Expressions that are repeated for
+Every ``Column`` operator takes several calls from Python to the JVM. Expressions that are repeated for
 each column of a table, such as readers and checks, are therefore handed to Spark as text, at once.
 """
 

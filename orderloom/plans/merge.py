@@ -17,7 +17,7 @@ def merge_versions(warehouse: Warehouse, model: StagingModel, raw: DataFrame) ->
     """
     incoming, change = model.stage(raw), warehouse.store(model.name).begin()
     if model.name in change:
-        stored = KeySet.of(incoming.select(*model.key)).pick(change.read(model.name))
+        stored = change.read(model.name, only=KeySet.of(incoming.select(*model.key)))
         incoming = model.merged(stored, incoming).where("is_new").drop("is_new")
     change.upsert(model.name, incoming, model.key)
     warehouse.commit(model.name, change, "merged")

@@ -3,7 +3,7 @@ WITH ids(model, column_name, id) AS (
     UNION ALL SELECT 'dim_customers', 'customer_id', customer_id FROM dim_customers
     UNION ALL SELECT 'dim_products', 'product_id', product_id FROM dim_products
     UNION ALL SELECT 'dim_sellers', 'seller_id', seller_id FROM dim_sellers
-), judged(model, check_name, column_name, faulted) AS (
+), assessed(model, check_name, column_name, faulted) AS (
     SELECT model, 'not_null', column_name, id IS NULL FROM ids
     UNION ALL
     SELECT model, 'unique', column_name, count(id) OVER (PARTITION BY model, id) > 1 FROM ids
@@ -28,7 +28,7 @@ WITH ids(model, column_name, id) AS (
         count(*) AS table_rows,
         count(*) FILTER (faulted) AS unexpected_count,
         unexpected_count = 0 AS success
-    FROM judged
+    FROM assessed
     GROUP BY model, check_name, column_name
 )
 SELECT *, bool_and(success) OVER (PARTITION BY model) AS published FROM results

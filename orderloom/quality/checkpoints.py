@@ -141,12 +141,12 @@ def quarantine_rows(warehouse: Warehouse, rows: DataFrame, suite: Suite) -> Data
     One pass fills the tables ``passed`` and ``failed`` of the store ``<table>_screened``. Returns
     the failed rows, with the ``failed_columns`` that say why.
     """
-    judged = with_failed_columns(rows, suite.of_kind(RowCheck))
+    assessed = with_failed_columns(rows, suite.of_kind(RowCheck))
     destination = F.expr("if(failed_columns IS NULL, 'passed', 'failed')")
     with warehouse.store(f"{suite.table}_screened").change() as change:
         change.create("passed", rows.schema)
-        change.create("failed", judged.schema)
-        change.distribute(judged, destination, {"passed": rows.columns, "failed": judged.columns})
+        change.create("failed", assessed.schema)
+        change.distribute(assessed, destination, {"passed": rows.columns, "failed": assessed.columns})
     return change.read("failed")
 
 

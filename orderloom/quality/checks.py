@@ -1,6 +1,6 @@
 """Checks, and the suites that group them by table.
 
-Only ``not_null`` faults nulls, every bound is inclusive, and one faulted row fails a check.
+Only ``not_null`` faults nulls, and every bound is inclusive.
 """
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ from __future__ import annotations
 import tomllib
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from importlib import resources
 from typing import Any, ClassVar, TypeVar
 
@@ -23,10 +23,11 @@ from orderloom.models.staging import STAGED_FROM
 
 @dataclass(frozen=True)
 class Check:
-    """A rule about one column of a table."""
+    """A rule about one column of a table. It fails if more than the share ``tolerance`` of rows break it."""
 
     name: ClassVar[str]
     column: str
+    tolerance: float = field(default=0, kw_only=True)
 
     @property
     def labels(self) -> dict[str, str]:
@@ -35,7 +36,7 @@ class Check:
 
 
 class RowCheck(Check, ABC):
-    """A check that judges every row by itself."""
+    """A check that looks at every row by itself."""
 
     @abstractmethod
     def faults(self, rows: DataFrame) -> str:

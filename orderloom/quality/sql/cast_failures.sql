@@ -22,7 +22,7 @@ WITH texts AS (
     UNION ALL
     SELECT 'raw_products', column_name, raw_text
     FROM raw_products UNPIVOT (raw_text FOR column_name IN (COLUMNS('_(lenght|qty|g|cm)$')))
-), judged AS (
+), assessed AS (
     SELECT
         *,
         CASE
@@ -44,5 +44,5 @@ SELECT
     count(*) AS value_count,
     count(*) FILTER (unreadable) AS unreadable_count,
     min(raw_text) FILTER (unreadable) AS first_unreadable
-FROM judged
+FROM assessed
 GROUP BY ALL

@@ -1,4 +1,4 @@
--- One row per raw row and check on it, with the value judged and whether it is faulted.
+-- One row per raw row and check on it, with the value assessed and whether it is faulted.
 SELECT 'orders_suite' AS suite, _loaded_at, checks.*
 FROM (SELECT *, count(order_id) OVER (PARTITION BY order_id) AS copies FROM raw_orders), LATERAL (
     VALUES

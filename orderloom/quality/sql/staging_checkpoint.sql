@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT 'orders_suite' AS suite, checks.*
     FROM (SELECT *, count(*) OVER (PARTITION BY order_id) AS copies FROM stg_orders), LATERAL (
         VALUES
@@ -60,5 +60,5 @@ SELECT
     count(*) FILTER (faulted) AS unexpected_count,
     unexpected_count / table_rows AS unexpected_share,
     unexpected_count = 0 AS success
-FROM judged
+FROM assessed
 GROUP BY suite, check_name, column_name

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT
         run_at,
         suite,
@@ -18,7 +18,7 @@ WITH judged AS (
         count(*) AS table_rows,
         CASE WHEN check_name <> 'row_count' THEN count(*) FILTER (faulted) END AS unexpected_count,
         coalesce(unexpected_count = 0, table_rows BETWEEN fewest AND most) AS success
-    FROM judged
+    FROM assessed
     JOIN row_count_bounds USING (suite)
     GROUP BY run_at, suite, check_name, column_name, fewest, most
 )

@@ -76,7 +76,7 @@ def _result(suite: Suite, check: Check, rows: str, checked: str, faulted: str) -
         "table_rows": rows,
         "checked_rows": checked,
         "unexpected_count": faulted,
-        "success": f"{faulted} = 0",
+        "success": f"{faulted} / greatest({rows}, 1) <= {literal(check.tolerance)}",
         "unexpected_keys": "bigint(NULL)",
         "parent_table": literal(check.parent) if isinstance(check, Relationships) else "string(NULL)",
     }

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from orderloom.functions.dates import Moment, moment
 from orderloom.functions.sql_text import aggregate
 from orderloom.operators.joins import union_all
 from orderloom.progress import Listener, log_progress
@@ -30,6 +31,10 @@ logger = logging.getLogger(__name__)
 # because a newer file had their name; they stay out of later loads too.
 ROWS, QUARANTINE, HISTORY, RETIRED = "rows", "quarantine", "history", "retired"
 
+# Spark skips Parquet data by a date but not by a timestamp without zone, so rows are stored with both.
+_LOAD_DATE = "_load_date"
+_WITH_LOAD_DATE = ("*", f"date({LOADED_AT}) AS {_LOAD_DATE}")
+
 # What the history counts, as conditions on a written record.
 _COUNTS = {
     "record_count": "is_bad IS NOT NULL",
@@ -94,19 +99,23 @@ class RawLayer:
         return Store(self.spark, f"{self.root}/{table}")
 
     def create_missing(self, tables: Iterable[str] | None = None) -> None:
-        """Create, empty, the raw tables that do not exist yet."""
+        """Create, empty, the raw tables that do not exist yet, and add any new columns to the others."""
 
         def create(table: RawTable) -> None:
             store = self.store(table.name)
-            if ROWS not in store.current():
-                with store.change() as change:
-                    _make_empty(change, table)
+            change = store.begin()
+            altered = [name for name, schema in _schemas(table).items() if change.declare(name, schema)]
+            if altered:
+                store.commit(change)
 
         concurrently(self.spark, create, select_tables(tables), self.threads)
 
-    def read(self, table: str) -> DataFrame:
-        """All loaded rows of a table."""
-        return self.store(table).current().read(ROWS)
+    def read(self, table: str, since: Moment | None = None) -> DataFrame:
+        """All rows of a table, or those loaded from a moment on, without reading older loads."""
+        rows = self.store(table).current().read(ROWS)
+        if since is not None:
+            rows = rows.where((F.col(_LOAD_DATE) >= moment(since).cast("date")) & (F.col(LOADED_AT) >= moment(since)))
+        return rows.drop(_LOAD_DATE)
 
     def status(self) -> LayerStatus:
         """Where the layer stands, from its commit files alone."""
@@ -129,7 +138,7 @@ class RawLayer:
         """Append rows that were loaded elsewhere, with the lineage they already have."""
         self.create_missing([table])
         with self.store(table).change() as change:
-            change.append(ROWS, rows.select(*RAW_TABLES[table].schema.names))
+            change.append(ROWS, rows.select(*RAW_TABLES[table].schema.names).selectExpr(*_WITH_LOAD_DATE))
 
     def load(
         self, landing: LandingZone, tables: Iterable[str] | None = None, truncate: bool = False
@@ -174,7 +183,8 @@ class RawLayer:
         store, landed = self.store(table.name), landing.parts(table.name)
         change = store.begin()
         if truncate:
-            _make_empty(change, table)
+            for name, schema in _schemas(table).items():
+                change.create(name, schema)
             newest = aggregate(landed, ["file_name"], landed_at="max(landed_at)")
             change.append(RETIRED, landed.join(newest, list(FILE_KEY), "left_anti").select(*FILE_KEY))
         load = self.write_files(change, table, landing, not_yet_loaded(landed, change))
@@ -214,8 +224,8 @@ def with_lineage(table: RawTable, records: DataFrame) -> DataFrame:
 
 def write_records(change: Change, table: RawTable, records: DataFrame) -> DataFrame:
     """Add parsed records to the raw rows or the quarantine, and return them as written."""
-    rows = with_lineage(table, records)
-    columns = {ROWS: table.schema.names, QUARANTINE: list(_BOOKKEEPING[QUARANTINE])}
+    rows = with_lineage(table, records).selectExpr(*_WITH_LOAD_DATE)
+    columns = {ROWS: [*table.schema.names, _LOAD_DATE], QUARANTINE: list(_BOOKKEEPING[QUARANTINE])}
     return change.distribute(rows, F.expr(f"if(is_bad, '{QUARANTINE}', '{ROWS}')"), columns)
 
 
@@ -234,10 +244,12 @@ def write_history(change: Change, written: DataFrame, parts: DataFrame | None =
     return rows_loaded
 
 
-def _make_empty(change: Change, table: RawTable) -> None:
-    change.create(ROWS, table.schema)
+def _schemas(table: RawTable) -> dict[str, StructType]:
+    """The tables in the store of a raw table."""
+    schemas = {ROWS: table.schema.add(_LOAD_DATE, "date")}
     for name, columns in _BOOKKEEPING.items():
-        change.create(name, StructType([StructField(*column) for column in columns.items()]))
+        schemas[name] = StructType([StructField(*column) for column in columns.items()])
+    return schemas
 
 
 def _with_listed_part(records: DataFrame, parts: DataFrame) -> DataFrame:

@@ -22,10 +22,12 @@ from pyspark.sql.types import StructType
 
 from orderloom.functions.sql_text import aliased, quoted
 from orderloom.operators.joins import not_matching
+from orderloom.operators.key_sets import KeySet
 from orderloom.operators.versions import latest_per_key
 from orderloom.session import empty_table
 from orderloom.sources.folders import Folder, literal_path
 
+# Patches are merged when there are this many, and into their table if they are this share of its size.
 MAX_PATCHES = 12
 MAX_PATCH_SHARE = 0.2
 
@@ -56,17 +58,17 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table. Later commits do not affect them."""
+    def read(self, name: str, only: KeySet | None = None) -> DataFrame:
+        """The rows of a table, or ``only`` those of some keys. Later commits do not affect them."""
         if name not in self:
             raise FileNotFoundError(f"No table {name!r} has been published in {self.root}")
         table = self.tables[name]
-        rows = self._scan(list(table.parts.values()), StructType.fromJson(table.schema))
+        rows = self._scan(list(table.parts.values()), StructType.fromJson(table.schema), only)
         if not table.patches:
             return rows
-        patch = self._combined_patch(table)
+        patch = self._combined_patch(table, only)
         untouched = not_matching(rows, patch.select(*table.key), match_nulls=True)
-        return untouched.unionByName(_surviving(patch))
+        return untouched.unionByName(patch.where(f"NOT {_DELETED}").drop(_DELETED, _PATCH_NO))
 
     def as_sql(self, name: str) -> str:
         """A query for the rows of a table that any Spark session can run, without this library."""
@@ -87,18 +89,19 @@ class Snapshot:
     def _files_in_sql(self, folders: Iterable[str]) -> str:
         return "parquet." + quoted(f"{literal_path(self.root)}/{{{','.join(folders)}}}")
 
-    def _combined_patch(self, table: _Table) -> DataFrame:
+    def _combined_patch(self, table: _Table, only: KeySet | None = None) -> DataFrame:
         schema = StructType.fromJson(table.schema).add(_DELETED, "boolean").add(_PATCH_NO, "integer")
-        patches = self._scan(table.patches, schema)
+        patches = self._scan(table.patches, schema, only)
         if len(table.patches) == 1:
             return patches
         return latest_per_key(patches, table.key, [_PATCH_NO])
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Sequence[str], schema: StructType, only: KeySet | None = None) -> DataFrame:
         if not folders:
             return empty_table(self.spark, schema)
         paths = [literal_path(f"{self.root}/{folder}") for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths).selectExpr(*map(quoted, schema.names))
+        rows = self.spark.read.schema(schema).parquet(*paths).selectExpr(*map(quoted, schema.names))
+        return rows if only is None else only.pick(rows)
 
 
 @dataclass
@@ -111,6 +114,12 @@ class Change(Snapshot):
         """Make a table empty, whether or not it existed."""
         self.tables[name] = _Table(schema.jsonValue())
 
+    def declare(self, name: str, schema: StructType) -> bool:
+        """Create a table, or give it these columns, null in its older rows. Says whether that changed anything."""
+        table = self.tables.setdefault(name, _Table({}))
+        earlier, table.schema = table.schema, schema.jsonValue()
+        return earlier != table.schema
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         self.create(name, rows.schema)
@@ -146,34 +155,36 @@ class Change(Snapshot):
                 filled.append(part)
         return self._scan(filled, rows.schema)
 
-    def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], delete: Column | None = None
-    ) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], delete: Column | None = None) -> None:
         """Insert or replace one row per key; a row for which ``delete`` holds removes its key.
 
-        Only these rows are written, as a patch that readers lay over the table. Returns the
-        inserted and replacing rows as written.
+        Only these rows are written, as a patch that readers lay over the table.
         """
         deleted = F.lit(False) if delete is None else F.coalesce(delete, F.lit(False))
         if name not in self:
-            return self.replace(name, rows.where(~deleted))
+            self.replace(name, rows.where(~deleted))
+            return
         if len(self.tables[name].patches) >= MAX_PATCHES:
             self._compact(name)
         table = self.tables[name]
         patch = rows.withColumns({_DELETED: deleted, _PATCH_NO: F.lit(len(table.patches))})
         table.key = list(key)
         table.patches.append(self._write(name, patch))
-        return _surviving(self._scan(table.patches[-1:], patch.schema))
 
-    def _compact(self, name: str) -> None:
-        """Fold the patches into one, or into the table once they are a fair share of its size."""
-        table, root = self.tables[name], Folder(self.spark, self.root)
-        patch_bytes = sum(map(root.size, table.patches))
-        if patch_bytes > MAX_PATCH_SHARE * sum(map(root.size, table.parts.values())):
+    def fold_patches(self, name: str, above_bytes: float) -> None:
+        """Write a table anew with its patches applied, if they are larger than ``above_bytes``."""
+        if self._size(self.tables[name].patches) > above_bytes:
             self.replace(name, self.read(name))
-        else:
-            combined = self._combined_patch(table).withColumn(_PATCH_NO, F.lit(0))
-            table.patches = [self._write(name, combined)]
+
+    def _compact(self, name: str) -> None:
+        """Fold the patches into the table once they are a fair share of its size, and else into one."""
+        self.fold_patches(name, MAX_PATCH_SHARE * self._size(self.tables[name].parts.values()))
+        table = self.tables[name]
+        if table.patches:
+            table.patches = [self._write(name, self._combined_patch(table).withColumn(_PATCH_NO, F.lit(0)))]
+
+    def _size(self, folders: Iterable[str]) -> int:
+        return sum(Folder(self.spark, self.root).size(folder) for folder in folders)
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{name}-{self.version:06d}-{uuid.uuid4().hex[:12]}"
@@ -181,10 +192,6 @@ class Change(Snapshot):
         return folder
 
 
-def _surviving(patch: DataFrame) -> DataFrame:
-    return patch.where(f"NOT {_DELETED}").drop(_DELETED, _PATCH_NO)
-
-
 class Store:
     """A folder of tables that change together, all or nothing.
 

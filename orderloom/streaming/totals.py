@@ -68,7 +68,7 @@ class LiveTotals(LiveTable):
 
             for name, versions in arrived.items():
                 model = STAGING_MODELS[name]
-                before[name] = keep(orders.pick(change.read(name)))
+                before[name] = keep(change.read(name, only=orders))
                 after[name] = keep(model.merged(before[name], versions))
                 change.upsert(name, after[name].where("is_new").drop("is_new"), model.key)
             difference = keep(self.totals.difference(self.entries(after), self.entries(before)))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.functions.dates import Moment
 from orderloom.functions.sql_text import quoted
 from orderloom.models.layers import MARTS, Models
 from orderloom.models.staging import STAGING_MODELS
@@ -24,6 +25,9 @@ from orderloom.sources.store import Change, Store
 # What a query reads: the folder of a warehouse or of exported raw tables, or models already open.
 Source = str | Models
 
+# The keys of larger patches are too many to broadcast, so every reader would have to shuffle the table.
+MAX_PUBLISHED_PATCH_BYTES = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -78,6 +82,7 @@ class Warehouse:
 
     def commit(self, name: str, change: Change, event: str = "published") -> None:
         """Let readers see a change to a derived table."""
+        change.fold_patches(name, MAX_PUBLISHED_PATCH_BYTES)
         self.store(name).commit(change)
         self.register(name)
         self.listener(event, name)
@@ -96,9 +101,9 @@ class Warehouse:
         """A published view."""
         return self.spark.table(self.view_prefix + name)
 
-    def fresh_models(self, strict: bool = False) -> Models:
-        """Models worked out from the raw layer, each raw table fixed as it is when first read."""
-        return Models(cache(self.raw.read), strict=strict)
+    def fresh_models(self, strict: bool = False, since: Moment | None = None) -> Models:
+        """Models worked out from all loads or the recent ones, each raw table fixed as it is when first read."""
+        return Models(cache(partial(self.raw.read, since=since)), strict=strict)
 
     def published_models(self) -> Models:
         """Models in which the published marts are read rather than worked out again."""

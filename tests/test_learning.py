@@ -1,4 +1,4 @@
-"""Models are judged on orders that they have not seen, and must not learn from them."""
+"""Models are assessed on orders that they have not seen, and must not learn from them."""
 
 from __future__ import annotations
 

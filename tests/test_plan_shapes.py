@@ -62,6 +62,15 @@ def test_a_cutoff_in_load_time_reaches_the_scan(spark, sample, plan_of):
     assert re.search(r"PushedFilters: .*LessThan\(_loaded_at", plan)
 
 
+def test_recent_loads_are_found_by_a_date_that_parquet_can_skip_by(warehouse, landing, plan_of):
+    for name, day in [("old", "2025-01-02"), ("early", "2025-01-03"), ("recent", "2025-01-03 06%3A00")]:
+        landing.drop("raw_sellers", f"{name},1,a,AA", day=day)
+    warehouse.raw.load(landing, ["raw_sellers"])
+    recent = warehouse.fresh_models(since="2025-01-03 06:00:00").table("stg_sellers", "seller_id")
+    assert "GreaterThanOrEqual(_load_date,2025-01-03)" in plan_of(recent)
+    assert recent.collect() == [("recent",)]
+
+
 def test_a_day_is_read_from_its_own_month_of_partitioned_facts_and_from_their_patches(spark, odd, warehouse, plan_of):
     warehouse, models = replace(warehouse, by_month=True), open_models(spark, odd)
     for known in (models.loaded_before("2024-12-01"), models):

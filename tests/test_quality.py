@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from orderloom.quality import checkpoints
-from orderloom.quality.checks import bundled_suites, parse_suites
+from orderloom.quality.checks import NotNull, Suite, Unique, bundled_suites, parse_suites
 from orderloom.quality.validation import ChecksFailed, validate
 from orderloom.session import small_table
 from orderloom.warehouse import open_models
@@ -47,6 +47,13 @@ def test_checks_apply_to_any_table(spark):
     )
 
 
+def test_a_check_tolerates_faults_up_to_its_share_and_still_counts_them(spark):
+    rows = spark.range(100).selectExpr("if(id < 29, NULL, least(id, 98)) AS code")
+    checks = [NotNull("code", tolerance=0.29), NotNull("code", tolerance=0.28), Unique("code", tolerance=0.02)]
+    results = validate([Suite("codes", "codes", tuple(checks))], lambda *_: rows)
+    assert_rows(results.select("unexpected_count", "success"), [(29, True), (29, False), (2, True)])
+
+
 def test_an_unknown_check_is_refused():
     with pytest.raises(ValueError, match="not_nul'"):
         parse_suites(SUITE.replace("not_null", "not_nul"))

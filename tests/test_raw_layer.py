@@ -13,7 +13,7 @@ import pytest
 from orderloom.sources.headers import compare_headers, landed_headers
 from orderloom.sources.landing import LandingZone
 from orderloom.sources.raw_layer import LoadFailed, TableLoad
-from orderloom.sources.registry import RAW_TABLES
+from orderloom.sources.registry import RAW_TABLES, RawTable
 from orderloom.streaming.ingest import start_ingest
 from tests.builders import Landing
 from tests.comparison import assert_rows
@@ -145,6 +145,15 @@ def test_a_missing_folder_is_an_error_and_truncates_nothing(spark, warehouse, la
     assert warehouse.raw.read(SELLERS).count() == 1
 
 
+def test_a_column_added_to_the_registry_is_null_in_older_rows(warehouse, landing, monkeypatch):
+    landing.drop(SELLERS, "s1,1,a,AA")
+    warehouse.raw.load(landing, [SELLERS])
+    monkeypatch.setitem(RAW_TABLES, SELLERS, RawTable(SELLERS, (*RAW_TABLES[SELLERS].columns, "rating")))
+    landing.drop(SELLERS, "s2,2,b,BB,5", day="2025-01-03")
+    warehouse.raw.load(landing, [SELLERS])
+    assert_rows(fields(warehouse.raw), [("s1", "1", "a", "AA", None), ("s2", "2", "b", "BB", "5")])
+
+
 def test_an_unknown_table_is_refused(warehouse, landing):
     with pytest.raises(ValueError, match="raw_coupons"):
         warehouse.raw.load(landing, ["raw_coupons"])

@@ -70,6 +70,15 @@ def test_only_what_a_load_affects_is_written(spark, warehouse, tmp_path, name, a
     assert_as_defined(warehouse.read(name), name, folder)
 
 
+def test_a_large_patch_is_applied_once_so_that_readers_need_no_join(spark, odd, warehouse, monkeypatch):
+    monkeypatch.setattr("orderloom.warehouse.MAX_PUBLISHED_PATCH_BYTES", 1000)
+    models = open_models(spark, odd)
+    for known in (models.loaded_before(load(3)), models):
+        merge_versions(warehouse, ORDERS, known.table(ORDERS.source))
+    assert warehouse.store(ORDERS.name).current().tables[ORDERS.name].patches == []
+    assert_as_defined(warehouse.read(ORDERS.name), ORDERS.name, odd)
+
+
 def test_an_old_load_that_turns_up_late_is_not_missed(spark, odd, warehouse):
     models, mart = open_models(spark, odd), INCREMENTAL_MARTS["fct_orders"]
     incomplete = models.raw("raw_orders").where("_loaded_at >= '2024-02-01'")
