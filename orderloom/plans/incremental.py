@@ -135,6 +135,8 @@ class SellerDimension(IncrementalMart):
 
     def patch(self, change: Change, increment: Increment) -> None:
         now = increment.models.for_orders(increment.affected_orders("raw_order_items"))
+        # The lines are needed with and without the increment, but are picked out of the history once.
+        now = now.with_raw(raw_order_items=materialize(now.raw("raw_order_items")))
         added, removed = seller_orders(now.table), seller_orders(increment.before(now).table)
         difference = materialize(self._totals.difference(added, removed))
         change.upsert("totals", self._totals.apply(change.read("totals"), difference), ["seller_id"])

@@ -1,4 +1,4 @@
-"""Read CSV files as text, by position, without ever failing on a record.
+"""Read CSV files as text, by position, putting up with malformed records.
 
 The first record of a file is its header and is skipped. Fields may be quoted, and then hold commas,
 line breaks and doubled quotes. Nothing is trimmed. A short record is padded with nulls, a long one
@@ -11,15 +11,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from orderloom.functions.sql_text import aliased, literal, quoted
 from orderloom.operators.joins import union_all
 from orderloom.sources.folders import literal_path
 from orderloom.sources.landing import ORIGIN, LandingZone
-from orderloom.sources.large_files import files_to_rejoin, read_lines, rejoin_records
+from orderloom.sources.large_files import files_to_rejoin, read_lines, rejoin_records, split_fields
 from orderloom.sources.parquet import ANY_FILE_AGE
 from orderloom.sources.registry import RawTable
 
@@ -27,6 +25,9 @@ RAGGED_TEXT = "_ragged_text"
 SPLIT_ABOVE_BYTES = 256 * 2**20
 MIN_BYTES_PER_TASK = 2 * 2**20
 
+# Spark's parser sets aside room for a fixed number of fields, and fails on a record with more.
+MAX_FIELDS = 250_000
+
 # The field values that the export writes for a missing value.
 NULL_TOKENS = ("", "NULL", "null", "None")
 
@@ -34,6 +35,9 @@ _DIALECT = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
+    # Left unset, this is the NUL character, which is then lost next to a quote.
+    "charToEscapeQuoteEscaping": '"',
+    "maxColumns": str(MAX_FIELDS),
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": RAGGED_TEXT,
@@ -77,7 +81,7 @@ def read_csv(
     records = [scan.selectExpr("*", *aliased(ORIGIN)) for scan in scans]
     if intricate:
         lines = read_lines(spark, [large[uri] for uri in intricate], line_ending)
-        records.append(_parse_rejoined(rejoin_records(lines, line_ending), table))
+        records.append(split_fields(rejoin_records(lines, line_ending), table.columns, RAGGED_TEXT))
     rows = normalize_nulls(union_all(records), table.columns)
     return rows if large else rows.coalesce(1 + sum(file.size_bytes for file in files) // MIN_BYTES_PER_TASK)
 
@@ -104,14 +108,5 @@ def normalize_nulls(rows: DataFrame, columns: Sequence[str], tokens: Sequence[st
     return rows.selectExpr(*aliased(values | normalized))
 
 
-def _record_schema(table: RawTable) -> StructType:
-    return table.text_schema.add(RAGGED_TEXT, "string")
-
-
 def _parse_files(reader: DataFrameReader | DataStreamReader, table: RawTable, paths: str | list[str]) -> DataFrame:
-    return reader.schema(_record_schema(table)).options(header=True, **_DIALECT).csv(paths)
-
-
-def _parse_rejoined(records: DataFrame, table: RawTable) -> DataFrame:
-    fields = F.from_csv("text", _record_schema(table).simpleString(), _DIALECT)
-    return records.select(fields.alias("fields"), *ORIGIN).select("fields.*", *ORIGIN)
+    return reader.schema(table.text_schema.add(RAGGED_TEXT, "string")).options(header=True, **_DIALECT).csv(paths)

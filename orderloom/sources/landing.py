@@ -38,10 +38,12 @@ ORIGIN = {"_uri": "_metadata.file_path", "_modified_ms": "unix_millis(_metadata.
 def with_part_key(rows: DataFrame) -> DataFrame:
     """Add the ``PART_KEY`` columns to rows that have the ``ORIGIN`` columns."""
     own_name = _unescaped("substring_index(_uri, '/', -1)")
+    # This is what Spark writes in a folder's name for an empty value.
+    stated_name = f"replace({_path_label('file_name')}, '__HIVE_DEFAULT_PARTITION__')"
     modified_at = "TIMESTAMP_NTZ '1970-01-01' + _modified_ms * INTERVAL '0.001' SECOND"
     return rows.selectExpr(
         "*",
-        f"coalesce({_path_label('file_name')}, {own_name}) AS file_name",
+        f"coalesce({stated_name}, {own_name}) AS file_name",
         f"coalesce(cast({_path_label('landed_at')} AS timestamp_ntz), {modified_at}) AS landed_at",
         "regexp_extract(_uri, '/file_name=[^/]+/(.*)') AS part_name",
     )

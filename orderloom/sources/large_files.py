@@ -23,6 +23,7 @@ MAX_RECORD_BYTES = 2**30
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _WHOLE_FIELD = rf'(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,'
 _ENDS_IN_QUOTES = literal(rf"\A(?:{_WHOLE_FIELD})*+{_QUOTED_TEXT}\z")
+_NEXT_FIELD = literal(rf',((?:{_QUOTED_TEXT}")?[^,]*+)')
 
 _BLOCK = ("_uri", "block")
 
@@ -70,6 +71,23 @@ def rejoin_records(lines: DataFrame, line_ending: str) -> DataFrame:
     return records.where("is_header IS NOT TRUE AND text != ''").select(*ORIGIN, "text")
 
 
+def split_fields(records: DataFrame, columns: Sequence[str], ragged_text: str) -> DataFrame:
+    """The fields of records as ``columns``, and as ``ragged_text`` the text of those with more or fewer.
+
+    ``from_csv`` will not do here: it takes the character U+FFFF for the end of a record, and then
+    garbles the records that follow.
+    """
+
+    def unquoted(field: str) -> str:
+        inner = f"substring({field}, 2, length({field}) - 2)"
+        return f"""if({field} LIKE '"%"', replace({inner}, '""', '"'), {field})"""
+
+    values = {name: unquoted(f"get(fields, {position})") for position, name in enumerate(columns)}
+    values[ragged_text] = f"if(size(fields) = {len(columns)}, NULL, text)"
+    split = records.selectExpr("*", f"regexp_extract_all(',' || text, {_NEXT_FIELD}) AS fields")
+    return split.selectExpr(*aliased(values), *ORIGIN)
+
+
 def _special_lines(lines: DataFrame) -> DataFrame:
     """The lines of headers and of multi-line records, with the number of their ``record`` in its file.
 

@@ -68,7 +68,7 @@ def test_every_record_is_loaded_or_quarantined(raw, landing, expected):
 
 def test_any_text_comes_back_unchanged(raw, landing):
     chance = random.Random(1)
-    pieces = ['"', '""', ",", "\n", "\n\n", "\r", "\\", " ", "\t", "é", "😀", "word", '",', ',"']
+    pieces = ['"', '""', ",", "\n", "\n\n", "\r", "\\", " ", "\t", "é", "😀", "word", '",', ',"', "\0", "\uffff"]
     rows = [(f"s{n}", *("".join(chance.choices(pieces, k=chance.randint(1, 7))) for _ in range(3))) for n in range(60)]
     rows.append(("long", "line\n" * 120, "x", "y"))
     landing.drop(SELLERS, *(",".join('"' + text.replace('"', '""') + '"' for text in row) for row in rows))
@@ -76,6 +76,14 @@ def test_any_text_comes_back_unchanged(raw, landing):
     assert_rows(fields(raw), rows)
 
 
+def test_neither_a_very_wide_record_nor_a_stray_character_harms_the_others(warehouse, landing):
+    landing.drop(SELLERS, "s1" + "," * 30_000, "s2,\uffff,a\uffffb,AA", 's3,1,"two\nlines",AA')
+    expected = [("s1", None, None, None), ("s2", "\uffff", "a\uffffb", "AA"), ("s3", "1", "two\nlines", "AA")]
+    for raw in (warehouse.raw, replace(warehouse.raw, split_above_bytes=0)):
+        raw.load(landing, [SELLERS], truncate=True)
+        assert_rows(fields(raw), expected)
+
+
 def test_broken_quoting_does_not_cost_the_records_before_it_or_between_stray_quotes(raw, landing):
     landing.drop(SELLERS, 's1,5",a,AA', "s2,b,c,AA", 's3,7",d,AA', 's4,"x"y,z,AA', "s5,e,f,AA")
     landing.drop(SELLERS, "s6,g,h,AA", 's7,"never closed,AA', name="cut.csv")
