@@ -21,12 +21,17 @@ PATTERN_HALF_LIFE = 365
 # A history much shorter than this many days is not trusted to show a trend.
 _TREND_DAMPING_DAYS = 28
 
+# No day counts for more than this many busy days, nor for so much that sums could overflow.
+_MOST_BUSY_DAYS = 3
+_MOST_VALUE = 1e100
+
 
 def forecast_series(daily: DataFrame, start: date, days: int) -> DataFrame:
     """The ``day``, actual ``value`` and ``forecast`` for some days, learnt from those before.
 
-    The forecast is a straight trend times a factor for the weekday. ``daily`` has one row per day,
-    so the windows here span the calendar, whatever the size of the data behind it.
+    The forecast is a straight trend times a factor for the weekday. Outlying days are held to a
+    bound, so that a mistyped price cannot carry it away. ``daily`` has one row per day, so the
+    windows here span the calendar, whatever the size of the data behind it.
     """
     ahead = F.datediff("day", F.lit(start))
     ends = [(date.fromordinal(start.toordinal() + offset),) for offset in (0, days - 1)]
@@ -41,9 +46,12 @@ def forecast_series(daily: DataFrame, start: date, days: int) -> DataFrame:
     def trend_mean(value: Column) -> Column:
         return past_mean(value, TREND_HALF_LIFE, all_days, F.col("factor"))
 
-    weekday_mean, mean = (past_mean(F.col("value"), PATTERN_HALF_LIFE, among) for among in (same_weekday, all_days))
-    levelled = series.withColumn("factor", F.coalesce(ratio(weekday_mean, mean), F.lit(1.0)))
-    level = ratio("value", "factor")
+    sold = F.when((ahead < 0) & (F.col("value") > 0), F.least("value", F.lit(_MOST_VALUE)))
+    busy_day = F.percentile(sold, 0.9).over(all_days)
+    tamed = series.withColumn("usual", F.least(or_zero(sold), _MOST_BUSY_DAYS * busy_day))
+    weekday_mean, mean = (past_mean(F.col("usual"), PATTERN_HALF_LIFE, among) for among in (same_weekday, all_days))
+    levelled = tamed.withColumn("factor", F.coalesce(ratio(weekday_mean, mean), F.lit(1.0)))
+    level = ratio("usual", "factor")
     centred = levelled.withColumns({"offset": ahead - trend_mean(ahead), "mean_level": trend_mean(level)})
     offset = F.col("offset")
     slope = ratio(trend_mean(offset * level), trend_mean(offset * offset) + _TREND_DAMPING_DAYS**2)

@@ -98,6 +98,13 @@ def test_the_forecast_continues_trend_and_weekly_pattern_and_ignores_the_future(
     assert [row.value for row in seeing] == [1e9] + [0.0] * 27
 
 
+def test_a_few_absurd_days_hardly_move_the_forecast(spark):
+    start, absurd = date(2024, 10, 1), {-30: 1e9, -90: float("inf"), -150: float("nan"), -200: -1e9}
+    rows = [(start + timedelta(offset), absurd.get(offset, 1000.0)) for offset in range(-500, 0)]
+    days = forecast_series(small_table(spark, rows, "day date, value double"), start, 28).collect()
+    assert sum(day.forecast for day in days) == pytest.approx(28 * 1000, rel=0.1)
+
+
 def test_four_weeks_of_sales_are_forecast_within_a_fifth(spark, test_data):
     days = gmv_forecast(spark, str(test_data / "sf0.1")).toPandas()
     assert len(days) == 28
