@@ -69,11 +69,15 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a text file that appears complete or not at all; the name must be unused."""
-        draft, target = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._files.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file another name, which must be unused."""
+        if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
