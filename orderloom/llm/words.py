@@ -36,14 +36,19 @@ def over_texts(function: Callable[..., Iterable], returns: str, *columns: str) -
     arrow_type = to_arrow_type(result_type)
 
     def by_slice(*batch: pa.Array) -> pa.Array:
-        parts = [pa.array(list(function(*texts)), arrow_type) for texts in _slices(batch)]
+        parts = [pa.array(list(function(*texts)), arrow_type) for texts in slices(batch)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
-    encoded = [F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary") for name in columns]
-    return F.arrow_udf(by_slice, result_type)(*encoded)
+    return F.arrow_udf(by_slice, result_type)(*map(utf8, columns))
 
 
-def _slices(batch: Sequence[pa.Array]) -> Iterator[list[list[bytes]]]:
+def utf8(column: str) -> Column:
+    """A text column as bytes, null as empty."""
+    return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
+
+
+def slices(batch: Sequence[pa.Array]) -> Iterator[list[list[bytes]]]:
+    """Columns of bytes, cut into runs of rows of bounded size."""
     ends = np.cumsum(sum(binary_length(column).to_numpy() for column in batch) + _ROW_BYTES)
     starts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1))
     for start, end in pairwise([*starts, len(ends)]):

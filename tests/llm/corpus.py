@@ -65,7 +65,7 @@ def odd_rows() -> list[tuple]:
         (None, prose(9, 130), "en", "web"),
         (None, None, None, None),
         (10, "x" * 200_000, "en", "news"),
-        (11, "naïve\x00 \U0001f600 ÀB c", "en", "news"),
+        (11, "naïve\x00 \U0001f600 ÀB\xa0c", "en", "news"),
     ]
     return [(*row, None if row[1] is None else len(row[1])) for row in rows]
 

@@ -11,7 +11,7 @@ from orderloom.llm.tables import collect_at_most
 from orderloom.llm.words import LETTERS_AND_DIGITS, VERBATIM, Vocabulary, hash_windows, hash_words, over_texts, scramble
 from tests.llm.corpus import documents
 
-TEXTS = st.lists(st.text("aAb1 \n\x0b\x1c\x00.-é ", max_size=40).map(str.encode), max_size=8)
+TEXTS = st.lists(st.text("aAb1 \n\x0b\x1c\x00.-é\xa0", max_size=40).map(str.encode), max_size=8)
 
 
 @settings(database=None, deadline=None)
