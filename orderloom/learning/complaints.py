@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import ratio
-from orderloom.functions.text import LIST_SEPARATOR
-from orderloom.operators.joins import lookup
-from orderloom.session import materialize_measured
+from orderloom.functions.sql_text import aggregate
+from orderloom.functions.text import joined_list
+from orderloom.operators.joins import lookup, matching
+from orderloom.session import materialize, materialize_measured
 from orderloom.warehouse import Source, open_models
 
-# The topic model holds a weight for every topic and word, so its vocabulary has a fixed size.
-VOCABULARY_SIZE = 20_000
+# The topic model holds a weight for every topic and feature, so words are hashed into this many.
+FEATURES = 2**15
 TERMS_PER_TOPIC = 6
 
 _MIN_LIFT = 2
 _MIN_Z_SCORE = 2.5
-_COMPLAINTS_PER_STEP = 100_000
 
 
 def words(*texts: str) -> Column:
@@ -29,8 +29,8 @@ def words(*texts: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0))
 
 
-def complaint_vocabulary(comments: DataFrame, complaints: int, others: int) -> list[str]:
-    """The words that are clearly commoner in complaints than in other comments, clearest first.
+def complaint_vocabulary(comments: DataFrame, complaints: int, others: int) -> DataFrame:
+    """Every ``word`` that is clearly commoner in complaints than in other comments.
 
     This takes the place of a list of stop words, and works in any language.
     """
@@ -46,46 +46,48 @@ def complaint_vocabulary(comments: DataFrame, complaints: int, others: int) -> l
     z_score = ratio(unhappy_rate - other_rate, spread)
     # Without other comments to compare with, every recurring word has to serve.
     stands_out = (unhappy_rate >= _MIN_LIFT * other_rate) & (z_score >= _MIN_Z_SCORE) | F.lit(not others)
-    chosen = counts.where(stands_out & (F.col("unhappy") > 1)).orderBy(z_score.desc(), "word")
-    return [row.word for row in chosen.take(VOCABULARY_SIZE)]
+    return counts.where(stands_out & (F.col("unhappy") > 1)).select("word")
 
 
-def _with_topics(complaints: DataFrame, count: int, vocabulary: list[str], topics: int) -> DataFrame:
+def _with_topics(complaints: DataFrame, vocabulary: DataFrame, topics: int) -> DataFrame:
     """Add each complaint's strongest ``topic`` and its terms; null if it has no complaint word."""
-    if not vocabulary:
-        return complaints.withColumns(
-            {"topic": F.lit(None).cast("int"), "topic_terms": F.lit(None).cast("string")}
-        )
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(complaints)
-    step_share = min(1.0, max(0.1, _COMPLAINTS_PER_STEP / count))
-    model = LDA(k=topics, maxIter=20, subsamplingRate=step_share, learningOffset=1.0, seed=1).fit(vectors)
-    terms = [
-        LIST_SEPARATOR.join(vocabulary[index] for index in (-weights).argsort()[:TERMS_PER_TOPIC])
-        for weights in model.topicsMatrix().toArray().T
-    ]
+    telling = matching(complaints.select("review_id", F.explode("words").alias("word")), vocabulary)
+    telling, found = materialize_measured(aggregate(telling, ["review_id"], words="collect_list(word)"), n="count(*)")
+    if not found["n"]:
+        return complaints.selectExpr("*", "int(NULL) AS topic", "string(NULL) AS topic_terms")
+    vectors = HashingTF(numFeatures=FEATURES, inputCol="words", outputCol="features").transform(telling)
+    # Most features are unused. Neither their prior nor their random start may outweigh the words.
+    sparse = {"topicConcentration": 1 / FEATURES, "learningOffset": 1 / FEATURES}
+    model = LDA(k=topics, maxIter=20, subsamplingRate=1.0, seed=1, **sparse).fit(vectors)
     mixed = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
-    strongest = F.array_position("mix", F.array_max("mix")).cast("int")
-    labelled = mixed.withColumn("topic", F.when(F.array_max("mix") > 0, strongest))
-    return labelled.withColumn("topic_terms", F.try_element_at(F.lit(terms), F.col("topic")))
+    labelled = materialize(mixed.selectExpr("review_id", "words", "int(array_position(mix, array_max(mix))) AS topic"))
+
+    uses = aggregate(labelled.selectExpr("topic", "explode(words) AS word"), ["topic", "word"], uses="count(*)")
+    ranked = uses.withColumn("rank", F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("uses"), "word")))
+    terms = joined_list("sort_array(collect_list(struct(rank, word))).word")
+    names = aggregate(ranked.where(F.col("rank") <= TERMS_PER_TOPIC), ["topic"], topic_terms=terms)
+    return complaints.join(lookup(labelled.drop("words"), names, "topic"), "review_id", "left")
 
 
 def review_complaint_topics(spark: SparkSession, source: Source, topics: int = 6) -> DataFrame:
     """For each seller, the themes of the comments that came with a score of 1 or 2.
 
-    Themes are found by latent Dirichlet allocation and named by their leading ``topic_terms``.
+    Themes are found by latent Dirichlet allocation over all complaints, and named by the
+    ``topic_terms`` that their complaints use most.
     Complaints without any telling word form the null topic. A review counts for every seller of its
     order, and ``complaint_share`` is the topic's part of all the seller's complaints.
     """
     models, score = open_models(spark, source), F.col("review_score")
     texts = ("review_comment_title", "review_comment_message")
-    reviews = models.table("stg_order_reviews", "order_id", "review_score", *texts).where(score.between(1, 5))
-    worded = reviews.select("order_id", score, (score <= 2).alias("is_complaint"), words(*texts).alias("words"))
+    review = ("review_id", "order_id", "review_score")
+    reviews = models.table("stg_order_reviews", *review, *texts).where(score.between(1, 5))
+    worded = reviews.select(*review, (score <= 2).alias("is_complaint"), words(*texts).alias("words"))
     comments, sizes = materialize_measured(
         worded.where(F.size("words") > 0), complaints="count_if(is_complaint)", others="count_if(NOT is_complaint)"
     )
     vocabulary = complaint_vocabulary(comments, **sizes)
     per_order = (
-        _with_topics(comments.where("is_complaint"), sizes["complaints"], vocabulary, topics)
+        _with_topics(comments.where("is_complaint"), vocabulary, topics)
         .groupBy("order_id", "topic", "topic_terms")
         .agg(F.count("*").alias("complaints"), F.sum(score).alias("score_sum"))
     )

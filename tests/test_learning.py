@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -162,3 +163,17 @@ def test_complaint_themes_tell_sellers_apart(spark, tmp_path):
     ]
     expected = [(seller, sorted(themes[seller]), 40, 1.0) for seller in ("slow", "careless")]
     assert_rows(found, [*expected, ("good", None, 1, 1.0)])
+
+
+def test_the_least_telling_of_very_many_words_still_gives_a_topic(spark, tmp_path):
+    # The comments are made up for the test.
+    many = " ".join("".join(letters) for letters in product("abcdefghijklm", repeat=4))
+    comments = [("wordy", "1", many)] * 4 + [("terse", "1", "zzz")] * 2 + [("good", "5", "fine")] * 60
+    reviews = [
+        {"review_id": f"r{number}", "order_id": order, "review_score": score, "review_comment_message": text}
+        for number, (order, score, text) in enumerate(comments)
+    ]
+    lines = [{"order_id": "terse", "product_id": "p", "seller_id": "s"}]
+    folder = write_raw_tables(tmp_path, raw_order_reviews=reviews, raw_order_items=lines)
+    (found,) = review_complaint_topics(spark, folder, topics=2).collect()
+    assert len(many.split()) > 20_000 and found.topic is not None and found.complaint_count == 2
