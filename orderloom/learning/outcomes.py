@@ -78,7 +78,7 @@ def _shipments(models: Models) -> DataFrame:
     return lookup(shipments, models.table("stg_sellers", "seller_id", "seller_state"), "seller_id")
 
 
-def _with_expected_log_days(models: Models, split_at: Moment) -> DataFrame:
+def _with_expected_log_days(models: Models, split_at: Moment, longest_days: int = _LONGEST_DAYS) -> DataFrame:
     """Orders with their outcomes, and the delivery time to expect from what is known at purchase."""
     outcomes = orders_with_customer(models, "order_id", *_DELIVERY_FACTS, "customer_state").selectExpr(
         "order_id",
@@ -88,7 +88,7 @@ def _with_expected_log_days(models: Models, split_at: Moment) -> DataFrame:
         "if(is_delivered AND days_to_deliver >= 0, days_to_deliver, NULL) AS actual_days",
         "if(is_delivered, delivered_at > estimated_delivery_at, NULL) AS is_late",
     )
-    log_days = f"if(actual_days IS NULL, NULL, {log_size('actual_days', _LONGEST_DAYS)})"
+    log_days = f"if(actual_days IS NULL, NULL, {log_size('actual_days', longest_days)})"
     orders, shipments = materialize_all(_with_target(outcomes, log_days, split_at), _shipments(models))
     parcels = aggregate(
         shipments,
@@ -107,13 +107,16 @@ def _with_expected_log_days(models: Models, split_at: Moment) -> DataFrame:
     return with_estimate(examples, "target", list(_AT_PURCHASE), ["customer_state", "seller_state"], "log_days")
 
 
-def delivery_days_model(spark: SparkSession, source: Source, split_at: Moment = SPLIT_AT) -> DataFrame:
+def delivery_days_model(
+    spark: SparkSession, source: Source, split_at: Moment = SPLIT_AT, longest_days: int = _LONGEST_DAYS
+) -> DataFrame:
     """The days that delivery will take, predicted at purchase time.
 
     The model works on a log scale, so it predicts the typical time, not one inflated by stragglers.
+    Times over ``longest_days``, which come from stand-in dates, are learned and predicted as that many.
     """
-    orders = _with_expected_log_days(open_models(spark, source), split_at)
-    predicted = f"least(expm1(greatest(log_days, 0)), {_LONGEST_DAYS})"
+    orders = _with_expected_log_days(open_models(spark, source), split_at, longest_days)
+    predicted = f"least(expm1(greatest(log_days, 0)), {longest_days})"
     return _scored(orders, split_at).selectExpr("order_id", "actual_days", f"{predicted} AS predicted_days")
 
 
