@@ -7,7 +7,7 @@ import tomllib
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ from orderloom.sources.parquet import ParquetExport
 from orderloom.sources.raw_layer import LoadFailed, TableLoad
 from orderloom.sources.registry import RAW_TABLES
 from orderloom.streaming.ingest import start_ingest, stream_landed_rows
-from orderloom.warehouse import Warehouse
+from orderloom.warehouse import NothingPublished, Warehouse
 
 logger = logging.getLogger("orderloom")
 
@@ -41,11 +41,9 @@ _SHOWN_ROWS = 50
 _RAW_TABLE_LIST = {"nargs": "+", "choices": RAW_TABLES, "metavar": "TABLE"}
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "the warehouse's folder"},
-    "--database": {"help": "also enter published tables in this database of Spark's catalog"},
-    "--by-month": {"action": "store_true", "help": "partition the order facts by purchase month"},
+    "--database": {"help": "name all layers in this database of Spark's catalog; later commands keep to it"},
     "--landing": {"required": True, "help": "the landing zone's folder"},
     "--flat": {"action": "store_true", "help": "all files land in one folder and are told apart by name"},
-    "--crlf": {**_RAW_TABLE_LIST, "default": (), "help": "the tables whose files have Windows line endings"},
     "--source": {"required": True, "help": "a warehouse, or a folder of exported raw tables"},
     "--exported": {"action": "store_true", "help": "what lands is exported raw tables, not CSV files"},
     "--table": {**_RAW_TABLE_LIST, "help": "these raw tables only"},
@@ -75,8 +73,8 @@ _OPTIONS = {
     "live_table": {"choices": LIVE_TABLES},
     "statement": {"help": "a query in Spark SQL"},
 }
-_LANDING = ("--landing", "--flat", "--crlf")
-_PUBLISHING = ("--warehouse", "--database", "--by-month", "--strict")
+_LANDING = ("--landing", "--flat")
+_PUBLISHING = ("--warehouse", "--database", "--strict")
 _GATE = ("--layer", "--suites", "--min-rows")
 
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
@@ -90,7 +88,7 @@ def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@_command("init", "--warehouse", *_LANDING)
+@_command("init", "--warehouse", "--database", *_LANDING)
 def _init(spark: SparkSession, args: Namespace) -> None:
     """Create the landing folders and raw tables, and check that executors reach the scratch folder."""
     _landing(spark, args).create_folders()
@@ -128,7 +126,7 @@ def _headers(spark: SparkSession, args: Namespace) -> None:
     _output(compare_headers(landed_headers(_landing(spark, args))).where("status != 'ok'"), args.output)
 
 
-@_command("load", "--warehouse", *_LANDING, "--table", "--truncate")
+@_command("load", "--warehouse", "--database", *_LANDING, "--table", "--truncate")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load new files into the raw layer."""
     raw = _warehouse(spark, args).raw
@@ -199,11 +197,14 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 @_command("follow", "live_table", "--warehouse", *_LANDING, "--exported", "--interval")
 def _follow(spark: SparkSession, args: Namespace) -> None:
-    """Stream landed rows into a live table."""
-    table, landing = LIVE_TABLES[args.live_table](_warehouse(spark, args)), _landing(spark, args)
-    stream = ParquetExport(spark, landing.root).stream if args.exported else partial(stream_landed_rows, landing)
+    """Stream landed rows into the raw layer and on into a live table."""
+    warehouse, landing = _warehouse(spark, args), _landing(spark, args)
+    table = LIVE_TABLES[args.live_table](warehouse)
+    ingested = cache(partial(stream_landed_rows, warehouse.raw, landing, interval=args.interval))
+    stream = ParquetExport(spark, landing.root).stream if args.exported else ingested
     if args.interval:
-        table.start(stream, args.interval).awaitTermination()
+        table.start(stream, args.interval)
+        spark.streams.awaitAnyTermination()
     else:
         _output(table.catch_up(stream))
 
@@ -233,11 +234,11 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, database=args.database, by_month=args.by_month)
+    return Warehouse(spark, args.warehouse).with_database(args.database)
 
 
 def _landing(spark: SparkSession, args: Namespace) -> LandingZone:
-    return LandingZone(spark, args.landing, flat=args.flat, crlf=args.crlf)
+    return LandingZone(spark, args.landing, flat=args.flat)
 
 
 def _suites(args: Namespace) -> list[Suite]:
@@ -269,7 +270,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        command.set_defaults(handler=handler, database=None, by_month=False)
+        command.set_defaults(handler=handler, database=None)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
         if "report" in options:
@@ -285,7 +286,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         args.handler(SparkSession.getActiveSession() or build_session(), args)
-    except (LoadFailed, ChecksFailed, RunFailed) as failure:
+    except (LoadFailed, ChecksFailed, RunFailed, NothingPublished) as failure:
         logger.error("%s", failure)
         return 1
     return 0

@@ -21,11 +21,18 @@ from orderloom.models.staging import (
     category_translations,
     with_english_category,
 )
-from orderloom.operators.key_sets import KeySet
+from orderloom.operators.joins import matching, stored_keys, union_all
 from orderloom.sources.registry import LOADED_AT, RAW_TABLES
 
 STANDARD_MARTS = ("fct_orders", "dim_customers", "dim_products", "dim_sellers")
 MARTS = (*STANDARD_MARTS, "dim_sellers_exact")
+MART_SOURCES = {
+    "fct_orders": ("raw_orders", "raw_order_items", "raw_order_payments", "raw_order_reviews"),
+    "dim_customers": ("raw_customers",),
+    "dim_products": ("raw_products", "raw_category_translation"),
+    "dim_sellers": ("raw_sellers", "raw_order_items", "raw_order_reviews"),
+    "dim_sellers_exact": ("raw_sellers", "raw_order_items", "raw_order_reviews"),
+}
 
 
 @dataclass(frozen=True)
@@ -33,12 +40,14 @@ class Models:
     """Every table of the three layers as a lazy DataFrame.
 
     ``raw`` returns a raw table by name. Models are worked out from the raw tables, except those
-    given ready-made in ``stored``. With ``strict``, unreadable text fails the job.
+    given ready-made in ``stored``. With ``strict``, unreadable text fails the job. If the raw
+    tables are whole tables of a warehouse, ``versions`` has the commit of each.
     """
 
     raw: Callable[[str], DataFrame]
     stored: Mapping[str, DataFrame] = field(default_factory=dict)
     strict: bool = False
+    versions: Mapping[str, int] | None = None
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """A table by name. Naming the ``columns`` needed lets staging skip the others."""
@@ -52,6 +61,11 @@ class Models:
             rows = self._mart(name, columns)
         return rows.selectExpr(*map(quoted, columns)) if columns else rows
 
+    def latest_load(self) -> DataFrame:
+        """One row with ``data_as_of``, the latest load time in any raw table."""
+        loads = union_all(self.raw(name).select(LOADED_AT) for name in RAW_TABLES)
+        return loads.agg(F.max(LOADED_AT).alias("data_as_of"))
+
     def loaded_before(self, cutoff: Moment) -> Models:
         """The layers as they stood just before a moment."""
         return self._where(F.col(LOADED_AT) < moment(cutoff))
@@ -64,20 +78,19 @@ class Models:
         """The layers worked out afresh, with these rows in place of the raw tables named."""
         return Models(lambda name: tables[name] if name in tables else self.raw(name), {}, self.strict)
 
-    def for_orders(self, order_ids: DataFrame) -> Models:
-        """The layers cut down, before staging, to the raw rows that can bear on some orders.
+    def for_orders(self, orders: DataFrame) -> Models:
+        """The layers cut down, before staging, to the raw rows that can bear on the ``stored_keys`` of orders.
 
         A review can move to another order, so all versions are kept of any review that ever
         named one of them.
         """
-        orders = KeySet.of(order_ids.dropna())
 
         @cache
         def raw(name: str) -> DataFrame:
             rows = self.raw(name)
             if name == "raw_order_reviews":
-                return KeySet.of(orders.pick(rows).select("review_id").dropna()).pick(rows)
-            return orders.pick(rows) if "order_id" in RAW_TABLES[name].columns else rows
+                return matching(rows, stored_keys(matching(rows, orders).select("review_id")))
+            return matching(rows, orders) if "order_id" in RAW_TABLES[name].columns else rows
 
         return Models(raw, {}, self.strict)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.parsing import NUMBER, TIME, WHOLE_NUMBER, TextType
 from orderloom.functions.sql_text import aliased
 from orderloom.operators.joins import lookup
-from orderloom.operators.versions import latest_per_key
+from orderloom.operators.versions import latest_per_key, latest_per_key_query
 from orderloom.sources.registry import LOADED_AT, RAW_TABLES, SOURCE_FILE
 
 LINEAGE = {LOADED_AT: "ingested_at", SOURCE_FILE: "source_file"}
@@ -61,7 +61,7 @@ class StagingModel:
         if needed and not strict:
             last = max(map(self.columns.index, [*needed, *self.key, *self.required]))
             raw_names = list(dict.fromkeys([*raw_names[: last + 1], LOADED_AT]))
-        return raw.selectExpr(*aliased({self.staged_name(name): self._read(name, strict) for name in raw_names}))
+        return raw.selectExpr(*aliased({self.staged_name(name): self.read(name, strict) for name in raw_names}))
 
     def newest(self, versions: DataFrame) -> DataFrame:
         """The latest-loaded typed row of each key; of several in one load, the greatest."""
@@ -76,7 +76,8 @@ class StagingModel:
         """The staged table: one typed row per key."""
         return self.newest(self.typed(raw.where(self.is_complete), needed, strict))
 
-    def _read(self, column: str, strict: bool) -> str:
+    def read(self, column: str, strict: bool) -> str:
+        """SQL for a raw column's typed value."""
         if column not in self.types:
             return column
         kind = self.types[column]
@@ -189,7 +190,23 @@ def category_translations(raw: DataFrame) -> DataFrame:
 
 def with_english_category(products: DataFrame, translations: DataFrame) -> DataFrame:
     """Put the English category beside the local one; an untranslated category keeps its name."""
-    after = products.columns.index(CATEGORY) + 1
-    english = f"coalesce(english_name, {CATEGORY}) AS {ENGLISH_CATEGORY}"
-    translated = lookup(products, translations, CATEGORY)
-    return translated.selectExpr(*products.columns[:after], english, *products.columns[after:])
+    return lookup(products, translations, CATEGORY).selectExpr(*_beside_category(products.columns, "english_name"))
+
+
+def staging_query(model: StagingModel, qualified: Callable[[str], str], strict: bool = False) -> str:
+    """A staged table as SQL, for a lasting view. ``qualified`` gives the full name of a raw table."""
+    typed = {model.staged_name(name): model.read(name, strict) for name in RAW_TABLES[model.source].schema.names}
+    complete = " AND ".join(f"{column} IS NOT NULL" for column in model.required)
+    versions = f"(SELECT {', '.join(aliased(typed))} FROM {qualified(model.source)} WHERE {complete})"
+    staged = latest_per_key_query(versions, model.columns, model.key, ["ingested_at"])
+    if model is not PRODUCTS:
+        return staged
+    english = "product_category_name_english"
+    names = latest_per_key_query(qualified("raw_category_translation"), [CATEGORY, english], [CATEGORY], [LOADED_AT])
+    columns = _beside_category(model.columns, english)
+    return f"SELECT {', '.join(columns)} FROM ({staged}) LEFT JOIN ({names}) USING ({CATEGORY})"
+
+
+def _beside_category(columns: list[str], english: str) -> list[str]:
+    after = columns.index(CATEGORY) + 1
+    return [*columns[:after], f"coalesce({english}, {CATEGORY}) AS {ENGLISH_CATEGORY}", *columns[after:]]

@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.sql_text import quoted
+from orderloom.functions.sql_text import aggregate, quoted
+from orderloom.session import materialize
 
 
 def lookup(
@@ -41,6 +42,16 @@ def not_matching(rows: DataFrame, keys: DataFrame, match_nulls: bool = False) ->
     return lookup(rows, keys, *keys.columns, how="left_anti", match_nulls=match_nulls)
 
 
+def stored_keys(rows: DataFrame) -> DataFrame:
+    """The distinct rows without nulls, stored for picking their matches out of large tables.
+
+    Spark broadcasts them if they are few. Otherwise it can thin out the table before the shuffle
+    with its own runtime Bloom filter, which it builds only from a side that is filtered.
+    """
+    keys = materialize(aggregate(rows.dropna(), rows.columns, _uses="count(*)"))
+    return keys.where("_uses > 0").drop("_uses")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda first, rest: first.unionByName(rest, allowMissingColumns=True), frames)

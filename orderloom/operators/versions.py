@@ -10,17 +10,28 @@ from pyspark.sql import functions as F
 from orderloom.functions.sql_text import aggregate, quoted
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str] = (), **measures: str) -> DataFrame:
     """Keep one whole row per key: the greatest by the columns ``order_by``, nulls lowest.
 
     Ties go to the greatest of the other columns, left to right, so the choice depends neither on
     row order nor on repeats. This is an aggregate rather than a window: every task reduces its own
     rows before the shuffle, Catalyst knows the result is unique on the key and drops outer joins
-    to it that nothing reads, and it also runs on streams.
+    to it that nothing reads, and it also runs on streams. Any ``measures`` are taken over all versions.
     """
-    compared = [name for name in dict.fromkeys([*order_by, *rows.columns]) if name not in key]
-    greatest = aggregate(rows, key, _row=f"max(struct({', '.join(map(quoted, compared))}))")
-    return greatest.selectExpr(*[quoted(name) if name in key else f"_row.{quoted(name)}" for name in rows.columns])
+    greatest, columns = _latest_row(rows.columns, key, order_by)
+    return aggregate(rows, key, _row=greatest, **measures).selectExpr(*columns, *measures)
+
+
+def latest_per_key_query(relation: str, names: Sequence[str], key: Sequence[str], order_by: Sequence[str]) -> str:
+    """``latest_per_key`` as SQL, for the columns ``names`` of a table or subquery."""
+    (greatest, columns), keys = _latest_row(names, key, order_by), ", ".join(map(quoted, key))
+    return f"SELECT {', '.join(columns)} FROM (SELECT {keys}, {greatest} AS _row FROM {relation} GROUP BY {keys})"
+
+
+def _latest_row(names: Sequence[str], key: Sequence[str], order_by: Sequence[str]) -> tuple[str, list[str]]:
+    compared = [quoted(name) for name in dict.fromkeys([*order_by, *names]) if name not in key]
+    columns = [quoted(name) if name in key else f"_row.{quoted(name)}" for name in names]
+    return f"max(struct({', '.join(compared)}))", columns
 
 
 def validity_periods(versions: DataFrame, key: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:

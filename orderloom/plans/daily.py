@@ -9,6 +9,8 @@ from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from typing import TypeVar
 
+from pyspark.sql import Row
+
 from orderloom.models.layers import STANDARD_MARTS, Models
 from orderloom.plans.incremental import INCREMENTAL_MARTS
 from orderloom.plans.transform import transform
@@ -74,18 +76,19 @@ class DailyJob:
         """Start a run, or continue one that was cut short. Raises ``RunFailed`` on bad data."""
         run = self._open_run()
         self._attempt("load", lambda: self.warehouse.raw.load(self.landing))
-        raw = self.warehouse.raw.status()
-        run.rows_loaded = raw.rows_loaded - run.rows_before
-
         models = self.warehouse.fresh_models(self.strict)
-        if run.validated_versions != raw.versions:
-            run.failed_suites = self._attempt("validate", lambda: self._validate(run, models))
-            run.validated_versions = raw.versions
+        run.rows_loaded = self.warehouse.raw.state(models.versions).rows_loaded - run.rows_before
+
+        checked = []
+        if run.validated_versions != models.versions:
+            checked = self._attempt("validate", lambda: self._validate(run, models))
+            run.failed_suites = sorted({check.suite for check in checked if not check.success})
+            run.validated_versions = dict(models.versions)
             self._save(run)
         if not run.failed_suites:
             self._attempt("transform", lambda: self._transform(run, models))
             run.published = True
-            run.failed_tests = self._attempt("test", lambda: self._test(run, models))
+            run.failed_tests = self._attempt("test", lambda: self._test(run, models, checked))
         run.finished = True
         self._save(run)
         if run.failed_suites or run.failed_tests:
@@ -98,7 +101,7 @@ class DailyJob:
             logger.info("Continuing run %d", last["run_no"])
             return DailyRun(**last)
         now = datetime.now(UTC).replace(tzinfo=None).isoformat()
-        run = DailyRun(last.get("run_no", 0) + 1, now, self.warehouse.raw.status().rows_loaded)
+        run = DailyRun(last.get("run_no", 0) + 1, now, self.warehouse.raw.state().rows_loaded)
         self._save(run)
         return run
 
@@ -106,10 +109,10 @@ class DailyJob:
         with self.warehouse.store(_PROGRESS).change() as change:
             change.state = asdict(run)
 
-    def _validate(self, run: DailyRun, models: Models) -> list[str]:
+    def _validate(self, run: DailyRun, models: Models) -> list[Row]:
+        """One row per check."""
         run_at = datetime.fromisoformat(run.started_at)
-        results = run_checkpoint(self.warehouse, models, self.gate_layer, self.suites, run_at)
-        return list(failures_by_suite(results))
+        return run_checkpoint(self.warehouse, models, self.gate_layer, self.suites, run_at).collect()
 
     def _transform(self, run: DailyRun, models: Models) -> None:
         """Every mart records what it was built for, so a restart builds only the missing ones."""
@@ -124,8 +127,8 @@ class DailyJob:
         for name in set(STANDARD_MARTS).difference(due):
             self.warehouse.register(name)
 
-    def _test(self, run: DailyRun, models: Models) -> int:
-        results = run_tests(self.warehouse, models, "sources", datetime.fromisoformat(run.started_at))
+    def _test(self, run: DailyRun, models: Models, checked: Sequence[Row]) -> int:
+        results = run_tests(self.warehouse, models, "sources", datetime.fromisoformat(run.started_at), checked)
         return sum(failures_by_suite(results).values())
 
     def _attempt(self, name: str, task: Callable[[], Result]) -> Result:

@@ -1,66 +1,58 @@
 """Bring stored marts up to date from new loads, without rebuilding them.
 
-Raw tables are scanned, but only the rows of affected orders are staged, shuffled and written. The
-load time reached in each raw table is committed together with the mart, so a refresh that is
-repeated or restarted never applies a load twice.
+A mart is committed with the versions of the raw tables that it reflects. The commit files thus tell
+which loads are new, whatever their load time, and whether a table was truncated. Only the new loads
+are read to find the affected orders. Those orders' earlier rows are picked out of the raw tables by
+a semi-join, and only the partitions that hold them are written anew.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
+from functools import cache
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from orderloom.functions.dates import Moment
-from orderloom.models.layers import Models
+from orderloom.models.layers import MART_SOURCES, Models
 from orderloom.models.marts import describe_sellers, seller_orders
-from orderloom.operators.joins import matching, union_all
-from orderloom.operators.key_sets import KeySet
+from orderloom.operators.joins import matching, stored_keys, union_all
 from orderloom.operators.running_totals import RunningTotals
-from orderloom.session import materialize
-from orderloom.sources.registry import LOADED_AT
+from orderloom.session import materialize, materialize_all
+from orderloom.sources.raw_layer import RawState
 from orderloom.sources.store import Change
-from orderloom.warehouse import Source, Warehouse, open_models, open_warehouse
+from orderloom.warehouse import Warehouse
 
-FIRST_BUILD_AT = date(2024, 12, 1)
+_TOTALS = "seller_totals"
 
 
 @dataclass(frozen=True)
 class Increment:
-    """Raw tables split at the load time ``reached`` in each; none reached means all is new."""
+    """The loads between two states of the raw layer, and the ``models`` as of the later."""
 
+    earlier: RawState
+    later: RawState
     models: Models
-    reached: Mapping[str, str | None]
-
-    def is_new(self, table: str) -> str:
-        """SQL for whether a row of the table belongs to the increment."""
-        reached = self.reached.get(table)
-        return "true" if reached is None else f"{LOADED_AT} > TIMESTAMP_NTZ '{reached}'"
 
     def new_rows(self, table: str) -> DataFrame:
-        """The rows of a table that belong to the increment."""
-        return self.models.raw(table).where(self.is_new(table))
-
-    def before(self, models: Models) -> Models:
-        """Some models as they were without the increment."""
-        return models.with_raw(**{name: models.raw(name).where(f"NOT {self.is_new(name)}") for name in self.reached})
+        """The rows that these loads added to a table."""
+        return self.later.added_since(self.earlier, table)
 
     def affected_orders(self, *tables: str) -> DataFrame:
         """The orders that new rows of the tables name, or that gain, change or lose a review."""
-        new_reviews = KeySet.of(self.new_rows("raw_order_reviews").select("review_id").dropna())
-        review_versions = new_reviews.pick(self.models.raw("raw_order_reviews"))
-        return union_all(rows.select("order_id") for rows in (review_versions, *map(self.new_rows, tables)))
+        named = list(map(self.new_rows, tables))
+        if self.later.new_loads(self.earlier, "raw_order_reviews"):
+            reviews = stored_keys(self.new_rows("raw_order_reviews").select("review_id"))
+            named.append(matching(self.later.read("raw_order_reviews"), reviews))
+        return stored_keys(union_all(rows.select("order_id") for rows in named))
 
 
 class IncrementalMart(ABC):
-    """A mart that can be patched from an increment of its ``sources``."""
+    """A mart that can be patched from an increment, given that its store holds the tables ``needed``."""
 
     name: ClassVar[str]
-    sources: ClassVar[tuple[str, ...]]
+    needed: ClassVar[tuple[str, ...]]
 
     @abstractmethod
     def rebuild(self, change: Change, models: Models) -> None:
@@ -70,52 +62,46 @@ class IncrementalMart(ABC):
     def patch(self, change: Change, increment: Increment) -> None:
         """Upsert the rows that the increment affects."""
 
-    def refresh(self, warehouse: Warehouse, models: Models) -> str:
-        """Update the stored mart, and say whether it was ``rebuilt``, ``patched`` or ``unchanged``.
+    def refresh(self, warehouse: Warehouse, models: Models | None = None) -> str:
+        """Bring the mart up to the warehouse's ``fresh_models``; it is ``rebuilt``, ``patched`` or ``unchanged``.
 
-        It is rebuilt the first time, and whenever the number of rows up to the time reached has
-        changed, as it does when a table is truncated or an old file turns up late.
+        It is rebuilt the first time, and after a truncation has taken rows away. To find it
+        unchanged, nothing but commit files is read.
         """
-        models, change = models.with_raw(), warehouse.store(self.name).begin()
-        increment = Increment(models, change.state.get("reached", {}))
-        tables = union_all(self._progress(increment, table) for table in self.sources).collect()
-        if {table.name: table.old_rows for table in tables} != change.state.get("rows"):
+        models, change = models or warehouse.fresh_models(), warehouse.store(self.name).begin()
+        if models.versions is None:
+            raise ValueError("A mart can only be refreshed from all loads of its own warehouse.")
+        seen, sources = change.state.get("raw_versions"), MART_SOURCES[self.name]
+        earlier, later = warehouse.raw.state(seen), warehouse.raw.state(models.versions)
+        can_patch = seen and all(name in change for name in self.needed)
+        if not can_patch or any(earlier.new_loads(later, table) for table in sources):
             outcome = "rebuilt"
             self.rebuild(change, models)
-        elif any(table.rows > table.old_rows for table in tables):
+        elif any(later.new_loads(earlier, table) for table in sources):
             outcome = "patched"
-            self.patch(change, increment)
+            self.patch(change, Increment(earlier, later, models))
         else:
-            return "unchanged"
-        change.state = {
-            "reached": {table.name: table.reached for table in tables},
-            "rows": {table.name: table.rows for table in tables},
-        }
-        warehouse.commit(self.name, change, outcome)
+            outcome = "unchanged"
+        if outcome != "unchanged" or seen != later.versions:
+            reached = {table: later.loaded_until(table) for table in sources}
+            change.state = {"raw_versions": later.versions, "reached": reached}
+            warehouse.commit(self.name, change, outcome)
         return outcome
 
-    @staticmethod
-    def _progress(increment: Increment, table: str) -> DataFrame:
-        return increment.models.raw(table).selectExpr(
-            f"'{table}' AS name",
-            f"string(max({LOADED_AT})) AS reached",
-            "count(*) AS rows",
-            f"count_if(NOT {increment.is_new(table)}) AS old_rows",
-        )
-
 
 class OrderFacts(IncrementalMart):
     """The order facts: each affected order is worked out again from all its raw rows."""
 
     name = "fct_orders"
-    sources = ("raw_orders", "raw_order_items", "raw_order_payments", "raw_order_reviews")
+    needed = (name,)
 
     def rebuild(self, change: Change, models: Models) -> None:
         change.replace(self.name, models.table(self.name))
 
     def patch(self, change: Change, increment: Increment) -> None:
         orders = increment.affected_orders("raw_orders", "raw_order_items", "raw_order_payments")
-        change.upsert(self.name, increment.models.for_orders(orders).table(self.name), ["order_id"])
+        months = change.partitions_of(self.name, matching(change.read(self.name), orders))
+        change.upsert(self.name, increment.models.for_orders(orders).table(self.name), ["order_id"], moved_from=months)
 
 
 class SellerDimension(IncrementalMart):
@@ -126,58 +112,44 @@ class SellerDimension(IncrementalMart):
     """
 
     name = "dim_sellers"
-    sources = ("raw_sellers", "raw_order_items", "raw_order_reviews")
+    needed = (name, _TOTALS)
     _totals = RunningTotals("seller_id", ("orders",), ("revenue", "scores", "score_sum"))
 
     def rebuild(self, change: Change, models: Models) -> None:
-        totals = change.replace("totals", self._totals.start(seller_orders(models.table)))
+        totals = change.replace(_TOTALS, self._totals.start(seller_orders(models.table)))
         change.replace(self.name, self._describe(models, totals))
 
     def patch(self, change: Change, increment: Increment) -> None:
-        now = increment.models.for_orders(increment.affected_orders("raw_order_items"))
-        # The lines are needed with and without the increment, but are picked out of the history once.
-        now = now.with_raw(raw_order_items=materialize(now.raw("raw_order_items")))
-        added, removed = seller_orders(now.table), seller_orders(increment.before(now).table)
-        difference = materialize(self._totals.difference(added, removed))
-        change.upsert("totals", self._totals.apply(change.read("totals"), difference), ["seller_id"])
+        difference = materialize(self._difference(increment))
+        change.upsert(_TOTALS, self._totals.apply(self._stored_totals(change, difference), difference), ["seller_id"])
 
         named = [rows.select("seller_id") for rows in (difference, increment.new_rows("raw_sellers"))]
-        sellers = union_all(named).distinct()
-        affected = now.with_raw(raw_sellers=matching(now.raw("raw_sellers"), sellers))
-        rows = self._describe(affected, matching(change.read("totals"), sellers))
+        sellers = stored_keys(union_all(named))
+        affected = increment.models.with_raw(raw_sellers=matching(increment.models.raw("raw_sellers"), sellers))
+        rows = self._describe(affected, matching(self._stored_totals(change, sellers), sellers))
         change.upsert(self.name, rows, ["seller_id"])
 
+    def _difference(self, increment: Increment) -> DataFrame:
+        """The affected orders' rows are needed with and without the increment, but are picked out once."""
+
+        @cache
+        def marked(table: str) -> DataFrame:
+            old, new = increment.earlier.read(table), increment.new_rows(table)
+            return old.selectExpr("*", "true AS is_old").unionByName(new.selectExpr("*", "false AS is_old"))
+
+        tables = ("raw_order_items", "raw_order_reviews")
+        affected = Models(marked).for_orders(increment.affected_orders("raw_order_items"))
+        picked = dict(zip(tables, materialize_all(*map(affected.raw, tables)), strict=True))
+        now = increment.models.with_raw(**picked)
+        before = increment.models.with_raw(**{table: rows.where("is_old") for table, rows in picked.items()})
+        return self._totals.difference(seller_orders(now.table), seller_orders(before.table))
+
+    @staticmethod
+    def _stored_totals(change: Change, sellers: DataFrame) -> DataFrame:
+        return change.read(_TOTALS, change.partitions_of(_TOTALS, sellers))
+
     def _describe(self, models: Models, totals: DataFrame) -> DataFrame:
         return describe_sellers(models.table, self._totals.readable(totals))
 
 
 INCREMENTAL_MARTS = {mart.name: mart for mart in (OrderFacts(), SellerDimension())}
-
-
-def _catch_up(warehouse: Warehouse, models: Models, name: str, first_build_at: Moment) -> DataFrame:
-    """Build a mart as of an earlier moment, refresh it, and refresh it again as a retry would."""
-    for known in (models.loaded_before(first_build_at), models, models):
-        INCREMENTAL_MARTS[name].refresh(warehouse, known)
-    return warehouse.read(name)
-
-
-def fct_orders_incremental(
-    spark: SparkSession,
-    source: Source,
-    target: str | None = None,
-    first_build_at: Moment = FIRST_BUILD_AT,
-) -> DataFrame:
-    """The order facts, built as of an earlier moment and then patched with all later loads."""
-    warehouse, models = open_warehouse(spark, target), open_models(spark, source)
-    return _catch_up(warehouse, models, "fct_orders", first_build_at)
-
-
-def dim_sellers_incremental(
-    spark: SparkSession,
-    source: Source,
-    target: str | None = None,
-    first_build_at: Moment = FIRST_BUILD_AT,
-) -> DataFrame:
-    """The seller dimension, built as of an earlier moment and then patched with all later loads."""
-    warehouse, models = open_warehouse(spark, target), open_models(spark, source)
-    return _catch_up(warehouse, models, "dim_sellers", first_build_at)

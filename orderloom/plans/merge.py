@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from orderloom.models.staging import StagingModel
-from orderloom.operators.key_sets import KeySet
+from orderloom.operators.joins import matching
+from orderloom.session import materialize
 from orderloom.warehouse import Warehouse
 
 
 def merge_versions(warehouse: Warehouse, model: StagingModel, raw: DataFrame) -> None:
     """Insert the batch's new keys, and replace stored rows that staging would rank below its own.
 
-    Only rows that change are written, and in one step. Batches may come in any order and any number
-    of times: the table always equals the staging model over all of them.
+    A scan of the stored keys finds the load months that hold rivals. Only those are read whole and
+    written anew, in one step, and not at all if nothing changes. Batches may come in any order and
+    any number of times: the table always equals the staging model over all of them.
     """
-    incoming, change = model.stage(raw), warehouse.store(model.name).begin()
-    if model.name in change:
-        stored = change.read(model.name, only=KeySet.of(incoming.select(*model.key)))
-        incoming = model.merged(stored, incoming).where("is_new").drop("is_new")
-    change.upsert(model.name, incoming, model.key)
-    warehouse.commit(model.name, change, "merged")
+    name, incoming, months = model.name, model.stage(raw), set()
+    change = warehouse.store(name).begin()
+    if name in change:
+        incoming = materialize(incoming)
+        keys = incoming.select(*model.key)
+        months = change.partitions_of(name, matching(change.read(name), keys, match_nulls=True))
+        rivals = matching(change.read(name, months), keys, match_nulls=True)
+        incoming = model.merged(rivals, incoming).where("is_new").drop("is_new")
+    change.upsert(name, incoming, model.key, moved_from=months)
+    warehouse.commit(name, change, "merged")

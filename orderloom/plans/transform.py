@@ -6,6 +6,7 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,14 @@ from orderloom.operators.joins import union_all
 from orderloom.quality.checks import Suite, bundled_suites
 from orderloom.quality.validation import failures_by_suite, validate
 from orderloom.session import cached, concurrently, small_table
-from orderloom.warehouse import Source, Warehouse, open_models, open_warehouse
+from orderloom.warehouse import Source, Warehouse, open_newest_models, open_warehouse
 
 LAYERS = ("staging", "marts")
 
 _MARTS_OF_LINES = {"fct_orders", "dim_sellers", "dim_sellers_exact"}
 
 # The column whose sum serves as a model's control total.
-_CONTROL_AMOUNTS = {
+CONTROL_AMOUNTS = {
     "stg_order_items": "price",
     "stg_order_payments": "payment_value",
     "fct_orders": "items_revenue",
@@ -45,13 +46,13 @@ def transform(
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"Unknown layers: {', '.join(sorted(unknown))}")
     if "staging" in layers:
-        for name in STAGING_MODELS:
-            warehouse.publish_view(name, models.table(name))
+        warehouse.publish_staging(models)
     if "marts" in layers:
         with _sharing_lines(models, marts) as shared:
 
             def publish(name: str) -> None:
-                warehouse.publish_view(name, warehouse.publish(name, shared.table(name), **state))
+                warehouse.commit(name, draft := warehouse.draft(name, shared, **state))
+                warehouse.publish_view(name, draft.read(name))
 
             concurrently(warehouse.spark, publish, marts, warehouse.threads)
 
@@ -67,14 +68,10 @@ def publish_audited(
     A failing mart keeps its earlier version. Returns the stored results with ``published``.
     """
     suites = [suite for suite in suites or bundled_suites("marts") if suite.table in marts]
-    drafts = {name: warehouse.store(name).begin() for name in marts}
     with _sharing_lines(models, marts) as shared:
-
-        def write(name: str) -> tuple[str, DataFrame]:
-            drafts[name].state = {}
-            return name, drafts[name].replace(name, shared.table(name))
-
-        written = dict(concurrently(warehouse.spark, write, marts, warehouse.threads))
+        changes = concurrently(warehouse.spark, partial(warehouse.draft, models=shared), marts, warehouse.threads)
+    drafts = dict(zip(marts, changes, strict=True))
+    written = {name: draft.read(name) for name, draft in drafts.items()}
 
     results = validate(suites, replace(models, stored=written).table)
     results = warehouse.validations.record(results, "marts")
@@ -101,7 +98,7 @@ def _sharing_lines(models: Models, marts: Collection[str]) -> Iterator[Models]:
 def _control_totals(warehouse: Warehouse) -> DataFrame:
     """The rows and control total of every published model that has rows."""
     amounts = union_all(
-        warehouse.view(name).selectExpr(f"'{name}' AS model", f"{_CONTROL_AMOUNTS.get(name, 'NULL')} AS amount")
+        warehouse.view(name).selectExpr(f"'{name}' AS model", f"{CONTROL_AMOUNTS.get(name, 'NULL')} AS amount")
         for name in (*STAGING_MODELS, *STANDARD_MARTS)
     )
     return amounts.groupBy("model").agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
@@ -114,7 +111,7 @@ def build_models(
     first_build_at: Moment = date(2024, 12, 1),
 ) -> DataFrame:
     """Build all models as of an earlier moment, refresh them layer by layer, and compare sizes."""
-    warehouse, models = open_warehouse(spark, target), open_models(spark, source)
+    warehouse, models = open_warehouse(spark, target), open_newest_models(spark, source)
     transform(warehouse, models.loaded_before(first_build_at))
     first = _control_totals(warehouse).select("model", F.col("rows").alias("first_rows"))
     for layer in LAYERS:
@@ -130,14 +127,14 @@ def build_models(
         .agg(
             total("first_rows").alias("first_rows"),
             total("rows").alias("final_rows"),
-            F.when(F.col("model").isin(*_CONTROL_AMOUNTS), total("amount")).alias("amount"),
+            F.when(F.col("model").isin(*CONTROL_AMOUNTS), total("amount")).alias("amount"),
         )
     )
 
 
 def mart_tests(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Every check on the freshly built marts, and whether its mart was therefore published."""
-    results = publish_audited(open_warehouse(spark, target), open_models(spark, source))
+    results = publish_audited(open_warehouse(spark, target), open_newest_models(spark, source))
     return results.select(
         F.col("table_name").alias("model"),
         "check_name",

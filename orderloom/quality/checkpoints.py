@@ -10,14 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import ratio
 from orderloom.models.layers import Models
 from orderloom.quality.checks import RowCheck, Suite, bundled_suites, suite_for
 from orderloom.quality.validation import gate, summarize, validate, with_failed_columns
-from orderloom.warehouse import Source, Warehouse, open_models, open_warehouse
+from orderloom.warehouse import Source, Warehouse, open_newest_models, open_warehouse
 
 # The moments that the validation history looks back to; the last run is made twice, as by a retry.
 HISTORY_MOMENTS = (
@@ -43,10 +43,10 @@ def run_checkpoint(
 
 
 def run_tests(
-    warehouse: Warehouse, models: Models, bundle: str, run_at: datetime | None = None
+    warehouse: Warehouse, models: Models, bundle: str, run_at: datetime | None = None, known: Sequence[Row] = ()
 ) -> DataFrame:
     """Run the bundled ``sources`` or ``relationships`` tests, and store the results."""
-    results = validate(bundled_suites(bundle), models.table)
+    results = validate(bundled_suites(bundle), models.table, known)
     return warehouse.validations.record(results, bundle, run_at)
 
 
@@ -57,7 +57,7 @@ def raw_checkpoint(
     suites: Sequence[Suite] | None = None,
 ) -> DataFrame:
     """Every check of the raw suites, over all raw rows, repeats included."""
-    results = run_checkpoint(open_warehouse(spark, target), open_models(spark, source), "raw", suites)
+    results = run_checkpoint(open_warehouse(spark, target), open_newest_models(spark, source), "raw", suites)
     return results.select(*_CHECK, "success")
 
 
@@ -68,7 +68,7 @@ def staging_checkpoint(
     suites: Sequence[Suite] | None = None,
 ) -> DataFrame:
     """The same checks on the staged rows, where only faults that would reach the marts remain."""
-    warehouse, models = open_warehouse(spark, target), open_models(spark, source)
+    warehouse, models = open_warehouse(spark, target), open_newest_models(spark, source)
     share = ratio("unexpected_count", "table_rows").alias("unexpected_share")
     return run_checkpoint(warehouse, models, "staging", suites).select(*_CHECK, share, "success")
 
@@ -91,7 +91,7 @@ def source_tests(
     spark: SparkSession, source: Source, target: str | None = None, enforce: bool = False
 ) -> DataFrame:
     """The not-null and uniqueness tests of the sources; a repeated value is one failure."""
-    results = run_tests(open_warehouse(spark, target), open_models(spark, source), "sources")
+    results = run_tests(open_warehouse(spark, target), open_newest_models(spark, source), "sources")
     if enforce:
         gate(results)
     return results.select(
@@ -107,7 +107,7 @@ def relationship_tests(
     spark: SparkSession, source: Source, target: str | None = None, enforce: bool = False
 ) -> DataFrame:
     """For every id by which one staged table points at another, the rows that find no parent."""
-    results = run_tests(open_warehouse(spark, target), open_models(spark, source), "relationships")
+    results = run_tests(open_warehouse(spark, target), open_newest_models(spark, source), "relationships")
     if enforce:
         gate(results)
     return results.select(
@@ -128,7 +128,7 @@ def validation_history(
     moments: Sequence[datetime] = HISTORY_MOMENTS,
 ) -> DataFrame:
     """Check the raw layer as it stood at each of the moments, and show how each check developed."""
-    warehouse, models = open_warehouse(spark, target), open_models(spark, source)
+    warehouse, models = open_warehouse(spark, target), open_newest_models(spark, source)
     for run_at in moments:
         run_checkpoint(warehouse, models.loaded_by(run_at), run_at=run_at)
     runs = warehouse.validations.read().where(F.col("subject") == "raw")
@@ -153,5 +153,5 @@ def quarantine_rows(warehouse: Warehouse, rows: DataFrame, suite: Suite) -> Data
 def order_item_quarantine(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The raw order lines that fail a row check, stored apart from those that pass."""
     suite = suite_for("raw_order_items", bundled_suites("raw"))
-    lines = open_models(spark, source).table(suite.table)
+    lines = open_newest_models(spark, source).table(suite.table)
     return quarantine_rows(open_warehouse(spark, target), lines, suite)

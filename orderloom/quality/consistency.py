@@ -9,7 +9,7 @@ from orderloom.models.geography import address_points, commonest_names
 from orderloom.models.marts import ABANDONED, DELIVERED, UNDER_WAY
 from orderloom.operators.joins import lookup, union_all
 from orderloom.sources.registry import LOADED_AT
-from orderloom.warehouse import Source, open_models
+from orderloom.warehouse import Source, open_newest_models
 
 ZIP_PREFIX_DIGITS = 5
 
@@ -36,7 +36,7 @@ def order_timeline_checks(spark: SparkSession, source: Source) -> DataFrame:
         for rule, is_broken in _STATUS_RULES.items()
     ]
     times = ("purchased_at", "approved_at", "shipped_at", "delivered_at")
-    orders = open_models(spark, source).table("fct_orders", "order_id", "order_status", "is_delivered", *times)
+    orders = open_newest_models(spark, source).table("fct_orders", "order_id", "order_status", "is_delivered", *times)
     broken = orders.selectExpr("*", as_rows(findings)).where("is_broken")
     return broken.select("order_id", "rule_name", "order_status", "gap_seconds")
 
@@ -47,7 +47,7 @@ def status_regressions(spark: SparkSession, source: Source) -> DataFrame:
     Staging trusts the newest load, so a source that sends an old state again reopens an order and
     lowers the delivery rate. ``furthest_loaded_at`` is when the ``furthest_status`` was last seen.
     """
-    models = open_models(spark, source)
+    models = open_newest_models(spark, source)
     steps = {status: step for step, status in enumerate(UNDER_WAY)}
     steps |= dict.fromkeys((DELIVERED, *ABANDONED), len(UNDER_WAY))
     progress = f"CASE order_status {' '.join(f'WHEN {literal(name)} THEN {step}' for name, step in steps.items())} END"
@@ -70,7 +70,7 @@ def address_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     The ``finding`` is the first that applies: ``unknown_prefix``, ``other_state``, ``misspelt_state``
     if only case or spaces differ, or ``lost_zeros`` if the prefix is known once it is padded.
     """
-    models = open_models(spark, source)
+    models = open_newest_models(spark, source)
     addresses = union_all(
         models.table(f"stg_{party}s", f"{party}_id", f"{party}_zip_code_prefix", f"{party}_state")
         .toDF("party_id", "zip_code_prefix", "state")

@@ -13,7 +13,7 @@ from orderloom.operators.ranking import heavy_hitters, most_frequent
 from orderloom.quality.checks import NotNull, RowCheck, Suite, Unique, bundled_suites
 from orderloom.session import small_table
 from orderloom.sources.registry import LOADED_AT, RAW_TABLES, RawTable
-from orderloom.warehouse import Source, open_models
+from orderloom.warehouse import Source, open_newest_models
 
 # The raw columns whose commonest values decide how evenly joins and groupings spread.
 SKEW_PRONE_COLUMNS = (
@@ -28,7 +28,7 @@ def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
 
     A key is ``ambiguous`` if its latest load holds several versions, so that a tie rule decides.
     """
-    models = open_models(spark, source)
+    models = open_newest_models(spark, source)
 
     def keyed(table: str, key: str) -> DataFrame:
         others = [column for column in RAW_TABLES[table].columns if column != key]
@@ -63,7 +63,7 @@ def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 def unexpected_values(spark: SparkSession, source: Source) -> DataFrame:
     """Each raw spelling that a set, range or length check faults: how often, and since when."""
-    models = open_models(spark, source)
+    models = open_newest_models(spark, source)
 
     def faulted(suite: Suite) -> DataFrame:
         rows = models.table(suite.table)
@@ -85,7 +85,7 @@ def unexpected_values(spark: SparkSession, source: Source) -> DataFrame:
 
 def cast_failures(spark: SparkSession, source: Source) -> DataFrame:
     """For every column that staging types, how much raw text would make strict typing fail."""
-    models = open_models(spark, source)
+    models = open_newest_models(spark, source)
 
     def tally(model: StagingModel) -> DataFrame:
         unreadable = {
@@ -110,7 +110,7 @@ def cast_failures(spark: SparkSession, source: Source) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, distinct values, lengths and the commonest value of every raw column, all exact."""
-    models = open_models(spark, source)
+    models = open_newest_models(spark, source)
 
     def cells(table: RawTable) -> DataFrame:
         rows = models.table(table.name).withColumn("table_name", F.lit(table.name))
@@ -139,7 +139,7 @@ def raw_column_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def dominant_keys_approx(spark: SparkSession, source: Source, one_in: int = 100) -> DataFrame:
     """The sellers, products and zip prefixes that hold at least one in ``one_in`` raw values."""
-    models = open_models(spark, source)
+    models = open_newest_models(spark, source)
     return union_all(
         heavy_hitters(models.table(table), column, one_in).select(
             F.lit(column).alias("column_name"),

@@ -6,6 +6,8 @@ loads with each other instead.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,13 @@ from orderloom.models.staging import ORDER_ITEMS, ORDER_PAYMENTS, ORDERS, Stagin
 from orderloom.operators.calendars import fill_quiet_days
 from orderloom.operators.joins import lookup, union_all
 from orderloom.operators.ranking import exact_percentiles
-from orderloom.quality.checks import Between, InSet, Suite, bundled_suites
+from orderloom.quality.checks import Between, InSet, Length, RowCheck, Suite, bundled_suites
 from orderloom.sources.registry import LOADED_AT
-from orderloom.warehouse import Source, open_models
+from orderloom.warehouse import Source, open_newest_models
+
+_WATCHED = (InSet, Length, Between)
+# A range no wider than this is a scale, such as a score, on which every step matters.
+_WIDEST_SCALE = 100
 
 
 def load_volume_anomalies(
@@ -28,7 +34,7 @@ def load_volume_anomalies(
 
     Unlike fixed bounds on the row count, this follows a growing business.
     """
-    models = open_models(spark, source)
+    models = open_newest_models(spark, source)
     rows = union_all(
         models.table(suite.table).select(F.lit(suite.table).alias("table_name"), date_of(LOADED_AT).alias("load_date"))
         for suite in bundled_suites("raw")
@@ -50,7 +56,7 @@ def load_lag(spark: SparkSession, source: Source) -> DataFrame:
 
     This says how long to wait before a month's figures can be taken as final.
     """
-    models = open_models(spark, source)
+    models = open_newest_models(spark, source)
 
     def arrivals(model: StagingModel) -> DataFrame:
         versions = model.typed(models.table(model.source).where(model.is_complete), model.key)
@@ -65,14 +71,16 @@ def load_lag(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def value_drift(spark: SparkSession, source: Source) -> DataFrame:
-    """How far the values of each column with a set or range check moved from one load month to the next.
+    """How far the values of each column with a set, range or length check moved from month to month.
 
     ``shift`` is the total variation distance: the share of the month's rows that would have to
-    change to restore the mix of the calendar month before, null if that had no load. Numbers are
-    compared in bands that double in width, so prices that suddenly come in cents stand out.
+    change to restore the mix of the calendar month before, null if that had no load. Codes and short
+    scales are compared value by value. Other numbers fall in bands that double in width, so prices
+    that suddenly come in cents stand out. Missing, unreadable, too low, too high and otherwise
+    unexpected values each make a band.
     """
-    models, column = open_models(spark, source), ["table_name", "column_name"]
-    suites = [suite for suite in bundled_suites("raw") if suite.of_kind(InSet) or suite.of_kind(Between)]
+    models, column = open_newest_models(spark, source), ["table_name", "column_name"]
+    suites = [suite for suite in bundled_suites("raw") if suite.of_kind(_WATCHED)]
     banded = union_all(_banded_values(models.table(suite.table), suite) for suite in suites)
     counts = aggregate(banded, [*column, "load_month", "band"], size="count(*)")
     shares = counts.withColumn("share", F.col("size") / F.sum("size").over(Window.partitionBy(*column, "load_month")))
@@ -86,13 +94,21 @@ def value_drift(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _banded_values(rows: DataFrame, suite: Suite) -> DataFrame:
-    """One row per raw row and watched column, with the value as one of a few dozen bands."""
-    bands = {check.column: f"if({check.faults(rows)}, 'unexpected', {check.column})" for check in suite.of_kind(InSet)}
-    numbers = {check.column: F.expr(as_number(check.column)) for check in suite.of_kind(Between)}
-    for name in numbers:
-        bands[name] = f"if({name} < 0, 'negative', string(length(bin(try_cast({name} AS bigint)))))"
-    return rows.withColumns(numbers).select(
-        F.lit(suite.table).alias("table_name"),
-        start_of_month(LOADED_AT).alias("load_month"),
-        F.expr(as_rows({"column_name": literal(name), "band": band} for name, band in bands.items())),
+    """One row per raw row and watched column, with the band of its value."""
+    bands = ({"column_name": literal(check.column), "band": _band(check, rows)} for check in suite.of_kind(_WATCHED))
+    return rows.select(
+        F.lit(suite.table).alias("table_name"), start_of_month(LOADED_AT).alias("load_month"), F.expr(as_rows(bands))
     )
+
+
+def _band(check: RowCheck, rows: DataFrame) -> str:
+    if not isinstance(check, Between):
+        return f"if({check.faults(rows)}, 'unexpected', {check.column})"
+    low = -math.inf if check.minimum is None else check.minimum
+    high = math.inf if check.maximum is None else check.maximum
+    doubling = "int(signum(number)) * length(bin(try_cast(abs(number) * 128 AS bigint)))"
+    step = "floor(number)" if high - low <= _WIDEST_SCALE else doubling
+    bands = f"""CASE WHEN {check.column} IS NULL THEN NULL WHEN number IS NULL THEN 'unreadable'
+        WHEN number < {literal(low)} THEN 'too low' WHEN number > {literal(high)} THEN 'too high'
+        ELSE coalesce(string({step}), 'too high') END"""
+    return f"transform(array({as_number(check.column)}), number -> {bands})[0]"

@@ -10,12 +10,12 @@ from orderloom.models.marts import seller_orders
 from orderloom.models.staging import CATEGORY, STAGING_MODELS, StagingModel, category_translations
 from orderloom.operators.joins import lookup, not_matching, union_all
 from orderloom.session import small_table
-from orderloom.warehouse import Source, open_models
+from orderloom.warehouse import Source, open_newest_models
 
 
 def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """The fate of every raw row in staging: dropped for a missing id, superseded, tied or kept."""
-    models = open_models(spark, source)
+    models = open_newest_models(spark, source)
 
     def keyed(model: StagingModel) -> DataFrame:
         key = F.array(*[F.col(name).cast("string") for name in model.key])
@@ -45,7 +45,7 @@ def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 def payment_reconciliation(spark: SparkSession, source: Source, tolerance_cents: int = 1) -> DataFrame:
     """The orders whose payments differ from price plus freight, with the likely reason."""
     amounts = ("items_count", "items_revenue", "freight_total", "total_paid", "payment_methods_count")
-    orders = open_models(spark, source).table("fct_orders", "order_id", "order_status", *amounts)
+    orders = open_newest_models(spark, source).table("fct_orders", "order_id", "order_status", *amounts)
     due = "items_revenue + freight_total"
     # Most orders are paid exactly, and are let go before the costlier conversion to cents.
     gaps = orders.where(f"total_paid != {due}").selectExpr(
@@ -66,7 +66,7 @@ def payment_reconciliation(spark: SparkSession, source: Source, tolerance_cents:
 
 def untranslated_categories(spark: SparkSession, source: Source) -> DataFrame:
     """The categories that reach the marts without an English name, and the sales they affect."""
-    models = open_models(spark, source)
+    models = open_newest_models(spark, source)
     translated = category_translations(models.table("raw_category_translation")).dropna()
     products = models.table("stg_products", "product_id", CATEGORY).dropna()
     sales = (
@@ -91,7 +91,7 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     The order facts lose the lines of unknown orders. The seller dimension loses unknown sellers
     and counts a line once per review of its order.
     """
-    models = open_models(spark, source)
+    models = open_newest_models(spark, source)
     sold = seller_orders(models.table)
     orders = models.table("stg_orders", "order_id").withColumn("known_order", F.lit(True))
     sellers = models.table("stg_sellers", "seller_id").withColumn("known_seller", F.lit(True))

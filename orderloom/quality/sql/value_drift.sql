@@ -1,13 +1,24 @@
-WITH numbers(table_name, column_name, _loaded_at, number) AS (
-    SELECT 'raw_order_items', 'price', _loaded_at, as_number(price) FROM raw_order_items
-    UNION ALL SELECT 'raw_order_items', 'freight_value', _loaded_at, as_number(freight_value) FROM raw_order_items
-    UNION ALL SELECT 'raw_order_payments', 'payment_value', _loaded_at, as_number(payment_value) FROM raw_order_payments
-    UNION ALL SELECT 'raw_order_payments', 'payment_installments', _loaded_at, as_number(payment_installments)
+WITH numbers(table_name, column_name, _loaded_at, text, low, high) AS (
+    SELECT 'raw_order_items', 'price', _loaded_at, price, 0.01, NULL FROM raw_order_items
+    UNION ALL SELECT 'raw_order_items', 'freight_value', _loaded_at, freight_value, 0, NULL FROM raw_order_items
+    UNION ALL SELECT 'raw_order_payments', 'payment_value', _loaded_at, payment_value, 0, NULL FROM raw_order_payments
+    UNION ALL SELECT 'raw_order_payments', 'payment_installments', _loaded_at, payment_installments, 0, 24
     FROM raw_order_payments
-    UNION ALL SELECT 'raw_order_reviews', 'review_score', _loaded_at, as_number(review_score) FROM raw_order_reviews
+    UNION ALL SELECT 'raw_order_reviews', 'review_score', _loaded_at, review_score, 1, 5 FROM raw_order_reviews
 ), banded(table_name, column_name, _loaded_at, band) AS (
-    SELECT * EXCLUDE (number), if(number < 0, 'negative', length(bin(TRY_CAST(floor(number) AS BIGINT)))::VARCHAR)
-    FROM numbers
+    SELECT table_name, column_name, _loaded_at, CASE
+        WHEN text IS NULL THEN NULL
+        WHEN number IS NULL THEN 'unreadable'
+        WHEN number < low THEN 'too low'
+        WHEN number > high OR number >= 2 ** 56 THEN 'too high'
+        WHEN high IS NOT NULL THEN floor(number)::BIGINT::VARCHAR
+        WHEN number = 0 THEN 'zero'
+        ELSE greatest(floor(log2(number)), -7)::BIGINT::VARCHAR
+    END
+    FROM (SELECT *, as_number(text) AS number FROM numbers)
+    UNION ALL
+    SELECT 'raw_customers', 'customer_state', _loaded_at, if(length(customer_state) != 2, 'unexpected', customer_state)
+    FROM raw_customers
     UNION ALL
     SELECT 'raw_orders', 'order_status', _loaded_at, if(order_status NOT IN (
         'created', 'approved', 'invoiced', 'processing', 'shipped', 'delivered', 'unavailable', 'canceled'

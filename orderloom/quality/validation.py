@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from orderloom.functions.sql_text import aggregate, aliased, as_rows, literal, quoted
 from orderloom.functions.text import LIST_SEPARATOR, joined_list, sorted_list
@@ -22,24 +22,31 @@ class ChecksFailed(RuntimeError):
         self.suites = list(suites)
 
 
-def validate(suites: Iterable[Suite], table: TableReader) -> DataFrame:
+def validate(suites: Iterable[Suite], table: TableReader, known: Iterable[Row] = ()) -> DataFrame:
     """One row per check of the suites; a failure never keeps another check from running.
 
     Beside ``suite``, ``table_name``, ``check_name``, ``column_name`` and ``success`` it counts the
     ``table_rows``, the ``checked_rows`` that have a value and the faulted rows, ``unexpected_count``.
     Checks on keys add ``unexpected_keys``, the distinct faulted values, and any ``parent_table``.
+    Repeated keys are not counted again if they are among the ``known`` results on the same rows.
     """
-    return union_all(results for suite in suites for results in _suite_results(suite, table))
+    counted = {(row.table_name, row.column_name): row for row in known if row.check_name == Unique.name}
+    return union_all(results for suite in suites for results in _suite_results(suite, table, counted))
 
 
-def _suite_results(suite: Suite, table: TableReader) -> Iterator[DataFrame]:
+def _suite_results(suite: Suite, table: TableReader, counted: Mapping[tuple[str, str], Row]) -> Iterator[DataFrame]:
     """All row checks and the row count share one scan; each check on keys adds a grouping."""
     columns = dict.fromkeys(check.column for check in suite.checks if not isinstance(check, RowCount))
     rows = table(suite.table, *columns)
     if suite.of_kind(RowCheck) or suite.of_kind(RowCount):
         yield rows.selectExpr(as_rows(_row_results(suite, rows)))
     for check in suite.of_kind(Unique):
-        yield _key_result(suite, check, _value_counts(rows, check), "occurrences > 1")
+        if earlier := counted.get((suite.table, check.column)):
+            counts = (f"{earlier[name]}L" for name in ("table_rows", "checked_rows", "unexpected_count"))
+            result = _result(suite, check, *counts) | {"unexpected_keys": f"{earlier.unexpected_keys}L"}
+            yield rows.sparkSession.range(1, numPartitions=1).selectExpr(*aliased(result))
+        else:
+            yield _key_result(suite, check, _value_counts(rows, check), "occurrences > 1")
     for check in suite.of_kind(Relationships):
         parents = table(check.parent, check.parent_column or check.column).toDF("parent_value").distinct()
         counts = _value_counts(rows, check)

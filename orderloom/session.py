@@ -34,6 +34,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keys that are too many to broadcast still keep most other rows of a large table out of a shuffle.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "2g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "50000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "50000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**28),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(2**28),
     # A load splits its rows between a table and its quarantine, which needs no sort with both files open.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # The streams drop nothing as late, so their state outgrows the heap.

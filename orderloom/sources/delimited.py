@@ -1,104 +1,51 @@
-"""Read CSV files as text, by position, putting up with malformed records.
+"""Split CSV records into text columns, by position, putting up with the wrong number of fields.
 
-The first record of a file is its header and is skipped. Fields may be quoted, and then hold commas,
-line breaks and doubled quotes. Nothing is trimmed. A short record is padded with nulls, a long one
-is cut, and either keeps its original text in ``_ragged_text``.
+Fields may be quoted, and then hold commas, line breaks and doubled quotes. Nothing is trimmed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.functions.sql_text import aliased, literal, quoted
-from orderloom.operators.joins import union_all
-from orderloom.sources.folders import literal_path
-from orderloom.sources.landing import ORIGIN, LandingZone
-from orderloom.sources.large_files import files_to_rejoin, read_lines, rejoin_records, split_fields
-from orderloom.sources.parquet import ANY_FILE_AGE
-from orderloom.sources.registry import RawTable
-
-RAGGED_TEXT = "_ragged_text"
-SPLIT_ABOVE_BYTES = 256 * 2**20
-MIN_BYTES_PER_TASK = 2 * 2**20
-
-# Spark's parser sets aside room for a fixed number of fields, and fails on a record with more.
-MAX_FIELDS = 250_000
+from orderloom.sources.records import FIELD
 
 # The field values that the export writes for a missing value.
 NULL_TOKENS = ("", "NULL", "null", "None")
 
+_RAGGED = "_ragged"
 _DIALECT = {
-    "sep": ",",
-    "quote": '"',
     "escape": '"',
     # Left unset, this is the NUL character, which is then lost next to a quote.
     "charToEscapeQuoteEscaping": '"',
-    "maxColumns": str(MAX_FIELDS),
-    "encoding": "UTF-8",
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": RAGGED_TEXT,
-    # Only a record that is parsed in full shows whether it has the right number of fields.
-    "columnPruning": "false",
+    "columnNameOfCorruptRecord": _RAGGED,
 }
+# Spark's parser takes U+FFFF for the end of a record, so that character is escaped while it runs.
+_ESCAPES = (("\ufffe", "\ufffe-"), ("\uffff", "\ufffe+"))
 
 
-@dataclass(frozen=True)
-class CsvFile:
-    """A file to read: its ``path``, the same as Spark reports it in a scan, and its size."""
-
-    path: str
-    uri: str
-    size_bytes: int
-
-
-def read_csv(
-    landing: LandingZone,
-    table: RawTable,
-    files: Sequence[CsvFile],
-    split_above_bytes: int = SPLIT_ABOVE_BYTES,
-) -> DataFrame:
-    """One row per record of some landed files: the table's columns, ``_ragged_text`` and the origin.
+def split_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the fields of each record's ``text`` as ``columns``, and ``is_ragged`` if there are more or fewer.
 
-    Spark gives a file whose records may span lines to a single task. That suits small files; large
-    ones are inspected first, so that many tasks can share them. Tiny files share a task, so that
-    they do not end up as so many tiny Parquet files.
+    A short record is padded with nulls. A long one is cut before Spark's parser sees it, since that
+    has room for only so many fields.
     """
-    spark, line_ending = landing.spark, landing.line_ending(table.name)
-    small = [literal_path(file.path) for file in files if file.size_bytes <= split_above_bytes]
-    large = {file.uri: literal_path(file.path) for file in files if file.size_bytes > split_above_bytes}
-    intricate = files_to_rejoin(read_lines(spark, list(large.values()), line_ending)) if large else set()
-    plain = [path for uri, path in large.items() if uri not in intricate]
+    surplus = literal(rf"(?s)\A((?:{FIELD},){{{len(columns)}}}).+")
+    text = f"if(is_broken, NULL, regexp_replace(text, {surplus}, '$1'))"
+    values = {name: f"_fields.{quoted(name)}" for name in columns}
+    for plain, escaped in _ESCAPES:
+        text = f"replace({text}, '{plain}', '{escaped}')"
+    for plain, escaped in reversed(_ESCAPES):
+        values = {name: f"replace({value}, '{escaped}', '{plain}')" for name, value in values.items()}
 
-    scans = [
-        _parse_files(spark.read.options(multiLine=whole_files, lineSep=line_ending), table, paths)
-        for paths, whole_files in ((small, True), (plain, False))
-        if paths
-    ]
-    records = [scan.selectExpr("*", *aliased(ORIGIN)) for scan in scans]
-    if intricate:
-        lines = read_lines(spark, [large[uri] for uri in intricate], line_ending)
-        records.append(split_fields(rejoin_records(lines, line_ending), table.columns, RAGGED_TEXT))
-    rows = normalize_nulls(union_all(records), table.columns)
-    return rows if large else rows.coalesce(1 + sum(file.size_bytes for file in files) // MIN_BYTES_PER_TASK)
-
-
-def stream_csv(landing: LandingZone, table: RawTable, files_per_batch: int, most_bytes: int | None = None) -> DataFrame:
-    """The rows of ``read_csv`` as a stream over the files that land for a table, or those up to a size."""
-    reader = landing.spark.readStream.options(
-        multiLine=True,
-        lineSep=landing.line_ending(table.name),
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge=ANY_FILE_AGE,
-        **landing.listing_options(table.name),
-    )
-    records = _parse_files(reader, table, literal_path(landing.folder(table.name)))
-    if most_bytes is not None:
-        records = records.where(f"_metadata.file_size <= {most_bytes}")
-    return normalize_nulls(records.selectExpr("*", *aliased(ORIGIN)), table.columns)
+    schema = ", ".join(f"{quoted(name)} string" for name in (*columns, _RAGGED))
+    parsed = records.withColumn("_fields", F.from_csv(F.expr(text), schema, _DIALECT))
+    split = parsed.selectExpr(*records.columns, *aliased(values), f"_fields.{_RAGGED} IS NOT NULL AS is_ragged")
+    return normalize_nulls(split, columns)
 
 
 def normalize_nulls(rows: DataFrame, columns: Sequence[str], tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
@@ -106,7 +53,3 @@ def normalize_nulls(rows: DataFrame, columns: Sequence[str], tokens: Sequence[st
     values, missing = {name: quoted(name) for name in rows.columns}, ", ".join(map(literal, tokens))
     normalized = {name: f"if({values[name]} IN ({missing}), NULL, {values[name]})" for name in columns}
     return rows.selectExpr(*aliased(values | normalized))
-
-
-def _parse_files(reader: DataFrameReader | DataStreamReader, table: RawTable, paths: str | list[str]) -> DataFrame:
-    return reader.schema(table.text_schema.add(RAGGED_TEXT, "string")).options(header=True, **_DIALECT).csv(paths)

@@ -43,9 +43,9 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._child(name))
 
-    def size(self, name: str) -> int:
-        """The bytes stored under a name."""
-        return self._files.getContentSummary(self._child(name)).getLength()
+    def uri(self) -> str:
+        """The folder's path in a form that means the same in every application."""
+        return self._files.makeQualified(self._child("")).toString()
 
     def _matching(self, pattern: str):
         return self._files.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")) or []

@@ -54,7 +54,7 @@ def landed_headers(landing: LandingZone) -> DataFrame:
     """The first line of every file in a landing zone, as ``header``."""
 
     def first_lines(table: str) -> DataFrame:
-        reader = landing.spark.read.options(lineSep=landing.line_ending(table), **landing.listing_options(table))
+        reader = landing.spark.read.options(lineSep="\n", **landing.listing_options(table))
         lines = reader.text(literal_path(landing.folder(table))).where("_metadata.file_block_start = 0")
         numbered = lines.selectExpr("value", "monotonically_increasing_id() AS line", *aliased(ORIGIN))
         return aggregate(numbered, list(ORIGIN), header="min_by(value, line)", table_name=literal(table))

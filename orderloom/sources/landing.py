@@ -11,7 +11,7 @@ or cuts a large file into parts that each start with a header, states them in th
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from orderloom.functions.dates import date_of
 from orderloom.functions.sql_text import aliased, literal
 from orderloom.operators.joins import union_all
 from orderloom.sources.folders import Folder, literal_path
-from orderloom.sources.parquet import ParquetExport
+from orderloom.sources.parquet import ANY_FILE_AGE, ParquetExport
 from orderloom.sources.registry import RAW_TABLES, select_tables
 
 BYTES_PER_MB = 2**20
@@ -34,6 +34,8 @@ PART_KEY = (*FILE_KEY, "part_name")
 # Where a row physically came from; the keys above are derived from these columns.
 ORIGIN = {"_uri": "_metadata.file_path", "_modified_ms": "unix_millis(_metadata.file_modification_time)"}
 
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def with_part_key(rows: DataFrame) -> DataFrame:
     """Add the ``PART_KEY`` columns to rows that have the ``ORIGIN`` columns."""
@@ -49,6 +51,11 @@ def with_part_key(rows: DataFrame) -> DataFrame:
     )
 
 
+def _as_parts(listing: DataFrame, table: str) -> DataFrame:
+    columns = {"table_name": literal(table), "path": "path", "size_bytes": "length", **ORIGIN}
+    return with_part_key(listing.selectExpr(*aliased(columns)))
+
+
 def _path_label(name: str) -> str:
     """The value of a ``name=value`` folder, which is escaped as a folder name and again as a URI."""
     return _unescaped(_unescaped(f"get(regexp_extract_all(_uri, '/{name}=([^/]+)/'), 0)"))
@@ -63,24 +70,18 @@ class LandingZone:
     """A landing zone under ``root``.
 
     A table's folder is ``folder_prefix`` plus its name. In a ``flat`` zone all files land in the
-    root instead, and a word in a file's name tells its table. The files of the tables in ``crlf``
-    end their records with a carriage return and a line feed, all others with a line feed.
+    root instead, and a word in a file's name tells its table.
     """
 
     spark: SparkSession
     root: str
     folder_prefix: str = ""
     flat: bool = False
-    crlf: Collection[str] = ()
 
     def folder(self, table: str) -> str:
         """Where the files of a table land."""
         return self.root if self.flat else f"{self.root.rstrip('/')}/{self.folder_prefix}{table}"
 
-    def line_ending(self, table: str) -> str:
-        """What ends a record in the files of a table."""
-        return "\r\n" if table in self.crlf else "\n"
-
     def listing_options(self, table: str) -> dict[str, str]:
         """The options by which a file source finds just the files of a table in its folder."""
         by_name = {"pathGlobFilter": f"*{RAW_TABLES[table].file_word}*"} if self.flat else {}
@@ -94,8 +95,13 @@ class LandingZone:
     def parts(self, table: str) -> DataFrame:
         """One row per physical file of a table, without opening any. Fails if there is no folder."""
         listing = self.spark.read.load(literal_path(self.folder(table)), "binaryFile", **self.listing_options(table))
-        columns = {"table_name": literal(table), "path": "path", "size_bytes": "length", **ORIGIN}
-        return with_part_key(listing.selectExpr(*aliased(columns)))
+        return _as_parts(listing, table)
+
+    def stream_parts(self, table: str, files_per_batch: int) -> DataFrame:
+        """The rows of ``parts`` as a stream, one for each path that appears."""
+        reader = self.spark.readStream.format("binaryFile").schema(_LISTING).options(**self.listing_options(table))
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        return _as_parts(reader.load(literal_path(self.folder(table))), table)
 
     def tables(self) -> list[str]:
         """The tables that have a folder. Fails if none has."""

@@ -13,6 +13,7 @@ _ARCHIVE_SCHEMA = "file_name string, table_name string, landed_at timestamp_ntz,
 
 # By default a stream would ignore a file that is copied in with an old modification time.
 ANY_FILE_AGE = "36500d"
+BYTES_PER_BATCH = 64 * 2**30
 
 
 @dataclass(frozen=True)
@@ -31,11 +32,18 @@ class ParquetExport:
         """The archive of landed files, with one row for each record of each file."""
         return self.spark.read.schema(_ARCHIVE_SCHEMA).parquet(f"{literal_path(self.folder)}/landing_records.parquet")
 
-    def stream(self, table: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
-        """The rows of a table as its files appear; a backlog comes in batches of bounded size."""
+    def stream(self, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+        """The rows of a table as its files appear."""
         if not Folder(self.spark, self.folder).has(f"{table}.parquet"):
             raise FileNotFoundError(f"{self.folder}/{table}.parquet")
-        reader = self.spark.readStream.schema(RAW_TABLES[table].schema)
         # A stream takes a single file only if a wildcard pattern names it, hence the braces.
         pattern = f"{literal_path(self.folder)}/{{{table}.parquet}}"
-        return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE).parquet(pattern)
+        return stream_parquet(self.spark, table, pattern, bytes_per_batch)
+
+
+def stream_parquet(
+    spark: SparkSession, table: str, pattern: str, bytes_per_batch: int = BYTES_PER_BATCH, **options: str
+) -> DataFrame:
+    """The rows of a raw table in the files that match a pattern; a backlog comes in batches of bounded size."""
+    reader = spark.readStream.schema(RAW_TABLES[table].schema).options(maxFileAge=ANY_FILE_AGE, **options)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)

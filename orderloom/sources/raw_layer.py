@@ -8,7 +8,7 @@ and recorded, or neither.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,9 +19,11 @@ from orderloom.functions.dates import Moment, moment
 from orderloom.functions.sql_text import aggregate
 from orderloom.operators.joins import union_all
 from orderloom.progress import Listener, log_progress
-from orderloom.session import concurrently, small_table
-from orderloom.sources.delimited import RAGGED_TEXT, SPLIT_ABOVE_BYTES, CsvFile, read_csv
-from orderloom.sources.landing import FILE_KEY, ORIGIN, PART_KEY, LandingZone
+from orderloom.session import concurrently
+from orderloom.sources.database import Database
+from orderloom.sources.delimited import split_fields
+from orderloom.sources.landing import FILE_KEY, PART_KEY, LandingZone
+from orderloom.sources.records import read_records
 from orderloom.sources.registry import LOADED_AT, RAW_TABLES, SOURCE_FILE, RawTable, select_tables
 from orderloom.sources.store import Change, Snapshot, Store
 
@@ -31,20 +33,23 @@ logger = logging.getLogger(__name__)
 # because a newer file had their name; they stay out of later loads too.
 ROWS, QUARANTINE, HISTORY, RETIRED = "rows", "quarantine", "history", "retired"
 
+# A backlog is read so many files at a time, which bounds the list of paths. All steps share one commit.
+FILES_PER_STEP = 10_000
+
 # Spark skips Parquet data by a date but not by a timestamp without zone, so rows are stored with both.
 _LOAD_DATE = "_load_date"
 _WITH_LOAD_DATE = ("*", f"date({LOADED_AT}) AS {_LOAD_DATE}")
 
 # What the history counts, as conditions on a written record.
 _COUNTS = {
-    "record_count": "is_bad IS NOT NULL",
-    "rows_loaded": "NOT is_bad",
-    "rows_ragged": f"NOT is_bad AND {RAGGED_TEXT} IS NOT NULL",
-    "rows_quarantined": "is_bad",
+    "record_count": "is_ragged IS NOT NULL",
+    "rows_loaded": "is_ragged IS NOT NULL AND reason IS NULL",
+    "rows_ragged": "is_ragged AND reason IS NULL",
+    "rows_quarantined": "reason IS NOT NULL",
 }
 _TEXT, _TIME = StringType(), TimestampNTZType()
 _BOOKKEEPING = {
-    QUARANTINE: {SOURCE_FILE: _TEXT, LOADED_AT: _TIME, RAGGED_TEXT: _TEXT},
+    QUARANTINE: {SOURCE_FILE: _TEXT, LOADED_AT: _TIME, "record_text": _TEXT, "reason": _TEXT},
     HISTORY: {"file_name": _TEXT, "landed_at": _TIME, "part_name": _TEXT, **dict.fromkeys(_COUNTS, LongType())},
     RETIRED: {"file_name": _TEXT, "landed_at": _TIME},
 }
@@ -68,11 +73,39 @@ class TableLoad:
 
 
 @dataclass(frozen=True)
-class LayerStatus:
-    """The version of each raw table, and how many rows all loads so far have added."""
+class RawState:
+    """The raw tables as of one commit each."""
+
+    snapshots: Mapping[str, Snapshot]
+
+    @property
+    def versions(self) -> dict[str, int]:
+        """The commit of each table."""
+        return {name: snapshot.version for name, snapshot in self.snapshots.items()}
+
+    @property
+    def rows_loaded(self) -> int:
+        """How many rows all loads of files have added."""
+        return sum(snapshot.state.get("rows_loaded", 0) for snapshot in self.snapshots.values())
+
+    def loaded_until(self, table: str) -> str | None:
+        """The latest load time among a table's rows."""
+        return self.snapshots[table].state.get("loaded_until")
+
+    def read(self, table: str, since: Moment | None = None) -> DataFrame:
+        """All rows of a table, or those loaded from a moment on, without reading older loads."""
+        rows = self.snapshots[table].read(ROWS)
+        if since is not None:
+            rows = rows.where((F.col(_LOAD_DATE) >= moment(since).cast("date")) & (F.col(LOADED_AT) >= moment(since)))
+        return rows.drop(_LOAD_DATE)
+
+    def new_loads(self, other: RawState, table: str) -> set[str]:
+        """The labels of the loads that a table has here but not in another state."""
+        return self.snapshots[table].tables[ROWS].parts.keys() - other.snapshots[table].tables[ROWS].parts.keys()
 
-    versions: dict[str, int]
-    rows_loaded: int
+    def added_since(self, earlier: RawState, table: str) -> DataFrame:
+        """The rows of those loads."""
+        return self.snapshots[table].read(ROWS, self.new_loads(earlier, table)).drop(_LOAD_DATE)
 
 
 class LoadFailed(RuntimeError):
@@ -86,13 +119,13 @@ class LoadFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class RawLayer:
-    """The stored raw tables under ``root``."""
+    """The stored raw tables under ``root``. Their names in a ``database`` are kept current."""
 
     spark: SparkSession
     root: str
     threads: int = len(RAW_TABLES)
     listener: Listener = log_progress
-    split_above_bytes: int = SPLIT_ABOVE_BYTES
+    database: Database | None = None
 
     def store(self, table: str) -> Store:
         """The store that holds a raw table and its bookkeeping."""
@@ -107,23 +140,19 @@ class RawLayer:
             altered = [name for name, schema in _schemas(table).items() if change.declare(name, schema)]
             if altered:
                 store.commit(change)
+            self._register(table, change)
 
         concurrently(self.spark, create, select_tables(tables), self.threads)
 
     def read(self, table: str, since: Moment | None = None) -> DataFrame:
-        """All rows of a table, or those loaded from a moment on, without reading older loads."""
-        rows = self.store(table).current().read(ROWS)
-        if since is not None:
-            rows = rows.where((F.col(_LOAD_DATE) >= moment(since).cast("date")) & (F.col(LOADED_AT) >= moment(since)))
-        return rows.drop(_LOAD_DATE)
+        """The current rows of a table, all or those loaded from a moment on."""
+        return RawState({table: self.store(table).current()}).read(table, since)
 
-    def status(self) -> LayerStatus:
-        """Where the layer stands, from its commit files alone."""
-        latest = {name: self.store(name).current() for name in RAW_TABLES}
-        return LayerStatus(
-            {name: snapshot.version for name, snapshot in latest.items()},
-            sum(snapshot.state.get("rows_loaded", 0) for snapshot in latest.values()),
-        )
+    def state(self, versions: Mapping[str, int] | None = None) -> RawState:
+        """The layer as it is now, or as it was at some ``versions``."""
+        if versions:
+            return RawState({name: self.store(name).at(version) for name, version in versions.items()})
+        return RawState({name: self.store(name).current() for name in RAW_TABLES})
 
     def history(self, tables: Iterable[str] | None = None) -> DataFrame:
         """One row per loaded file, with its records seen, loaded, ragged and quarantined."""
@@ -131,14 +160,17 @@ class RawLayer:
         return aggregate(self._across(tables, HISTORY), ["table_name", *FILE_KEY], **sums)
 
     def quarantine(self, tables: Iterable[str] | None = None) -> DataFrame:
-        """The records that loads set aside, unchanged and with their origin, for repair."""
-        return self._across(tables, QUARANTINE).toDF("table_name", *FILE_KEY, "record_text")
+        """The records that loads set aside, unchanged and with their origin and ``reason``, for repair."""
+        return self._across(tables, QUARANTINE).toDF("table_name", *FILE_KEY, "record_text", "reason")
 
     def adopt(self, table: str, rows: DataFrame) -> None:
         """Append rows that were loaded elsewhere, with the lineage they already have."""
         self.create_missing([table])
-        with self.store(table).change() as change:
-            change.append(ROWS, rows.select(*RAW_TABLES[table].schema.names).selectExpr(*_WITH_LOAD_DATE))
+        change, observed = self.store(table).begin(), Observation()
+        rows = rows.select(*RAW_TABLES[table].schema.names).selectExpr(*_WITH_LOAD_DATE)
+        change.append(ROWS, rows.observe(observed, F.expr(f"string(max({LOADED_AT})) AS loaded_until")))
+        _advance(change, **observed.get)
+        self._commit(RAW_TABLES[table], change)
 
     def load(
         self, landing: LandingZone, tables: Iterable[str] | None = None, truncate: bool = False
@@ -152,7 +184,7 @@ class RawLayer:
 
         def attempt(table: RawTable) -> TableLoad:
             try:
-                return self._load_table(table, landing, truncate)
+                return self.load_files(table.name, landing.parts(table.name), truncate)
             except Exception as error:
                 logger.error("Loading %s failed: %s", table.name, error)
                 without_stack = " ".join(str(error).partition("\n\tat ")[0].split())
@@ -165,33 +197,37 @@ class RawLayer:
             raise LoadFailed(report)
         return report
 
-    def write_files(self, change: Change, table: RawTable, landing: LandingZone, due: DataFrame) -> TableLoad:
-        """Add to a change the records and history entries of the files ``due``, rows of ``LandingZone.parts``."""
-        # One row per file: no more than the listing that Spark itself holds to plan the scan.
-        listed = due.collect()
-        if not listed:
-            return TableLoad(table.name)
-        parts = small_table(self.spark, listed, due.schema)
-        files = [CsvFile(part["path"], part["_uri"], part["size_bytes"]) for part in listed]
-        records = read_csv(landing, table, files, self.split_above_bytes)
-        written = write_records(change, table, _with_listed_part(records, parts))
-        self.listener("rows written", table.name)
-        files_loaded = len({(part["file_name"], part["landed_at"]) for part in listed})
-        return TableLoad(table.name, files_loaded, write_history(change, written, parts))
-
-    def _load_table(self, table: RawTable, landing: LandingZone, truncate: bool) -> TableLoad:
-        store, landed = self.store(table.name), landing.parts(table.name)
-        change = store.begin()
+    def load_files(self, name: str, landed: DataFrame, truncate: bool = False) -> TableLoad:
+        """Load one table from those of the files ``landed``, rows of ``LandingZone.parts``, that are new."""
+        table, change = RAW_TABLES[name], self.store(name).begin()
         if truncate:
-            for name, schema in _schemas(table).items():
-                change.create(name, schema)
+            for stored, schema in _schemas(table).items():
+                change.create(stored, schema)
+            change.state.pop("loaded_until", None)
             newest = aggregate(landed, ["file_name"], landed_at="max(landed_at)")
             change.append(RETIRED, landed.join(newest, list(FILE_KEY), "left_anti").select(*FILE_KEY))
-        load = self.write_files(change, table, landing, not_yet_loaded(landed, change))
-        if load.files_loaded or truncate:
-            store.commit(change)
-            self.listener("loaded", table.name)
-        return load
+
+        files, rows_before = set(), change.state.get("rows_loaded", 0)
+        while listed := (due := _not_yet_loaded(landed, change)).limit(FILES_PER_STEP).toArrow():
+            with read_records(self.spark, listed["path"].to_pylist()) as records:
+                written = _write_records(change, table, split_fields(records, table.columns))
+            self.listener("rows written", name)
+            _write_history(change, written, self.spark.createDataFrame(listed, due.schema))
+            files.update(zip(*(listed[column].to_pylist() for column in FILE_KEY), strict=True))
+            if len(listed) < FILES_PER_STEP:
+                break
+        if files or truncate:
+            self._commit(table, change)
+            self.listener("loaded", name)
+        return TableLoad(name, len(files), change.state.get("rows_loaded", 0) - rows_before)
+
+    def _commit(self, table: RawTable, change: Change) -> None:
+        self.store(table.name).commit(change)
+        self._register(table, change)
+
+    def _register(self, table: RawTable, snapshot: Snapshot) -> None:
+        if self.database:
+            self.database.publish_table(table.name, snapshot, ROWS, table.schema)
 
     def _across(self, tables: Iterable[str] | None, name: str) -> DataFrame:
         return union_all(
@@ -200,48 +236,47 @@ class RawLayer:
         )
 
 
-def not_yet_loaded(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """The rows whose ``PART_KEY`` is neither in the history nor that of a retired file."""
-    unseen = rows.join(snapshot.read(HISTORY), list(PART_KEY), "left_anti")
+def _not_yet_loaded(landed: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The files whose ``PART_KEY`` is neither in the history nor that of a retired file."""
+    unseen = landed.select(*PART_KEY, "path").join(snapshot.read(HISTORY), list(PART_KEY), "left_anti")
     return unseen.join(snapshot.read(RETIRED), list(FILE_KEY), "left_anti")
 
 
-def with_lineage(table: RawTable, records: DataFrame) -> DataFrame:
-    """Parsed records with the columns of their raw table, and ``is_bad`` for those to quarantine.
+def _write_records(change: Change, table: RawTable, records: DataFrame) -> DataFrame:
+    """Add split records to the raw rows or the quarantine, and return them as written.
 
-    A record is bad if it has the wrong number of fields and lacks its first field too:
-    nothing then says what it is about.
+    A record is set aside if its quoting is broken, or if it has the wrong number of fields and lacks
+    its first field too: nothing then says what it is about.
     """
-    return records.selectExpr(
+    reason = f"""CASE WHEN is_broken THEN 'broken_quote'
+        WHEN is_ragged AND {table.columns[0]} IS NULL THEN 'ragged_without_key' END"""
+    rows = records.selectExpr(
         *table.columns,
         f"landed_at AS {LOADED_AT}",
         f"file_name AS {SOURCE_FILE}",
         "part_name",
-        RAGGED_TEXT,
-        f"{RAGGED_TEXT} IS NOT NULL AND {table.columns[0]} IS NULL AS is_bad",
+        "is_ragged",
+        f"{reason} AS reason",
+        f"if({reason} IS NULL, NULL, text) AS record_text",
     )
-
-
-def write_records(change: Change, table: RawTable, records: DataFrame) -> DataFrame:
-    """Add parsed records to the raw rows or the quarantine, and return them as written."""
-    rows = with_lineage(table, records).selectExpr(*_WITH_LOAD_DATE)
     columns = {ROWS: [*table.schema.names, _LOAD_DATE], QUARANTINE: list(_BOOKKEEPING[QUARANTINE])}
-    return change.distribute(rows, F.expr(f"if(is_bad, '{QUARANTINE}', '{ROWS}')"), columns)
-
+    destination = F.expr(f"if(reason IS NULL, '{ROWS}', '{QUARANTINE}')")
+    return change.distribute(rows.selectExpr(*_WITH_LOAD_DATE), destination, columns)
 
-def write_history(change: Change, written: DataFrame, parts: DataFrame | None = None) -> int:
-    """Enter the records of ``write_records`` in the history, and return how many were loaded.
 
-    Listing the ``parts`` that were read gives those without records an entry as well.
-    """
-    records = written.withColumnsRenamed({SOURCE_FILE: "file_name", LOADED_AT: "landed_at"})
-    seen = records if parts is None else union_all([records, parts])
+def _write_history(change: Change, written: DataFrame, parts: DataFrame) -> None:
+    """Count the written records of each of the ``parts``, also of those that have none."""
+    seen = union_all([written.withColumnsRenamed({SOURCE_FILE: "file_name", LOADED_AT: "landed_at"}), parts])
     entries = aggregate(seen, PART_KEY, **{name: f"count_if({condition})" for name, condition in _COUNTS.items()})
-    loaded = Observation()
-    change.append(HISTORY, entries.observe(loaded, F.expr("coalesce(sum(rows_loaded), 0) AS rows_loaded")))
-    rows_loaded = loaded.get["rows_loaded"]
+    observed = Observation()
+    measures = "sum(rows_loaded) AS rows_loaded", "string(max(if(rows_loaded > 0, landed_at, NULL))) AS loaded_until"
+    change.append(HISTORY, entries.observe(observed, *map(F.expr, measures)))
+    _advance(change, **observed.get)
+
+
+def _advance(change: Change, loaded_until: str | None, rows_loaded: int = 0) -> None:
     change.state["rows_loaded"] = change.state.get("rows_loaded", 0) + rows_loaded
-    return rows_loaded
+    change.state["loaded_until"] = max(filter(None, [loaded_until, change.state.get("loaded_until")]), default=None)
 
 
 def _schemas(table: RawTable) -> dict[str, StructType]:
@@ -250,9 +285,3 @@ def _schemas(table: RawTable) -> dict[str, StructType]:
     for name, columns in _BOOKKEEPING.items():
         schemas[name] = StructType([StructField(*column) for column in columns.items()])
     return schemas
-
-
-def _with_listed_part(records: DataFrame, parts: DataFrame) -> DataFrame:
-    """Take each record's ``PART_KEY`` from the listing, which is cheaper than parsing its path."""
-    name = F.expr("coalesce(file_name, raise_error(_uri || ' was rewritten while it was being loaded.'))")
-    return records.join(parts, list(ORIGIN), "left").withColumn("file_name", name)

@@ -11,38 +11,39 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.functions.sql_text import aliased, quoted
+from orderloom.functions.sql_text import quoted
 from orderloom.operators.joins import not_matching
-from orderloom.operators.key_sets import KeySet
-from orderloom.operators.versions import latest_per_key
-from orderloom.session import empty_table
+from orderloom.session import empty_table, materialize_measured
 from orderloom.sources.folders import Folder, literal_path
 
-# Patches are merged when there are this many, and into their table if they are this share of its size.
-MAX_PATCHES = 12
-MAX_PATCH_SHARE = 0.2
 
-_PATCH_NO = "_patch_no"
-_DELETED = "_deleted"
+def hash_buckets(key: str, count: int = 16) -> str:
+    """A partitioning for tables without a natural one."""
+    return f"pmod(xxhash64({quoted(key)}), {count})"
 
 
 @dataclass
-class _Table:
-    """The folders of a table: its ``parts``, by label, and the ``patches`` that override them."""
+class StoredTable:
+    """The folders of a table's ``parts``, by label. The label of a partition is its value.
+
+    ``partition_column`` is a column that only the folders' names hold. A table is ``widened`` if
+    its older parts lack some columns.
+    """
 
     schema: dict[str, Any]
     parts: dict[str, str] = field(default_factory=dict)
-    patches: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
+    partition_column: str | None = None
+    widened: bool = False
 
 
 @dataclass
@@ -52,56 +53,26 @@ class Snapshot:
     spark: SparkSession
     root: str
     version: int
-    tables: dict[str, _Table]
+    tables: dict[str, StoredTable]
     state: dict[str, Any]
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str, only: KeySet | None = None) -> DataFrame:
-        """The rows of a table, or ``only`` those of some keys. Later commits do not affect them."""
+    def read(self, name: str, labels: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table, or of the parts with some ``labels``. Later commits do not affect them."""
         if name not in self:
             raise FileNotFoundError(f"No table {name!r} has been published in {self.root}")
         table = self.tables[name]
-        rows = self._scan(list(table.parts.values()), StructType.fromJson(table.schema), only)
-        if not table.patches:
-            return rows
-        patch = self._combined_patch(table, only)
-        untouched = not_matching(rows, patch.select(*table.key), match_nulls=True)
-        return untouched.unionByName(patch.where(f"NOT {_DELETED}").drop(_DELETED, _PATCH_NO))
-
-    def as_sql(self, name: str) -> str:
-        """A query for the rows of a table that any Spark session can run, without this library."""
-        table = self.tables[name]
-        types = {column.name: column.dataType.simpleString() for column in StructType.fromJson(table.schema)}
-        columns = ", ".join(aliased({column: f"cast({quoted(column)} AS {kind})" for column, kind in types.items()}))
-        rows = f"SELECT {columns} FROM {self._files_in_sql(table.parts.values())} AS stored"
-        if not table.patches:
-            return rows
-        key, patches = [quoted(column) for column in table.key], self._files_in_sql(table.patches)
-        same_key = " AND ".join(f"stored.{column} <=> patch.{column}" for column in key)
-        latest = f"SELECT inline(array(max_by(struct(*), {_PATCH_NO}))) FROM {patches} GROUP BY {', '.join(key)}"
-        return (
-            f"{rows} ANTI JOIN {patches} AS patch ON {same_key}"
-            f" UNION ALL SELECT {columns} FROM ({latest}) WHERE NOT {_DELETED}"
-        )
-
-    def _files_in_sql(self, folders: Iterable[str]) -> str:
-        return "parquet." + quoted(f"{literal_path(self.root)}/{{{','.join(folders)}}}")
-
-    def _combined_patch(self, table: _Table, only: KeySet | None = None) -> DataFrame:
-        schema = StructType.fromJson(table.schema).add(_DELETED, "boolean").add(_PATCH_NO, "integer")
-        patches = self._scan(table.patches, schema, only)
-        if len(table.patches) == 1:
-            return patches
-        return latest_per_key(patches, table.key, [_PATCH_NO])
-
-    def _scan(self, folders: Sequence[str], schema: StructType, only: KeySet | None = None) -> DataFrame:
+        folders = [folder for label, folder in table.parts.items() if labels is None or label in labels]
+        options = {"basePath": self.root} if table.partition_column else {}
+        return self._scan(folders, StructType.fromJson(table.schema), **options)
+
+    def _scan(self, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
         if not folders:
             return empty_table(self.spark, schema)
         paths = [literal_path(f"{self.root}/{folder}") for folder in folders]
-        rows = self.spark.read.schema(schema).parquet(*paths).selectExpr(*map(quoted, schema.names))
-        return rows if only is None else only.pick(rows)
+        return self.spark.read.schema(schema).options(**options).parquet(*paths).selectExpr(*map(quoted, schema.names))
 
 
 @dataclass
@@ -112,36 +83,30 @@ class Change(Snapshot):
 
     def create(self, name: str, schema: StructType) -> None:
         """Make a table empty, whether or not it existed."""
-        self.tables[name] = _Table(schema.jsonValue())
+        self.tables[name] = StoredTable(schema.jsonValue())
 
     def declare(self, name: str, schema: StructType) -> bool:
         """Create a table, or give it these columns, null in its older rows. Says whether that changed anything."""
-        table = self.tables.setdefault(name, _Table({}))
-        earlier, table.schema = table.schema, schema.jsonValue()
-        return earlier != table.schema
+        table = self.tables.setdefault(name, StoredTable({}))
+        if table.schema == schema.jsonValue():
+            return False
+        table.schema, table.widened = schema.jsonValue(), bool(table.parts)
+        return True
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         self.create(name, rows.schema)
-        if name not in self.partitioning:
-            return self.append(name, rows)
-        # Rebalancing gives each partition full files, and a large one many tasks.
-        folder = self._write(name, rows.hint("rebalance", self.partitioning[name]), self.partitioning[name])
-        if not Folder(self.spark, f"{self.root}/{folder}").last("*=*"):
-            return self.append(name, empty_table(self.spark, rows.schema))
-        self.tables[name].parts[folder] = folder
+        self._add_parts(name, rows)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows, in place of any added earlier with the same label; return them as written."""
         folder = self._write(name, rows)
-        table = self.tables.setdefault(name, _Table(rows.schema.jsonValue()))
+        table = self.tables.setdefault(name, StoredTable(rows.schema.jsonValue()))
         table.parts[label or folder] = folder
         return self._scan([folder], rows.schema)
 
-    def distribute(
-        self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]
-    ) -> DataFrame:
+    def distribute(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> DataFrame:
         """Add each row to the table that ``destination`` names, in one pass over the rows.
 
         ``columns`` lists the columns of each table. Returns all rows as written.
@@ -149,42 +114,55 @@ class Change(Snapshot):
         folder = self._write("split", rows.withColumn("table", destination), "table")
         root, filled = Folder(self.spark, self.root), []
         for name, kept in columns.items():
-            table = self.tables.setdefault(name, _Table(rows.select(*kept).schema.jsonValue()))
+            table = self.tables.setdefault(name, StoredTable(rows.select(*kept).schema.jsonValue()))
             if root.has(part := f"{folder}/table={name}"):
                 table.parts[part] = part
                 filled.append(part)
         return self._scan(filled, rows.schema)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], delete: Column | None = None) -> None:
-        """Insert or replace one row per key; a row for which ``delete`` holds removes its key.
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], delete: str = "false", moved_from: Iterable[str] = ()
+    ) -> None:
+        """Insert or replace one row per key; a row for which the condition ``delete`` holds removes its key.
 
-        Only these rows are written, as a patch that readers lay over the table.
+        Only the partitions of these rows are written anew. If a key can change its partition,
+        ``moved_from`` must name those that hold the keys now.
         """
-        deleted = F.lit(False) if delete is None else F.coalesce(delete, F.lit(False))
+        staying = f"({delete}) IS NOT TRUE"
         if name not in self:
-            self.replace(name, rows.where(~deleted))
+            self.replace(name, rows.where(staying))
             return
-        if len(self.tables[name].patches) >= MAX_PATCHES:
-            self._compact(name)
-        table = self.tables[name]
-        patch = rows.withColumns({_DELETED: deleted, _PATCH_NO: F.lit(len(table.patches))})
-        table.key = list(key)
-        table.patches.append(self._write(name, patch))
-
-    def fold_patches(self, name: str, above_bytes: float) -> None:
-        """Write a table anew with its patches applied, if they are larger than ``above_bytes``."""
-        if self._size(self.tables[name].patches) > above_bytes:
-            self.replace(name, self.read(name))
-
-    def _compact(self, name: str) -> None:
-        """Fold the patches into the table once they are a fair share of its size, and else into one."""
-        self.fold_patches(name, MAX_PATCH_SHARE * self._size(self.tables[name].parts.values()))
-        table = self.tables[name]
-        if table.patches:
-            table.patches = [self._write(name, self._combined_patch(table).withColumn(_PATCH_NO, F.lit(0)))]
-
-    def _size(self, folders: Iterable[str]) -> int:
-        return sum(Folder(self.spark, self.root).size(folder) for folder in folders)
+        rows, found = materialize_measured(rows, labels=f"collect_set({self._label(name)})")
+        if not found["labels"]:
+            return
+        parts = self.tables[name].parts
+        touched = {*found["labels"], *moved_from} if name in self.partitioning else set(parts)
+        others = not_matching(self.read(name, touched), rows.select(*key), match_nulls=True)
+        for label in touched:
+            parts.pop(label, None)
+        self._add_parts(name, others.unionByName(rows.where(staying)))
+
+    def partitions_of(self, name: str, rows: DataFrame) -> set[str]:
+        """The labels of the table's partitions in which such rows lie."""
+        return {row[0] for row in rows.selectExpr(self._label(name)).distinct().collect()}
+
+    def _label(self, name: str) -> str:
+        """SQL for a row's partition, as Spark names it in a folder."""
+        return f"coalesce(nullif(string({self.partitioning.get(name, 'NULL')}), ''), '__HIVE_DEFAULT_PARTITION__')"
+
+    def _add_parts(self, name: str, rows: DataFrame) -> None:
+        if name not in self.partitioning:
+            self.append(name, rows)
+            return
+        table, partition = self.tables[name], self.partitioning[name]
+        table.partition_column = partition if partition in rows.columns else None
+        column = table.partition_column or "partition"
+        # Rebalancing gives each partition full files, and a large one many tasks.
+        rows = rows.withColumn(column, F.expr(partition)).hint("rebalance", column)
+        # Spark reads partitions of several writes together only if the folders above them are named like partitions.
+        folder = self._write(f"write={name}", rows, column)
+        for part in Folder(self.spark, f"{self.root}/{folder}").names("*=*"):
+            table.parts[unquote(part.partition("=")[2])] = f"{folder}/{part}"
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{name}-{self.version:06d}-{uuid.uuid4().hex[:12]}"
@@ -195,7 +173,7 @@ class Change(Snapshot):
 class Store:
     """A folder of tables that change together, all or nothing.
 
-    ``partitioning`` names, by table, a column to partition by whenever the table is replaced.
+    ``partitioning`` names, by table, a column or an expression to partition by.
     """
 
     def __init__(self, spark: SparkSession, root: str, partitioning: Mapping[str, str] | None = None) -> None:
@@ -205,29 +183,31 @@ class Store:
         self._commits = Folder(spark, f"{self.root}/_commits")
 
     def current(self) -> Snapshot:
-        """The latest committed snapshot; version 0, without tables, if there is none."""
+        """The latest committed snapshot."""
         latest = self._commits.last("*.json")
-        return Snapshot(self.spark, self.root, 0, {}, {}) if latest is None else self._snapshot(latest)
+        return self.at(int(latest.removesuffix(".json")) if latest else 0)
+
+    def at(self, version: int) -> Snapshot:
+        """The snapshot of one commit. Version 0, before the first, has no tables."""
+        if not version:
+            return Snapshot(self.spark, self.root, 0, {}, {})
+        commit = json.loads(self._commits.read_text(f"{version:012d}.json"))
+        tables = {name: StoredTable(**table) for name, table in commit["tables"].items()}
+        return Snapshot(self.spark, self.root, version, tables, commit["state"])
 
-    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+    def unused_folders(self, keep_versions: int = 2, pinned: Iterable[int] = ()) -> list[str]:
         """The folders of replaced versions and of failed jobs, for a retention policy to remove.
 
-        Those of the last ``keep_versions`` commits, and any being written for the next, are in use.
+        Those of the last ``keep_versions`` commits, of the ``pinned`` ones and of the next are in use.
         """
-        kept = [self._snapshot(name) for name in self._commits.names("*.json")[-max(keep_versions, 1) :]]
-        tables = [table for snapshot in kept for table in snapshot.tables.values()]
-        in_use = {folder.split("/")[0] for table in tables for folder in (*table.parts.values(), *table.patches)}
-        latest = kept[-1].version if kept else 0
-        return [
-            f"{self.root}/{folder}"
-            for folder in Folder(self.spark, self.root).names("*-*-*")
-            if folder not in in_use and int(folder.split("-")[-2]) <= latest
-        ]
-
-    def _snapshot(self, commit_file: str) -> Snapshot:
-        commit = json.loads(self._commits.read_text(commit_file))
-        tables = {name: _Table(**table) for name, table in commit["tables"].items()}
-        return Snapshot(self.spark, self.root, commit["version"], tables, commit["state"])
+        latest, root = self.current().version, Folder(self.spark, self.root)
+        kept = map(self.at, {*pinned, *range(latest + 1)[-max(keep_versions, 1) :]})
+        parts = {part for snapshot in kept for table in snapshot.tables.values() for part in table.parts.values()}
+        in_use = parts | {part.split("/")[0] for part in parts}
+        folders = [folder for folder in root.names("*-*-*") if int(folder.split("-")[-2]) <= latest]
+        for folder in in_use - parts:
+            folders += [f"{folder}/{part}" for part in Folder(self.spark, f"{self.root}/{folder}").names("*=*")]
+        return [f"{self.root}/{folder}" for folder in folders if folder not in in_use]
 
     def begin(self) -> Change:
         """Start writing the next snapshot. It has no effect unless it is committed."""
@@ -237,8 +217,7 @@ class Store:
     def commit(self, change: Change) -> None:
         """Publish a change. Fails if another was committed since it began."""
         tables = {name: asdict(table) for name, table in change.tables.items()}
-        commit = {"version": change.version, "tables": tables, "state": change.state}
-        self._commits.create_text(f"{change.version:012d}.json", json.dumps(commit))
+        self._commits.create_text(f"{change.version:012d}.json", json.dumps({"tables": tables, "state": change.state}))
 
     @contextmanager
     def change(self) -> Iterator[Change]:

@@ -1,26 +1,23 @@
-"""Read and load landed files as they arrive."""
+"""Load landed files as they arrive, and pass the loaded rows on to live tables."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.sources.delimited import stream_csv
-from orderloom.sources.landing import LandingZone, with_part_key
-from orderloom.sources.raw_layer import RawLayer, not_yet_loaded, with_lineage, write_history, write_records
+from orderloom.operators.joins import matching, union_all
+from orderloom.sources.folders import Folder, literal_path
+from orderloom.sources.landing import LandingZone
+from orderloom.sources.parquet import stream_parquet
+from orderloom.sources.raw_layer import HISTORY, ROWS, RawLayer
 from orderloom.sources.registry import RAW_TABLES
-from orderloom.sources.store import Change
-from orderloom.streaming.live_table import start_stream
+from orderloom.streaming.live_table import start_batches
 
 FILES_PER_BATCH = 10_000
 
 
-def stream_landed_rows(landing: LandingZone, table: str) -> DataFrame:
-    """The rows that a load would store, as a stream for live tables. Each file is read by one task."""
-    records = with_part_key(stream_csv(landing, RAW_TABLES[table], FILES_PER_BATCH))
-    return with_lineage(RAW_TABLES[table], records).where("NOT is_bad").select(*RAW_TABLES[table].schema.names)
-
-
 def start_ingest(
     raw: RawLayer,
     landing: LandingZone,
@@ -30,17 +27,47 @@ def start_ingest(
 ) -> StreamingQuery:
     """Stream a table's landed files into the raw layer, each once.
 
-    The stream shares the raw table, quarantine and history with the batch load, so either can take
-    over from the other. Spark knows a streamed file by its path, so a name that lands again needs
-    its own ``landed_at=`` folder. It would also read each file in one task, so the stream passes over
-    large files and each batch hands those to the reader that splits them.
+    Each batch of files goes through the reader of the batch load, into the same table, quarantine
+    and history, so either can take over from the other. Spark reports a path only once, so at the
+    start and with every batch the listing is searched for known names that were written over.
     """
     raw.create_missing([table])
-    records = stream_csv(landing, RAW_TABLES[table], files_per_batch, raw.split_above_bytes)
 
-    def load(change: Change, batch: DataFrame) -> None:
-        large = landing.parts(table).where(f"size_bytes > {raw.split_above_bytes}")
-        raw.write_files(change, RAW_TABLES[table], landing, not_yet_loaded(large, change))
-        write_history(change, write_records(change, RAW_TABLES[table], not_yet_loaded(batch, change)))
+    def load(*arrived: DataFrame) -> None:
+        known = raw.store(table).current().read(HISTORY).select("file_name")
+        rewritten = matching(landing.parts(table).where("NOT contains(path, '/landed_at=')"), known)
+        raw.load_files(table, union_all([rewritten, *arrived]).where("path IS NOT NULL").distinct())
+        if _feed(raw, table).exists():
+            _extend_feed(raw, table)
+
+    load()
+    files = landing.stream_parts(table, files_per_batch)
+    if interval:
+        # A tick brings about a batch even if no new path has appeared.
+        ticks = landing.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        files = union_all([files, ticks.select()])
+    return start_batches(files, raw.store(table), lambda batch, _: load(batch), interval=interval)
+
+
+def stream_landed_rows(raw: RawLayer, landing: LandingZone, table: str, interval: str | None = None) -> DataFrame:
+    """Ingest a table's files, once or at an ``interval``, and give all its loaded rows as a stream."""
+    _feed(raw, table).create()
+    ingest = start_ingest(raw, landing, table, interval)
+    if not interval:
+        ingest.awaitTermination()
+    return stream_parquet(raw.spark, table, literal_path(_feed(raw, table).path), recursiveFileLookup="true")
+
+
+def _feed(raw: RawLayer, table: str) -> Folder:
+    return Folder(raw.spark, f"{raw.store(table).root}/feed")
+
 
-    return start_stream(with_part_key(records), raw.store(table), load, interval=interval)
+def _extend_feed(raw: RawLayer, table: str) -> None:
+    """Copy each committed load to the feed. A stream on the table's own folders would see failed loads too."""
+    feed, snapshot = _feed(raw, table), raw.store(table).current()
+    fed = set(feed.names())
+    for label, folder in snapshot.tables[ROWS].parts.items():
+        if (name := folder.split("/")[0]) not in fed:
+            draft = f"_{uuid.uuid4().hex}"
+            snapshot.read(ROWS, [label]).select(*RAW_TABLES[table].schema.names).write.parquet(f"{feed.path}/{draft}")
+            feed.rename(draft, name)

@@ -18,34 +18,21 @@ from orderloom.warehouse import Warehouse, open_warehouse
 StreamReader = Callable[[str], DataFrame]
 
 
-def start_stream(
+def start_batches(
     rows: DataFrame,
     store: Store,
-    apply: Callable[[Change, DataFrame], None],
+    handle: Callable[[DataFrame, int], None],
     output_mode: str = "append",
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Apply each batch of a stream to a store in one commit.
+    """Hand each batch of a stream to a function, keeping the stream's checkpoint in a store's folder.
 
-    The commit records the stream's id and the batch's number, so a batch that Spark replays after a
-    stop is passed over, while a stream that has lost its checkpoint starts again from the beginning.
     With an ``interval`` such as ``"15 minutes"`` the stream keeps running; without one it ends when
     it has read all that is there.
     """
-
-    def commit_once(batch: DataFrame, batch_no: int) -> None:
-        change, stream_id = store.begin(), batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if change.state.get("stream_id") == stream_id and batch_no <= change.state.get("batch_no", -1):
-            # A stateful stream still has to see the rows in order to restore its own state.
-            batch.write.format("noop").mode("append").save()
-            return
-        apply(change, batch)
-        change.state |= {"stream_id": stream_id, "batch_no": batch_no}
-        store.commit(change)
-
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(commit_once)
+        rows.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/_stream")
         .trigger(**trigger)
@@ -54,13 +41,13 @@ def start_stream(
 
 
 class LiveTable(ABC):
-    """A table in a warehouse that is fed by streams of raw rows."""
+    """A table in a warehouse that is fed by an aggregate over streams of raw rows."""
 
     name: ClassVar[str]
-    output_mode: ClassVar[str] = "update"
+    partition_by: ClassVar[str | None] = None
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.store = warehouse.store(self.name)
+        self.store = warehouse.store(self.name, self.partition_by)
 
     @abstractmethod
     def updates(self, stream: StreamReader) -> DataFrame:
@@ -80,7 +67,7 @@ class LiveTable(ABC):
 
     def start(self, stream: StreamReader, interval: str | None = None) -> StreamingQuery:
         """Start feeding the table, from wherever it last stopped."""
-        return start_stream(self.updates(stream), self.store, self.apply, self.output_mode, interval)
+        return start_batches(self.updates(stream), self.store, self._commit_once, "update", interval)
 
     def catch_up(self, stream: StreamReader) -> DataFrame:
         """Apply all rows that have arrived, and return the table."""
@@ -94,3 +81,21 @@ class LiveTable(ABC):
     def follow(cls, spark: SparkSession, folder: str, target: str | None) -> DataFrame:
         """Catch up with a folder of exported raw tables, in the warehouse at ``target``."""
         return cls(open_warehouse(spark, target)).catch_up(ParquetExport(spark, str(folder)).stream)
+
+    def _commit_once(self, batch: DataFrame, batch_no: int) -> None:
+        """Apply a batch in one commit, which records the stream's id and the batch's number.
+
+        A batch that Spark replays after a stop is thus passed over. A stream that has lost its
+        checkpoint reads everything again, and so starts from an empty table.
+        """
+        change = self.store.begin()
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if change.state.get("stream_id") != stream_id:
+            change.tables, change.state = {}, {}
+        elif batch_no <= change.state["batch_no"]:
+            # The aggregate still has to see the rows in order to restore its own state.
+            batch.write.format("noop").mode("append").save()
+            return
+        self.apply(change, batch)
+        change.state |= {"stream_id": stream_id, "batch_no": batch_no}
+        self.store.commit(change)

@@ -15,6 +15,8 @@ from orderloom.functions.dates import calendar_days
 from orderloom.models.marts import ABANDONED, DELIVERED
 from orderloom.models.staging import ORDERS
 from orderloom.operators.joins import not_matching, union_all
+from orderloom.operators.versions import latest_per_key
+from orderloom.session import materialize_measured
 from orderloom.sources.registry import LOADED_AT
 from orderloom.sources.store import Change, Snapshot
 from orderloom.streaming.live_table import LiveTable, StreamReader
@@ -25,23 +27,35 @@ _WAITING = "waiting"
 
 
 class CurrentOrders(LiveTable):
-    """The version of each order that staging would keep."""
+    """The version of each order that staging would keep.
+
+    An order stays for good in the partition of the load month with which the stream first saw it. A
+    batch therefore reads and writes only the months of its own orders.
+    """
 
     name = "current_orders"
+    partition_by = "first_month"
 
     def updates(self, stream: StreamReader) -> DataFrame:
-        return ORDERS.stage(stream(ORDERS.source))
+        versions = ORDERS.typed(stream(ORDERS.source).where(ORDERS.is_complete))
+        # The time is that of the batch, so the least value comes from an order's first batch.
+        arrivals = versions.selectExpr("*", "struct(current_timestamp(), trunc(ingested_at, 'month') month) AS arrival")
+        return latest_per_key(arrivals, ORDERS.key, ["ingested_at"], first_month="min(arrival).month").drop("arrival")
 
     def apply(self, change: Change, batch: DataFrame) -> None:
         change.upsert(self.name, batch, ORDERS.key)
 
+    def present(self, snapshot: Snapshot) -> DataFrame:
+        return snapshot.read(self.name).drop("first_month")
+
 
 class DeadlineWatch(LiveTable):
     """A list of the orders whose deadline lies before the clock, the latest load time seen.
 
     Orders with a deadline still ahead wait in a table of their own, from which the advancing clock
-    moves them to the list without any new row of theirs. ``updates`` must give each order's latest
-    load time as ``ingested_at``; rows without an order id only move the clock.
+    moves them to the list without any new row of theirs. Orders in the clear, which are nearly all,
+    are never written. ``updates`` must give each order's latest load time as ``ingested_at``; rows
+    without an order id only move the clock.
     """
 
     @property
@@ -50,19 +64,18 @@ class DeadlineWatch(LiveTable):
         """When an order is to be listed; null if it is in the clear."""
 
     def apply(self, change: Change, batch: DataFrame) -> None:
-        # Written first, so that the stateful step runs once however often the batch is read.
-        batch = change.replace("last_batch", batch)
-        latest = F.greatest(F.max("ingested_at"), self.clock(change)).cast("string")
-        change.state["clock"] = batch.agg(latest).first()[0]
-        has_passed = self.deadline < self.clock(change)
-
-        orders = batch.dropna(subset="order_id")
-        if _WAITING in change:
-            fallen_due = change.read(_WAITING).where(has_passed)
-            orders = union_all([not_matching(fallen_due, orders.select("order_id")), orders])
-        cleared = self.deadline.isNull()
-        change.upsert(_WAITING, orders, ["order_id"], delete=cleared | has_passed)
-        change.upsert(self.name, orders, ["order_id"], delete=cleared | ~has_passed)
+        # Stored first, so that the stateful step runs once however often the batch is read.
+        batch, seen = materialize_measured(batch, clock="string(max(ingested_at))")
+        change.state["clock"] = max(filter(None, [seen["clock"], change.state.get("clock")]), default=None)
+
+        orders, tables = batch.dropna(subset="order_id"), (_WAITING, self.name)
+        watched = [orders.where(self.deadline.isNotNull())]
+        if self.name in change:
+            watched.append(not_matching(union_all(map(change.read, tables)), orders.select("order_id")))
+        for table in tables:
+            change.create(table, batch.schema)
+        destination = F.when(self.deadline < self.clock(change), self.name).otherwise(_WAITING)
+        change.distribute(union_all(watched).hint("rebalance"), destination, dict.fromkeys(tables, batch.columns))
 
     @staticmethod
     def clock(snapshot: Snapshot) -> Column:

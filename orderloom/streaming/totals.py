@@ -1,27 +1,26 @@
 """Live sales totals that take amounts back when corrections arrive.
 
-A streaming aggregate cannot take back what a superseded version added. So the current versions are
-stored beside the totals, and each batch looks up the orders that it touches, removes what they
-added before and puts in what they add now.
+A streaming sum cannot take back what a superseded version added. So Spark's keyed state holds each
+order's versions, marked with the batch that brought them, and hands on just the orders that a batch
+touches. What those added before is removed, and what they add now is put in. No history is scanned.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Mapping
-from contextlib import ExitStack
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import start_of_day
+from orderloom.functions.sql_text import aggregate
 from orderloom.models.staging import STAGING_MODELS
 from orderloom.operators.joins import union_all
-from orderloom.operators.key_sets import KeySet
 from orderloom.operators.running_totals import RunningTotals
-from orderloom.session import cached
-from orderloom.sources.store import Change, Snapshot
+from orderloom.session import cached, materialize
+from orderloom.sources.store import Change, Snapshot, hash_buckets
 from orderloom.streaming.live_table import LiveTable, StreamReader
 
 
@@ -32,7 +31,6 @@ class LiveTotals(LiveTable):
     of its counts falls to zero.
     """
 
-    output_mode = "append"
     inputs: ClassVar[Mapping[str, tuple[str, ...]]]
     totals: ClassVar[RunningTotals]
 
@@ -44,42 +42,43 @@ class LiveTotals(LiveTable):
         def versions(name: str) -> DataFrame:
             model = STAGING_MODELS[name]
             typed = model.typed(stream(model.source).where(model.is_complete), self.inputs[name])
-            return typed.select("order_id", F.struct("*").alias(name))
+            # Within a stream the current time is that of the batch, also when the batch is replayed.
+            return typed.selectExpr("order_id", f"struct(* EXCEPT (order_id), current_timestamp() AS seen_at) {name}")
 
-        return union_all(map(versions, self.inputs))
+        sets = {name: f"collect_set({name})" for name in self.inputs}
+        orders = aggregate(union_all(map(versions, self.inputs)), ["order_id"], **sets)
+        return orders.withColumn("batch_at", F.current_timestamp())
 
     def apply(self, change: Change, batch: DataFrame) -> None:
-        arrived = {name: batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in self.inputs}
-        if self.name in change:
-            self._revise(change, arrived, KeySet.of(batch.select("order_id")))
-            return
-        staged = {name: change.replace(name, STAGING_MODELS[name].newest(arrived[name])) for name in arrived}
-        change.replace(self.name, self.totals.start(self.entries(staged)))
+        with cached(batch):
+            now = self.entries(self._staged(batch, "true"))
+            if self.name not in change:
+                change.replace(self.name, self.totals.start(now))
+                return
+            before = self.entries(self._staged(batch, "seen_at != batch_at"))
+            difference = materialize(self.totals.difference(now, before))
+        stored = change.read(self.name, change.partitions_of(self.name, difference))
+        revised = self.totals.apply(stored, difference)
+        change.upsert(self.name, revised, [self.totals.key], delete=f"{self.totals.counts[0]} = 0")
 
     def present(self, snapshot: Snapshot) -> DataFrame:
         return self.totals.readable(snapshot.read(self.name))
 
-    def _revise(self, change: Change, arrived: Mapping[str, DataFrame], orders: KeySet) -> None:
-        before, after = {}, {}
-        with ExitStack() as caches:
+    def _staged(self, batch: DataFrame, condition: str) -> dict[str, DataFrame]:
+        """The current rows of each model, among the versions that meet a condition."""
 
-            def keep(rows: DataFrame) -> DataFrame:
-                return caches.enter_context(cached(rows))
+        def staged(name: str) -> DataFrame:
+            versions = batch.selectExpr("order_id", "batch_at", f"inline({name})").where(condition)
+            return STAGING_MODELS[name].newest(versions.drop("batch_at", "seen_at"))
 
-            for name, versions in arrived.items():
-                model = STAGING_MODELS[name]
-                before[name] = keep(change.read(name, only=orders))
-                after[name] = keep(model.merged(before[name], versions))
-                change.upsert(name, after[name].where("is_new").drop("is_new"), model.key)
-            difference = keep(self.totals.difference(self.entries(after), self.entries(before)))
-            revised = self.totals.apply(change.read(self.name), difference)
-            change.upsert(self.name, revised, [self.totals.key], delete=F.col(self.totals.counts[0]) == 0)
+        return {name: staged(name) for name in self.inputs}
 
 
 class DailySales(LiveTotals):
     """Orders, lines and GMV by purchase day. A line counts once its order has arrived."""
 
     name = "live_gmv_daily"
+    partition_by = "trunc(order_date, 'quarter')"
     inputs = {"stg_orders": ("purchased_at",), "stg_order_items": ("price",)}
     totals = RunningTotals("order_date", ("order_count", "item_count"), ("gmv",))
 
@@ -96,6 +95,7 @@ class SellerTotals(LiveTotals):
     """Lines, distinct orders and revenue by seller."""
 
     name = "live_seller_totals"
+    partition_by = hash_buckets("seller_id")
     inputs = {"stg_order_items": ("seller_id", "price")}
     totals = RunningTotals("seller_id", ("item_count", "total_orders"), ("total_revenue",))
 

@@ -3,43 +3,47 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.dates import Moment
-from orderloom.functions.sql_text import quoted
-from orderloom.models.layers import MARTS, Models
-from orderloom.models.staging import STAGING_MODELS
+from orderloom.models.layers import MART_SOURCES, MARTS, Models
+from orderloom.models.staging import STAGING_MODELS, staging_query
 from orderloom.progress import Listener, log_progress
 from orderloom.quality.log import ValidationLog
 from orderloom.session import scratch_path
+from orderloom.sources.database import Database
 from orderloom.sources.folders import Folder
 from orderloom.sources.parquet import ParquetExport
 from orderloom.sources.raw_layer import RawLayer
 from orderloom.sources.registry import RAW_TABLES
-from orderloom.sources.store import Change, Store
+from orderloom.sources.store import Change, Store, hash_buckets
 
 # What a query reads: the folder of a warehouse or of exported raw tables, or models already open.
 Source = str | Models
 
-# The keys of larger patches are too many to broadcast, so every reader would have to shuffle the table.
-MAX_PUBLISHED_PATCH_BYTES = 32 * 2**20
+# An update rewrites only the partitions that it touches. Most changes concern recent months.
+_PARTITIONING = {
+    "fct_orders": "order_month",
+    **dict.fromkeys(("dim_sellers", "seller_totals"), hash_buckets("seller_id")),
+    **dict.fromkeys(STAGING_MODELS, "trunc(ingested_at, 'month')"),
+}
+
+
+class NothingPublished(RuntimeError):
+    """A business report was asked of a warehouse in which no mart has been published yet."""
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """Raw tables under ``raw``, derived tables under ``tables``, results under ``validations``.
 
-    Up to ``threads`` tables are worked on at once. Views are named ``view_prefix`` plus the table's
-    name, so that one session can have several warehouses open. With a ``database``, every derived
-    table is also entered there in Spark's catalog, for other applications to read by name.
-
-    With ``by_month`` the order facts are partitioned by purchase month. That costs a shuffle when
-    they are built, and pays once a month fills several files: Spark cannot skip Parquet data by a
-    timestamp without zone in any other way.
+    Up to ``threads`` tables are worked on at once. This session's views are named ``view_prefix``
+    plus the table's name, so that it can have several warehouses open. With a ``database``, raw
+    tables, staging views and marts also get lasting names there in Spark's catalog.
     """
 
     spark: SparkSession
@@ -48,21 +52,35 @@ class Warehouse:
     view_prefix: str = ""
     listener: Listener = log_progress
     database: str | None = None
-    by_month: bool = False
 
     @property
     def raw(self) -> RawLayer:
         """The raw layer."""
-        return RawLayer(self.spark, f"{self.root}/raw", self.threads, self.listener)
+        return RawLayer(self.spark, f"{self.root}/raw", self.threads, self.listener, self._database)
 
     @property
     def validations(self) -> ValidationLog:
         """The results of all validation runs."""
         return ValidationLog(Store(self.spark, f"{self.root}/validations"))
 
-    def store(self, name: str) -> Store:
+    @property
+    def _database(self) -> Database | None:
+        return Database(self.spark, self.database) if self.database else None
+
+    def with_database(self, database: str | None) -> Warehouse:
+        """The warehouse with this database, or else with the one last given, so that its names stay current."""
+        settings = Store(self.spark, f"{self.root}/settings")
+        last = settings.current().state.get("database")
+        if database is None:
+            return replace(self, database=last if last and self.spark.catalog.databaseExists(last) else None)
+        if database != last:
+            with settings.change() as change:
+                change.state["database"] = database
+        return replace(self, database=database)
+
+    def store(self, name: str, partition_by: str | None = None) -> Store:
         """The store of a derived table, which also holds whatever its job must remember."""
-        return Store(self.spark, f"{self.root}/tables/{name}", {"fct_orders": "order_month"} if self.by_month else {})
+        return Store(self.spark, f"{self.root}/tables/{name}", {name: partition_by} if partition_by else _PARTITIONING)
 
     def has(self, name: str) -> bool:
         """Whether a derived table has been published."""
@@ -72,26 +90,40 @@ class Warehouse:
         """The published version of a derived table."""
         return self.store(name).current().read(name)
 
-    def publish(self, name: str, rows: DataFrame, **state: Any) -> DataFrame:
-        """Replace a derived table and its saved ``state`` in one step, and return it as stored."""
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a derived table in one step, and return it as stored."""
         change = self.store(name).begin()
-        change.state = state
         stored = change.replace(name, rows)
         self.commit(name, change)
         return stored
 
+    def draft(self, name: str, models: Models, **state: Any) -> Change:
+        """Write a whole mart out of sight, with the raw versions that it is built from and any other ``state``."""
+        change = self.store(name).begin()
+        change.tables, change.state = {}, {**state, "raw_versions": models.versions}
+        change.replace(name, models.table(name))
+        return change
+
     def commit(self, name: str, change: Change, event: str = "published") -> None:
         """Let readers see a change to a derived table."""
-        change.fold_patches(name, MAX_PUBLISHED_PATCH_BYTES)
         self.store(name).commit(change)
         self.register(name)
         self.listener(event, name)
 
     def register(self, name: str) -> None:
-        """Point the ``database``, if any, at a table's current files; as a view, which is replaced in one step."""
-        if self.database is not None:
-            query = self.store(name).current().as_sql(name)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(self.database)}.{quoted(name)} AS {query}")
+        """Point the ``database``, if any, at a table's files. A staging model's own name is its view's."""
+        if self._database:
+            view = f"{name}_merged" if name in STAGING_MODELS else name
+            self._database.publish_table(view, self.store(name).current(), name)
+
+    def publish_staging(self, models: Models) -> None:
+        """Publish the staging models as views. Those in the ``database`` follow its raw tables from then on."""
+        for name in STAGING_MODELS:
+            self.publish_view(name, models.table(name))
+        if self._database:
+            self.raw.create_missing()
+            for name, model in STAGING_MODELS.items():
+                self._database.publish_query(name, staging_query(model, self._database.qualified, models.strict))
 
     def publish_view(self, name: str, rows: DataFrame) -> None:
         """Let this session's SQL read rows by name, without storing them."""
@@ -102,30 +134,46 @@ class Warehouse:
         return self.spark.table(self.view_prefix + name)
 
     def fresh_models(self, strict: bool = False, since: Moment | None = None) -> Models:
-        """Models worked out from all loads or the recent ones, each raw table fixed as it is when first read."""
-        return Models(cache(partial(self.raw.read, since=since)), strict=strict)
+        """Models worked out from all loads so far, or from the recent ones. Later loads do not affect them."""
+        raw = self.raw.state()
+        return Models(cache(partial(raw.read, since=since)), strict=strict, versions=None if since else raw.versions)
 
     def published_models(self) -> Models:
-        """Models in which the published marts are read rather than worked out again."""
+        """The published marts, and the raw rows that they were built from. No later load shows in them."""
         marts = {name: self.read(name) for name in MARTS if self.has(name)}
-        return Models(cache(self.raw.read), marts)
+        if not marts:
+            raise NothingPublished(f"No mart has been published in {self.root}")
+        return Models(cache(self.raw.state(self._published_versions()).read), marts)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """The folders, in all stores, that no recent version of a table needs."""
-        stores = [self.validations.store, *map(self.raw.store, RAW_TABLES)]
-        stores += map(self.store, Folder(self.spark, f"{self.root}/tables").names())
-        return [folder for store in stores for folder in store.unused_folders(keep_versions)]
+        """The folders, in all stores, that neither a recent version of a table nor a publication needs."""
+        published, unused = self._published_versions(), self.validations.store.unused_folders(keep_versions)
+        for name in RAW_TABLES:
+            unused += self.raw.store(name).unused_folders(keep_versions, [published.get(name, 0)])
+        for name in Folder(self.spark, f"{self.root}/tables").names():
+            unused += self.store(name).unused_folders(keep_versions)
+        return unused
 
     def attach(self) -> None:
         """Give this session a view of every raw table, staging model and published mart, and of the logs."""
-        models = self.published_models()
-        for name in (*RAW_TABLES, *STAGING_MODELS, *models.stored):
+        models = self.fresh_models()
+        for name in (*RAW_TABLES, *STAGING_MODELS):
             self.publish_view(name, models.table(name))
+        for name in filter(self.has, MARTS):
+            self.publish_view(name, self.read(name))
         self.publish_view("load_history", self.raw.history())
         self.publish_view("load_quarantine", self.raw.quarantine())
         if self.validations.has_runs():
             self.publish_view("validation_results", self.validations.read())
 
+    def _published_versions(self) -> dict[str, int]:
+        """Each raw table as the first mart that is built from it saw it, or else as the first published mart did."""
+        seen = {name: self.store(name).current().state.get("raw_versions") for name in MARTS}
+        marts = [name for name in MARTS if seen[name]]
+        if not marts:
+            return {}
+        return {table: seen[max(marts, key=lambda name: table in MART_SOURCES[name])][table] for table in RAW_TABLES}
+
 
 def open_warehouse(spark: SparkSession, root: str | None) -> Warehouse:
     """The warehouse at ``root``; without one, an empty warehouse in the shared scratch folder."""
@@ -136,9 +184,18 @@ def open_warehouse(spark: SparkSession, root: str | None) -> Warehouse:
 
 
 def open_models(spark: SparkSession, source: Source) -> Models:
-    """The models behind a query's source."""
-    if isinstance(source, Models):
-        return source
-    if Folder(spark, str(source)).has("raw"):
+    """The models behind a business report's source. Of a warehouse, that is what has been published."""
+    if _is_warehouse(spark, source):
         return Warehouse(spark, str(source)).published_models()
-    return Models(cache(ParquetExport(spark, str(source)).read))
+    return open_newest_models(spark, source)
+
+
+def open_newest_models(spark: SparkSession, source: Source) -> Models:
+    """The models over all rows loaded so far, also those that the gate refused, for checks and diagnostics."""
+    if _is_warehouse(spark, source):
+        return Warehouse(spark, str(source)).fresh_models()
+    return source if isinstance(source, Models) else Models(cache(ParquetExport(spark, str(source)).read))
+
+
+def _is_warehouse(spark: SparkSession, source: Source) -> bool:
+    return not isinstance(source, Models) and Folder(spark, str(source)).has("raw")

@@ -11,8 +11,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from orderloom.session import concurrently
 from orderloom.sources.landing import LandingZone
+from orderloom.sources.parquet import ParquetExport
 from orderloom.sources.registry import RAW_TABLES
+from orderloom.warehouse import Warehouse
 
 
 def load(day: int) -> datetime:
@@ -34,6 +37,12 @@ def write_raw_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def adopt(warehouse: Warehouse, folder: str, rows: str = "true") -> None:
+    """Store those rows of a folder's raw tables that meet a condition, as one load."""
+    export = ParquetExport(warehouse.spark, folder)
+    concurrently(warehouse.spark, lambda name: warehouse.raw.adopt(name, export.read(name).where(rows)), RAW_TABLES, 9)
+
+
 class Landing(LandingZone):
     """A local landing zone that a test can drop files into."""
 

@@ -3,7 +3,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from orderloom.cli import main
-from tests.comparison import assert_rows, defined_rows
+from orderloom.models.staging import STAGING_MODELS
+from orderloom.sources.registry import RAW_TABLES
+from tests.builders import adopt
+from tests.comparison import assert_as_defined, assert_rows, defined_rows
 
 
 def test_from_landed_files_to_a_report_step_by_step(spark, warehouse, landing, tmp_path, capsys):
@@ -62,3 +65,18 @@ def test_a_live_table_follows_landed_files_and_leaves_out_bad_records(spark, war
 def test_a_failed_load_is_reported_in_full_and_exits_with_one(spark, warehouse, tmp_path, capsys):
     assert main(["load", "--warehouse", warehouse.root, "--landing", str(tmp_path / "nowhere")]) == 1
     assert capsys.readouterr().out.count(": ERROR, ") == 9
+
+
+def test_other_sessions_read_raw_tables_and_staging_views_by_name_across_loads(spark, odd, warehouse, landing):
+    spark.sql(f"CREATE DATABASE layers LOCATION '{warehouse.root}/database'")
+    adopt(warehouse, odd)
+    assert main(["transform", "--select", "staging", "--warehouse", warehouse.root, "--database", "layers"]) == 0
+    reader = spark.newSession()
+    assert {table.name for table in reader.catalog.listTables("layers")} == {*RAW_TABLES, *STAGING_MODELS}
+    for name in STAGING_MODELS:
+        assert_as_defined(reader.table(f"layers.{name}"), name, odd)
+
+    landing.drop("raw_orders", "latecomer,c1,created,,,,,")
+    assert main(["load", "--warehouse", warehouse.root, "--landing", landing.root, "--table", "raw_orders"]) == 0
+    assert_rows(reader.table("layers.raw_orders"), warehouse.raw.read("raw_orders"))
+    assert reader.table("layers.stg_orders").where("order_id = 'latecomer'").count() == 1

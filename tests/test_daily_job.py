@@ -4,10 +4,13 @@ from dataclasses import replace
 
 import pytest
 
+from orderloom.catalog import REPORTS
 from orderloom.models.layers import STANDARD_MARTS
 from orderloom.plans.daily import DailyJob, RunFailed
 from orderloom.quality.checks import bundled_suites
+from orderloom.session import concurrently
 from orderloom.sources.raw_layer import LoadFailed
+from orderloom.warehouse import NothingPublished
 from tests.comparison import assert_rows
 
 
@@ -54,6 +57,30 @@ def test_a_closed_gate_leaves_the_marts_alone_until_it_is_moved_to_staging(job,
     assert_rows(revenue(warehouse), [("o1", 99.0)])
 
 
+def test_a_refused_load_changes_no_business_report_but_shows_in_the_diagnostics(spark, job, warehouse, landing):
+    reports = [report for report in REPORTS.values() if report.__module__.startswith("orderloom.reports")]
+
+    def figures():
+        return concurrently(spark, lambda report: report(spark, warehouse.root).collect(), reports, 8)
+
+    job.run()
+    published = figures()
+    landing.drop("raw_order_items", "o1,1,p1,s1,2024-12-03,-999,2.50", day="2025-01-03")
+    landing.drop_sound_order(2, day="2025-01-03")
+    with pytest.raises(RunFailed, match="order_items_suite"):
+        job.run()
+    for now, before in zip(figures(), published, strict=True):
+        assert_rows(now, before)
+    assert REPORTS["ticket_by_state_category"](spark, warehouse.root).first().revenue == 10
+    assert REPORTS["unexpected_values"](spark, warehouse.root).first().raw_value == "-999"
+
+
+def test_business_reports_wait_for_the_first_publication(spark, job, warehouse, landing):
+    warehouse.raw.load(landing)
+    with pytest.raises(NothingPublished):
+        REPORTS["gmv_daily"](spark, warehouse.root)
+
+
 def test_a_failed_task_is_retried_once(job, warehouse):
     with pytest.raises(LoadFailed, match="raw_orders"):
         failing(job, OSError("disk"), "rows written", "raw_orders", times=2).run()

@@ -8,7 +8,7 @@ import pytest
 
 from orderloom.catalog import REPORTS
 from orderloom.models import tables
-from orderloom.plans import incremental, transform
+from orderloom.plans import transform
 from orderloom.quality import checkpoints
 from orderloom.sources.headers import header_drift
 from orderloom.sources.landing import landing_inventory
@@ -39,8 +39,6 @@ JOBS = {
         checkpoints.validation_history,
         transform.build_models,
         transform.mart_tests,
-        incremental.fct_orders_incremental,
-        incremental.dim_sellers_incremental,
         orders.stream_current_orders,
         orders.stream_overdue_orders,
         orders.stream_unpaid_orders,
@@ -53,8 +51,6 @@ JOBS = {
 
 # The definitions that are not named like their job.
 DEFINED_AS = {
-    "fct_orders_incremental": "fct_orders",
-    "dim_sellers_incremental": "dim_sellers",
     "stream_current_orders": "stg_orders",
     "stream_overdue_orders": "overdue_orders",
     "stream_unpaid_orders": "unpaid_orders",

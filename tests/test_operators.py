@@ -15,7 +15,6 @@ from orderloom.operators.components import connected_components
 from orderloom.operators.cooccurrence import repeated_pairs
 from orderloom.operators.effects import crossed_effects
 from orderloom.operators.joins import lookup, matching, not_matching
-from orderloom.operators.key_sets import KeySet
 from orderloom.operators.ranking import exact_percentiles, heavy_hitters, with_ranks
 from orderloom.operators.running_totals import RunningTotals
 from orderloom.operators.versions import latest_per_key, validity_periods
@@ -55,13 +54,6 @@ def test_null_keys_match_only_on_request(spark):
     assert_rows(not_matching(rows, table.select("key"), match_nulls=True), [("b",)])
 
 
-def test_a_large_key_set_lets_other_rows_go_before_the_join_and_still_picks_exactly(spark):
-    rows = spark.range(1_000_000).selectExpr("string(id DIV 2) AS key", "nullif(id % 2, 0) AS part", "id")
-    keys = KeySet.of(rows.where("id % 5 = 0").drop("id"))
-    assert 200_000 < keys.candidates(rows).count() < 202_000
-    assert_rows(keys.pick(rows).selectExpr("count(*)", "max(id % 5)"), [(200_000, 0)])
-
-
 @pytest.mark.parametrize("bucket_width", [None, 0.3, 7, 1000])
 def test_percentiles_are_exact(spark, bucket_width):
     chance = random.Random(1)

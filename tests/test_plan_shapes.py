@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import re
-from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, matching, stored_keys
 from orderloom.operators.versions import latest_per_key
 from orderloom.plans.incremental import INCREMENTAL_MARTS
 from orderloom.reports import delivery, products, sales
 from orderloom.session import scratch_path
 from orderloom.warehouse import open_models
+from tests.builders import adopt
 from tests.comparison import assert_as_defined
 
 
@@ -71,12 +71,21 @@ def test_recent_loads_are_found_by_a_date_that_parquet_can_skip_by(warehouse, la
     assert recent.collect() == [("recent",)]
 
 
-def test_a_day_is_read_from_its_own_month_of_partitioned_facts_and_from_their_patches(spark, odd, warehouse, plan_of):
-    warehouse, models = replace(warehouse, by_month=True), open_models(spark, odd)
-    for known in (models.loaded_before("2024-12-01"), models):
-        INCREMENTAL_MARTS["fct_orders"].refresh(warehouse, known)
+def test_keys_too_many_to_broadcast_thin_out_a_large_table_before_its_shuffle(spark, sample, settings, plan_of):
+    bloom_filter = "spark.sql.optimizer.runtime.bloomFilter"
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, f"{bloom_filter}.applicationSideScanSizeThreshold": 0})
+    lines = open_models(spark, sample).table("raw_order_items")
+    wanted = lines.where("order_id LIKE 'a%'")
+    picked = matching(lines, stored_keys(wanted.select("order_id")))
+    assert "might_contain" in plan_of(picked)
+    assert picked.count() == wanted.count()
+
+
+def test_a_day_is_read_from_its_own_month_of_refreshed_facts(spark, odd, warehouse, plan_of):
+    for rows in ("_loaded_at < '2024-12-01'", "_loaded_at >= '2024-12-01'"):
+        adopt(warehouse, odd, rows)
+        INCREMENTAL_MARTS["fct_orders"].refresh(warehouse)
     assert_as_defined(warehouse.read("fct_orders"), "fct_orders", odd)
-    assert_as_defined(spark.sql(warehouse.store("fct_orders").current().as_sql("fct_orders")), "fct_orders", odd)
 
     day = sales.revenue_on_day(spark, warehouse.published_models())
     assert re.search(r"PartitionFilters: .*order_month#\d+ = 2024-11-01", plan_of(day))

@@ -89,3 +89,10 @@ def test_every_raw_line_either_passes_or_fails_screening_even_if_screened_twice(
         failed = checkpoints.order_item_quarantine(spark, odd, warehouse.root)
     passed = warehouse.store("raw_order_items_screened").current().read("passed")
     assert_rows(passed.union(failed.drop("failed_columns")), open_models(spark, odd).table("raw_order_items"))
+
+
+def test_repeated_keys_that_are_already_counted_are_not_grouped_again(spark):
+    rows = small_table(spark, [("a",), ("a",), ("b",), (None,)], "id string")
+    first, second = (Suite(name, "parts", (Unique("id"),)) for name in ("first", "second"))
+    known = validate([first], lambda *_: rows).collect()
+    assert_rows(validate([second], lambda *_: rows.limit(0), known), validate([second], lambda *_: rows))

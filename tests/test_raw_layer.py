@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 import random
+import threading
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -13,10 +14,12 @@ import pytest
 from orderloom.sources.headers import compare_headers, landed_headers
 from orderloom.sources.landing import LandingZone
 from orderloom.sources.raw_layer import LoadFailed, TableLoad
+from orderloom.sources.records import read_records
 from orderloom.sources.registry import RAW_TABLES, RawTable
 from orderloom.streaming.ingest import start_ingest
 from tests.builders import Landing
 from tests.comparison import assert_rows
+from tests.plain_csv import expected_outcomes
 
 SELLERS, CUSTOMERS = "raw_sellers", "raw_customers"
 FIRST_DAY = datetime(2025, 1, 2)
@@ -45,10 +48,26 @@ def fields(raw, table=SELLERS):
 
 @pytest.fixture(params=["whole files", "split files"])
 def raw(request, warehouse, settings):
-    if request.param == "whole files":
-        return warehouse.raw
-    settings({"spark.sql.files.maxPartitionBytes": 150, "spark.sql.files.openCostInBytes": 1})
-    return replace(warehouse.raw, split_above_bytes=0)
+    if request.param == "split files":
+        settings({"spark.sql.files.maxPartitionBytes": 150, "spark.sql.files.openCostInBytes": 1})
+    return warehouse.raw
+
+
+def load_as(mode, raw, landing):
+    if mode == "batch":
+        raw.load(landing, [SELLERS])
+    else:
+        start_ingest(raw, landing, SELLERS).awaitTermination()
+
+
+def assert_accounted_for(raw, files):
+    outcomes = [(name, *outcome) for name, content in files.items() for outcome in expected_outcomes(content, 4)]
+    loaded = [(*values, FIRST_DAY, name) for name, outcome, values in outcomes if outcome == "loaded"]
+    assert_rows(raw.read(SELLERS), loaded)
+    quarantined = raw.quarantine([SELLERS]).select("file_name", "reason", "record_text")
+    assert_rows(quarantined, [outcome for outcome in outcomes if outcome[1] != "loaded"])
+    totals = raw.history([SELLERS]).selectExpr("count(*)", "sum(record_count)", "sum(rows_loaded)")
+    assert_rows(totals, [(len(files), len(outcomes), len(loaded))])
 
 
 @pytest.mark.parametrize("expected", [LOADED, LOADED | SPANNING_LINES], ids=["single lines", "several lines"])
@@ -58,7 +77,8 @@ def test_every_record_is_loaded_or_quarantined(raw, landing, expected):
     landing.drop(SELLERS, name="header only.csv")
     assert raw.load(landing, [SELLERS]) == [TableLoad(SELLERS, 2, 2 * len(expected))]
     assert_rows(raw.read(SELLERS), [(*row, FIRST_DAY, "export.csv") for row in expected.values()] * 2)
-    assert_rows(raw.quarantine([SELLERS]), [(SELLERS, "export.csv", FIRST_DAY, text) for text in QUARANTINED])
+    quarantined = [(SELLERS, "export.csv", FIRST_DAY, text, "ragged_without_key") for text in QUARANTINED]
+    assert_rows(raw.quarantine([SELLERS]), quarantined)
     counts = (len(records) - 1, 2 * len(expected), 8 if "   " in expected else 6, len(QUARANTINED))
     assert_rows(
         raw.history([SELLERS]),
@@ -76,19 +96,64 @@ def test_any_text_comes_back_unchanged(raw, landing):
     assert_rows(fields(raw), rows)
 
 
-def test_neither_a_very_wide_record_nor_a_stray_character_harms_the_others(warehouse, landing):
-    landing.drop(SELLERS, "s1" + "," * 30_000, "s2,\uffff,a\uffffb,AA", 's3,1,"two\nlines",AA')
-    expected = [("s1", None, None, None), ("s2", "\uffff", "a\uffffb", "AA"), ("s3", "1", "two\nlines", "AA")]
-    for raw in (warehouse.raw, replace(warehouse.raw, split_above_bytes=0)):
-        raw.load(landing, [SELLERS], truncate=True)
-        assert_rows(fields(raw), expected)
+@pytest.mark.parametrize("mode", ["batch", "stream"])
+def test_odd_headers_unclosed_quotes_and_very_wide_records_cost_no_other_record(warehouse, landing, mode):
+    sound = "".join(f"s{number},1,a,AA\n" for number in range(48))
+    files = {
+        "empty header": f"\n{sound}",
+        "quote in header": f'id,"zip\n{sound}',
+        "unclosed quote": f'header\ns48,5",a,AA\ns49,"never closed,AA\n{sound}',
+        "wide": f"header\ns48{',' * 260_000}\ns49,\uffff,a\ufffe+\uffffb,AA\n{sound}",
+    }
+    for name, content in files.items():
+        landing.drop(SELLERS, name=name).write_bytes(content.encode())
+    load_as(mode, warehouse.raw, landing)
+    assert_accounted_for(warehouse.raw, files)
+    counts = warehouse.raw.history([SELLERS]).select("file_name", "rows_loaded", "rows_quarantined")
+    assert_rows(counts, zip(files, (48, 48, 49, 50), (0, 0, 1, 0), strict=True))
 
 
-def test_broken_quoting_does_not_cost_the_records_before_it_or_between_stray_quotes(raw, landing):
-    landing.drop(SELLERS, 's1,5",a,AA', "s2,b,c,AA", 's3,7",d,AA', 's4,"x"y,z,AA', "s5,e,f,AA")
-    landing.drop(SELLERS, "s6,g,h,AA", 's7,"never closed,AA', name="cut.csv")
+def test_a_broken_record_is_just_its_first_line(raw, landing):
+    broken = ['s2,"x"y,z,AA', 's3,"cut', 's6,"never closed']
+    landing.drop(SELLERS, 's1,5",a,AA', *broken[:2], "s4,b,c,AA", 's5,1,"two\nlines",AA', broken[2], "s7,g,h,AA")
     raw.load(landing, [SELLERS])
-    assert_rows(fields(raw).select("seller_id"), [(f"s{n}",) for n in range(1, 8)])
+    expected = [("s1", "a"), ("s4", "c"), ("s5", "two\nlines"), ("s7", "h")]
+    assert_rows(fields(raw).select("seller_id", "seller_city"), expected)
+    assert_rows(raw.quarantine([SELLERS]).select("record_text", "reason"), [(text, "broken_quote") for text in broken])
+
+
+def test_any_jumble_of_quotes_and_line_ends_reads_as_it_does_character_by_character(raw, landing):
+    chance, files = random.Random(2), {}
+    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "a", " ", '",', ',"', '"\n', '\n"']
+    for number in range(12):
+        weights = [chance.random() ** 3 for _ in pieces]
+        files[f"{number}.csv"] = "".join(chance.choices(pieces, weights, k=300)) + "\n"
+        landing.drop(SELLERS, name=f"{number}.csv").write_bytes(files[f"{number}.csv"].encode())
+    raw.load(landing, [SELLERS])
+    assert_accounted_for(raw, files)
+
+
+def test_a_file_is_shared_by_many_tasks(spark, landing, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 1000})
+    path = landing.drop(SELLERS, *(['s1,1,"two\nlines",AA', "s2,1,a,AA"] * 300))
+    with read_records(spark, [str(path)]) as records:
+        assert records.count() == 600
+        assert records.selectExpr("spark_partition_id()").distinct().count() >= 8
+
+
+def test_a_record_too_long_to_hold_fails_its_table_with_a_message(warehouse, landing, monkeypatch):
+    monkeypatch.setattr("orderloom.sources.records.MAX_RECORD_BYTES", 10)
+    landing.drop(SELLERS, 's1,1,"two\nlines",AA')
+    with pytest.raises(LoadFailed, match="line 2 of export.csv is too long"):
+        warehouse.raw.load(landing, [SELLERS])
+
+
+def test_a_backlog_is_read_in_steps_but_committed_once(warehouse, landing, monkeypatch):
+    monkeypatch.setattr("orderloom.sources.raw_layer.FILES_PER_STEP", 2)
+    for number in range(3):
+        landing.drop(SELLERS, f"s{number},1,a,AA", name=f"{number}.csv")
+    assert warehouse.raw.load(landing, [SELLERS]) == [TableLoad(SELLERS, 3, 3)]
+    assert warehouse.raw.state().versions[SELLERS] == 2
 
 
 def test_the_header_is_skipped_whatever_it_says_and_files_may_be_compressed(raw, landing):
@@ -188,32 +253,35 @@ def test_stream_and_batch_load_take_over_from_each_other(warehouse, landing):
     assert_rows(raw.quarantine([SELLERS]).select("record_text"), [(text,) for text in QUARANTINED] * 3)
 
 
-def test_the_stream_leaves_large_files_to_the_reader_that_splits_them(warehouse, landing):
-    raw, expected = replace(warehouse.raw, split_above_bytes=100), LOADED | SPANNING_LINES
-    landing.drop(SELLERS, *expected, name="large.csv")
-    start_ingest(raw, landing, SELLERS).awaitTermination()
-    landing.drop(SELLERS, "s9,1,a,AA", name="small.csv")
-    start_ingest(raw, landing, SELLERS).awaitTermination()
-    assert_rows(fields(raw), [*expected.values(), ("s9", "1", "a", "AA")])
-    loaded = raw.history([SELLERS]).select("file_name", "rows_loaded")
-    assert_rows(loaded, [("large.csv", len(expected)), ("small.csv", 1)])
-
-
-def test_a_large_file_loses_no_record_to_a_quote_that_is_never_closed(warehouse, landing, settings):
-    settings({"spark.sql.files.maxPartitionBytes": 100, "spark.sql.files.openCostInBytes": 1})
-    raw = replace(warehouse.raw, split_above_bytes=0)
-    landing.drop(SELLERS, 's0,5","two\nlines",AA', 's1,"never closed', *(f"s{n},1,a,AA" for n in range(2, 50)))
+@pytest.mark.parametrize("mode", ["batch", "stream"])
+def test_a_file_that_is_written_over_loads_again(warehouse, landing, mode):
+    for record, modified in [("s1,1,a,AA", 86_400), ("s2,2,b,BB", 90_000), ("s2,2,b,BB", 90_000)]:
+        os.utime(landing.drop(SELLERS, record, day=None), (modified, modified))
+        load_as(mode, warehouse.raw, landing)
+    loaded = warehouse.raw.read(SELLERS).select("seller_id", "_loaded_at")
+    assert_rows(loaded, [("s1", datetime(1970, 1, 2)), ("s2", datetime(1970, 1, 2, 1))])
+
+
+def test_a_running_stream_notices_a_file_that_is_written_over(warehouse, landing):
+    loads = threading.Semaphore(0)
+    raw = replace(warehouse.raw, listener=lambda event, _: event == "loaded" and loads.release())
+    path = landing.drop(SELLERS, "s1,1,a,AA", day=None)
+    stream = start_ingest(raw, landing, SELLERS, interval="1 second")
+    try:
+        assert loads.acquire(timeout=120)
+        landing.drop(SELLERS, "s2,2,b,BB", day=None, name=".upload").replace(path)
+        assert loads.acquire(timeout=120)
+    finally:
+        stream.stop()
+    assert_rows(fields(raw).select("seller_id"), [("s1",), ("s2",)])
+
+
+def test_one_table_takes_both_line_endings_and_keeps_those_inside_quotes(raw, landing):
+    landing.drop(SELLERS, name="windows").write_bytes(b'h\r\ns1,1,"a\nb",AA\r\n\r\ns2,2,b,"BB"\r\ns3,3,c,NULL\r\n')
+    landing.drop(SELLERS, name="mixed").write_bytes(b'h\ns4,4,"a\r\nb",AA\ns5,5,a\rb,"\r"\r\ns6,6,f,\n')
     raw.load(landing, [SELLERS])
-    assert_rows(fields(raw).select("seller_id"), [(f"s{n}",) for n in range(50)])
-    assert_rows(fields(raw).where("seller_id = 's0'"), [("s0", '5"', "two\nlines", "AA")])
-
-
-@pytest.mark.parametrize("city", ["one\nline feed", "two\r\nlines"])
-def test_windows_line_endings_end_records_and_are_text_inside_quotes(raw, landing, city):
-    path = landing.drop(SELLERS)
-    path.write_bytes(f'header\r\ns1,1,"{city}",AA\r\n\r\ns2,2,b,"BB"\r\ns3,3,c,\r\n'.encode())
-    raw.load(replace(landing, crlf=[SELLERS]), [SELLERS])
-    assert_rows(fields(raw), [("s1", "1", city, "AA"), ("s2", "2", "b", "BB"), ("s3", "3", "c", None)])
+    expected = [("a\nb", "AA"), ("b", "BB"), ("c", None), ("a\r\nb", "AA"), ("a\rb", "\r"), ("f", None)]
+    assert_rows(fields(raw).select("seller_city", "seller_state"), expected)
 
 
 def test_files_that_share_a_folder_find_their_tables_by_name(spark, warehouse, tmp_path):

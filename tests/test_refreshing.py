@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.models.layers import STANDARD_MARTS
@@ -10,14 +13,14 @@ from orderloom.models.staging import ORDER_ITEMS, ORDERS
 from orderloom.plans.incremental import INCREMENTAL_MARTS
 from orderloom.plans.merge import merge_versions
 from orderloom.plans.transform import publish_audited, transform
+from orderloom.sources.store import Change
 from orderloom.warehouse import open_models
-from tests.builders import load, write_raw_tables
-from tests.comparison import assert_as_defined, assert_rows
+from tests.builders import adopt, load, write_raw_tables
+from tests.comparison import assert_as_defined
 
 
-def last_patch(warehouse, name):
-    snapshot = warehouse.store(name).current()
-    return warehouse.spark.read.parquet(f"{snapshot.root}/{snapshot.tables[name].patches[-1]}")
+def files(warehouse, name):
+    return set(warehouse.read(name).inputFiles())
 
 
 def test_layers_can_be_run_alone(spark, odd, warehouse):
@@ -42,9 +45,12 @@ def test_a_mart_that_fails_its_audit_keeps_its_earlier_version(spark, warehouse,
 
 
 @pytest.mark.parametrize("name", INCREMENTAL_MARTS)
-def test_a_mart_patched_load_by_load_equals_a_full_build(spark, odd, warehouse, name):
-    models, mart = open_models(spark, odd), INCREMENTAL_MARTS[name]
-    outcomes = [mart.refresh(warehouse, models.loaded_before(load(day))) for day in (-99, 3, 336, 999, 999)]
+def test_a_mart_patched_load_by_load_equals_a_full_build(odd, warehouse, name):
+    outcomes = []
+    for first, end in pairwise([-999, -99, 3, 336, 999]):
+        adopt(warehouse, odd, f"_loaded_at >= '{load(first)}' AND _loaded_at < '{load(end)}'")
+        outcomes.append(INCREMENTAL_MARTS[name].refresh(warehouse))
+    outcomes.append(INCREMENTAL_MARTS[name].refresh(warehouse))
     assert outcomes == ["rebuilt", "patched", "patched", "patched", "unchanged"]
     assert_as_defined(warehouse.read(name), name, odd)
 
@@ -53,7 +59,7 @@ def test_a_mart_patched_load_by_load_equals_a_full_build(spark, odd, warehouse,
     ("name", "affected"),
     [("fct_orders", ["o1", "o2", "o3"]), ("dim_sellers", ["s1", "s2", "s3", "s4"])],
 )
-def test_only_what_a_load_affects_is_written(spark, warehouse, tmp_path, name, affected):
+def test_only_what_a_load_affects_is_written(warehouse, tmp_path, monkeypatch, name, affected):
     lines = [{"order_id": f"o{n}", "product_id": "p", "seller_id": f"s{n}", "price": "5"} for n in range(1, 7)]
     review = {"review_id": "r", "order_id": "o1", "review_score": "4"}
     folder = write_raw_tables(
@@ -63,34 +69,60 @@ def test_only_what_a_load_affects_is_written(spark, warehouse, tmp_path, name, a
         raw_order_items=[*lines, lines[2] | {"seller_id": "s4", "_loaded_at": load(2)}],
         raw_order_reviews=[review, review | {"order_id": "o2", "_loaded_at": load(2)}],
     )
-    models = open_models(spark, folder)
-    for known in (models.loaded_before(load(2)), models):
-        INCREMENTAL_MARTS[name].refresh(warehouse, known)
-    assert sorted(row[0] for row in last_patch(warehouse, name).collect()) == affected
+    upserted, upsert = {}, Change.upsert
+
+    def recording(change, table, rows, *arguments, **options):
+        upserted[table] = sorted(row[0] for row in rows.collect())
+        upsert(change, table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Change, "upsert", recording)
+    for day in (1, 2):
+        adopt(warehouse, folder, f"_loaded_at = '{load(day)}'")
+        INCREMENTAL_MARTS[name].refresh(warehouse)
+    assert upserted[name] == affected
     assert_as_defined(warehouse.read(name), name, folder)
 
 
-def test_a_large_patch_is_applied_once_so_that_readers_need_no_join(spark, odd, warehouse, monkeypatch):
-    monkeypatch.setattr("orderloom.warehouse.MAX_PUBLISHED_PATCH_BYTES", 1000)
-    models = open_models(spark, odd)
-    for known in (models.loaded_before(load(3)), models):
-        merge_versions(warehouse, ORDERS, known.table(ORDERS.source))
-    assert warehouse.store(ORDERS.name).current().tables[ORDERS.name].patches == []
-    assert_as_defined(warehouse.read(ORDERS.name), ORDERS.name, odd)
+def test_months_that_a_load_does_not_touch_keep_their_files(warehouse, tmp_path):
+    orders = [{"order_id": f"o{month}", "order_purchase_timestamp": f"2023-0{month}-15"} for month in (1, 2, 3)]
+    moved = orders[1] | {"order_purchase_timestamp": "2023-04-15", "_loaded_at": load(2)}
+    folder, stored = write_raw_tables(tmp_path / "raw_tables", raw_orders=[*orders, moved]), []
+    for day in (1, 2):
+        adopt(warehouse, folder, f"_loaded_at = '{load(day)}'")
+        INCREMENTAL_MARTS["fct_orders"].refresh(warehouse)
+        stored.append(files(warehouse, "fct_orders"))
+    assert sorted(file.partition("order_month=")[2][:7] for file in stored[0] & stored[1]) == ["2023-01", "2023-03"]
+    assert_as_defined(warehouse.read("fct_orders"), "fct_orders", folder)
+    assert warehouse.store("fct_orders").current().state["reached"]["raw_orders"] == str(load(2))
+
 
+def test_a_repair_by_truncation_reaches_the_marts_and_an_idle_refresh_reads_no_table(warehouse, landing, monkeypatch):
+    for price in ("10.00", "77.00"):
+        landing.drop_sound_order(1, price=price)
+        warehouse.raw.load(landing, truncate=True)
+        assert {mart.refresh(warehouse) for mart in INCREMENTAL_MARTS.values()} == {"rebuilt"}
+    assert warehouse.read("fct_orders").first().items_revenue == 77
+    assert warehouse.read("dim_sellers").first().total_revenue == 77
 
-def test_an_old_load_that_turns_up_late_is_not_missed(spark, odd, warehouse):
-    models, mart = open_models(spark, odd), INCREMENTAL_MARTS["fct_orders"]
-    incomplete = models.raw("raw_orders").where("_loaded_at >= '2024-02-01'")
-    mart.refresh(warehouse, models.with_raw(raw_orders=incomplete))
-    assert mart.refresh(warehouse, models) == "rebuilt"
-    assert_as_defined(warehouse.read("fct_orders"), "fct_orders", odd)
+    monkeypatch.delattr(SparkSession, "read")
+    assert {mart.refresh(warehouse) for mart in INCREMENTAL_MARTS.values()} == {"unchanged"}
+
+
+@pytest.mark.parametrize("name", INCREMENTAL_MARTS)
+def test_an_old_load_that_turns_up_late_is_patched_in(odd, warehouse, name):
+    adopt(warehouse, odd, "_loaded_at >= '2024-02-01'")
+    INCREMENTAL_MARTS[name].refresh(warehouse)
+    adopt(warehouse, odd, "_loaded_at < '2024-02-01'")
+    assert INCREMENTAL_MARTS[name].refresh(warehouse) == "patched"
+    assert_as_defined(warehouse.read(name), name, odd)
 
 
 @pytest.mark.parametrize("model", [ORDERS, ORDER_ITEMS], ids=lambda model: model.name)
 def test_batches_merge_in_any_order_and_a_replay_writes_nothing(spark, odd, warehouse, model):
     raw = open_models(spark, odd).table(model.source)
+    stored = []
     for batch in (2, 0, 1, 2):
         merge_versions(warehouse, model, raw.where(F.pmod(F.hash(*raw.columns), 3) == batch))
+        stored.append(files(warehouse, model.name))
     assert_as_defined(warehouse.read(model.name), model.name, odd)
-    assert_rows(last_patch(warehouse, model.name), [])
+    assert stored[-1] == stored[-2]

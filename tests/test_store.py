@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.session import small_table
-from orderloom.sources import store as store_module
-from orderloom.sources.store import Store
+from orderloom.sources.store import Store, hash_buckets
 from tests.comparison import assert_rows
 
 
@@ -65,19 +64,28 @@ def test_rows_are_distributed_to_exactly_one_table(spark, store):
     assert [store.current().read(name).collect() for name in columns] == [[(1,)], [(20, 2)], []]
 
 
-@pytest.mark.parametrize("patch_share", [0, 1000], ids=["folded into the table", "folded into one patch"])
-def test_upserts_and_deletes_survive_compaction(spark, store, monkeypatch, patch_share):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
-    monkeypatch.setattr(store_module, "MAX_PATCH_SHARE", patch_share)
-    chance, expected = random.Random(1), {}
+@pytest.mark.parametrize("partitioning", [{}, {"table": "key"}, {"table": hash_buckets("key", 3)}], ids=str)
+def test_upserts_and_deletes_act_as_on_a_dictionary(spark, tmp_path, partitioning):
+    store, chance, expected = Store(spark, str(tmp_path / "a=store [1]"), partitioning), random.Random(1), {}
     for _ in range(9):
         batch = {key: chance.choice([-1, None, 1, 2, 3]) for key in chance.sample([None, *range(7)], 4)}
         with store.change() as change:
-            change.upsert("table", pairs(spark, *batch.items()), ["key"], delete=F.col("value") < 0)
+            change.upsert("table", pairs(spark, *batch.items()), ["key"], delete="value < 0")
         expected = {key: value for key, value in (expected | batch).items() if value != -1}
         assert_rows(store.current().read("table"), expected.items())
-        assert len(store.current().tables["table"].patches) <= 3
-    assert_rows(spark.sql(store.current().as_sql("table")), expected.items())
+
+
+def test_a_key_that_moves_leaves_its_partition_and_all_others_keep_their_files(spark, tmp_path):
+    store = Store(spark, str(tmp_path), {"table": "value"})
+    with store.change() as change:
+        change.replace("table", pairs(spark, (1, 10), (2, 20)))
+    before = store.current().tables["table"].parts
+    with store.change() as change:
+        change.upsert("table", pairs(spark, (1, 30)), ["key"], moved_from=["10"])
+    assert_rows(store.current().read("table"), [(1, 30), (2, 20)])
+    assert store.current().tables["table"].parts["20"] == before["20"]
+    assert store.unused_folders(keep_versions=1) == [f"{tmp_path}/{before['10']}"]
+    assert store.unused_folders(keep_versions=1, pinned=[1]) == []
 
 
 @pytest.mark.parametrize("rows", [[], [(1, 10), (None, 20), (1, 30)]], ids=["empty", "filled"])
@@ -86,7 +94,6 @@ def test_a_partitioned_table_reads_like_any_other(spark, tmp_path, rows):
     with store.change() as change:
         change.replace("table", pairs(spark, *rows))
     assert_rows(store.current().read("table"), rows)
-    assert_rows(spark.sql(store.current().as_sql("table")), rows)
 
 
 def test_only_folders_that_no_kept_version_needs_are_unused(spark, store):

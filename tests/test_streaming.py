@@ -11,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 from orderloom.catalog import LIVE_TABLES
 from orderloom.sources.parquet import ParquetExport
 from orderloom.sources.registry import RAW_TABLES
-from orderloom.streaming.orders import OverdueOrders, UnpaidOrders
+from orderloom.sources.store import Snapshot
+from orderloom.streaming.orders import CurrentOrders, OverdueOrders, UnpaidOrders
 from orderloom.streaming.totals import DailySales, SellerTotals
 from tests.builders import load, odd_marketplace, write_rows
 from tests.comparison import assert_as_defined, assert_rows
@@ -99,6 +100,27 @@ def test_corrections_move_amounts_and_leave_no_empty_rows(warehouse, feed):
     assert_rows(SellerTotals(warehouse).catch_up(feed.stream), [("s2", 1, 1, 12.0)])
 
 
+@pytest.mark.parametrize("kind", [DailySales, SellerTotals, CurrentOrders, OverdueOrders])
+def test_a_small_batch_reads_little_of_what_is_stored(warehouse, feed, monkeypatch, kind):
+    def deliver(numbers, price):
+        orders, lines = [], []
+        for number in numbers:
+            order = {"order_id": f"o{number}", "_loaded_at": load(number * 3)}
+            orders.append(order | {"order_purchase_timestamp": str(load(number * 3)), "order_status": price})
+            lines.append(order | {"product_id": "p", "seller_id": f"s{number}", "price": price})
+        return kind(warehouse).start(feed.deliver(raw_orders=orders, raw_order_items=lines)).awaitTermination()
+
+    deliver(range(400), "1")
+    deliver(range(400, 800), "1")
+    scans, read = [], Snapshot.read
+    with monkeypatch.context() as patch:
+        patch.setattr(Snapshot, "read", lambda *arguments: scans.append(read(*arguments)) or scans[-1])
+        deliver([7], "2")
+    assert scans and sum(rows.count() for rows in scans) <= 800 / 6
+    defined_as = "stg_orders" if kind is CurrentOrders else kind.name
+    assert_as_defined(kind(warehouse).read(), defined_as, feed.folder)
+
+
 def test_a_stream_that_has_lost_its_checkpoint_neither_skips_nor_repeats_rows(warehouse, feed, tmp_path):
     line = {"order_id": "o1", "order_item_id": "1", "product_id": "p", "seller_id": "s1", "price": "10"}
     SellerTotals(warehouse).catch_up(feed.deliver(raw_order_items=[line]))
