@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import calendar_days
 from orderloom.functions.sql_text import aggregate
 from orderloom.models.marts import ABANDONED
-from orderloom.operators.ranking import exact_percentiles
 from orderloom.reports.bridges import orders_with_customer
 from orderloom.sources.registry import LOADED_AT
 from orderloom.warehouse import Source, open_models
@@ -45,15 +44,33 @@ def delivery_survival(spark: SparkSession, source: Source) -> DataFrame:
 def promise_calibration(spark: SparkSession, source: Source, target_percent: int = 95) -> DataFrame:
     """By how many days the promises to each state would have to move to keep ``target_percent`` of them.
 
-    A negative ``promise_shift_days`` is room to promise sooner. A promise is for the start of its
-    day, so it has to fall on the day after a delivery to be sure of being kept.
+    The promises that count are those of delivered orders, and those of the ``overdue_count`` orders
+    that are still under way past their promise, which no shift is known to keep. ``kept_share`` is
+    what ``promise_shift_days`` reaches. Where the target is out of reach the shift is null, and the
+    share is the most that any shift gives. A negative shift is room to promise sooner. A promise is
+    for the start of its day, so it has to fall on the day after a delivery to be sure of being kept.
     """
-    orders = orders_with_customer(open_models(spark, source), "customer_state", "is_delivered", "days_vs_estimate")
-    deliveries = orders.where("is_delivered AND days_vs_estimate IS NOT NULL")
-    states = exact_percentiles(deliveries, ["customer_state"], "days_vs_estimate", {"covered": target_percent})
-    return states.selectExpr(
-        "customer_state",
-        "row_count AS order_count",
-        "mean AS avg_days_vs_estimate",
-        "covered + 1 AS promise_shift_days",
+    models = open_models(spark, source)
+    facts = ("order_status", "is_delivered", "delivered_at", "estimated_delivery_at", "days_vs_estimate")
+    last_load = models.table("raw_orders").agg(F.max(LOADED_AT)).scalar()
+    is_abandoned = F.coalesce(F.col("order_status").isin(*ABANDONED), F.lit(False))
+    is_overdue = F.expr("NOT is_delivered AND delivered_at IS NULL AND estimated_delivery_at < last_load")
+    due = (
+        orders_with_customer(models, "customer_state", *facts)
+        .withColumns({"last_load": last_load, "shift": F.expr("if(is_delivered, days_vs_estimate + 1, NULL)")})
+        .where(F.col("shift").isNotNull() | (is_overdue & ~is_abandoned))
+    )
+    state = "PARTITION BY customer_state"
+    shifts = aggregate(due, ["customer_state", "shift"], size="count(*)", delivered="count(shift)").selectExpr(
+        "*", f"sum(delivered) OVER ({state} ORDER BY shift) AS kept", f"sum(size) OVER ({state}) AS promised"
+    )
+    suffices = f"shift IS NOT NULL AND 100 * kept >= {target_percent} * promised"
+    return aggregate(
+        shifts,
+        ["customer_state"],
+        order_count="sum(size)",
+        overdue_count="sum(size - delivered)",
+        avg_days_vs_estimate="try_divide(sum((shift - 1) * delivered), sum(delivered))",
+        promise_shift_days=f"min(shift) FILTER (WHERE {suffices})",
+        kept_share=f"coalesce(min(kept) FILTER (WHERE {suffices}), max(kept)) / sum(size)",
     )

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.models import histories
 from orderloom.quality import consistency, drift, reconciliation
 from orderloom.reports import promises, sales, sellers
 from orderloom.warehouse import open_models
@@ -55,8 +56,8 @@ def test_orders_under_way_count_as_waiting_for_as_long_as_they_have_waited(spark
     ]
     folder = write_raw_tables(tmp_path, raw_orders=orders)
     assert_rows(promises.delivery_survival(spark, folder), [(JANUARY, 2, 4, 1, 1 / 4), (JANUARY, 8, 2, 1, 5 / 8)])
-    assert_rows(promises.promise_calibration(spark, folder), [(None, 2, 1.0, 5)])
-    assert_rows(promises.promise_calibration(spark, folder, target_percent=50), [(None, 2, 1.0, -1)])
+    assert_rows(promises.promise_calibration(spark, folder), [(None, 4, 2, 1.0, None, 0.5)])
+    assert_rows(promises.promise_calibration(spark, folder, target_percent=50), [(None, 4, 2, 1.0, 5, 0.5)])
 
 
 def test_an_old_state_sent_again_is_a_regression_but_a_cancellation_is_not(spark, tmp_path):
@@ -75,3 +76,65 @@ def test_prices_that_come_in_cents_show_as_drift(spark, tmp_path):
         shifts.where("column_name = 'price'").select("load_month", "row_count", "shift"),
         [(JANUARY, 2, None), (FEBRUARY, 4, 0.75), (APRIL, 1, None)],
     )
+
+
+def test_every_step_of_a_score_and_every_state_counts_as_drift(spark, tmp_path):
+    months = [["5", "5"], ["4", "4"], ["7", "7"], ["five", "7"], [None, "7"]]
+    reviews = [{"review_score": text, "_loaded_at": load(1 + 31 * n)} for n in range(5) for text in months[n]]
+    customers = [{"customer_state": state, "_loaded_at": load(day)} for state, day in [("AA", 1), ("BB", 32)]]
+    folder = write_raw_tables(tmp_path, raw_order_reviews=reviews, raw_customers=customers)
+    shifts = drift.value_drift(spark, folder).orderBy("table_name", "load_month").select("shift").collect()
+    assert [row[0] for row in shifts] == [None, 1.0, None, 1.0, 1.0, 0.5, 0.5]
+
+
+@pytest.mark.parametrize(("stuck", "shift", "kept_share"), [(0, 0, 3 / 4), (1, 4, 4 / 5), (2, None, 4 / 6)])
+def test_stuck_orders_raise_the_promise_shift_or_put_it_out_of_reach(spark, tmp_path, stuck, shift, kept_share):
+    orders = [order(f"o{n}", "delivered", f"2024-01-0{day}") for n, day in enumerate([4, 4, 4, 8])]
+    orders += [order("dropped", "canceled"), order("not due", "shipped", order_estimated_delivery_date="2024-03-01")]
+    orders += [order(f"stuck{n}", "shipped") for n in range(stuck)]
+    folder = write_raw_tables(tmp_path, raw_orders=[row | {"_loaded_at": load(20)} for row in orders])
+    assert_rows(promises.promise_calibration(spark, folder, 75), [(None, 4 + stuck, stuck, 0.0, shift, kept_share)])
+
+
+def test_load_lag_counts_from_the_purchase_to_each_first_load(spark, tmp_path):
+    line, loads = {"order_id": "o1", "product_id": "p"}, [("1", 2), ("2", 4), ("3", 11), ("1", 50)]
+    folder = write_raw_tables(
+        tmp_path,
+        raw_orders=[order("o1", "created", _loaded_at=load(day)) for day in (2, 30)],
+        raw_order_items=[line | {"order_item_id": n, "_loaded_at": load(day)} for n, day in loads],
+    )
+    lags = drift.load_lag(spark, folder).select("table_name", "order_month", "row_count", "median_days", "max_days")
+    assert_rows(lags, [("raw_orders", JANUARY, 1, 1, 1), ("raw_order_items", JANUARY, 3, 3, 10)])
+
+
+def test_each_kind_of_address_conflict_is_named_with_its_repair(spark, tmp_path):
+    point = {"zip_code_prefix": "01234", "lat": "-20", "lng": "-45", "city": "x", "state": "AA"}
+    addresses = [("01234", "AA"), ("1234", "AA"), ("01234", " aa"), ("1234", "BB"), ("99999", "AA")]
+    folder = write_raw_tables(
+        tmp_path,
+        raw_geolocation=[{f"geolocation_{name}": value for name, value in point.items()}],
+        raw_sellers=[
+            {"seller_id": f"s{n}", "seller_zip_code_prefix": prefix, "seller_state": state}
+            for n, (prefix, state) in enumerate(addresses)
+        ],
+    )
+    conflicts = consistency.address_conflicts(spark, folder)
+    found = conflicts.select("party_id", "finding", "located_prefix", "located_state")
+    repairable = [("s1", "lost_zeros"), ("s2", "misspelt_state"), ("s3", "other_state")]
+    assert_rows(found, [*((*row, "01234", "AA") for row in repairable), ("s4", "unknown_prefix", None, None)])
+
+
+@pytest.mark.parametrize(
+    ("history", "table", "key", "column"),
+    [
+        (histories.seller_address_history, "raw_sellers", "seller_id", "seller_city"),
+        (histories.product_category_history, "raw_products", "product_id", "product_category_name"),
+    ],
+)
+def test_a_resend_continues_a_period_and_a_return_starts_another(spark, tmp_path, history, table, key, column):
+    rows = [{key: "k", column: value, "_loaded_at": load(day)} for day, value in enumerate(["a", "a", None, "a"], 1)]
+    periods = history(spark, write_raw_tables(tmp_path, **{table: rows}))
+    assert_rows(
+        periods.select("period_no", column, "valid_from", "valid_to", "is_current"),
+        [(1, "a", load(1), load(3), False), (2, None, load(3), load(4), False), (3, "a", load(4), None, True)],
+    )
