@@ -252,9 +252,10 @@ def _link_remaining(entries: DataFrame, groups: DataFrame, verifier: _Verifier)
     An entry looks only for partners of a fitting size in larger groups, so the members of a huge
     group never meet each other. Usually one pass does it. Where many comparisons are due, each pass
     takes a growing share of the partners, and who has found a link into a group stops looking there.
+    Merges change which side of a pair is the partner, so the last pass takes all partners.
     """
-    done = 0.0
-    while done < 1:
+    share = 0.0
+    while share < 1:
         weights = aggregate(groups, ["component"], weight="count(1)")
         ranked = lookup(_with_component(entries, groups), weights, "component")
         ranked = ranked.selectExpr(*entries.columns, "struct(coalesce(weight, 0) AS weight, component) AS rank")
@@ -271,13 +272,13 @@ def _link_remaining(entries: DataFrame, groups: DataFrame, verifier: _Verifier)
         if not due["comparisons"]:
             break
 
-        until = done + max(_COMPARISONS_PER_PASS * held["entries"] / due["comparisons"], 3 * done)
+        share = max(_COMPARISONS_PER_PASS * held["entries"] / due["comparisons"], 4 * share)
         lot = F.pmod(F.xxhash64("other"), F.lit(2**40)) / 2**40
-        pairs = lookup(probes, partners.where((lot >= done) & (lot < until)), "shingle", "other_size", how="inner")
+        pairs = lookup(probes, partners.where(lot < share), "shingle", "other_size", how="inner")
         pairs = pairs.where("rank < other_rank AND size <= other_reach").selectExpr(
             "id", "other", "rank.component AS component", "other_rank.component AS other_component"
         )
-        groups, done = _merged(groups, verifier.links(pairs.distinct()).select("component", "other_component")), until
+        groups = _merged(groups, verifier.links(pairs.distinct()).select("component", "other_component"))
     return groups
 
 
