@@ -102,7 +102,7 @@ def fit_references(documents: DataFrame, rules: QualityRules = QualityRules()) -
     """
     classes_of = _character_classes()
 
-    def survey(texts: list[bytes]) -> Iterator[tuple | None]:
+    def profile(texts: list[bytes]) -> Iterator[tuple | None]:
         for text, words in zip(texts, hash_words(texts, VERBATIM), strict=True):
             if len(words) < rules.min_words:
                 yield None
@@ -112,12 +112,12 @@ def fit_references(documents: DataFrame, rules: QualityRules = QualityRules()) -
             per_mille = np.rint(1000 * _shares(_class_counts(text, classes_of))).astype(np.int32)
             yield per_mille, different[most_used[uses[most_used] > 1]].view(np.int64)
 
-    surveyed = over_texts(survey, "struct<classes: array<int>, favourites: array<bigint>>", "text")
-    surveyed = materialize(_per_different_text(documents, surveyed).select("lang", "found.*"))
+    profiles = over_texts(profile, "struct<classes: array<int>, favourites: array<bigint>>", "text")
+    profiles = materialize(_per_different_text(documents, profiles).select("lang", "found.*"))
     medians = ", ".join(f"median(classes[{number}])" for number in range(_N_CLASSES))
-    languages = aggregate(surveyed, ["lang"], classes=f"array({medians})", texts="count(1)")
+    languages = aggregate(profiles, ["lang"], classes=f"array({medians})", texts="count(1)")
     languages = languages.where(F.col("texts") >= rules.min_reference_texts)
-    languages = languages.join(_common_words(surveyed, rules.common_words), "lang", "left")
+    languages = languages.join(_common_words(profiles, rules.common_words), "lang", "left")
     drafts = {
         row.lang: (_shares(np.array(row.classes)), Vocabulary(np.array(row.words or [], np.int64).view(np.uint64)))
         for row in collect_at_most(languages, MAX_LANGUAGES, "languages")
@@ -212,9 +212,9 @@ def _per_different_text(documents: DataFrame, found: Column) -> DataFrame:
     return aggregate(rows, ["lang", "id"], found="first(found)").where("found IS NOT NULL")
 
 
-def _common_words(surveyed: DataFrame, count: int) -> DataFrame:
+def _common_words(profiles: DataFrame, count: int) -> DataFrame:
     """Per language, the ``words`` that are favourites of most texts. Every task passes on only its own leaders."""
-    votes = aggregate(surveyed.selectExpr("lang", "explode(favourites) AS word"), ["lang", "word"], votes="count(1)")
+    votes = aggregate(profiles.selectExpr("lang", "explode(favourites) AS word"), ["lang", "word"], votes="count(1)")
     ranked = votes.withColumn("rank", F.expr("row_number() OVER (PARTITION BY lang ORDER BY votes DESC, word)"))
     return aggregate(ranked.where(F.col("rank") <= count), ["lang"], words="collect_list(word)")
 

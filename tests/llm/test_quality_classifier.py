@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm.quality_classifier import document_quality_scores, fit_neighbours, score_quality
