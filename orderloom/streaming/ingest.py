@@ -7,9 +7,9 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators.joins import matching, union_all
+from orderloom.operators.joins import matching, not_matching, union_all
 from orderloom.sources.folders import Folder, literal_path
-from orderloom.sources.landing import LandingZone
+from orderloom.sources.landing import PART_KEY, LandingZone
 from orderloom.sources.parquet import stream_parquet
 from orderloom.sources.raw_layer import HISTORY, ROWS, RawLayer
 from orderloom.sources.registry import RAW_TABLES
@@ -36,7 +36,8 @@ def start_ingest(
     def load(*arrived: DataFrame) -> None:
         known = raw.store(table).current().read(HISTORY).select("file_name")
         rewritten = matching(landing.parts(table).where("NOT contains(path, '/landed_at=')"), known)
-        raw.load_files(table, union_all([rewritten, *arrived]).where("path IS NOT NULL").distinct())
+        others = [not_matching(files.where("path IS NOT NULL"), rewritten.select(*PART_KEY)) for files in arrived]
+        raw.load_files(table, union_all([rewritten, *others]))
         if _feed(raw, table).exists():
             _extend_feed(raw, table)
 
