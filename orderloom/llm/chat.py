@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.sql_text import aggregate, aliased, literal
+from orderloom.llm.tables import join_side
+from orderloom.operators.joins import matching, not_matching
+
+TURNS_PER_PART = 4096
 
 _ESCAPE_LEVELS = (0, 1, 2)
 
@@ -87,21 +91,21 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     trained_role: str = "assistant",
-    turns_per_part: int | None = None,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one row per conversation, with one shuffle.
 
     A row has the ``formatted`` text, its ``loss_mask`` and ``n_escaped``, the turns that needed escapes.
     The mask lists the text of each turn of ``trained_role``, as ``start`` (from 0) and ``length`` in
-    code points and as ``byte_start`` and ``byte_length`` in UTF-8. With ``turns_per_part``, every so
-    many turn numbers make a row of their own, which spreads a huge conversation over many tasks;
-    in the order of ``part`` these rows make up the whole.
+    code points and as ``byte_start`` and ``byte_length`` in UTF-8. Every ``turns_per_part`` turn
+    numbers start a further row, which spreads a huge conversation over many tasks. In the order of
+    ``part``, null last, these rows make up the whole.
 
     A null text or role is empty. Turns go by number, null last, and ties by role and then text;
     repeated rows all stay. Rows without a ``conv_id`` form one conversation. Texts are never cut.
     Other columns are ignored, and an empty table gives no rows.
     """
-    key = {"conv_id": "conv_id"} | ({"part": f"floor(turn / {turns_per_part})"} if turns_per_part else {})
+    key = {"conv_id": "conv_id", "part": f"floor(turn / {turns_per_part})"}
     contents = {name: f"coalesce(string({name}), '')" for name in ("role", "text")}
     rows = turns.selectExpr(*aliased(key | contents), "turn").repartition(*key)
 
@@ -139,18 +143,37 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
 
 def conversation_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Render whole conversations and fingerprint what is read back, for comparison with their source.
+    """Render conversations and fingerprint what is read back, for comparison with their source.
 
-    ``turns_sha256`` covers each turn's role and text, each followed by a line feed.
+    ``turns_sha256`` covers each turn's role and text, each followed by a line feed. SHA-256 cannot be
+    taken in pieces, so what is read back from a conversation of several parts is joined for that last step.
     """
-    transcript = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
-    return read_back(format_conversations(turns, template), template).selectExpr(
+    texts = {
+        "transcript": r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')",
+        "loss_text": "loss_text",
+    }
+    counts = {"n_turns": "bigint(size(turns))", "n_chars": "bigint(length(formatted))", "n_escaped": "n_escaped"}
+
+    def recovered(rows: DataFrame) -> DataFrame:
+        parts = read_back(format_conversations(rows, template), template)
+        return parts.selectExpr("conv_id", "part", *aliased(texts | counts))
+
+    turns = turns.select("conv_id", "turn", "role", "text")
+    in_parts = join_side(turns.where(f"floor(turn / {TURNS_PER_PART}) IS DISTINCT FROM 0").select("conv_id").distinct())
+    rejoined = aggregate(
+        recovered(matching(turns, in_parts, match_nulls=True)),
+        ["conv_id"],
+        **{key: f"array_join(sort_array(collect_list(struct(part IS NULL, part, {key}))).{key}, '')" for key in texts},
+        **{key: f"sum({key})" for key in counts},
+    )
+    whole = recovered(not_matching(turns, in_parts, match_nulls=True)).drop("part").unionByName(rejoined)
+    return whole.selectExpr(
         "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        f"sha2({transcript}, 256) AS turns_sha256",
+        "n_turns",
+        "sha2(transcript, 256) AS turns_sha256",
         "bigint(length(loss_text)) AS loss_chars",
         "sha2(loss_text, 256) AS loss_sha256",
-        "bigint(length(formatted)) AS formatted_chars",
+        "n_chars AS formatted_chars",
         "n_escaped",
     )
 

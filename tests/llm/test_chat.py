@@ -86,9 +86,9 @@ def test_the_parts_of_a_conversation_make_up_the_whole(spark):
 def test_the_sample_reads_back_with_one_shuffle_and_no_python(spark, sample):
     turns = read_table(spark, sample, "conversations")
     assert_reads_back(turns)
-    digests = conversation_digests(turns)
-    assert not runs_python(digests)
-    assert digests._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    recovered = read_back(format_conversations(turns))
+    assert not runs_python(recovered) and not runs_python(conversation_digests(turns))
+    assert recovered._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
 @pytest.mark.parametrize("closing", ["&end;", "", "|>"])
