@@ -12,6 +12,7 @@ The plan is made of word counts alone. Texts move once, when a mix is turned int
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -20,11 +21,12 @@ from itertools import accumulate, cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from orderloom.functions.sql_text import aggregate, literal
 from orderloom.llm.tables import collect_at_most, document_key, pack, read_table
 from orderloom.operators.joins import lookup
-from orderloom.session import materialize, small_table
+from orderloom.session import materialize, materialize_all
 
 MAX_SOURCES = 100_000
 
@@ -150,7 +152,7 @@ def plan_mix(documents: DataFrame, weights: Mapping[str | None, float], recipe:
     quotas = [_quota(size, round(target), recipe.block_words) for size, target in zip(sizes, targets, strict=True)]
     slots = _choose_blocks(_draw_sources(spark, quotas, recipe).join(sources, "source_no"), recipe)
     layout = layout.select("key", "source", "source_no", "source_size", "target", "start", "size")
-    return Mix(documents, materialize(layout), slots, recipe.block_words)
+    return Mix(documents, *materialize_all(layout, slots), recipe.block_words)
 
 
 def share_out(sizes: Sequence[int], weights: Sequence[float], recipe: Recipe) -> list[Fraction]:
@@ -201,8 +203,10 @@ def _quota(size: int, words: int, block_words: int) -> int:
 
 def _by_source(spark: SparkSession, schema: str, *columns: Sequence) -> DataFrame:
     """Columns with a value for each ``source_no``, of which there are at most ``MAX_SOURCES``."""
-    rows = [(number, *values) for number, values in enumerate(zip(*columns, strict=True))]
-    return F.broadcast(small_table(spark, rows, f"source_no int, {schema}"))
+    fields = StructType.fromDDL(f"source_no int, {schema}")
+    rows = [dict(zip(fields.names, row, strict=True)) for row in zip(range(len(columns[0])), *columns, strict=True)]
+    table = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), ArrayType(fields))))
+    return F.broadcast(table)
 
 
 def _starts(amounts: Sequence[int]) -> list[int]:
@@ -256,9 +260,13 @@ def _draw_sources(spark: SparkSession, quotas: Sequence[int], recipe: Recipe) ->
 def _choose_blocks(draws: DataFrame, recipe: Recipe) -> DataFrame:
     """Turn draws into blocks. A source's short closing block comes last in each epoch."""
     width = recipe.block_words
-    full_blocks, all_blocks = f"(source_size DIV {width})", f"((source_size + {width - 1}) DIV {width})"
-    turns = draws.selectExpr("*", f"draw DIV {all_blocks} AS epoch", f"draw % {all_blocks} AS turn")
-    block = permuted("turn", full_blocks, f"{recipe.seed}, source_no, epoch")
+    all_blocks = f"((source_size + {width - 1}) DIV {width})"
+    # The rows are tiny but permuting them takes time, so their tasks must not be merged by size.
+    tasks = int(draws.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turns = draws.repartition(tasks, "shard").selectExpr(
+        "*", f"draw DIV {all_blocks} AS epoch", f"draw % {all_blocks} AS turn", f"source_size DIV {width} AS n_full"
+    )
+    turns = turns.withColumn("key", F.xxhash64(F.lit(recipe.seed), "source_no", "epoch"))
     order = f"xxhash64({recipe.seed}, source_no, draw), source_no, draw"
     return turns.selectExpr(
         "shard",
@@ -266,7 +274,7 @@ def _choose_blocks(draws: DataFrame, recipe: Recipe) -> DataFrame:
         "source",
         "source_no",
         "epoch",
-        f"if(turn < {full_blocks}, {block}, turn) AS block",
+        f"if(turn < n_full, {permuted('turn', 'n_full', 'key')}, turn) AS block",
         f"least({width}, least(source_size, words - epoch * source_size) - turn * {width}) AS length",
     )
 
