@@ -113,7 +113,8 @@ class Mix:
         return spans.selectExpr("*", f"int({begin} - start) AS first_word", f"int({end} - {begin}) AS n_words")
 
     def _with_rows(self, by_key: DataFrame) -> DataFrame:
-        rows = pack(self.documents, key=_key(self.documents))
+        # With the key in its stored type, the join needs no cast and so no second shuffle of the texts.
+        rows = pack(self.documents, key=_key(self.documents).cast(by_key.schema["key"].dataType))
         return rows.dropDuplicates(["key"]).join(by_key, "key")
 
 

@@ -94,6 +94,12 @@ def test_documents_come_back_with_the_words_taken(mix, corpus, blocks):
     assert all(row.n_chars == len(row.text) for row in found)
 
 
+def test_texts_are_shuffled_once(mix, no_broadcasts):
+    plan = mix.as_documents()._jdf.queryExecution().executedPlan().toString()
+    way_of_the_texts = plan[plan.index("SortMergeJoin") : plan.index("LocalTableScan")]
+    assert way_of_the_texts.count("Exchange") == 1
+
+
 def test_the_mix_depends_on_the_seed_but_not_on_the_partitioning(corpus, mix, blocks, no_broadcasts):
     assert_rows(plan_mix(corpus.repartition(5), WEIGHTS, SMALL_BLOCKS).blocks(), blocks)
     reseeded = plan_mix(corpus, WEIGHTS, Recipe(volume=1.0, block_words=8, shard_blocks=50, seed=1))
