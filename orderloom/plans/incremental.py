@@ -72,7 +72,10 @@ class IncrementalMart(ABC):
         if models.versions is None:
             raise ValueError("A mart can only be refreshed from all loads of its own warehouse.")
         seen, sources = change.state.get("raw_versions"), MART_SOURCES[self.name]
-        earlier, later = warehouse.raw.state(seen), warehouse.raw.state(models.versions)
+        earlier, later = (
+            warehouse.raw.state({table: versions[table] for table in sources})
+            for versions in (seen or models.versions, models.versions)
+        )
         can_patch = seen and all(name in change for name in self.needed)
         if not can_patch or any(earlier.new_loads(later, table) for table in sources):
             outcome = "rebuilt"
@@ -82,9 +85,9 @@ class IncrementalMart(ABC):
             self.patch(change, Increment(earlier, later, models))
         else:
             outcome = "unchanged"
-        if outcome != "unchanged" or seen != later.versions:
+        if outcome != "unchanged" or seen != models.versions:
             reached = {table: later.loaded_until(table) for table in sources}
-            change.state = {"raw_versions": later.versions, "reached": reached}
+            change.state = {"raw_versions": models.versions, "reached": reached}
             warehouse.commit(self.name, change, outcome)
         return outcome
 
