@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from orderloom.functions.sql_text import aggregate, literal
-from orderloom.llm.tables import collect_at_most, document_key, pack, read_table
+from orderloom.llm.tables import collect_at_most, document_key, pack, read_table, with_start
 from orderloom.operators.joins import lookup
 from orderloom.session import materialize, materialize_all
 
@@ -148,7 +148,7 @@ def plan_mix(documents: DataFrame, weights: Mapping[str | None, float], recipe:
     )
     shuffled = lookup(sized, sources, "source", how="inner", match_nulls=True)
     shuffled = shuffled.withColumn("lot", F.xxhash64(F.lit(recipe.seed), "key.doc_id", "key.text_hash"))
-    layout = _with_start(shuffled, section="lot >> (64 - section_bits)", order="lot, key", amount="size")
+    layout = with_start(shuffled, "source_no", section="lot >> (64 - section_bits)", order="lot, key", amount="size")
 
     quotas = [_quota(size, round(target), recipe.block_words) for size, target in zip(sizes, targets, strict=True)]
     slots = _choose_blocks(_draw_sources(spark, quotas, recipe).join(sources, "source_no"), recipe)
@@ -214,19 +214,6 @@ def _starts(amounts: Sequence[int]) -> list[int]:
     return list(accumulate(amounts, initial=0))[:-1]
 
 
-def _with_start(rows: DataFrame, section: str, order: str, amount: str) -> DataFrame:
-    """Add ``start``, the sum of ``amount`` over the source's earlier rows.
-
-    ``section`` must rise with ``order``. Only a section, never a whole source, is sorted in one task.
-    """
-    rows = rows.withColumn("section", F.expr(section))
-    sections = aggregate(rows, ["source_no", "section"], total=f"sum({amount})").selectExpr(
-        "source_no", "section", "sum(total) OVER (PARTITION BY source_no ORDER BY section) - total AS earlier"
-    )
-    within = f"sum({amount}) OVER (PARTITION BY source_no, section ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
-    return rows.join(sections, ["source_no", "section"]).withColumn("start", F.expr(f"earlier + {within} - {amount}"))
-
-
 def _owners(tickets: DataFrame, shares: Sequence[int]) -> DataFrame:
     """For each ``shard`` and ``ticket``, the ``source_no`` whose share holds the ticket, and its ``place`` there."""
     width = sum(shares) // (len(shares) or 1) + 1
@@ -244,7 +231,7 @@ def _draw_sources(spark: SparkSession, quotas: Sequence[int], recipe: Recipe) ->
     )
     counts = materialize(aggregate(_owners(tickets, quotas), ["shard", "source_no"], n="count(1)"))
     section = f"shard DIV {math.isqrt(n_slots // recipe.shard_blocks) + 1}"
-    draws = _with_start(counts, section, order="shard", amount="n")
+    draws = with_start(counts, "source_no", section, order="shard", amount="n")
     draws = draws.selectExpr("shard", "source_no", "explode(sequence(start, start + n - 1)) AS draw")
 
     totals = dict(aggregate(counts, ["source_no"], n="sum(n)").collect())

@@ -1,29 +1,34 @@
 """Shards of bounded size, by extendible hashing (Fagin and others, 1979), in Spark's own functions.
 
-A bucket holds the rows whose key hash starts with certain bits. All rows start in one bucket, and
+A bucket holds the rows whose address starts with certain bits. All rows start in one bucket, and
 only a bucket over the byte limit is split, on its next bit. Rows added later therefore move no
 rows other than those of the shards that they overfill.
 
+An address is the hash of the key, followed by bits that differ from row to row. So the rows of a key
+stay together if they fit a shard, and a hot key is spread over as many shards as it needs.
+
 A bucket's number is a 1 followed by its bits, so its two halves are twice its number and the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.sql_text import aggregate, quoted
-from orderloom.llm.tables import join_side, pack, read_table, unpack
+from orderloom.llm.tables import join_side, pack, read_table, unpack, with_start
 from orderloom.operators.joins import lookup, matching
 from orderloom.session import materialize, materialize_measured
 
 SHARD_BYTES = 16 * 2**20
 
-_HASH_BITS = 60
+_KEY_BITS, _ROW_BITS = 36, 24
+_HASH_BITS = _KEY_BITS + _ROW_BITS
 # The directory is kept in pages of this many bits, so that one deep bucket does not double all of it.
 _PAGE_BITS = 12
+_COPIES_PER_TASK = 2**16
 
 
 def assign_shards(
@@ -34,21 +39,21 @@ def assign_shards(
     A shard is told by ``shard_id``, ``shard_depth`` (its hash bits), ``shard_bytes``, ``shard_rows``
     and ``oversized``; these replace columns of the same name. ``size`` gives a row's bytes, by
     default those of ``text``; null counts as 0. A null key hashes like any other. Rows with equal
-    keys, repeated rows among them, all stay and cannot be parted: if they, or one very long text,
-    exceed the limit, they get a shard to themselves that is marked ``oversized``. An empty table has
-    no shards. The result does not depend on the order or partitioning of the rows.
+    keys, repeated rows among them, all stay, and are parted only if they alone exceed the limit.
+    A single row over the limit is never cut: it gets a shard to itself that is marked ``oversized``.
+    An empty table has no shards. The result does not depend on the order or partitioning of the rows.
     """
     if max_bytes < 1:
         raise ValueError("A shard must be allowed at least one byte.")
-    address = F.shiftrightunsigned(F.xxhash64(*map(quoted, key)), 64 - _HASH_BITS) + 2**_HASH_BITS
+    key_bits = F.shiftrightunsigned(F.xxhash64(*map(quoted, key)), 64 - _KEY_BITS)
     n_bytes = F.greatest((F.octet_length("text") if size is None else size).cast("bigint"), F.lit(0))
-    placed = pack(rows, address=address, n_bytes=n_bytes)
+    addressed = pack(rows, address=F.shiftleft(key_bits + 2**_KEY_BITS, _ROW_BITS), n_bytes=n_bytes)
 
-    found = []
-    for depth, page in _directory(placed.select("address", "n_bytes"), max_bytes):
-        found.append(f"shard_{depth}")
-        placed = lookup(placed.withColumn("slot", _bucket(depth)), page.withColumnRenamed("shard", found[-1]), "slot")
-    placed = placed.withColumn("shard", F.coalesce(*found))
+    placed, has_hot_keys = _place(addressed, max_bytes)
+    if has_hot_keys:
+        is_hot = F.expr("shard.oversized AND shard.shard_rows > 1")
+        parted, _ = _place(_with_row_bits(placed.where(is_hot).drop("shard")), max_bytes)
+        placed = placed.where(~is_hot).unionByName(parted)
     return unpack(placed.withColumn("result", F.struct("n_bytes", "shard.*")), "result")
 
 
@@ -71,13 +76,35 @@ def _bucket(depth: int) -> Column:
     return F.shiftright("address", _HASH_BITS - depth)
 
 
-def _directory(rows: DataFrame, max_bytes: int) -> Iterator[tuple[int, DataFrame]]:
-    """The levels of the directory: how many hash bits index each, and the ``shard`` in every ``slot``."""
+def _with_row_bits(rows: DataFrame) -> DataFrame:
+    """Complete the addresses from each row's content and its number among equal rows. Only hot keys need this."""
+    rows = rows.selectExpr("*", "xxhash64(to_json(row)) AS content", "monotonically_increasing_id() AS row_no")
+    copies = with_start(materialize(rows), "content", f"row_no DIV {_COPIES_PER_TASK}", order="row_no", amount="1")
+    return copies.selectExpr("row", f"address + pmod(xxhash64(content, start), {2**_ROW_BITS}) AS address", "n_bytes")
+
+
+def _place(rows: DataFrame, max_bytes: int) -> tuple[DataFrame, bool]:
+    """The rows with their ``shard``, and whether several rows of one address overfill any."""
+    pages, crowded = _directory(rows.select("address", "n_bytes"), max_bytes)
+    placed = rows
+    for depth, page in pages.items():
+        slots = page.withColumnRenamed("shard", f"shard_{depth}")
+        placed = lookup(placed.withColumn("slot", _bucket(depth)), slots, "slot")
+    return placed.select(*rows.columns, F.coalesce(*(f"shard_{depth}" for depth in pages)).alias("shard")), crowded
+
+
+def _directory(rows: DataFrame, max_bytes: int) -> tuple[dict[int, DataFrame], bool]:
+    """The ``shard`` in every ``slot``, in pages by the bits that index them, and whether any shard is crowded."""
+    pages, crowded = {}, False
     for top in range(0, _HASH_BITS, _PAGE_BITS):
         rows = materialize(rows)
         buckets, found = materialize_measured(
-            _split(rows, top, max_bytes), depth="max(if(splits, NULL, shard_depth))", unfinished="some(splits)"
+            _split(rows, top, max_bytes),
+            depth="max(if(splits, NULL, shard_depth))",
+            unfinished="some(splits)",
+            crowded=f"some(NOT splits AND shard_bytes > {max_bytes} AND shard_rows > 1)",
         )
+        crowded |= bool(found["crowded"])
         if found["depth"] is not None or not found["unfinished"]:
             depth = found["depth"] or 0
             spare_bits = f"{depth} - shard_depth"
@@ -85,11 +112,12 @@ def _directory(rows: DataFrame, max_bytes: int) -> Iterator[tuple[int, DataFrame
                 f"explode(sequence(shard_id << ({spare_bits}), ((shard_id + 1) << ({spare_bits})) - 1)) AS slot",
                 f"struct(shard_id, shard_depth, shard_bytes, shard_rows, shard_bytes > {max_bytes} AS oversized) shard",
             )
-            yield depth, join_side(page)
+            pages[depth] = join_side(page)
         if not found["unfinished"]:
-            return
+            break
         overfull = buckets.where("splits").selectExpr("shard_id AS bucket")
         rows = matching(rows.withColumn("bucket", _bucket(top + _PAGE_BITS)), overfull).drop("bucket")
+    return pages, crowded
 
 
 def _split(rows: DataFrame, top: int, max_bytes: int) -> DataFrame:

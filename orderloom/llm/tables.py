@@ -1,10 +1,11 @@
-"""Reading corpus tables, carrying their columns along, and moving small tables under a check of size."""
+"""Reading corpus tables, carrying their columns along, numbering rows, and moving small tables under a size check."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.sql_text import aggregate
 from orderloom.session import materialize_measured
 from orderloom.sources.folders import literal_path
 
@@ -38,6 +39,19 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return unpack(pack(rows, result=result), "result")
 
 
+def with_start(rows: DataFrame, group: str, section: str, order: str, amount: str) -> DataFrame:
+    """Add ``start``, the sum of ``amount`` over the earlier rows with the same value in the column ``group``.
+
+    ``section`` must rise with ``order``. Only a section, never a whole group, is sorted in one task.
+    """
+    rows = rows.withColumn("section", F.expr(section))
+    sections = aggregate(rows, [group, "section"], total=f"sum({amount})").selectExpr(
+        group, "section", f"sum(total) OVER (PARTITION BY {group} ORDER BY section) - total AS earlier"
+    )
+    within = f"sum({amount}) OVER (PARTITION BY {group}, section ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    return rows.join(sections, [group, "section"]).withColumn("start", F.expr(f"earlier + {within} - {amount}"))
+
+
 def join_side(rows: DataFrame, row_bytes: str = "64") -> DataFrame:
     """Store one side of a join, and have it broadcast only if the expression ``row_bytes`` adds up to little."""
     stored, measured = materialize_measured(rows, size=f"coalesce(sum({row_bytes}), 0)")

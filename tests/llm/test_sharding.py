@@ -2,7 +2,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from orderloom.llm import sharding
 from orderloom.llm.sharding import assign_shards, document_shards, write_shards
+from orderloom.session import small_table
 from tests.comparison import assert_rows
 from tests.llm.corpus import documents, runs_python
 
@@ -11,12 +13,16 @@ def by_recursive_splits(rows: list[tuple], limit: int, bits: str = "") -> list[t
     total = sum(size for _, _, size in rows)
     if total <= limit or len({hashed for _, hashed, _ in rows}) == 1:
         return [(number, int("1" + bits, 2), len(bits), total, len(rows), total > limit) for number, _, _ in rows]
-    halves = {bit: [row for row in rows if format(row[1] % 2**64, "064b")[len(bits)] == bit] for bit in "01"}
+    halves = {bit: [row for row in rows if row[1][len(bits)] == bit] for bit in "01"}
     return [row for bit, half in halves.items() for row in by_recursive_splits(half, limit, bits + bit)]
 
 
 def assert_as_split(rows, limit):
-    hashed = rows.selectExpr("doc_id", "xxhash64(doc_id)", "coalesce(octet_length(text), 0)").collect()
+    copy = "bigint(row_number() OVER (PARTITION BY content ORDER BY content)) - 1"
+    key_bits, row_bits = (f"lpad(bin(xxhash64({columns})), 64, '0')" for columns in ("doc_id", f"content, {copy}"))
+    address = f"concat(left({key_bits}, 36), right({row_bits}, 24))"
+    with_content = rows.withColumn("content", F.xxhash64(F.to_json(F.struct("*"))))
+    hashed = with_content.selectExpr("doc_id", address, "coalesce(octet_length(text), 0)").collect()
     expected = by_recursive_splits(hashed, limit)
     columns = "doc_id shard_id shard_depth shard_bytes shard_rows oversized".split()
     assert_rows(assign_shards(rows, limit).select(*columns), expected)
@@ -44,9 +50,19 @@ def test_added_rows_move_only_the_rows_of_the_shards_that_they_overfill(spark):
     assert 0 < sum(after[number] != shard for number, shard in before.items()) < 300
 
 
+def test_a_hot_key_and_a_much_repeated_row_are_spread_over_shards_that_fit(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_COPIES_PER_TASK", 16)
+    ordinary = [(number // 2, f"{number:0100}") for number in range(300)]
+    without_id, repeated = [(None, f"{number:0100}") for number in range(300)], [(-1, "x" * 100)] * 300
+    rows = small_table(spark, ordinary + without_id + repeated, "doc_id bigint, text string")
+    expected = assert_as_split(rows.repartition(5), 2000)
+    assert len(expected) == 900 and max(row[3] for row in expected) <= 2000
+    assert len({row[:2] for row in expected if row[0] not in (None, -1)}) == 150
+
+
 def test_odd_rows_all_stay_and_what_cannot_be_parted_is_marked(odd_documents):
     expected = assert_as_split(odd_documents, 1500)
-    assert {5, 6, 10} <= {row[0] for row in expected if row[5]}
+    assert {(row[0], row[4]) for row in expected if row[5]} == {(5, 1), (10, 1)}
     sharded = assign_shards(odd_documents, 1500)
     assert sharded.select("address", "slot", "row").distinct().collect() == [("theirs",) * 3]
     assert sharded.columns.count("shard_id") == 1
