@@ -123,7 +123,7 @@ class Change(Snapshot):
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], delete: str = "false", moved_from: Iterable[str] = ()
     ) -> None:
-        """Insert or replace one row per key; a row for which the condition ``delete`` holds removes its key.
+        """Insert or replace the rows of each key; a row for which the condition ``delete`` holds removes its key.
 
         Only the partitions of these rows are written anew. If a key can change its partition,
         ``moved_from`` must name those that hold the keys now.

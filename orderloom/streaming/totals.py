@@ -3,6 +3,9 @@
 A streaming sum cannot take back what a superseded version added. So Spark's keyed state holds each
 order's versions, marked with the batch that brought them, and hands on just the orders that a batch
 touches. What those added before is removed, and what they add now is put in. No history is scanned.
+
+A huge order is split over many rows of the state, in sections by line number. The first section holds
+the order itself and is handed on with any other. Sections that a batch leaves alone count by stored sums.
 """
 
 from __future__ import annotations
@@ -17,12 +20,19 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import start_of_day
 from orderloom.functions.sql_text import aggregate
 from orderloom.models.staging import STAGING_MODELS
-from orderloom.operators.joins import union_all
+from orderloom.operators.joins import matching, not_matching, union_all
 from orderloom.operators.running_totals import RunningTotals
 from orderloom.session import cached, materialize
 from orderloom.sources.store import Change, Snapshot, hash_buckets
 from orderloom.streaming.live_table import LiveTable, StreamReader
 
+LINES_PER_SECTION = 256
+
+_LINES = "stg_order_items"
+_SECTION_SUMS = "section_sums"
+_SECTION_KEY = ("order_id", "section")
+_SECTION_OF_LINE = f"coalesce(order_item_id DIV {LINES_PER_SECTION}, 0)"
+
 
 class LiveTotals(LiveTable):
     """Running totals over the current rows of some staging models, all of which name an order.
@@ -36,26 +46,30 @@ class LiveTotals(LiveTable):
 
     @abstractmethod
     def entries(self, staged: Mapping[str, DataFrame]) -> DataFrame:
-        """What some whole orders add to the totals."""
+        """What some whole orders add to the totals. A row of their lines stands for ``item_count`` lines."""
 
     def updates(self, stream: StreamReader) -> DataFrame:
         def versions(name: str) -> DataFrame:
             model = STAGING_MODELS[name]
             typed = model.typed(stream(model.source).where(model.is_complete), self.inputs[name])
             # Within a stream the current time is that of the batch, also when the batch is replayed.
-            return typed.selectExpr("order_id", f"struct(* EXCEPT (order_id), current_timestamp() AS seen_at) {name}")
+            version = "struct(* EXCEPT (order_id), current_timestamp() AS seen_at) AS version"
+            placed = typed.selectExpr("order_id", version, f"{_SECTION_OF_LINE if name == _LINES else '0L'} AS home")
+            touched = placed.withColumn("section", F.expr("explode(array_distinct(array(0L, home)))"))
+            return touched.selectExpr(*_SECTION_KEY, f"if(section = home, version, NULL) AS {name}")
 
         sets = {name: f"collect_set({name})" for name in self.inputs}
-        orders = aggregate(union_all(map(versions, self.inputs)), ["order_id"], **sets)
+        orders = aggregate(union_all(map(versions, self.inputs)), _SECTION_KEY, **sets)
         return orders.withColumn("batch_at", F.current_timestamp())
 
     def apply(self, change: Change, batch: DataFrame) -> None:
         with cached(batch):
-            now = self.entries(self._staged(batch, "true"))
+            untouched = self._renew_section_sums(change, batch)
+            now = self.entries(self._staged(batch, "true", untouched))
             if self.name not in change:
                 change.replace(self.name, self.totals.start(now))
                 return
-            before = self.entries(self._staged(batch, "seen_at != batch_at"))
+            before = self.entries(self._staged(batch, "seen_at != batch_at", untouched))
             difference = materialize(self.totals.difference(now, before))
         stored = change.read(self.name, change.partitions_of(self.name, difference))
         revised = self.totals.apply(stored, difference)
@@ -64,14 +78,29 @@ class LiveTotals(LiveTable):
     def present(self, snapshot: Snapshot) -> DataFrame:
         return self.totals.readable(snapshot.read(self.name))
 
-    def _staged(self, batch: DataFrame, condition: str) -> dict[str, DataFrame]:
-        """The current rows of each model, among the versions that meet a condition."""
-
-        def staged(name: str) -> DataFrame:
+    def _renew_section_sums(self, change: Change, batch: DataFrame) -> DataFrame | None:
+        """Store the sums of the batch's later sections, and return those of its orders' other sections, if any."""
+        untouched, later = None, batch.where("section != 0")
+        if _SECTION_SUMS in change:
+            of_these_orders = matching(change.read(_SECTION_SUMS), batch.where("section = 0").select("order_id"))
+            untouched = not_matching(of_these_orders, later.select(*_SECTION_KEY))
+        if later.count():
+            lines = self._staged(later, "true")[_LINES].withColumn("section", F.expr(_SECTION_OF_LINE))
+            groups = [*_SECTION_KEY, *(name for name in self.inputs[_LINES] if name != "price")]
+            sums = aggregate(lines, groups, item_count="count(1)", price="sum(price)")
+            change.upsert(_SECTION_SUMS, sums, _SECTION_KEY)
+        return untouched
+
+    def _staged(self, batch: DataFrame, condition: str, sums: DataFrame | None = None) -> dict[str, DataFrame]:
+        """The current rows of each model, among the versions that meet a condition, and ``sums`` of further lines."""
+
+        def current(name: str) -> DataFrame:
             versions = batch.selectExpr("order_id", "batch_at", f"inline({name})").where(condition)
             return STAGING_MODELS[name].newest(versions.drop("batch_at", "seen_at"))
 
-        return {name: staged(name) for name in self.inputs}
+        staged = {name: current(name) for name in self.inputs}
+        lines = staged[_LINES].withColumn("item_count", F.lit(1))
+        return staged | {_LINES: lines if sums is None else union_all([lines, sums])}
 
 
 class DailySales(LiveTotals):
@@ -84,7 +113,7 @@ class DailySales(LiveTotals):
 
     def entries(self, staged: Mapping[str, DataFrame]) -> DataFrame:
         lines = staged["stg_order_items"].groupBy("order_id")
-        sold = lines.agg(F.count("*").alias("item_count"), F.sum("price").alias("gmv"))
+        sold = lines.agg(F.sum("item_count").alias("item_count"), F.sum("price").alias("gmv"))
         orders = staged["stg_orders"].select(
             "order_id", start_of_day("purchased_at").alias("order_date"), F.lit(1).alias("order_count")
         )
@@ -102,7 +131,7 @@ class SellerTotals(LiveTotals):
     def entries(self, staged: Mapping[str, DataFrame]) -> DataFrame:
         lines = staged["stg_order_items"].dropna(subset="seller_id")
         return lines.groupBy("seller_id", "order_id").agg(
-            F.count("*").alias("item_count"),
+            F.sum("item_count").alias("item_count"),
             F.lit(1).alias("total_orders"),
             F.sum("price").alias("total_revenue"),
         )

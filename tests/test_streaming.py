@@ -13,7 +13,7 @@ from orderloom.sources.parquet import ParquetExport
 from orderloom.sources.registry import RAW_TABLES
 from orderloom.sources.store import Snapshot
 from orderloom.streaming.orders import CurrentOrders, OverdueOrders, UnpaidOrders
-from orderloom.streaming.totals import DailySales, SellerTotals
+from orderloom.streaming.totals import LINES_PER_SECTION, DailySales, SellerTotals
 from tests.builders import load, odd_marketplace, write_rows
 from tests.comparison import assert_as_defined, assert_rows
 
@@ -100,6 +100,32 @@ def test_corrections_move_amounts_and_leave_no_empty_rows(warehouse, feed):
     assert_rows(SellerTotals(warehouse).catch_up(feed.stream), [("s2", 1, 1, 12.0)])
 
 
+@pytest.mark.parametrize("kind", [DailySales, SellerTotals])
+def test_a_huge_order_is_held_in_bounded_rows_and_corrected_in_part(warehouse, feed, monkeypatch, kind):
+    handed_on, apply = [], kind.apply
+
+    def measuring(table, change, batch):
+        handed_on.append([row[0] for row in batch.persist().selectExpr("size(stg_order_items)").collect()])
+        apply(table, change, batch)
+
+    def lines(numbers, seller, day):
+        line = {"order_id": "o1", "product_id": "p", "seller_id": seller, "price": str(day), "_loaded_at": load(day)}
+        return [line | {"order_item_id": str(number)} for number in numbers]
+
+    def purchase(day):
+        return [{"order_id": "o1", "order_purchase_timestamp": str(load(day)), "_loaded_at": load(day)}]
+
+    monkeypatch.setattr(kind, "apply", measuring)
+    for delivery in (
+        {"raw_orders": purchase(1), "raw_order_items": lines(range(1000), "s1", 1) + lines([1000], "s2", 1)},
+        {"raw_order_items": lines([1000], "s1", 2) + lines([-300, 5000], "s3", 2)},
+        {"raw_orders": purchase(200), "raw_order_items": lines([5], "s3", 3)},
+    ):
+        assert_as_defined(kind(warehouse).catch_up(feed.deliver(**delivery)), kind.name, feed.folder)
+    assert max(map(max, handed_on)) <= LINES_PER_SECTION + 1
+    assert list(map(len, handed_on)) == [4, 4, 1]
+
+
 @pytest.mark.parametrize("kind", [DailySales, SellerTotals, CurrentOrders, OverdueOrders])
 def test_a_small_batch_reads_little_of_what_is_stored(warehouse, feed, monkeypatch, kind):
     def deliver(numbers, price):
