@@ -5,7 +5,8 @@ which bounds how much of each item it can cover. Where that is enough, the two a
 common run of unmarked words is marked in both, again and again. No word counts twice.
 
 The benchmark is sent to the tasks in blocks of bounded size. Each block costs one scan of the
-documents, which are never shuffled.
+documents. The last scan also gives the verdicts, so with one block no row is shuffled, however many
+are contaminated. What earlier blocks found is joined in by a hash of the text.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.sql_text import aggregate
-from orderloom.llm.tables import document_key, join_side, read_table
+from orderloom.llm.tables import join_side, pack, read_table
 from orderloom.llm.words import (
     HASH_BASE,
     LETTERS_AND_DIGITS,
@@ -63,17 +64,19 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, tiling: Tiling = T
     on either side. Repeated documents are each listed, null ids too; a repeated item counts once.
     Other columns are ignored, and either table may be empty.
     """
-    return _overlaps(documents, benchmark, tiling).select("key.doc_id", "item_id", "coverage", "tiles")
+    searched = _searched(documents.select("doc_id", "text"), benchmark, tiling)
+    # An inner explode would add a filter on the search's result, and with it a second search.
+    return searched.selectExpr("row.doc_id", "inline_outer(found)").where("coverage > 0")
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, the ``n_items`` that it holds and the best covered one."""
-    worst = "max(struct(coverage, item_id, size(tiles) AS n_tiles))"
-    found = aggregate(_overlaps(documents, benchmark, tiling).distinct(), ["key"], n_items="count(1)", worst=worst)
-    return lookup(documents.select(document_key(documents).alias("key")), found, "key").selectExpr(
-        "key.doc_id",
+    worst = "array_max(transform(found, held -> struct(held.coverage, held.item_id, size(held.tiles) AS n_tiles)))"
+    searched = _searched(documents.select("doc_id", "text"), benchmark, tiling)
+    return searched.withColumn("worst", F.expr(worst)).selectExpr(
+        "row.doc_id",
         "worst IS NOT NULL AS contaminated",
-        "coalesce(n_items, 0) AS n_items",
+        "bigint(size(found)) AS n_items",
         "coalesce(worst.coverage, 0) AS coverage",
         "coalesce(worst.n_tiles, 0) AS n_tiles",
         "worst.item_id",
@@ -82,8 +85,7 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, tiling: Tiling
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """The rows, unchanged, in which ``find_overlaps`` finds no item. Rows that share an id go by their own text."""
-    found = join_side(_overlaps(documents, benchmark, tiling).select("key").distinct())
-    return documents.join(found, document_key(documents) == found["key"], "left_anti")
+    return _searched(documents, benchmark, tiling).where("size(found) = 0").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,21 +93,28 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return flag_contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
-def _overlaps(documents: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:
+def _searched(documents: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:
+    """Every ``row`` of the documents, and the items ``found`` in it."""
     items = benchmark.select("item_id", F.col("text").cast("binary")).where("text IS NOT NULL").distinct()
     n_bytes = items.selectExpr("coalesce(sum(length(text)), 0)").first()[0]
     n_blocks = max(math.ceil(n_bytes / tiling.block_bytes), 1)
     overlap = f"struct<item_id: {dict(items.dtypes)['item_id']}, coverage: double, tiles: {_TILES}>"
 
-    def overlaps_with(block: int) -> DataFrame:
+    def search(block: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()
         index = SeedIndex([item.item_id for item in own], [bytes(item.text) for item in own], tiling)
-        found = over_texts(index.search, f"array<{overlap}>", "text")
-        rows = documents.select(document_key(documents).alias("key"), found.alias("found"))
-        # An inner explode would add a filter on the search's result, and with it a second search.
-        return materialize(rows.selectExpr("key", "inline_outer(found)").where("coverage > 0"))
-
-    return union_all(map(overlaps_with, range(n_blocks)))
+        return over_texts(index.search, f"array<{overlap}>", "text")
+
+    def findings(block: int) -> DataFrame:
+        found = documents.select(F.xxhash64("text").alias("text_hash"), F.explode_outer(search(block)).alias("held"))
+        return materialize(found.where("held IS NOT NULL"))
+
+    rows = pack(documents, text_hash=F.xxhash64("text"), found=search(n_blocks - 1))
+    if n_blocks == 1:
+        return rows
+    earlier = aggregate(union_all(map(findings, range(n_blocks - 1))), ["text_hash"], earlier="collect_set(held)")
+    earlier = join_side(earlier, "aggregate(earlier, 32, (bytes, held) -> bytes + 64 + 40 * size(held.tiles))")
+    return lookup(rows, earlier, "text_hash").withColumn("found", F.expr("concat(found, coalesce(earlier, array()))"))
 
 
 class SeedIndex:

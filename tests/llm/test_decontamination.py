@@ -70,16 +70,24 @@ def test_just_the_sample_documents_that_quote_an_item_are_flagged(spark, sample)
     assert_rows(contaminated_documents(spark, sample).select("doc_id", "contaminated"), expected)
 
 
-def test_odd_rows_go_by_their_own_text(spark, odd_documents):
+def test_documents_are_searched_once_and_never_shuffled(spark, sample, no_broadcasts):
+    tables = read_table(spark, sample, "documents"), read_table(spark, sample, "benchmark")
+    for operator in (find_overlaps, flag_contaminated, drop_contaminated):
+        plan = operator(*tables)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and plan.count("ArrowEvalPython") == plan.count("by_slice(") == 1
+
+
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(block_bytes=300)])
+def test_odd_rows_go_by_their_own_text(spark, odd_documents, tiling):
     quoted = [prose(5, 60_000)[-200:], prose(6, 30), prose(70, 30), prose(8, 30)]
     items = with_clashing_columns(benchmark(spark, [*quoted, None, "", "the of"]))
     items = items.union(items)
-    flags = flag_contaminated(odd_documents, items).collect()
+    flags = flag_contaminated(odd_documents, items, tiling).collect()
     assert len(flags) == odd_documents.count()
     flagged = [(row.doc_id, row.n_items) for row in flags if row.contaminated]
     assert_rows(flagged, [(5, 1), (6, 1), (6, 1), (7, 1), (None, 1)])
     clean = [row for row in odd_documents.collect() if not any(item in (row.text or "") for item in quoted)]
-    assert_rows(drop_contaminated(odd_documents, items), clean)
+    assert_rows(drop_contaminated(odd_documents, items, tiling), clean)
 
 
 def test_either_table_may_be_empty(spark, no_documents):
