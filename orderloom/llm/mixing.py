@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from orderloom.functions.sql_text import aggregate, literal
-from orderloom.llm.tables import collect_at_most, document_key, pack, read_table, with_start
+from orderloom.llm.tables import collect_at_most, document_key, join_side, pack, read_table, with_start
 from orderloom.operators.joins import lookup
 from orderloom.session import materialize, materialize_all
 
@@ -75,7 +75,7 @@ class Mix:
         """The training blocks: ``shard``, ``slot``, ``source``, ``epoch``, ``block`` and its ``tokens``."""
         slot = ["shard", "slot", "source", "epoch", "block"]
         spans = f"collect_list(struct({', '.join(slot)}, start, first_word, n_words))"
-        texts = self._with_rows(aggregate(self._spans(), ["key"], spans=spans))
+        texts = self._with_rows(aggregate(self._spans(), ["key", "start"], spans=spans))
         cut = "transform(spans, span -> struct(span, slice(words, span.first_word + 1, span.n_words) AS tokens))"
         pieces = texts.selectExpr(f"inline({_with_words(_WORD, cut)})").select("span.*", "tokens")
         return aggregate(pieces, slot, tokens="flatten(sort_array(collect_list(struct(start, tokens))).tokens)")
@@ -92,9 +92,8 @@ class Mix:
             whole="sum(n_words) = max(size)",
             spans="sort_array(collect_list(struct(first_word, n_words)))",
         )
-        texts = self._with_rows(aggregate(copies, ["key"], copies="collect_list(struct(whole, spans))"))
         cut = "array_join(flatten(transform(spans, span -> slice(words, span.first_word + 1, span.n_words))), '')"
-        taken = texts.selectExpr("row", "inline(copies)").selectExpr(
+        taken = self._with_rows(copies).selectExpr(
             "row", "whole", f"if(whole, row.text, {_with_words(_WORD_AND_SPACE, cut)}) AS text"
         )
         row = F.col("row").withField("text", F.col("text"))
@@ -112,10 +111,15 @@ class Mix:
         spans = pieces.join(self.slots, ["source_no", "block"]).where(f"{begin} < {end}")
         return spans.selectExpr("*", f"int({begin} - start) AS first_word", f"int({end} - {begin}) AS n_words")
 
-    def _with_rows(self, by_key: DataFrame) -> DataFrame:
-        # With the key in its stored type, the join needs no cast and so no second shuffle of the texts.
-        rows = pack(self.documents, key=_key(self.documents).cast(by_key.schema["key"].dataType))
-        return rows.dropDuplicates(["key"]).join(by_key, "key")
+    def _with_rows(self, uses: DataFrame) -> DataFrame:
+        """Add the ``row`` of each ``key``. Only repeated rows are grouped, and the uses of a hot one are split."""
+        # With the key in its stored type, the joins need no cast.
+        rows = pack(self.documents, key=_key(self.documents).cast(uses.schema["key"].dataType))
+        repeated = join_side(aggregate(self.layout, ["key"], n="count(1)").where("n > 1").select("key"))
+        if not repeated.isEmpty():
+            one_of_each = rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+            rows = rows.join(repeated, "key", "left_anti").unionByName(one_of_each)
+        return lookup(uses, rows, "key", how="inner")
 
 
 def plan_mix(documents: DataFrame, weights: Mapping[str | None, float], recipe: Recipe = Recipe()) -> Mix:

@@ -96,10 +96,23 @@ def test_documents_come_back_with_the_words_taken(mix, corpus, blocks):
 
 def test_texts_are_shuffled_once(mix, no_broadcasts):
     plan = mix.as_documents()._jdf.queryExecution().executedPlan().toString()
-    way_of_the_texts = plan[plan.index("SortMergeJoin") : plan.index("LocalTableScan")]
+    way_of_the_texts = "".join(line for line in plan.splitlines() if not line.lstrip().startswith(":"))
+    assert "LocalTableScan" in way_of_the_texts and "Aggregate" not in way_of_the_texts
     assert way_of_the_texts.count("Exchange") == 1
 
 
+def test_the_copies_of_a_much_repeated_row_are_made_by_many_tasks(spark, corpus, settings, no_broadcasts):
+    repeated = small_table(spark, [(-1, "one two three", "en", "a", 13)] * 4000, DOCUMENTS)
+    planned = plan_mix(corpus.where("doc_id < 12").union(repeated), WEIGHTS, Recipe(volume=2))
+    # Spark tells skew by compressed bytes, of which equal rows have very few.
+    small_tasks = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    settings({f"spark.sql.adaptive.{name}": "1k" for name in small_tasks})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    copies = planned.as_documents().selectExpr("doc_id", "spark_partition_id() AS task").collect()
+    by_task = Counter(row.task for row in copies if row.doc_id == -1)
+    assert by_task.total() == 8000 and max(by_task.values()) < 3000
+
+
 def test_the_mix_depends_on_the_seed_but_not_on_the_partitioning(corpus, mix, blocks, no_broadcasts):
     assert_rows(plan_mix(corpus.repartition(5), WEIGHTS, SMALL_BLOCKS).blocks(), blocks)
     reseeded = plan_mix(corpus, WEIGHTS, Recipe(volume=1.0, block_words=8, shard_blocks=50, seed=1))
