@@ -8,6 +8,7 @@
 4. Slots and blocks are joined by that index.
 
 The plan is made of word counts alone. Texts move once, when a mix is turned into blocks or documents.
+Sources, weights and quotas are tables too, so every web domain of a crawl can be a source of its own.
 """
 
 from __future__ import annotations
@@ -16,23 +17,20 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate, cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from orderloom.functions.sql_text import aggregate, literal
-from orderloom.llm.tables import collect_at_most, document_key, join_side, pack, read_table, with_start
-from orderloom.operators.joins import lookup
-from orderloom.session import materialize, materialize_all
-
-MAX_SOURCES = 100_000
+from orderloom.llm.tables import document_key, end_to_end, join_side, measured_join_side, pack, read_table, with_start
+from orderloom.operators.joins import lookup, union_all
+from orderloom.session import materialize, materialize_all, materialize_measured
 
 _WORD = literal(r"[^\x20\x09-\x0D]+")
 _WORD_AND_SPACE = literal(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 _SHUFFLE_STEPS = 48
+# Decimals add up alike in any order, so the targets do not depend on the partitioning.
+_WEIGHT_TYPE = "decimal(30, 15)"
 
 
 @dataclass(frozen=True)
@@ -67,7 +65,7 @@ class Mix:
         """For every row of the documents, its source's ``target`` and how many of its words are ``taken``."""
         place = ["source_no", "start", "size"]
         taken = aggregate(self._spans(), place, taken="sum(n_words)")
-        return self.layout.join(taken, place, "left").selectExpr(
+        return lookup(self.layout, taken, *place).selectExpr(
             "key.doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
         )
 
@@ -122,61 +120,68 @@ class Mix:
         return lookup(uses, rows, "key", how="inner")
 
 
-def plan_mix(documents: DataFrame, weights: Mapping[str | None, float], recipe: Recipe = Recipe()) -> Mix:
+def plan_mix(documents: DataFrame, weights: DataFrame | Mapping[str | None, float], recipe: Recipe = Recipe()) -> Mix:
     """Plan a mix of documents (``doc_id``, ``source``, ``text``) in which the sources share the words by weight.
 
+    ``weights`` is a mapping, or a table of ``source`` and ``weight`` in which repeated sources add up.
     Tokens are the words between ASCII white space. Every source gives its target, rounded to a
     word; for that, the last block of a pass over a source may be short. A null source is a source
-    like any other, and one without a weight gives nothing. Null and empty texts have size 0 and are
-    never taken; very long ones span many blocks. Every row counts, repeated or without an id. Other
-    columns play no part. An empty table gives an empty mix. The same rows and seed give the same
-    mix, however they are partitioned. More than ``MAX_SOURCES`` sources are an error.
+    like any other, and one whose weight is missing or null gives nothing. Null and empty texts have
+    size 0 and are never taken; very long ones span many blocks. Every row counts, repeated or
+    without an id. Other columns play no part. An empty table gives an empty mix. The same rows and
+    seed give the same mix, however they are partitioned.
     """
-    spark = documents.sparkSession
     size = F.expr(f"bigint(coalesce(regexp_count(text, {_WORD}), 0))")
     source = F.col("source").cast("string").alias("source")
-    sized = materialize(documents.select(_key(documents).alias("key"), source, size.alias("size")))
-    totals = collect_at_most(aggregate(sized, ["source"], size="sum(size)", n="count(1)"), MAX_SOURCES, "sources")
-    totals.sort(key=lambda total: _by_name(total.source))
-    sizes = [total.size for total in totals]
-    targets = share_out(sizes, [weights.get(total.source, 0) for total in totals], recipe)
-
-    sources = _by_source(
-        spark,
-        "source string, source_size bigint, target double, words bigint, section_bits int",
-        [total.source for total in totals],
-        sizes,
-        list(map(float, targets)),
-        list(map(round, targets)),
-        [math.isqrt(total.n).bit_length() for total in totals],
+    sized, weights = materialize_all(
+        documents.select(_key(documents).alias("key"), source, size.alias("size")),
+        _weight_table(documents.sparkSession, weights),
     )
-    shuffled = lookup(sized, sources, "source", how="inner", match_nulls=True)
+    totals = aggregate(sized, ["source"], source_size="sum(size)", section_bits="int(log2(count(1)) / 2) + 1")
+    targets = share_out(lookup(totals, weights, "source", match_nulls=True), recipe)
+    quotas = _Shares.of(_with_quota(targets, recipe.block_words))
+
+    shuffled = lookup(sized, quotas.sources, "source", how="inner", match_nulls=True)
     shuffled = shuffled.withColumn("lot", F.xxhash64(F.lit(recipe.seed), "key.doc_id", "key.text_hash"))
     layout = with_start(shuffled, "source_no", section="lot >> (64 - section_bits)", order="lot, key", amount="size")
-
-    quotas = [_quota(size, round(target), recipe.block_words) for size, target in zip(sizes, targets, strict=True)]
-    slots = _choose_blocks(_draw_sources(spark, quotas, recipe).join(sources, "source_no"), recipe)
     layout = layout.select("key", "source", "source_no", "source_size", "target", "start", "size")
-    return Mix(documents, *materialize_all(layout, slots), recipe.block_words)
 
+    draws = lookup(_draw_sources(quotas, recipe), quotas.sources, "source_no", how="inner")
+    return Mix(documents, *materialize_all(layout, _choose_blocks(draws, recipe)), recipe.block_words)
 
-def share_out(sizes: Sequence[int], weights: Sequence[float], recipe: Recipe) -> list[Fraction]:
-    """Each source's target in words. What one cannot give within its epochs goes to the others, by weight."""
-    if any(not 0 <= weight < math.inf for weight in weights):
-        raise ValueError("Weights must be finite and not negative.")
-    exact = {number: Fraction(weight) for number, weight in enumerate(weights) if weight}
-    words_left, weight_left = Fraction(recipe.volume) * sum(sizes), sum(exact.values())
-    targets = [Fraction(0)] * len(sizes)
-    for number in sorted(exact, key=lambda number: sizes[number] / exact[number]):
-        targets[number] = min(words_left * exact[number] / weight_left, Fraction(recipe.max_epochs * sizes[number]))
-        words_left, weight_left = words_left - targets[number], weight_left - exact[number]
-    return targets
 
+def share_out(sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add each source's ``target`` in words, from its ``source_size`` and its ``weight`` to 15 decimal places.
 
-def repeating_weights(documents: DataFrame, pattern: Sequence[float] = (3, 1, 2)) -> dict[str | None, float]:
-    """Weights that repeat a pattern over the sources, in order of code point and with null last."""
-    found = collect_at_most(documents.select(F.col("source").cast("string")).distinct(), MAX_SOURCES, "sources")
-    return dict(zip(sorted((row.source for row in found), key=_by_name), cycle(pattern)))
+    What a source cannot give within its epochs goes to the others, by weight, until none is asked
+    for too much. Each step halves the excess or the weight of those others, so there are few steps.
+    """
+    sources, found = materialize_measured(
+        sources.withColumn("weight", F.expr(f"try_cast(coalesce(weight, 0) AS {_WEIGHT_TYPE})")),
+        words="coalesce(sum(source_size), 0)",
+        weight="double(sum(weight))",
+        unusable="some(weight IS NULL OR weight < 0)",
+    )
+    if found["unusable"]:
+        raise ValueError("Weights must be numbers from 0 to below 1e15.")
+    weight, limit = F.col("weight"), F.col("source_size") * recipe.max_epochs
+    wanted, asked = recipe.volume * found["words"], F.lit(0.0)
+    level, given, weight_left = 0.0, 0, found["weight"]
+    while weight_left and (wanted - given) / weight_left > level:
+        level, asked = (wanted - given) / weight_left, weight.cast("double") * (wanted - given) / weight_left
+        given, weight_left = sources.select(
+            F.sum(F.when(asked > limit, limit).otherwise(0)), F.sum(F.when(asked <= limit, weight)).cast("double")
+        ).first()
+    return sources.withColumn("target", F.least(asked, limit.cast("double")))
+
+
+def repeating_weights(documents: DataFrame, pattern: Sequence[float] = (3, 1, 2)) -> DataFrame:
+    """A ``weight`` for each ``source`` that repeats a pattern, in order of code point and with null last."""
+    names = documents.select(F.col("source").cast("string")).distinct().orderBy(F.asc_nulls_last("source"))
+    names = names.selectExpr("source", "0 AS line", "spark_partition_id() AS task", "monotonically_increasing_id() id")
+    numbered = with_start(materialize(names), "line", section="task", order="id", amount="1")
+    weights = F.array(*(F.lit(float(weight)) for weight in pattern))
+    return numbered.select("source", weights[F.col("start") % len(pattern)].alias("weight"))
 
 
 def mixed_document_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,10 +190,6 @@ def mixed_document_usage(spark: SparkSession, folder: str) -> DataFrame:
     return plan_mix(documents, repeating_weights(documents)).usage()
 
 
-def _by_name(source: str | None) -> tuple[bool, str]:
-    return source is None, source or ""
-
-
 def _key(documents: DataFrame) -> Column:
     """Equal only for rows that are alike in every column, so that any of them can stand for the others."""
     others = F.to_json(F.struct("*").dropFields("text"))
@@ -200,52 +201,65 @@ def _with_words(pattern: str, expression: str) -> str:
     return f"transform(array(regexp_extract_all(row.text, {pattern}, 0)), words -> {expression})[0]"
 
 
-def _quota(size: int, words: int, block_words: int) -> int:
-    """The blocks that it takes to draw so many words from a source of this size."""
-    epochs, rest = divmod(words, size or 1)
-    return epochs * -(-size // block_words) + -(-rest // block_words)
-
-
-def _by_source(spark: SparkSession, schema: str, *columns: Sequence) -> DataFrame:
-    """Columns with a value for each ``source_no``, of which there are at most ``MAX_SOURCES``."""
-    fields = StructType.fromDDL(f"source_no int, {schema}")
-    rows = [dict(zip(fields.names, row, strict=True)) for row in zip(range(len(columns[0])), *columns, strict=True)]
-    table = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), ArrayType(fields))))
-    return F.broadcast(table)
+def _weight_table(spark: SparkSession, weights: DataFrame | Mapping[str | None, float]) -> DataFrame:
+    """One ``weight`` per ``source``."""
+    if isinstance(weights, Mapping):
+        entries = json.dumps([{"source": source, "weight": float(weight or 0)} for source, weight in weights.items()])
+        entries = F.from_json(F.lit(entries), "array<struct<source: string, weight: double>>")
+        weights = spark.range(1, numPartitions=1).select(F.inline(entries))
+    return aggregate(weights.selectExpr("string(source) AS source", "weight"), ["source"], weight="sum(weight)")
 
 
-def _starts(amounts: Sequence[int]) -> list[int]:
-    return list(accumulate(amounts, initial=0))[:-1]
+def _with_quota(sources: DataFrame, width: int) -> DataFrame:
+    """Add the ``words`` that each source gives and its ``share``, the blocks that it takes to draw them."""
+    epochs, rest = (f"(words {operator} greatest(source_size, 1))" for operator in ("DIV", "%"))
+    blocks = f"{epochs} * ((source_size + {width - 1}) DIV {width}) + ({rest} + {width - 1}) DIV {width}"
+    return sources.withColumn("words", F.expr("bigint(rint(target))")).withColumn("share", F.expr(blocks))
 
 
-def _owners(tickets: DataFrame, shares: Sequence[int]) -> DataFrame:
-    """For each ``shard`` and ``ticket``, the ``source_no`` whose share holds the ticket, and its ``place`` there."""
-    width = sum(shares) // (len(shares) or 1) + 1
-    owners = _by_source(tickets.sparkSession, "low bigint, share bigint", _starts(shares), shares).where("share > 0")
-    cells = owners.selectExpr("*", f"explode(sequence(low DIV {width}, (low + share - 1) DIV {width})) AS cell")
-    nearby = tickets.withColumn("cell", F.expr(f"ticket DIV {width}")).join(cells, "cell")
-    return nearby.where("ticket >= low AND ticket < low + share").selectExpr("shard", "source_no", "ticket - low place")
-
-
-def _draw_sources(spark: SparkSession, quotas: Sequence[int], recipe: Recipe) -> DataFrame:
+@dataclass(frozen=True)
+class _Shares:
+    """``sources`` that each own ``share`` tickets, from ``low`` on, of a ``total``."""
+
+    sources: DataFrame
+    n_sources: int
+    total: int
+
+    @classmethod
+    def of(cls, sources: DataFrame, group: str = "0") -> _Shares:
+        """Number the tickets, from 0 in every ``group``, and any sources that have no ``source_no`` yet."""
+        sources = end_to_end(sources, "source", "share", group).withColumnRenamed("start", "low")
+        if "source_no" not in sources.columns:
+            sources = sources.withColumn("source_no", F.monotonically_increasing_id())
+        row_bytes = "128 + coalesce(octet_length(source), 0)"
+        sources, found = measured_join_side(sources, row_bytes, n="count(1)", total="coalesce(sum(share), 0)")
+        return cls(sources, found["n"], found["total"])
+
+    def owners(self, tickets: DataFrame, among: str = "true") -> DataFrame:
+        """Add the source that owns each ``ticket``. They meet in cells, of which there are as many as sources."""
+        width = self.total // (self.n_sources or 1) + 1
+        cells = f"explode(sequence(low DIV {width}, (low + share - 1) DIV {width})) AS cell"
+        owners = self.sources.where(f"share > 0 AND {among}").selectExpr("*", cells)
+        nearby = tickets.withColumn("cell", F.expr(f"ticket DIV {width}")).join(owners, "cell")
+        return nearby.where("ticket >= low AND ticket < low + share")
+
+
+def _draw_sources(quotas: _Shares, recipe: Recipe) -> DataFrame:
     """One row per slot: its ``shard``, its ``source_no``, and which ``draw`` from that source it is."""
-    n_slots = sum(quotas)
-    tickets = spark.range(n_slots).selectExpr(
-        f"id DIV {recipe.shard_blocks} AS shard", f"pmod(xxhash64({recipe.seed}, id), {n_slots or 1}) AS ticket"
+    tickets = quotas.sources.sparkSession.range(quotas.total).selectExpr(
+        f"id DIV {recipe.shard_blocks} AS shard", f"pmod(xxhash64({recipe.seed}, id), {quotas.total or 1}) AS ticket"
     )
-    counts = materialize(aggregate(_owners(tickets, quotas), ["shard", "source_no"], n="count(1)"))
-    section = f"shard DIV {math.isqrt(n_slots // recipe.shard_blocks) + 1}"
+    counts = materialize(aggregate(quotas.owners(tickets), ["shard", "source_no"], n="count(1)"))
+    section = f"shard DIV {math.isqrt(quotas.total // recipe.shard_blocks) + 1}"
     draws = with_start(counts, "source_no", section, order="shard", amount="n")
     draws = draws.selectExpr("shard", "source_no", "explode(sequence(start, start + n - 1)) AS draw")
 
-    totals = dict(aggregate(counts, ["source_no"], n="sum(n)").collect())
-    drawn = [totals.get(number, 0) for number in range(len(quotas))]
-    surplus = [max(got - quota, 0) for got, quota in zip(drawn, quotas, strict=True)]
-    missing = [max(quota - got, 0) for got, quota in zip(drawn, quotas, strict=True)]
-    balance = _by_source(spark, "quota bigint, drawn bigint, first_spare bigint", quotas, drawn, _starts(surplus))
-    draws = draws.join(balance, "source_no")
-    spare = draws.where("draw >= quota").selectExpr("shard", "first_spare + draw - quota AS ticket")
-    refilled = _owners(spare, missing).join(balance, "source_no").selectExpr("shard", "source_no", "drawn + place draw")
+    entries = union_all([quotas.sources.select("source", "source_no", "share"), counts])
+    totals = aggregate(entries, ["source_no"], source="max(source)", quota="max(share)", drawn="coalesce(sum(n), 0)")
+    gaps = _Shares.of(totals.withColumn("share", F.expr("abs(drawn - quota)")), group="drawn > quota")
+    draws = lookup(draws, gaps.sources, "source_no", how="inner")
+    spare = draws.where("draw >= quota").selectExpr("shard", "low + draw - quota AS ticket")
+    refilled = gaps.owners(spare, "drawn < quota").selectExpr("shard", "source_no", "drawn + ticket - low AS draw")
     return draws.where("draw < quota").select(*refilled.columns).unionByName(refilled)
 
 
@@ -258,8 +272,8 @@ def _choose_blocks(draws: DataFrame, recipe: Recipe) -> DataFrame:
     turns = draws.repartition(tasks, "shard").selectExpr(
         "*", f"draw DIV {all_blocks} AS epoch", f"draw % {all_blocks} AS turn", f"source_size DIV {width} AS n_full"
     )
-    turns = turns.withColumn("key", F.xxhash64(F.lit(recipe.seed), "source_no", "epoch"))
-    order = f"xxhash64({recipe.seed}, source_no, draw), source_no, draw"
+    turns = turns.withColumn("key", F.xxhash64(F.lit(recipe.seed), "source", "epoch"))
+    order = f"xxhash64({recipe.seed}, source, draw), source, draw"
     return turns.selectExpr(
         "shard",
         f"row_number() OVER (PARTITION BY shard ORDER BY {order}) - 1 AS slot",

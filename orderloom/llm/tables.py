@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +54,21 @@ def with_start(rows: DataFrame, group: str, section: str, order: str, amount: st
     return rows.join(sections, [group, "section"]).withColumn("start", F.expr(f"earlier + {within} - {amount}"))
 
 
+def end_to_end(rows: DataFrame, key: str, amount: str, group: str = "0") -> DataFrame:
+    """Add each row's ``start`` when the ``amount`` columns of a ``group`` are lined up by the hash of ``key``."""
+    lots = rows.selectExpr("*", f"{group} AS line", f"xxhash64({key}) AS lot")
+    return with_start(lots, "line", "lot >> 52", order=f"lot, {key}", amount=amount).select(*rows.columns, "start")
+
+
 def join_side(rows: DataFrame, row_bytes: str = "64") -> DataFrame:
     """Store one side of a join, and have it broadcast only if the expression ``row_bytes`` adds up to little."""
-    stored, measured = materialize_measured(rows, size=f"coalesce(sum({row_bytes}), 0)")
-    return F.broadcast(stored) if measured["size"] <= MAX_BROADCAST_BYTES else stored
+    return measured_join_side(rows, row_bytes)[0]
+
+
+def measured_join_side(rows: DataFrame, row_bytes: str = "64", **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``join_side``, and the aggregate expressions ``measures`` of the rows, taken in the same pass."""
+    stored, measured = materialize_measured(rows, _bytes=f"coalesce(sum({row_bytes}), 0)", **measures)
+    return F.broadcast(stored) if measured["_bytes"] <= MAX_BROADCAST_BYTES else stored, measured
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

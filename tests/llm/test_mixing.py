@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import math
 from collections import Counter
+from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pytest
@@ -8,7 +11,7 @@ import pytest
 from orderloom.llm.mixing import Recipe, mixed_document_usage, permuted, plan_mix, repeating_weights, share_out
 from orderloom.session import small_table
 from tests.comparison import assert_rows
-from tests.llm.corpus import DOCUMENTS, odd_rows, runs_python
+from tests.llm.corpus import DOCUMENTS, odd_rows, runs_python, with_clashing_columns
 
 WEIGHTS = {"a": 1, "b": 3, None: 2}
 SMALL_BLOCKS = Recipe(volume=1.0, block_words=8, shard_blocks=50)
@@ -40,17 +43,55 @@ def assert_targets_met(usage):
     assert all(abs(words - target) <= 0.5 for (_, target), words in taken.items())
 
 
-def test_the_excess_of_a_small_source_is_shared_out_again_until_none_is_above_its_limit():
-    assert share_out([10, 110, 480], [1, 1, 4], Recipe()) == [20, 176, 704]
-    assert share_out([10, 80, 510], [1, 1, 4], Recipe()) == [20, 160, 720]
-    assert share_out([10, 0, 100], [1, 5, 0], Recipe()) == [20, 0, 0]
+@pytest.fixture
+def targets(spark):
+    def of(sizes, weights):
+        sources = small_table(spark, zip(count(), sizes, weights), "no int, source_size bigint, weight double")
+        return [row.target for row in share_out(sources, Recipe()).orderBy("no").collect()]
+
+    return of
+
+
+def test_the_excess_of_a_small_source_is_shared_out_again_until_none_is_above_its_limit(targets):
+    assert targets([10, 110, 480], [1, 1, 4]) == [20, 176, 704]
+    assert targets([10, 80, 510], [1, 1, 4]) == [20, 160, 720]
+    assert targets([10, 0, 100], [1, 5, 0]) == [20, 0, 0]
+
+
+def test_targets_are_those_of_sharing_out_in_exact_fractions(targets):
+    sizes, weights = [number**3 % 9973 for number in range(300)], [Fraction(n % 7 + 1, 10) for n in range(300)]
+    expected, words_left, weight_left = [0] * 300, Fraction(3, 2) * sum(sizes), sum(weights)
+    for at in sorted(range(300), key=lambda at: sizes[at] / weights[at]):
+        expected[at] = min(words_left * weights[at] / weight_left, 2 * sizes[at])
+        words_left, weight_left = words_left - expected[at], weight_left - weights[at]
+    assert targets(sizes, map(float, weights)) == pytest.approx(list(map(float, expected)), rel=1e-12)
+
+
+@pytest.mark.parametrize("weight", [-1, math.inf, math.nan])
+def test_an_unusable_weight_is_refused(corpus, weight):
     with pytest.raises(ValueError):
-        share_out([1], [-1], Recipe())
+        plan_mix(corpus, {"a": weight})
 
 
-def test_weights_repeat_by_code_point_with_null_last(spark):
+def test_weights_repeat_by_code_point_with_null_last(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     sources = small_table(spark, [(name,) for name in ("s2", None, "s10", "Z", "é", "s2")], "source string")
-    assert repeating_weights(sources) == {"Z": 3, "s10": 1, "s2": 2, "é": 3, None: 1}
+    assert dict(repeating_weights(sources).collect()) == {"Z": 3, "s10": 1, "s2": 2, "é": 3, None: 1}
+
+
+def test_a_table_of_weights_may_hold_repeats_nulls_and_unknown_sources(spark, corpus, mix):
+    rows = [("a", 1), ("a", None), ("b", 1), ("b", 2), (None, 2), ("unknown", 9)]
+    weights = with_clashing_columns(small_table(spark, rows, "source string, weight int"))
+    assert_rows(plan_mix(corpus, weights, SMALL_BLOCKS).usage(), mix.usage())
+
+
+def test_very_many_sources_and_a_hot_one_all_meet_their_targets(spark, no_broadcasts):
+    source = "if(id % 3 = 0, 'hot', string(id)) AS source"
+    rows = spark.range(160_000).selectExpr("id AS doc_id", source, "repeat('word ', int(id % 5)) AS text")
+    usage = plan_mix(rows, repeating_weights(rows), Recipe(block_words=4)).usage()
+    taken = usage.groupBy("source", "target").sum("taken").toDF("source", "target", "taken")
+    found = taken.selectExpr("count(1)", "max(abs(taken - target)) <= 0.5", "round(sum(target))").first()
+    assert tuple(found) == (106_667, True, 1.5 * 320_000)
 
 
 @pytest.mark.parametrize("size", [1, 2, 7, 1000])
