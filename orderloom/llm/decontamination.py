@@ -11,7 +11,6 @@ are contaminated. What earlier blocks found is joined in by a hash of the text.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.sql_text import aggregate
-from orderloom.llm.tables import join_side, pack, read_table
+from orderloom.llm.tables import end_to_end, join_side, pack, read_table
 from orderloom.llm.words import (
     HASH_BASE,
     LETTERS_AND_DIGITS,
@@ -33,9 +32,11 @@ from orderloom.llm.words import (
     ranges,
 )
 from orderloom.operators.joins import lookup, union_all
-from orderloom.session import materialize
+from orderloom.session import materialize, materialize_measured
 
 _INVERSE_BASE = np.uint64(pow(int(HASH_BASE), -1, 2**64))
+# What an item takes beside its text, so that a block of very short items is bounded too.
+_ITEM_BYTES = 64
 _TILES = "array<struct<first_word: bigint, first_item_word: bigint, n_words: bigint>>"
 
 
@@ -43,7 +44,7 @@ _TILES = "array<struct<first_word: bigint, first_item_word: bigint, n_words: big
 class Tiling:
     """A document holds an item if tiles of ``min_match`` words or more cover ``min_coverage`` of the item's words.
 
-    ``block_bytes`` is about how much benchmark text is indexed at once; it does not change the result.
+    At most ``block_bytes`` of the benchmark, plus one item, are indexed at once; that does not change the result.
     """
 
     min_match: int = 4
@@ -93,26 +94,35 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return flag_contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def split_benchmark(items: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """Items with a text, in one block or more. None exceeds ``block_bytes`` by more than its last item."""
+    sized = items.selectExpr("item_id", "text", f"octet_length(text) + {_ITEM_BYTES}L AS size")
+    if sized.selectExpr("coalesce(sum(size), 0)").first()[0] <= block_bytes:
+        return [sized.drop("size")]
+    placed = end_to_end(sized, "item_id, text", "size").withColumn("block", F.expr(f"start DIV {block_bytes}"))
+    placed, found = materialize_measured(placed, blocks="sort_array(collect_set(block))")
+    return [placed.where(F.col("block") == block).select("item_id", "text") for block in found["blocks"]]
+
+
 def _searched(documents: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:
     """Every ``row`` of the documents, and the items ``found`` in it."""
     items = benchmark.select("item_id", F.col("text").cast("binary")).where("text IS NOT NULL").distinct()
-    n_bytes = items.selectExpr("coalesce(sum(length(text)), 0)").first()[0]
-    n_blocks = max(math.ceil(n_bytes / tiling.block_bytes), 1)
+    *others, last = split_benchmark(items, tiling.block_bytes)
     overlap = f"struct<item_id: {dict(items.dtypes)['item_id']}, coverage: double, tiles: {_TILES}>"
 
-    def search(block: int) -> Column:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()
+    def search(block: DataFrame) -> Column:
+        own = block.collect()
         index = SeedIndex([item.item_id for item in own], [bytes(item.text) for item in own], tiling)
         return over_texts(index.search, f"array<{overlap}>", "text")
 
-    def findings(block: int) -> DataFrame:
+    def findings(block: DataFrame) -> DataFrame:
         found = documents.select(F.xxhash64("text").alias("text_hash"), F.explode_outer(search(block)).alias("held"))
         return materialize(found.where("held IS NOT NULL"))
 
-    rows = pack(documents, text_hash=F.xxhash64("text"), found=search(n_blocks - 1))
-    if n_blocks == 1:
+    rows = pack(documents, text_hash=F.xxhash64("text"), found=search(last))
+    if not others:
         return rows
-    earlier = aggregate(union_all(map(findings, range(n_blocks - 1))), ["text_hash"], earlier="collect_set(held)")
+    earlier = aggregate(union_all(map(findings, others)), ["text_hash"], earlier="collect_set(held)")
     earlier = join_side(earlier, "aggregate(earlier, 32, (bytes, held) -> bytes + 64 + 40 * size(held.tiles))")
     return lookup(rows, earlier, "text_hash").withColumn("found", F.expr("concat(found, coalesce(earlier, array()))"))
 

@@ -11,6 +11,7 @@ from orderloom.llm.decontamination import (
     drop_contaminated,
     find_overlaps,
     flag_contaminated,
+    split_benchmark,
 )
 from orderloom.llm.tables import read_table
 from orderloom.session import small_table
@@ -62,6 +63,15 @@ def test_reordered_and_partial_passages_are_found_in_blocks_of_any_size(spark, b
     assert sorted(found.collect()) == [(0, 0, 1.0, [(21, 8, 12), (0, 20, 10), (12, 0, 8)]), (1, 0, 0.5, [(0, 0, 15)])]
 
 
+def test_blocks_hold_every_item_once_and_keep_their_bound_whatever_the_items_sizes(spark):
+    items = benchmark(spark, ["x" * size for size in (*[0] * 40, *[400] * 8, 50_000)])
+    blocks = [block.collect() for block in split_benchmark(items, 1000)]
+    assert_rows([item for block in blocks for item in block], items)
+    for block in blocks:
+        sizes = [len(item.text) + 64 for item in block]
+        assert sum(sizes) - max(sizes) < 1000
+
+
 def test_just_the_sample_documents_that_quote_an_item_are_flagged(spark, sample):
     items = [" ".join(row.text.split()) for row in read_table(spark, sample, "benchmark").collect()]
     texts = {row.doc_id: " ".join(row.text.split()) for row in read_table(spark, sample, "documents").collect()}
