@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import tiktoken
@@ -127,19 +127,34 @@ class TokenTotals:
         One that takes back more than was added, or other counts than were added, is refused whole.
         """
         change = self._store.begin()
-        applied = change.state.setdefault("batches", [])
-        if str(batch_id) in applied:
+        if not _enter_batch(change.state, str(batch_id)):
             return False
         entries = _stored(change).unionByName(changes.select(*_KEY, *_MEASURES))
         totals = aggregate(entries, _KEY, **{name: f"sum({name})" for name in _MEASURES})
         written = change.replace("totals", totals.where(" OR ".join(f"{name} != 0" for name in _MEASURES)))
         if wrong := written.where("n_documents <= 0 OR n_tokens < 0 OR n_bytes < 0").first():
             raise ValueError(f"Batch {batch_id} takes back what was never added, and would leave {wrong}.")
-        applied.append(str(batch_id))
         self._store.commit(change)
         return True
 
 
+def _enter_batch(state: dict, batch_id: str) -> bool:
+    """Note a batch's id unless it is known. Numbers are kept as runs, so those of an endless stream take one entry."""
+    names, runs = state.setdefault("batches", []), state.setdefault("batch_runs", [])
+    if batch_id in names:
+        return False
+    if not re.fullmatch("0|[1-9][0-9]*", batch_id):
+        names.append(batch_id)
+        return True
+    number = int(batch_id)
+    if any(first <= number <= last for first, last in runs):
+        return False
+    adjoining = [run for run in runs if number in (run[0] - 1, run[1] + 1)]
+    ends = [number, *chain(*adjoining)]
+    runs[:] = [*(run for run in runs if run not in adjoining), [min(ends), max(ends)]]
+    return True
+
+
 def _signed(counts: DataFrame, sign: int) -> DataFrame:
     return counts.selectExpr(
         *(f"string({name}) AS {name}" for name in _KEY),

@@ -77,6 +77,14 @@ def test_a_batch_counts_once_however_often_it_is_sent_or_stopped(spark, tmp_path
     assert_rows(restarted.read(), [("web", "en", "v1", 2, 20, 80)])
 
 
+def test_numbered_batches_count_once_in_any_order_and_are_remembered_as_one_run(spark, tmp_path, totals, counts):
+    batch = inserted(counts(("web", "en", "v1", 10, 40)))
+    applied = [totals.commit(batch, batch_id) for batch_id in (2, 0, "2", 1, 0, 1, "02", "02", 3)]
+    assert applied == [True, True, False, True, False, False, True, False, True]
+    assert_rows(totals.read(), [("web", "en", "v1", 5, 50, 200)])
+    assert Store(spark, str(tmp_path / "totals")).current().state == {"batches": ["02"], "batch_runs": [[0, 3]]}
+
+
 def test_taking_back_what_was_never_added_is_refused(totals, counts):
     totals.commit(inserted(counts(("web", "en", "v1", 10, 40))), 0)
     with pytest.raises(ValueError, match="never added"):
