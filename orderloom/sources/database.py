@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderloom.functions.sql_text import aliased, literal, quoted
+from orderloom.sources.buckets import EXPAND_WILDCARDS
 from orderloom.sources.folders import Folder, literal_path
 from orderloom.sources.store import Snapshot
 
 
 @dataclass(frozen=True)
 class Database:
-    """An existing database. Everything is entered as a view, since a view is replaced in one step."""
+    """An existing database. Everything is entered as a view, since a view is replaced in one step.
+
+    Only a table can tell Spark about buckets. Those behind the views are kept apart, in ``<name>_buckets``.
+    """
 
     spark: SparkSession
     name: str
@@ -30,7 +35,9 @@ class Database:
     def publish_table(self, view: str, snapshot: Snapshot, name: str, schema: StructType | None = None) -> None:
         """Point a name at the files of a stored table, for all its columns or those of a ``schema``."""
         table, files, stored = snapshot.tables[name], "VALUES (1) LIMIT 0", []
-        if table.parts:
+        if table.is_bucketed:
+            files, stored = self._buckets(snapshot, name), StructType.fromJson(table.schema).names
+        elif table.parts:
             root = Folder(self.spark, snapshot.root).uri()
             folders = quoted(f"{literal_path(root)}/{{{','.join(table.parts.values())}}}")
             base = f", 'basePath' = {literal(root)}" if table.partition_column else ""
@@ -39,3 +46,28 @@ class Database:
         types = {column.name: column.dataType.simpleString() for column in schema or StructType.fromJson(table.schema)}
         columns = {key: f"cast({quoted(key) if key in stored else 'NULL'} AS {kind})" for key, kind in types.items()}
         self.publish_query(view, f"SELECT {', '.join(aliased(columns))} FROM {files}")
+
+    def read(self, snapshot: Snapshot, name: str) -> DataFrame:
+        """The rows of a stored table, read so that Spark knows of its buckets, if it has any."""
+        if name in snapshot and snapshot.tables[name].is_bucketed:
+            return self.spark.sql(f"SELECT * EXCEPT (_folder) FROM {self._buckets(snapshot, name)}")
+        return snapshot.read(name)
+
+    def _buckets(self, snapshot: Snapshot, name: str) -> str:
+        """Enter a table's folders as partitions of an external table, and give the SQL that reads just those."""
+        table, root = snapshot.tables[name], Folder(self.spark, snapshot.root).uri()
+        schema = StructType.fromJson(table.schema)
+        columns = ", ".join(f"{quoted(column.name)} {column.dataType.simpleString()}" for column in schema)
+        layout = f"""({columns}, _folder string) USING parquet PARTITIONED BY (_folder)
+            CLUSTERED BY ({quoted(table.bucket_key)}) INTO {len(table.bucket_sizes)} BUCKETS
+            OPTIONS ('{EXPAND_WILDCARDS}' = 'false') LOCATION {literal(f"{root}/_buckets")}"""
+        # Sessions remember a table's layout, so a new layout gets a new name.
+        database = quoted(f"{self.name}_buckets")
+        external = f"{database}.{quoted(f'{name}_{hashlib.sha256(layout.encode()).hexdigest()[:16]}')}"
+        home = f"{self.spark.catalog.getDatabase(self.name).locationUri}/_buckets"
+        folders = list(table.parts.values())
+        places = [f"PARTITION (_folder = {literal(part)}) LOCATION {literal(f'{root}/{part}')}" for part in folders]
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(home)}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {external} {layout}")
+        self.spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {' '.join(places)}")
+        return f"{external} WHERE _folder IN ({', '.join(map(literal, folders))})"

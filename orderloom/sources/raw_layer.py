@@ -74,9 +74,10 @@ class TableLoad:
 
 @dataclass(frozen=True)
 class RawState:
-    """The raw tables as of one commit each."""
+    """The raw tables as of one commit each. With a ``database``, Spark can make use of their buckets."""
 
     snapshots: Mapping[str, Snapshot]
+    database: Database | None = None
 
     @property
     def versions(self) -> dict[str, int]:
@@ -94,7 +95,8 @@ class RawState:
 
     def read(self, table: str, since: Moment | None = None) -> DataFrame:
         """All rows of a table, or those loaded from a moment on, without reading older loads."""
-        rows = self.snapshots[table].read(ROWS)
+        snapshot = self.snapshots[table]
+        rows = self.database.read(snapshot, ROWS) if self.database else snapshot.read(ROWS)
         if since is not None:
             rows = rows.where((F.col(_LOAD_DATE) >= moment(since).cast("date")) & (F.col(LOADED_AT) >= moment(since)))
         return rows.drop(_LOAD_DATE)
@@ -119,7 +121,10 @@ class LoadFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class RawLayer:
-    """The stored raw tables under ``root``. Their names in a ``database`` are kept current."""
+    """The stored raw tables under ``root``. Their names in a ``database`` are kept current.
+
+    The staging views there pick each key's newest row on every reading, so large tables are then kept in buckets.
+    """
 
     spark: SparkSession
     root: str
@@ -146,13 +151,13 @@ class RawLayer:
 
     def read(self, table: str, since: Moment | None = None) -> DataFrame:
         """The current rows of a table, all or those loaded from a moment on."""
-        return RawState({table: self.store(table).current()}).read(table, since)
+        return RawState({table: self.store(table).current()}, self.database).read(table, since)
 
     def state(self, versions: Mapping[str, int] | None = None) -> RawState:
         """The layer as it is now, or as it was at some ``versions``."""
         if versions:
-            return RawState({name: self.store(name).at(version) for name, version in versions.items()})
-        return RawState({name: self.store(name).current() for name in RAW_TABLES})
+            return RawState({name: self.store(name).at(version) for name, version in versions.items()}, self.database)
+        return RawState({name: self.store(name).current() for name in RAW_TABLES}, self.database)
 
     def history(self, tables: Iterable[str] | None = None) -> DataFrame:
         """One row per loaded file, with its records seen, loaded, ragged and quarantined."""
@@ -166,10 +171,16 @@ class RawLayer:
     def adopt(self, table: str, rows: DataFrame) -> None:
         """Append rows that were loaded elsewhere, with the lineage they already have."""
         self.create_missing([table])
-        change, observed = self.store(table).begin(), Observation()
+        change, key = self.store(table).begin(), RAW_TABLES[table].bucket_key
         rows = rows.select(*RAW_TABLES[table].schema.names).selectExpr(*_WITH_LOAD_DATE)
-        change.append(ROWS, rows.observe(observed, F.expr(f"string(max({LOADED_AT})) AS loaded_until")))
-        _advance(change, **observed.get)
+        latest = F.expr(f"string(max({LOADED_AT})) AS loaded_until")
+        if self.database and key:
+            earlier = set(change.tables[ROWS].parts)
+            change.bucket(ROWS, key, self.database.name, rows)
+            _advance(change, *change.read(ROWS, change.tables[ROWS].parts.keys() - earlier).agg(latest).first())
+        else:
+            change.append(ROWS, rows.observe(observed := Observation(), latest))
+            _advance(change, **observed.get)
         self._commit(RAW_TABLES[table], change)
 
     def load(
@@ -217,6 +228,8 @@ class RawLayer:
             if len(listed) < FILES_PER_STEP:
                 break
         if files or truncate:
+            if self.database and table.bucket_key:
+                change.bucket(ROWS, table.bucket_key, self.database.name)
             self._commit(table, change)
             self.listener("loaded", name)
         return TableLoad(name, len(files), change.state.get("rows_loaded", 0) - rows_before)

@@ -23,6 +23,11 @@ class RawTable:
         """The word in a file's name, such as ``payments``, that tells its table where all share a folder."""
         return self.name.rpartition("_")[2]
 
+    @property
+    def bucket_key(self) -> str | None:
+        """The column that all versions of a row share. Address points have no versions."""
+        return None if self.name == "raw_geolocation" else self.columns[0]
+
     @property
     def text_schema(self) -> StructType:
         """The fields of a landed file."""

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.sql_text import quoted
-from orderloom.operators.joins import not_matching
-from orderloom.session import empty_table, materialize_measured
+from orderloom.operators.joins import not_matching, union_all
+from orderloom.session import empty_table, materialize_measured, parquet_writer
+from orderloom.sources.buckets import bucket_sizes, is_outgrown, is_worthwhile, write_buckets
 from orderloom.sources.folders import Folder, literal_path
 
 
@@ -37,13 +38,22 @@ class StoredTable:
     """The folders of a table's ``parts``, by label. The label of a partition is its value.
 
     ``partition_column`` is a column that only the folders' names hold. A table is ``widened`` if
-    its older parts lack some columns.
+    its older parts lack some columns. ``bucket_sizes`` counts the rows of the folders listed in
+    ``in_buckets``, which says of each whether its files are laid out by ``bucket_key``.
     """
 
     schema: dict[str, Any]
     parts: dict[str, str] = field(default_factory=dict)
     partition_column: str | None = None
     widened: bool = False
+    bucket_key: str | None = None
+    bucket_sizes: list[int] = field(default_factory=list)
+    in_buckets: dict[str, bool] = field(default_factory=dict)
+
+    @property
+    def is_bucketed(self) -> bool:
+        """Whether all rows of a key lie in the same bucket, in every part."""
+        return bool(self.parts) and all(map(self.in_buckets.get, self.parts.values()))
 
 
 @dataclass
@@ -106,6 +116,34 @@ class Change(Snapshot):
         table.parts[label or folder] = folder
         return self._scan([folder], rows.schema)
 
+    def bucket(self, name: str, key: str, database: str, *added: DataFrame) -> None:
+        """Append any rows ``added``, and lay the table out in buckets of ``key`` if that is worthwhile.
+
+        Parts keep their labels. Each is counted and laid out once, until the table outgrows its buckets.
+        """
+        table = self.tables[name]
+        uncounted = {label for label, folder in table.parts.items() if folder not in table.in_buckets}
+        sizes = bucket_sizes(union_all([self.read(name, uncounted), *added]), key, table.bucket_sizes)
+        if is_outgrown(sizes) or table.bucket_key not in (None, key):
+            sizes, table.in_buckets = bucket_sizes(union_all([self.read(name), *added]), key), {}
+        worthwhile = is_worthwhile(sizes, len(table.parts) + len(added))
+
+        def write(rows: DataFrame, label: str | None = None) -> None:
+            folder = self._new_folder(name)
+            write_buckets(rows, Folder(self.spark, f"{self.root}/{folder}").uri(), key, len(sizes), database)
+            table.parts[label or folder], table.in_buckets[folder] = folder, True
+
+        for label, folder in list(table.parts.items()):
+            if worthwhile and not table.in_buckets.get(folder):
+                write(self.read(name, [label]), label)
+        for rows in added:
+            if worthwhile:
+                write(rows)
+            else:
+                self.append(name, rows)
+        table.bucket_key, table.bucket_sizes = key, sizes
+        table.in_buckets = {folder: table.in_buckets.get(folder, False) for folder in table.parts.values()}
+
     def distribute(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> DataFrame:
         """Add each row to the table that ``destination`` names, in one pass over the rows.
 
@@ -165,10 +203,13 @@ class Change(Snapshot):
             table.parts[unquote(part.partition("=")[2])] = f"{folder}/{part}"
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"{name}-{self.version:06d}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        folder = self._new_folder(name)
+        parquet_writer(rows).partitionBy(*partition_by).save(f"{self.root}/{folder}")
         return folder
 
+    def _new_folder(self, name: str) -> str:
+        return f"{name}-{self.version:06d}-{uuid.uuid4().hex[:12]}"
+
 
 class Store:
     """A folder of tables that change together, all or nothing.

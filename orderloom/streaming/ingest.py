@@ -67,8 +67,8 @@ def _extend_feed(raw: RawLayer, table: str) -> None:
     """Copy each committed load to the feed. A stream on the table's own folders would see failed loads too."""
     feed, snapshot = _feed(raw, table), raw.store(table).current()
     fed = set(feed.names())
-    for label, folder in snapshot.tables[ROWS].parts.items():
-        if (name := folder.split("/")[0]) not in fed:
+    for label in snapshot.tables[ROWS].parts:
+        if (name := label.split("/")[0]) not in fed:
             draft = f"_{uuid.uuid4().hex}"
             snapshot.read(ROWS, [label]).select(*RAW_TABLES[table].schema.names).write.parquet(f"{feed.path}/{draft}")
             feed.rename(draft, name)
