@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from orderloom.functions.amounts import total
 from orderloom.functions.dates import Moment
 from orderloom.models.layers import STANDARD_MARTS, Models
-from orderloom.models.staging import STAGING_MODELS
+from orderloom.models.staging import STAGED_FROM, STAGING_MODELS
 from orderloom.operators.joins import union_all
 from orderloom.quality.checks import Suite, bundled_suites
 from orderloom.quality.validation import failures_by_suite, validate
 from orderloom.session import cached, concurrently, small_table
+from orderloom.sources.buckets import bucketed
+from orderloom.sources.registry import RAW_TABLES
 from orderloom.warehouse import Source, Warehouse, open_newest_models, open_warehouse
 
 LAYERS = ("staging", "marts")
@@ -95,6 +97,16 @@ def _sharing_lines(models: Models, marts: Collection[str]) -> Iterator[Models]:
         yield replace(models, stored={"stg_order_items": lines})
 
 
+def _in_buckets(warehouse: Warehouse, models: Models) -> Models:
+    """Shuffle the large raw tables only once, for a job that stages them several times."""
+
+    def copy(name: str) -> DataFrame:
+        return bucketed(models.raw(name), RAW_TABLES[name].bucket_key)
+
+    copies = concurrently(warehouse.spark, copy, STAGED_FROM, warehouse.threads)
+    return replace(models, raw=models.with_raw(**dict(zip(STAGED_FROM, copies, strict=True))).raw)
+
+
 def _control_totals(warehouse: Warehouse) -> DataFrame:
     """The rows and control total of every published model that has rows."""
     amounts = union_all(
@@ -111,7 +123,8 @@ def build_models(
     first_build_at: Moment = date(2024, 12, 1),
 ) -> DataFrame:
     """Build all models as of an earlier moment, refresh them layer by layer, and compare sizes."""
-    warehouse, models = open_warehouse(spark, target), open_newest_models(spark, source)
+    warehouse = open_warehouse(spark, target)
+    models = _in_buckets(warehouse, open_newest_models(spark, source))
     transform(warehouse, models.loaded_before(first_build_at))
     first = _control_totals(warehouse).select("model", F.col("rows").alias("first_rows"))
     for layer in LAYERS:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.sql_text import quoted
-from orderloom.session import parquet_writer
+from orderloom.session import parquet_writer, scratch_path
+from orderloom.sources.folders import Folder
 
 # What one task sorts in memory. New buckets are at most half full on average.
 MAX_BUCKET_ROWS = 2_000_000
@@ -60,8 +61,16 @@ def write_buckets(rows: DataFrame, path: str, key: str, count: int, database: st
     spark, table = rows.sparkSession, f"{quoted(database)}.orderloom_{uuid.uuid4().hex}"
     # Rebalancing gives each bucket full files, and spreads the rows without a key over many tasks.
     writer = parquet_writer(rows.hint("rebalance", count, key)).option(EXPAND_WILDCARDS, False)
-    writer.bucketBy(count, key).sortBy(key).option("path", path).saveAsTable(table)
+    writer.bucketBy(count, key).sortBy(key).option("path", Folder(spark, path).uri()).saveAsTable(table)
     try:
         return spark.table(table)
     finally:
         spark.sql(f"DROP TABLE {table}")
+
+
+def bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, read from buckets of ``key`` in the shared folder if that is worthwhile."""
+    spark, sizes = rows.sparkSession, bucket_sizes(rows, key)
+    if not is_worthwhile(sizes):
+        return rows
+    return write_buckets(rows, scratch_path(spark, "buckets"), key, len(sizes), spark.catalog.currentDatabase())

@@ -130,7 +130,7 @@ class Change(Snapshot):
 
         def write(rows: DataFrame, label: str | None = None) -> None:
             folder = self._new_folder(name)
-            write_buckets(rows, Folder(self.spark, f"{self.root}/{folder}").uri(), key, len(sizes), database)
+            write_buckets(rows, f"{self.root}/{folder}", key, len(sizes), database)
             table.parts[label or folder], table.in_buckets[folder] = folder, True
 
         for label, folder in list(table.parts.items()):

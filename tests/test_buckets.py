@@ -9,7 +9,7 @@ import pytest
 
 from orderloom.models.layers import STANDARD_MARTS
 from orderloom.models.staging import STAGING_MODELS
-from orderloom.plans.transform import transform
+from orderloom.plans.transform import build_models, transform
 from orderloom.sources import buckets
 from orderloom.sources.raw_layer import ROWS
 from orderloom.streaming.ingest import stream_landed_rows
@@ -87,3 +87,22 @@ def test_a_load_that_is_moved_into_buckets_reaches_streams_once(spark, named, la
     store = named.raw.store("raw_sellers")
     assert store.current().tables[ROWS].is_bucketed
     assert spark.read.parquet(f"{store.root}/feed", recursiveFileLookup=True).count() == 22
+
+
+def test_repeated_builds_share_one_shuffle_of_the_raw_rows(spark, odd, warehouse, settings, monkeypatch, capsys):
+    settings({"spark.sql.shuffle.partitions": 2})
+    monkeypatch.setattr(buckets, "MIN_FILE_ROWS", 2)
+    assert_as_defined(build_models(spark, odd, warehouse.root), "build_models", odd)
+    for name in STAGING_MODELS:
+        assert name == "stg_products" or shuffles(warehouse.view(name), capsys) == 0
+    assert spark.sql("SHOW TABLES LIKE 'orderloom_*'").isEmpty()
+
+
+@pytest.mark.parametrize(("hot_rows", "expected_shuffles"), [(5, 0), (60, 1)])
+def test_a_copy_keeps_every_row_and_is_not_made_for_a_hot_key(spark, monkeypatch, capsys, hot_rows, expected_shuffles):
+    monkeypatch.setattr(buckets, "MIN_FILE_ROWS", 2)
+    monkeypatch.setattr(buckets, "MAX_BUCKET_ROWS", 50)
+    rows = spark.range(200).selectExpr(f"CASE WHEN id < {hot_rows} THEN 'hot' WHEN id < 130 THEN string(id) END AS key")
+    copy = buckets.bucketed(rows, "key")
+    assert_rows(copy, rows)
+    assert shuffles(copy.groupBy("key").count(), capsys) == expected_shuffles
